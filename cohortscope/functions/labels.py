@@ -44,7 +44,7 @@ def prefixed(prefix: str, value: Column) -> Column:
 def percent_label(part: Column, whole: Column) -> Column:
     """A share of two counts as a percentage such as "6.3%".
 
-    Integer arithmetic rounds exact halves up, which formatting a double would not always do.
+    Integer arithmetic takes exact halves up, which formatting a double would not always do.
     """
     tenths = F.when(whole > 0, F.call_function("div", part * 2000 + whole, whole * 2)).otherwise(0)
     return F.concat((tenths / 10).cast("decimal(20,1)").cast("string"), F.lit("%"))

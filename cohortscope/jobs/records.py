@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortscope.patients.cleaning import first_records, judge_records
+from cohortscope.patients.cleaning import first_records, route_records
 from cohortscope.patients.prepare import prepare_patients
 from cohortscope.patients.risk_factors import cohort_cube
 from cohortscope.sources.json_lines import json_records
@@ -26,11 +26,11 @@ def write_cohort_cube(records: DataFrame, output_dir: str | None = None) -> Data
 
 
 def quarantine_implausible(records: DataFrame, output_dir: str | None = None) -> DataFrame:
-    """Split the records into `judged/destination=plausible` and `judged/destination=quarantine`.
+    """Split the records into `routed/destination=plausible` and `routed/destination=quarantine`.
 
     One write makes both tables, so every record lands in exactly one. Their union is returned.
     """
-    return _write("judged", judge_records(records), output_dir, partition_by="destination")
+    return _write("routed", route_records(records), output_dir, partition_by="destination")
 
 
 def export_json(records: DataFrame, output_dir: str | None = None) -> DataFrame:

@@ -25,18 +25,17 @@ def first_records(records: DataFrame) -> DataFrame:
     """The first copy of each record in file order, as stored, with its number of copies."""
     altered = [f.name for f in records.schema if f.name in FLAGS or is_floating(f.dataType)]
     compared = [name for name in records.columns if name not in LOADER_COLUMNS]
-    stored = {f"_stored_{name}": name for name in altered}
-    doubled = records.withColumns({copy: F.col(name) for copy, name in stored.items()})
-    firsts = first_copies(clean_values(doubled), compared, "row_pos")
-    return firsts.drop(*altered).withColumnsRenamed(stored).select(*records.columns, COPIES)
+    cleaned = clean_values(records.withColumn("_stored", F.struct(*altered)))
+    firsts = first_copies(cleaned, compared, "row_pos")
+    return firsts.drop(*altered).select("*", "_stored.*").select(*records.columns, COPIES)
 
 
-def judge_records(records: DataFrame) -> DataFrame:
+def route_records(records: DataFrame) -> DataFrame:
     """Add the numbers of each record's `broken_rules` and its `destination`."""
     rules = {str(number): rule.broken(records) for number, rule in enumerate(SANITY_RULES, 1)}
     destination = F.when(F.col("broken_rules") == "", PLAUSIBLE_TABLE).otherwise(QUARANTINE_TABLE)
-    judged = records.withColumn("broken_rules", names_where(rules))
-    return judged.withColumn("destination", destination)
+    routed = records.withColumn("broken_rules", names_where(rules))
+    return routed.withColumn("destination", destination)
 
 
 def duplicate_id_conflicts(records: DataFrame) -> DataFrame:

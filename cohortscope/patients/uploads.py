@@ -1,4 +1,4 @@
-"""Checks on the CSV files that sites upload, each file judged by its own header.
+"""Checks on the CSV files that sites upload, each file read under its own header.
 
 The functions take a table with one row per file: its `upload_id` and its whole `csv_text`.
 """

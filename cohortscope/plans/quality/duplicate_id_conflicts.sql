@@ -1,5 +1,6 @@
 WITH rows AS (
-    SELECT * REPLACE (if(isnan(weight), NULL, weight) AS weight, if(isnan(alco), NULL, alco) AS alco)
+    SELECT * REPLACE (
+        if(isnan(weight), NULL, weight) AS weight, if(isnan(alco), NULL, alco) AS alco)
     FROM patient_records WHERE id IS NOT NULL
 )
 SELECT id, count(*) AS n_rows,

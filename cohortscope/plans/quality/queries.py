@@ -65,8 +65,8 @@ def quarantine_invalid_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write plausible and implausible records apart, naming the checks that each breaks."""
-    judged = records.quarantine_implausible(raw_records(spark, data_dir), output_dir)
-    return judged.select("row_pos", "id", "broken_rules", "destination")
+    routed = records.quarantine_implausible(raw_records(spark, data_dir), output_dir)
+    return routed.select("row_pos", "id", "broken_rules", "destination")
 
 
 def drop_duplicate_records(

@@ -52,7 +52,7 @@ class CsvExport:
 
     A line that equals the header is skipped wherever it stands, as is a blank one. A line with bad
     quoting or more fields than the header is malformed. Every other line is a record, whose last
-    columns are null if it is short. Each line is judged alone, so one huge file splits freely.
+    columns are null if it is short. Each line is parsed alone, so one huge file splits freely.
     """
 
     lines: DataFrame

@@ -7,6 +7,7 @@ import pytest
 
 from cohortscope.session import build_session
 from tests import awkward_tables
+from tests.edge_cases import EDGE_CSV
 
 
 @pytest.fixture(scope="session")
@@ -57,3 +58,10 @@ def awkward_dir(tmp_path_factory, small_dir):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory, small_dir):
     return awkward_tables.write(tmp_path_factory.mktemp("empty"), small_dir, n_rows=0)
+
+
+@pytest.fixture(scope="session")
+def edge_csv(tmp_path_factory):
+    path = tmp_path_factory.mktemp("edge") / "patients.csv"
+    path.write_text(EDGE_CSV)
+    return str(path)

@@ -1,10 +1,15 @@
-"""Comparing results."""
+"""Reading the tables without Spark, and comparing results."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
+
+from cohortscope.sources.output import Commit
 
 
 def connect(data_dir):
@@ -20,6 +25,14 @@ def table_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def age_band(years):
+    """The label of an age in years, or None."""
+    if not 0 <= years < 120:
+        return None
+    decade = int(years // 10 * 10)
+    return "<30" if decade < 30 else "70+" if decade >= 70 else f"{decade}–{decade + 9}"
+
+
 def rows(df, *columns):
     """The chosen columns, or all, as sorted tuples."""
     return sorted(map(tuple, (df.select(*columns) if columns else df).collect()), key=_sort_key)
@@ -46,6 +59,22 @@ def assert_matches_sql(df, sql, data_dir):
         assert_same_rows(df.collect(), expected.fetchall())
 
 
+@contextmanager
+def stop_after_writing(table):
+    """Make the job in the block fail once it has written the table, but before it commits."""
+    write = Commit.write
+
+    def write_then_stop(commit, name, *arguments):
+        written = write(commit, name, *arguments)
+        if name == table:
+            raise ConnectionError("stopped by the test")
+        return written
+
+    with mock.patch.object(Commit, "write", write_then_stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def _same(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)
