@@ -51,7 +51,8 @@ def parse_as(text: Column, data_type: DataType) -> Column:
 def coerce_numeric(value: Column, data_type: DataType) -> Column:
     """A value of the given type as a double; null for NaN and for text that is no numeral."""
     if isinstance(data_type, StringType):
-        return parse_number(value)
+        # Such columns are mostly flags, whose two usual values need no parsing.
+        return F.when(value == "0", 0.0).when(value == "1", 1.0).otherwise(parse_number(value))
     number = value.cast("double")
     return nan_to_null(number) if is_floating(data_type) else number
 

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortscope.functions.expressions import month_start
+from cohortscope.functions.expressions import month_start, named
 from cohortscope.functions.numbers import safe_ratio
 from cohortscope.operators.columns import drop_missing
 from cohortscope.operators.counts import group_totals
@@ -14,6 +14,7 @@ from cohortscope.operators.cube import ALL
 from cohortscope.operators.sketches import distinct_sketch
 from cohortscope.patients.prepare import prepare_patients
 from cohortscope.patients.variables import age_bin, status
+from cohortscope.runtime import materialize
 from cohortscope.sources.output import OutputFolder
 
 _CELL = ("exam_month", "age_bin", "gender_label")
@@ -33,40 +34,39 @@ class MonthlyRates:
 
     def merge(self, delivery: DataFrame, name: str) -> None:
         """Add a delivery of raw records, unless one of that name has been added before."""
-        if self.output.has(name):
-            return
-        is_late = month_start(F.col("received_ts")) > F.col("exam_month")
-        counts = (
-            drop_missing(_by_month_and_band(delivery), [*_CELL, "cardio"])
-            .groupBy(*_CELL)
-            .agg(F.count("*"), F.sum(status("cardio")), F.count_if(is_late))
-            .toDF(*_CELL, *_COUNTS)
-        )
-        if self.output.commits():
-            both = counts.unionByName(self.output.latest("counts"))
-            counts = group_totals(both, _CELL, **dict(zip(_COUNTS, _COUNTS)))
-        self.output.publish(name, counts=counts)
+        if not self.output.has(name):
+            self._add(_count_cases(delivery), name)
 
     def catch_up(self, records: DataFrame, cutoffs: Iterable[datetime]) -> None:
-        """Add the records received up to each cutoff in turn, starting after the last one added.
+        """Treat the records received up to each cutoff as a delivery, and add those still due.
 
-        The range is pushed down to the scan, so files in arrival order are read only once.
+        A table is counted in one scan, however many deliveries it is cut into.
         """
         keys = [commit.key for commit in self.output.commits() if commit.key.startswith(_THROUGH)]
-        done = datetime.fromisoformat(keys[-1].removeprefix(_THROUGH)) if keys else None
-        received = F.col("received_ts")
-        for cutoff in sorted(cutoffs):
-            if done is None or cutoff > done:
-                is_new = F.lit(True) if done is None else received > _clock_time(done)
-                delivery = records.where(is_new & (received <= _clock_time(cutoff)))
-                self.merge(delivery, _THROUGH + cutoff.isoformat())
-                done = cutoff
+        due, received = sorted(set(cutoffs)), F.col("received_ts")
+        if keys:
+            done = datetime.fromisoformat(keys[-1].removeprefix(_THROUGH))
+            due = [cutoff for cutoff in due if cutoff > done]
+            records = records.where(received > _clock_time(done))
+        if not due:
+            return
+        names = {cutoff: _THROUGH + cutoff.isoformat() for cutoff in due}
+        delivery = F.coalesce(*(F.when(received <= _clock_time(end), names[end]) for end in due))
+        counts = materialize(_count_cases(records, delivery.alias("delivery")))
+        for name in names.values():
+            self._add(counts.where(F.col("delivery") == name).drop("delivery"), name)
 
     def rates(self) -> DataFrame:
         """The stored counts with their proportions."""
         counts = self.output.latest("counts")
         return counts.withColumn("proportion", safe_ratio("n_status", "n_total"))
 
+    def _add(self, counts: DataFrame, name: str) -> None:
+        if self.output.commits():
+            both = counts.unionByName(self.output.latest("counts"))
+            counts = group_totals(both, _CELL, **dict(zip(_COUNTS, _COUNTS)))
+        self.output.publish(name, counts=counts)
+
 
 def even_cutoffs(records: DataFrame, n_deliveries: int) -> list[datetime]:
     """Times that cut the records' period of arrival into equal parts, the last at its end."""
@@ -112,6 +112,13 @@ def _by_month_and_band(records: DataFrame) -> DataFrame:
     return prepare_patients(records).withColumns({"exam_month": month, "age_bin": age_bin()})
 
 
+def _count_cases(records: DataFrame, *keys: Column) -> DataFrame:
+    is_late = month_start(F.col("received_ts")) > F.col("exam_month")
+    counts = dict(zip(_COUNTS, [F.count("*"), F.sum(status("cardio")), F.count_if(is_late)]))
+    counted = drop_missing(_by_month_and_band(records), [*_CELL, "cardio"])
+    return counted.groupBy(*keys, *_CELL).agg(*named(counts))
+
+
 def _clock_time(moment: datetime) -> Column:
     # A datetime literal would be read in the local time zone; stored times have none.
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

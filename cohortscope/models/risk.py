@@ -11,6 +11,7 @@ from cohortscope.models.logistic import Logistic, LogisticModel
 from cohortscope.operators.columns import drop_missing
 from cohortscope.operators.roc import probability_metrics
 from cohortscope.patients.variables import age_bin
+from cohortscope.runtime import cached
 from cohortscope.sources.output import OutputFolder
 
 # Coefficients that are reported need a closer optimum than those that only rank patients.
@@ -24,7 +25,7 @@ def odds_ratios(prepared: DataFrame, output_dir: str | None = None) -> DataFrame
     A feature's ratio is per standard deviation. There are no rows unless both labels occur.
     """
     spark = prepared.sparkSession
-    model = REPORTING_MODEL.fit(complete_cases(prepared))
+    model = _fit(REPORTING_MODEL, complete_cases(prepared))
     with OutputFolder(spark, output_dir).commit() as commit:
         model.save(spark, commit.path("model"))
     ratios = model.terms(spark).select("term", F.exp("coefficient").alias("odds_ratio"), "n_rows")
@@ -34,7 +35,7 @@ def odds_ratios(prepared: DataFrame, output_dir: str | None = None) -> DataFrame
 def later_exam_risks(prepared: DataFrame, first_test_day: date = FIRST_TEST_DAY) -> DataFrame:
     """The complete records from that day on, scored by a model that saw only earlier ones."""
     day, keep = F.col("exam_ts").cast("date"), ["gender_label"]
-    model = REPORTING_MODEL.fit(complete_cases(prepared.where(day < first_test_day)))
+    model = _fit(REPORTING_MODEL, complete_cases(prepared.where(day < first_test_day)))
     test = complete_cases(prepared.where(day >= first_test_day), keep)
     return model.score(test.where(F.lit(model.saw_both_labels)))
 
@@ -72,7 +73,7 @@ def score_records(prepared: DataFrame, output_dir: str | None = None) -> DataFra
     """
     spark, features = prepared.sparkSession, all_cases(prepared, ["row_pos"])
     with OutputFolder(spark, output_dir).commit() as commit:
-        Logistic().fit(drop_missing(features, [LABEL])).save(spark, commit.path("model"))
+        _fit(Logistic(), features).save(spark, commit.path("model"))
         scored = LogisticModel.load(spark, commit.path("model")).score(features)
         predicted = (F.col("risk") >= 0.5).cast("int").alias("predicted")
         return commit.write("scores", scored.select("row_pos", LABEL, "risk", predicted))
@@ -87,7 +88,7 @@ def explain_risk(prepared: DataFrame, model: LogisticModel | None = None) -> Dat
     """
     features = all_cases(prepared, ["row_pos"])
     if model is None:
-        model = Logistic().fit(drop_missing(features, [LABEL]))
+        model = _fit(Logistic(), features)
     parts = {f"from_{name}": model.contribution(name) for name in FEATURES}
     ranked = (
         F.struct(F.col(part).alias("size"), F.lit(name).alias("feature"))
@@ -97,3 +98,9 @@ def explain_risk(prepared: DataFrame, model: LogisticModel | None = None) -> Dat
     base = F.lit(model.intercept).alias("base_log_odds")
     explained = model.score(features).select("row_pos", "risk", base, *named(parts))
     return explained.withColumn("main_factor", F.when(largest["size"] > 0, largest["feature"]))
+
+
+def _fit(family: Logistic, features: DataFrame) -> LogisticModel:
+    """Fit on the labelled rows, which are cached so that the records are read only once."""
+    with cached(drop_missing(features, [LABEL])) as training:
+        return family.fit(training)

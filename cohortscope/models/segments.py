@@ -1,16 +1,21 @@
-"""Segments of patients with similar age, body-mass index and blood pressure, found by k-means."""
+"""Segments of patients with similar age, body-mass index and blood pressure, found by k-means.
+
+The iterations run on a fine grid of the points, each cell standing in with its mean and its count.
+Every record thus has its say, but the table is scanned four times and not once per iteration.
+"""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.functions.labels import decode
 from cohortscope.models.features import Scaling, complete_cases
-from cohortscope.runtime import cached
+from cohortscope.runtime import cached, materialize
 from cohortscope.sources.output import OutputFolder
 
 SEGMENT_FEATURES = ("age_years", "bmi", "ap_hi", "ap_lo")
-# K-means stops once no centre moves by more than this many standard deviations.
+# Both in standard deviations: the width of a grid cell, and the move below which a centre rests.
+CELL_WIDTH = 0.25
 TOLERANCE = 0.01
 
 
@@ -23,21 +28,31 @@ def find_segments(
     """
     output = OutputFolder(prepared.sparkSession, output_dir)
     with cached(complete_cases(prepared, ["row_pos"], SEGMENT_FEATURES)) as points:
-        members = _with_segments(points, n_segments, seed)
-        profiles = members.groupBy("segment").agg(
-            F.count("*").alias("n"), *(F.avg(name).alias(name) for name in SEGMENT_FEATURES)
+        clustered = _with_clusters(points, n_segments, seed)
+        profiles = materialize(_means(clustered, "cluster"))
+        largest_first = sorted(profiles.collect(), key=lambda row: (-row.n, row.cluster))
+        numbers = {row.cluster: number for number, row in enumerate(largest_first)} or {0: 0}
+        segment = decode(F.col("cluster"), numbers).alias("segment")
+        output.publish(
+            members=clustered.select("row_pos", segment),
+            profiles=profiles.select(segment, "n", *SEGMENT_FEATURES),
         )
-        output.publish(members=members.select("row_pos", "segment"), profiles=profiles)
     return output
 
 
-def _with_segments(points: DataFrame, n_segments: int, seed: int) -> DataFrame:
+def _with_clusters(points: DataFrame, n_clusters: int, seed: int) -> DataFrame:
     scaling = Scaling.fit(points, SEGMENT_FEATURES)
     if not any(scaling.deviations.values()):
-        return points.withColumn("segment", F.lit(0))
-    vectors = points.withColumn("features", scaling.vector(SEGMENT_FEATURES))
-    model = KMeans(k=n_segments, tol=TOLERANCE, maxIter=100, seed=seed).fit(vectors)
-    sizes = model.summary.clusterSizes
-    largest_first = sorted(range(len(sizes)), key=lambda cluster: -sizes[cluster])
-    numbers = {cluster: segment for segment, cluster in enumerate(largest_first)}
-    return model.transform(vectors).withColumn("segment", decode(F.col("prediction"), numbers))
+        return points.withColumn("cluster", F.lit(0))
+    grid = (F.floor(scaling.standardized(name) / CELL_WIDTH) for name in SEGMENT_FEATURES)
+    cells, vector = materialize(_means(points, *grid)), scaling.vector(SEGMENT_FEATURES)
+    k_means = KMeans(
+        k=n_clusters, tol=TOLERANCE, maxIter=100, seed=seed, weightCol="n", predictionCol="cluster"
+    )
+    model = k_means.fit(cells.withColumn("features", vector))
+    return model.transform(points.withColumn("features", vector))
+
+
+def _means(points: DataFrame, *keys: Column | str) -> DataFrame:
+    means = (F.avg(name).alias(name) for name in SEGMENT_FEATURES)
+    return points.groupBy(*keys).agg(F.count("*").alias("n"), *means)

@@ -17,7 +17,7 @@ from cohortscope.runtime import cached, run_together, small_table
 from cohortscope.sources.output import OutputFolder
 
 N_FOLDS = 5
-COMPARED = {"linear": Logistic(), "trees": Forest(trees=16, depth=7)}
+COMPARED = {"linear": Logistic(), "trees": Forest(trees=12, depth=6)}
 SEARCHED = (
     Logistic(penalty=0.0005),
     Logistic(penalty=0.05),

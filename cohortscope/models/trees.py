@@ -9,12 +9,14 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope.functions.expressions import named
+from cohortscope.functions.numbers import clip
 from cohortscope.models.features import FEATURES, LABEL
 from cohortscope.models.logistic import Logistic, LogisticModel
 from cohortscope.operators.counts import tally
@@ -35,8 +37,12 @@ class TreeModel:
     def score(self, features: DataFrame, name: str = "risk") -> DataFrame:
         """Add the predicted probability."""
         vectors = features.withColumn("features", _as_vector(*_bins().values()))
-        risk = vector_to_array(F.col("probability"))[1]
-        return self.pipeline.transform(vectors).select(*features.columns, risk.alias(name))
+        scored = self.pipeline.transform(vectors)
+        if "probability" in scored.columns:
+            risk = vector_to_array(F.col("probability"))[1]
+        else:
+            risk = clip(F.col("prediction"), 0, 1)
+        return scored.select(*features.columns, risk.alias(name))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder in MLlib's format."""
@@ -57,7 +63,7 @@ class Ensemble(ABC):
 
     @abstractmethod
     def estimator(self) -> Estimator:
-        """The MLlib classifier, weighted by the column `count`."""
+        """The MLlib learner, weighted by the column `count`."""
 
     def fit(self, training: DataFrame) -> TreeModel | LogisticModel:
         """Fit on labelled rows. Unless both labels occur, the result predicts a constant."""
@@ -70,11 +76,14 @@ class Ensemble(ABC):
 
 @dataclass(frozen=True)
 class Forest(Ensemble):
-    """A random forest."""
+    """A random forest of regression trees on the 0/1 label.
+
+    MLlib's classification trees merge leaves that predict the same class, which blurs the risks.
+    """
 
     def estimator(self) -> Estimator:
         """The trees differ by their random features; a bootstrap would draw whole bins at once."""
-        return RandomForestClassifier(
+        return RandomForestRegressor(
             numTrees=self.trees,
             maxDepth=self.depth,
             featureSubsetStrategy="0.5",

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from cohortscope.functions.expressions import named
 
-# Narrow rows that one task sorts in a few seconds.
-ROWS_PER_TASK = 2_000_000
+# Narrow rows that one task sorts in a second or holds in some tens of megabytes.
+ROWS_PER_TASK = 500_000
 
 
 def salts_for(n_rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:

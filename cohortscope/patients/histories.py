@@ -12,6 +12,7 @@ from cohortscope.operators.salting import ROWS_PER_TASK, salts_for, with_group_a
 from cohortscope.operators.sequences import with_previous
 from cohortscope.patients.prepare import severity_rank
 from cohortscope.patients.vocabulary import BP_CLASS
+from cohortscope.runtime import broadcast_if_small
 
 # Records that agree in all of these describe the same exam.
 EXAM_COLUMNS = ("site_id", "exam_ts", "age", "gender")
@@ -21,7 +22,7 @@ CODED_COLUMNS = ("gender", "cholesterol", "gluc", "smoke", "active", "cardio", B
 def bp_transitions(records: DataFrame) -> DataFrame:
     """How often each blood-pressure severity follows each other in a patient's next exam.
 
-    Of several records for one patient and time, the last one received counts.
+    Of several records for one patient and time, the last one in file order counts.
     """
     exams = (
         drop_missing(records, ["id", "exam_ts", BP_CLASS])
@@ -43,12 +44,12 @@ def link_duplicate_ids(records: DataFrame, rows_per_task: int = ROWS_PER_TASK) -
     Each id of an exam is tied to the exam's smallest id only, so links grow with the rows and not
     with their pairs. Unlinked ids, the vast majority, stay out of the iterations.
     """
-    salts = salts_for(records.count(), rows_per_task)
-    filings = drop_missing(records, ["id", *EXAM_COLUMNS]).select("id", *EXAM_COLUMNS).distinct()
-    smallest = {"first_id": F.col("id")}
-    links = with_group_aggregates(filings, EXAM_COLUMNS, F.min, smallest, "id", salts)
+    filings = drop_missing(records, ["id", *EXAM_COLUMNS]).select("id", *EXAM_COLUMNS)
+    first_of_several = F.when(F.min("id") < F.max("id"), F.min("id")).alias("first_id")
+    shared = drop_missing(filings.groupBy(*EXAM_COLUMNS).agg(first_of_several), ["first_id"])
+    links = filings.join(broadcast_if_small(shared, rows_per_task), list(EXAM_COLUMNS))
     linked = connected_components(links, "id", "first_id", rows_per_task).toDF("id", "person_id")
-    ids = group_counts(records, ["id"])
+    ids, salts = group_counts(records, ["id"]), salts_for(linked.count(), rows_per_task)
     members, sizes = linked.join(ids, "id"), {"n_ids": F.lit(1), "n_records": F.col("count")}
     persons = with_group_aggregates(members, ["person_id"], F.sum, sizes, "id", salts)
     return ids.join(persons.drop("count"), "id", "left").select(

@@ -99,8 +99,8 @@ def cohort_outliers(prepared: DataFrame, reach: float = 3) -> DataFrame:
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     fence = (q3 - q1) * reach
     side = F.when(q1 - fence - value > SLACK, "low").when(value - (q3 + fence) > SLACK, "high")
-    compared = attach_totals(values, quartiles, groups).withColumn("side", side)
-    return drop_missing(compared, ["side"]).select("row_pos", "measure", "value", "side", "q1", "q3")
+    sided = attach_totals(values, quartiles, groups).withColumn("side", side)
+    return drop_missing(sided, ["side"]).select("row_pos", "measure", "value", "side", "q1", "q3")
 
 
 def suggest_sanity_ranges(prepared: DataFrame, sigmas: float = 4) -> DataFrame:

@@ -41,9 +41,16 @@ def base_states(records: DataFrame) -> DataFrame:
 
 
 def merge_updates(states: DataFrame, updates: DataFrame) -> DataFrame:
-    """The states after the feed; its order and its repeats make no difference."""
+    """The states after the feed; its order and its repeats make no difference.
+
+    Patients whom the feed doesn't name are only copied, which takes no shuffle as long as Spark
+    finds the feed's ids small enough to broadcast.
+    """
     changes = valid_changes(updates).withColumn("in_base", F.lit(False))
-    return latest_per_key(states.unionByName(changes), "id", VERSION, in_base=F.bool_or("in_base"))
+    named = changes.select("id").distinct()
+    contested = states.join(named, "id", "left_semi").unionByName(changes)
+    merged = latest_per_key(contested, "id", VERSION, in_base=F.bool_or("in_base"))
+    return states.join(named, "id", "left_anti").unionByName(merged)
 
 
 def current_patients(states: DataFrame) -> DataFrame:

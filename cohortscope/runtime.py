@@ -10,6 +10,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -45,6 +46,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Store a narrow join side, count it, and mark it for broadcast if it has few enough rows.
+
+    A larger one is joined by shuffle. Since it is stored, both sides then come straight from an
+    exchange, which is what adaptive execution needs to split the partitions of a hot key.
+    """
+    stored = materialize(df)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache `df` for the length of a block. Lost blocks are recomputed from its lineage."""

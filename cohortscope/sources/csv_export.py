@@ -23,6 +23,7 @@ from cohortscope.sources.csv_dialect import (
 
 # Where a line came from: a unique struct that sorts in file order and has a `file_name`.
 ORIGIN = "_origin"
+FILE_NAME = f"{ORIGIN}.file_name"
 
 INFERRED_TYPES = {"bigint": LongType(), "double": DoubleType(), "string": StringType()}
 
@@ -67,7 +68,8 @@ class CsvExport:
         lines = file_lines(spark, path)
         if header is not None:
             return cls(lines, header)
-        firsts = lines.where(~is_blank(F.col("line"))).groupBy(f"{ORIGIN}.file_name")
+        in_first_split = F.col(f"{ORIGIN}.split_start") == 0
+        firsts = lines.where(in_first_split & ~is_blank(F.col("line"))).groupBy(FILE_NAME)
         headers = firsts.agg(F.min_by("line", ORIGIN).alias("line")).select("line").distinct()
         found = [row.line for row in headers.take(2)]
         if len(found) != 1:

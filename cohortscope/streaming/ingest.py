@@ -10,7 +10,7 @@ from cohortscope.patients.prepare import prepare_patients
 from cohortscope.patients.quality import is_implausible
 from cohortscope.patients.variables import status
 from cohortscope.patients.vocabulary import PATIENT_HEADER, PATIENT_SCHEMA
-from cohortscope.sources.csv_export import ORIGIN, CsvExport
+from cohortscope.sources.csv_export import FILE_NAME, CsvExport
 from cohortscope.sources.output import Commit
 from cohortscope.streaming.base import StreamJob
 
@@ -36,14 +36,14 @@ class CsvIngest(StreamJob):
         prepared = prepare_patients(export.records(PATIENT_SCHEMA, keep_origin=True))
         malformed = export.malformed_lines()
         records, quarantine = commit.write_all(records=prepared, quarantine=malformed)
-        file_name, one = f"{ORIGIN}.file_name", F.lit(1)
+        one = F.lit(1)
         entries = [
             batch.select(
-                file_name, one.alias("n_lines"), export.is_skipped().cast("int").alias("n_skipped")
+                FILE_NAME, one.alias("n_lines"), export.is_skipped().cast("int").alias("n_skipped")
             ),
             quarantine.select("file_name", one.alias("n_quarantined")),
             records.select(
-                file_name,
+                FILE_NAME,
                 one.alias("n_loaded"),
                 is_implausible(records).cast("int").alias("n_invalid"),
                 status("cardio").alias("n_cases"),
