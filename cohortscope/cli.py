@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortscope.jobs import dashboard, exports
@@ -28,7 +29,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(master)
     try:
         result = run(spark, **arguments)
-    except (ValueError, FileNotFoundError) as refusal:
+    except (ValueError, FileNotFoundError, AnalysisException) as refusal:
         parser.exit(1, f"{parser.prog}: {refusal}\n")
     if save is not None:
         result.write.parquet(save)

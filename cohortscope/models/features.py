@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortscope.functions.expressions import named
 from cohortscope.operators.columns import drop_missing
-from cohortscope.patients.variables import body_mass_index, status, usable
-from cohortscope.patients.vocabulary import PLAUSIBLE
+from cohortscope.patients.variables import body_mass_index, pressures_swapped, status, usable
 
 LABEL = "label"
 FEATURES = (
@@ -46,8 +45,7 @@ def complete_cases(
 
 def all_cases(prepared: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The features of every record, with swapped pressures put back in order."""
-    high, low = F.col("ap_hi"), F.col("ap_lo")
-    swapped = (high < low) & PLAUSIBLE["ap_hi"].contains(low) & PLAUSIBLE["ap_lo"].contains(high)
+    high, low, swapped = F.col("ap_hi"), F.col("ap_lo"), pressures_swapped()
     pressures = {
         "ap_hi": F.when(swapped, low).otherwise(high),
         "ap_lo": F.when(swapped, high).otherwise(low),

@@ -1,7 +1,7 @@
 """Segments of patients with similar age, body-mass index and blood pressure, found by k-means.
 
 The iterations run on a fine grid of the points, each cell standing in with its mean and its count.
-Every record thus has its say, but the table is scanned four times and not once per iteration.
+Every record thus has its say, but the cost of an iteration stops growing with the table.
 """
 
 from pyspark.ml.clustering import KMeans
@@ -46,9 +46,9 @@ def _with_clusters(points: DataFrame, n_clusters: int, seed: int) -> DataFrame:
         return points.withColumn("cluster", F.lit(0))
     grid = (F.floor(scaling.standardized(name) / CELL_WIDTH) for name in SEGMENT_FEATURES)
     cells, vector = materialize(_means(points, *grid)), scaling.vector(SEGMENT_FEATURES)
-    k_means = KMeans(
-        k=n_clusters, tol=TOLERANCE, maxIter=100, seed=seed, weightCol="n", predictionCol="cluster"
-    )
+    # MLlib's block solver fails when there are fewer cells than clusters.
+    k_means = KMeans(k=n_clusters, tol=TOLERANCE, maxIter=100, seed=seed, solver="row")
+    k_means.setWeightCol("n").setPredictionCol("cluster")
     model = k_means.fit(cells.withColumn("features", vector))
     return model.transform(points.withColumn("features", vector))
 

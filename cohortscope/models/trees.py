@@ -25,6 +25,9 @@ from cohortscope.runtime import materialize
 # Bin widths in years, mmHg and kg/m²; the other features are codes already.
 BIN_WIDTHS = {"age_years": 5, "ap_hi": 10, "ap_lo": 10, "bmi": 5}
 MISSING_BIN = -1
+MIN_CELLS_PER_LEAF = 30
+# A leaf without cases, or with nothing else, still doesn't prove that a risk is 0 or 1.
+LEAST_RISK = 0.001
 SEED = 1
 
 
@@ -41,7 +44,7 @@ class TreeModel:
         if "probability" in scored.columns:
             risk = vector_to_array(F.col("probability"))[1]
         else:
-            risk = clip(F.col("prediction"), 0, 1)
+            risk = clip(F.col("prediction"), LEAST_RISK, 1 - LEAST_RISK)
         return scored.select(*features.columns, risk.alias(name))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -88,7 +91,7 @@ class Forest(Ensemble):
             maxDepth=self.depth,
             featureSubsetStrategy="0.5",
             bootstrap=False,
-            minWeightFractionPerNode=0.005,
+            minInstancesPerNode=MIN_CELLS_PER_LEAF,
             weightCol="count",
             seed=SEED,
         )
@@ -101,7 +104,12 @@ class Boosting(Ensemble):
     def estimator(self) -> Estimator:
         """Long steps suit the few trees that are grown."""
         return GBTClassifier(
-            maxIter=self.trees, maxDepth=self.depth, stepSize=0.3, weightCol="count", seed=SEED
+            maxIter=self.trees,
+            maxDepth=self.depth,
+            stepSize=0.3,
+            minInstancesPerNode=MIN_CELLS_PER_LEAF,
+            weightCol="count",
+            seed=SEED,
         )
 
 

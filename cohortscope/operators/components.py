@@ -7,8 +7,8 @@ edges never grows, and a chain of n nodes takes about log2(n) iterations.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortscope.operators.salting import ROWS_PER_TASK, salts_for, with_group_aggregates
-from cohortscope.runtime import materialize
+from cohortscope.operators.salting import salts_for, with_group_aggregates
+from cohortscope.runtime import ROWS_PER_TASK, materialize
 
 
 def connected_components(

@@ -7,14 +7,14 @@ totals of the slices before it.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortscope.functions.expressions import array_of, named
 from cohortscope.functions.labels import label_rank
 from cohortscope.runtime import materialize
 
-_SLICE = "_slice"
+_SLICE = ("_group", "_range")
 
 SortKeys = Sequence[Column | str]
 
@@ -38,12 +38,9 @@ def with_position(
     df: DataFrame, order_by: SortKeys, within: Sequence[str] = (), name: str = "position"
 ) -> DataFrame:
     """Number the rows of each `within` group from 1. Ties share the lowest of their numbers."""
-    sliced = _slice(df, within, order_by)
-    inside = F.rank().over(Window.partitionBy(_SLICE).orderBy(*order_by))
-    offsets = _slice_offsets(sliced, within, {"_rows": F.lit(1)})
-    numbered = sliced.withColumn(name, inside).join(offsets, _SLICE)
-    position = (F.col(name) + F.col("_rows_offset")).cast("int")
-    return numbered.select(*df.columns, position.alias(name))
+    sliced = _with_offsets(_slice(df, within, order_by), {"_rows": F.lit(1)})
+    position = F.col("_rows_offset") + F.rank().over(Window.partitionBy(*_SLICE).orderBy(*order_by))
+    return sliced.select(*df.columns, position.cast("int").alias(name))
 
 
 def with_running_totals(
@@ -53,37 +50,36 @@ def with_running_totals(
 
     `order_by` must tell the rows of a `within` group apart.
     """
-    sliced = _slice(df, within, order_by)
-    earlier = _earlier_rows(Window.partitionBy(_SLICE).orderBy(*order_by))
-    inside = {f"{name}_inside": F.zeroifnull(F.sum(name).over(earlier)) for name in amounts}
-    offsets = _slice_offsets(sliced, within, {name: F.col(name) for name in amounts})
+    sliced = _with_offsets(_slice(df, within, order_by), {name: F.col(name) for name in amounts})
+    in_slice = Window.partitionBy(*_SLICE).orderBy(*order_by)
     added = {}
     for name in amounts:
-        added[f"{name}_before"] = F.col(f"{name}_offset") + F.col(f"{name}_inside")
+        added[f"{name}_before"] = F.col(f"{name}_offset") + _sum_before(name, in_slice)
         added[f"{name}_total"] = F.col(f"{name}_total")
-    return sliced.withColumns(inside).join(offsets, _SLICE).select(*df.columns, *named(added))
+    return sliced.select(*df.columns, *named(added))
 
 
 def _slice(df: DataFrame, within: Sequence[str], order_by: SortKeys) -> DataFrame:
+    # As a struct, a group with null members still equals itself in a join.
+    keys = [F.struct(F.lit(0), *within), F.spark_partition_id()]
+    ranged = df.repartitionByRange(*within, *order_by).withColumns(dict(zip(_SLICE, keys)))
     # Spark picks the range bounds from a sample, so they must be pinned before two plans use them.
-    ranged = df.repartitionByRange(*within, *order_by)
-    key = F.struct(*within, F.spark_partition_id().alias("_range"))
-    return materialize(ranged.withColumn(_SLICE, key))
+    return materialize(ranged)
 
 
-def _slice_offsets(
-    sliced: DataFrame, within: Sequence[str], amounts: Mapping[str, Column]
-) -> DataFrame:
-    """One row per slice, with the sums over its group's earlier slices and over the whole group."""
-    sums = sliced.groupBy(_SLICE).agg(*named({name: F.sum(part) for name, part in amounts.items()}))
-    group = Window.partitionBy(*(F.col(_SLICE)[name] for name in within))
-    earlier = _earlier_rows(group.orderBy(_SLICE))
+def _with_offsets(sliced: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+    """Add `<amount>_offset`, the sum over the group's earlier slices, and `<amount>_total`."""
+    group = Window.partitionBy("_group")
+    if sliced.rdd.getNumPartitions() == 1:
+        totals = {f"{name}_total": F.sum(part).over(group) for name, part in amounts.items()}
+        return sliced.withColumns({**totals, **{f"{name}_offset": F.lit(0) for name in amounts}})
+    sums = sliced.groupBy(*_SLICE).agg(*(F.sum(part).alias(name) for name, part in amounts.items()))
     offsets = {}
     for name in amounts:
-        offsets[f"{name}_offset"] = F.zeroifnull(F.sum(name).over(earlier))
+        offsets[f"{name}_offset"] = _sum_before(name, group.orderBy("_range"))
         offsets[f"{name}_total"] = F.sum(name).over(group)
-    return sums.select(_SLICE, *named(offsets))
+    return sliced.join(sums.select(*_SLICE, *named(offsets)), list(_SLICE))
 
 
-def _earlier_rows(window):
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def _sum_before(amount: str, ordered: WindowSpec) -> Column:
+    return F.zeroifnull(F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, -1)))

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.functions.expressions import zip_rows
-from cohortscope.functions.numbers import total
 from cohortscope.functions.predicates import holds, outside_range
 from cohortscope.operators.columns import drop_missing, nan_as_null, numeric, stack_values
-from cohortscope.operators.counts import tally
+from cohortscope.operators.counts import count_and_sum, tally
+from cohortscope.runtime import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -90,21 +90,19 @@ def range_table_violations(
     """
     values = {name: numeric(df, name) for name in checkable if name in df.columns}
     scoped = df.withColumn("_scope", F.col(scope))
-    stacked = drop_missing(stack_values(scoped, ["_scope"], values, "_name", "_value"), ["_value"])
-    counts = tally(stacked, ["_name", "_scope", "_value"])
-    applies = (F.col("checked_column") == F.col("_name")) & (
-        F.col(scope).isNull() | (F.col(scope) == F.col("_scope"))
-    )
+    stacked = stack_values(scoped, ["_scope"], values, "checked_column", "_value")
+    counts = tally(drop_missing(stacked, ["_value"]), stacked.columns)
     broken = outside_range(F.col("_value"), F.col("min_value"), F.col("max_value"))
-    unknown = ~holds(F.col("checked_column").isin(list(values)))
-    checked = ~F.col("column_missing")
-    return (
-        nan_as_null(rules)
-        .withColumn("column_missing", unknown)
-        .join(counts, applies, "left")
-        .groupBy("rule_id", "column_missing")
-        .agg(
-            F.when(checked, total("count")).alias("n_checked"),
-            F.when(checked, total(F.when(broken, F.col("count")))).alias("violations"),
-        )
+    found = (
+        counts.join(broadcast_if_small(nan_as_null(rules)), "checked_column")
+        .where(F.col(scope).isNull() | (F.col(scope) == F.col("_scope")))
+        .groupBy("rule_id")
+        .agg(*count_and_sum(broken.cast("int"), "count"))
+    )
+    has_column = holds(F.col("checked_column").isin(list(values)))
+    return rules.join(found, "rule_id", "left").select(
+        "rule_id",
+        (~has_column).alias("column_missing"),
+        F.when(has_column, F.zeroifnull("n_total")).alias("n_checked"),
+        F.when(has_column, F.zeroifnull("n_sel")).alias("violations"),
     )

@@ -7,9 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortscope.functions.expressions import named
-
-# Narrow rows that one task sorts in a second or holds in some tens of megabytes.
-ROWS_PER_TASK = 500_000
+from cohortscope.runtime import ROWS_PER_TASK
 
 
 def salts_for(n_rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.functions.expressions import array_of
@@ -50,13 +50,20 @@ def trimmed_ranges(df: DataFrame, groups: Domains, value: str, sigmas: float) ->
     )
 
 
-def _moments(counts: DataFrame, number: Column, size: int) -> list[Row]:
-    """Each group's mean, population deviation and extremes; two passes keep the deviation exact."""
+def _moments(counts: DataFrame, number: Column, size: int) -> list[tuple]:
+    """Each group's mean, population deviation, lowest and highest value.
+
+    The deviation takes a second pass, around the mean and in units of the largest magnitude, so
+    that a wild value costs the others no precision and doesn't overflow when squared.
+    """
     count, grouped = F.col("count"), counts.groupBy("_group")
-    means = dict(grouped.agg(_weighted_mean(number, count)).collect())
-    mean = _of_group([means.get(group, 0.0) for group in range(size)])
-    deviation = F.sqrt(_weighted_mean(F.pow(number - mean, 2), count))
-    return grouped.agg(F.max(mean), deviation, F.min(number), F.max(number)).collect()
+    found = grouped.agg(_weighted_mean(number, count), F.min(number), F.max(number)).collect()
+    means, units = [0.0] * size, [1.0] * size
+    for group, mean, low, high in found:
+        means[group], units[group] = mean, max(-low, high) or 1.0
+    squares = F.pow((number - _of_group(means)) / _of_group(units), 2)
+    scaled = dict(grouped.agg(F.sqrt(_weighted_mean(squares, count))).collect())
+    return [(group, mean, scaled[group] * units[group], *ends) for group, mean, *ends in found]
 
 
 def _weighted_mean(number: Column, count: Column) -> Column:

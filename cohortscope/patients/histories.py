@@ -8,11 +8,11 @@ from cohortscope.operators.columns import drop_missing
 from cohortscope.operators.components import connected_components
 from cohortscope.operators.counts import group_counts
 from cohortscope.operators.drift import category_drift
-from cohortscope.operators.salting import ROWS_PER_TASK, salts_for, with_group_aggregates
+from cohortscope.operators.salting import salts_for, with_group_aggregates
 from cohortscope.operators.sequences import with_previous
 from cohortscope.patients.prepare import severity_rank
 from cohortscope.patients.vocabulary import BP_CLASS
-from cohortscope.runtime import broadcast_if_small
+from cohortscope.runtime import ROWS_PER_TASK, broadcast_if_small
 
 # Records that agree in all of these describe the same exam.
 EXAM_COLUMNS = ("site_id", "exam_ts", "age", "gender")

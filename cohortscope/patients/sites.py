@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortscope.functions.numbers import safe_ratio
 from cohortscope.operators import cohorts
-from cohortscope.operators.columns import drop_missing
+from cohortscope.operators.columns import drop_missing, stack_values
 from cohortscope.operators.counts import (
     attach_totals,
     group_counts,
@@ -17,7 +17,7 @@ from cohortscope.operators.grids import with_domains
 from cohortscope.operators.ordering import with_position
 from cohortscope.patients.prepare import severity_rank
 from cohortscope.patients.quality import is_implausible, is_incomplete
-from cohortscope.patients.variables import status
+from cohortscope.patients.variables import status, usable
 from cohortscope.patients.vocabulary import AGE_BANDS, BP_CLASS, GENDERS, SEVERITIES
 from cohortscope.runtime import materialize
 
@@ -90,6 +90,27 @@ def site_bp_distribution(records: DataFrame, sites: DataFrame) -> DataFrame:
     return share_of_group(cells.select(*grid.columns, "count"), ["site_id"], "total_site")
 
 
+def site_digit_preference(records: DataFrame) -> DataFrame:
+    """How strongly each site's plausible pressure readings favour some last digits.
+
+    The `score` is 100 times the square root of chi-squared over nine times `n`: 0 if all ten digits
+    are equally common, and 100 if every reading ends in the same one.
+    """
+    digits = {name: usable(name).cast("int") % 10 for name in ("ap_hi", "ap_lo")}
+    readings = stack_values(records, ["site_id"], digits, "measure", "digit")
+    count, n = F.col("count"), F.sum("count")
+    chi_squared_per_reading = F.sum(F.pow(count, 2)) * 10 / F.pow(n, 2) - 1
+    return (
+        group_counts(readings, readings.columns)
+        .groupBy("site_id", "measure")
+        .agg(
+            n.alias("n"),
+            safe_ratio(F.sum(F.when(F.col("digit") == 0, count)), n).alias("share_ending_in_0"),
+            (F.sqrt(F.abs(chi_squared_per_reading) / 9) * 100).alias("score"),
+        )
+    )
+
+
 def _site_cells(prepared: DataFrame) -> DataFrame:
     """Diagnosed records and cases per site and cohort, stored because two plans read them."""
     years, is_case = F.col("age_years"), status("cardio")

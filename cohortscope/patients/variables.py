@@ -56,6 +56,12 @@ def finite_measurements() -> dict[str, Column]:
     return {name: finite(F.col(name)) for name in MEASUREMENTS}
 
 
+def pressures_swapped() -> Column:
+    """Whether the pressures are in the wrong order and would be plausible in the right one."""
+    high, low = F.col("ap_hi"), F.col("ap_lo")
+    return (high < low) & PLAUSIBLE["ap_hi"].contains(low) & PLAUSIBLE["ap_lo"].contains(high)
+
+
 def body_mass_index() -> Column:
     """Kilograms per square metre, from a plausible weight and height."""
     return usable("weight") * 10000 / F.pow(usable("height"), 2)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortscope.jobs import records
 from cohortscope.operators import profile
-from cohortscope.patients import cleaning, histories, measures, quality
-from cohortscope.patients.vocabulary import LOADER_COLUMNS
+from cohortscope.patients import cleaning, histories, measures, quality, repairs
+from cohortscope.patients.vocabulary import LOADER_COLUMNS, MEASUREMENTS
 from cohortscope.plans.inputs import prepared_records, raw_records
 from cohortscope.sources.tables import read_table
 
@@ -69,6 +69,17 @@ def quarantine_invalid_records(
     return routed.select("row_pos", "id", "broken_rules", "destination")
 
 
+def suggest_measure_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the likely typing fault behind each implausible measurement, and the value meant."""
+    return repairs.suggest_repairs(prepared_records(spark, data_dir))
+
+
+def impute_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill missing and implausible measurements with the median of the patient's cohort."""
+    filled = repairs.impute_measurements(prepared_records(spark, data_dir))
+    return filled.select("row_pos", *MEASUREMENTS, "imputed")
+
+
 def drop_duplicate_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

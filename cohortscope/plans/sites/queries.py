@@ -30,6 +30,11 @@ def site_bp_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.site_bp_distribution(raw_records(spark, data_dir), listed)
 
 
+def site_digit_preference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the sites that note pressures to the nearest ten, which shifts patients' classes."""
+    return sites.site_digit_preference(raw_records(spark, data_dir))
+
+
 def standardized_site_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each site's cases with those expected from its patients' ages and genders."""
     return sites.standardized_site_rates(prepared_records(spark, data_dir))

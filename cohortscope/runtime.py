@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 10
+# Narrow rows that one task sorts in a second or holds in some tens of megabytes.
+ROWS_PER_TASK = 500_000
 
 T = TypeVar("T")
 
@@ -46,7 +48,7 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = ROWS_PER_TASK) -> DataFrame:
     """Store a narrow join side, count it, and mark it for broadcast if it has few enough rows.
 
     A larger one is joined by shuffle. Since it is stored, both sides then come straight from an

@@ -15,6 +15,7 @@ from cohortscope.operators.correlation import correlation_matrix
 from cohortscope.operators.ordering import with_position, with_running_totals
 from cohortscope.operators.roc import roc_summary
 from cohortscope.operators.sequences import with_previous
+from cohortscope.operators.trimming import trimmed_ranges
 from cohortscope.patients import histories
 from cohortscope.patients.vocabulary import GENDER_LABELS, MEASUREMENTS
 from cohortscope.plans.catalog import equivalent_sql, named_queries
@@ -148,6 +149,13 @@ def test_raking_the_cells_equals_raking_every_row(request, spark, folder):
     assert_same_rows(QUERIES["survey_raking_weights"](spark, data_dir).collect(), expected)
 
 
+def test_trimming_survives_values_whose_squares_overflow(spark):
+    values = [("a", float(value)) for value in [*range(100), 1e300, -1e150]] + [("b", 0.0)]
+    table = small_table(spark, values, "grp string, value double")
+    expected = [("a", 102, 100, 0.0, 99.0, 49.5, 2), ("b", 1, 1, 0.0, 0.0, 0.0, 0)]
+    assert rows(trimmed_ranges(table, {"grp": ["a", "b", "c"]}, "value", sigmas=4)) == expected
+
+
 def test_a_variable_that_is_constant_on_the_shared_rows_has_no_correlation(spark):
     values = [(0.1, 1.0, 2.0), (0.1, 2.0, 4.0), (0.1, 4.0, 8.0), (0.3, None, None)]
     table = small_table(spark, values, "a double, b double, c double")
