@@ -1,39 +1,44 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of
-edges never grows, and a chain of n nodes takes about log2(n) iterations.
+edges never grows, and a chain of n nodes takes about log2(n) iterations. In the end every
+component is a star around its smallest node.
+
+Throughout, an edge points from the larger `node` to the smaller `other`.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.operators.salting import salts_for, with_group_aggregates
-from cohortscope.runtime import ROWS_PER_TASK, materialize
+from cohortscope.runtime import ROWS_PER_TASK, broadcast_if_small, materialize
 
 
 def connected_components(
     edges: DataFrame, left: str, right: str, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
-    """Every `node` that is linked to another, with the smallest node of its `component`."""
-    # An edge always points from the larger `node` to the smaller `other`.
+    """Every `node` that is linked to another, with the smallest node of its `component`.
+
+    While the graph has more than `rows_per_task` edges, hubs are salted and finished components
+    are set aside, so that a few long chains don't keep all the others in the loop.
+    """
     oriented = edges.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("node"), F.least(left, right).alias("other")
     )
-    graph = materialize(oriented.distinct())
+    graph, finished = materialize(oriented.distinct()), []
     salts = salts_for(graph.count(), rows_per_task)
-    while not _only_stars(graph):
+    while not _unsettled_nodes(graph).isEmpty():
+        if salts > 1:
+            busy = _unfinished_centres(graph, rows_per_task)
+            finished.append(graph.join(busy, "other", "left_anti"))
+            graph = materialize(graph.join(busy, "other", "left_semi"))
+            salts = salts_for(graph.count(), rows_per_task)
         graph = materialize(_small_star(_large_star(graph, salts), salts))
+    stars = reduce(DataFrame.unionByName, finished, graph)
     members = F.explode(F.array("node", "other")).alias("node")
-    return graph.select(members, F.col("other").alias("component")).distinct()
-
-
-def _both_ways(graph: DataFrame) -> DataFrame:
-    return graph.select(F.stack(F.lit(2), "node", "other", "other", "node").alias("node", "other"))
-
-
-def _with_smallest_neighbour(arcs: DataFrame, salts: int) -> DataFrame:
-    neighbour = {"smallest": F.col("other")}
-    return with_group_aggregates(arcs, ["node"], F.min, neighbour, "other", salts)
+    return stars.select(members, F.col("other").alias("component")).distinct()
 
 
 def _large_star(graph: DataFrame, salts: int) -> DataFrame:
@@ -51,8 +56,25 @@ def _small_star(graph: DataFrame, salts: int) -> DataFrame:
     return arcs.select(source, smallest).toDF("node", "other").distinct()
 
 
-def _only_stars(graph: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no second neighbour."""
-    neighbours = _both_ways(graph).groupBy("node")
+def _unsettled_nodes(graph: DataFrame) -> DataFrame:
+    """The nodes that can't be part of a star: they have a smaller neighbour and a second one."""
     unsettled = (F.count("*") > 1) & (F.min("other") < F.col("node"))
-    return neighbours.agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
+    nodes = _both_ways(graph).groupBy("node").agg(unsettled.alias("unsettled"))
+    return nodes.where("unsettled").select("node")
+
+
+def _unfinished_centres(graph: DataFrame, max_broadcast: int) -> DataFrame:
+    """Each `other` that is unsettled or that an unsettled node points at."""
+    unsettled = broadcast_if_small(_unsettled_nodes(graph), max_broadcast)
+    ends = F.explode(F.array("node", "other")).alias("other")
+    centres = graph.join(unsettled, "node", "left_semi").select(ends).distinct()
+    return broadcast_if_small(centres, max_broadcast)
+
+
+def _both_ways(graph: DataFrame) -> DataFrame:
+    return graph.select(F.stack(F.lit(2), "node", "other", "other", "node").alias("node", "other"))
+
+
+def _with_smallest_neighbour(arcs: DataFrame, salts: int) -> DataFrame:
+    neighbour = {"smallest": F.col("other")}
+    return with_group_aggregates(arcs, ["node"], F.min, neighbour, "other", salts)
