@@ -29,7 +29,9 @@ def finite(number: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """The value of a finite decimal numeral; null for any other text."""
-    return finite(F.when(text.rlike(NUMERAL), text).cast("double"))
+    parsed = finite(F.when(text.rlike(NUMERAL), text).cast("double"))
+    # Flags make these two the commonest numerals by far, and they need no parsing.
+    return F.when(text == "0", 0.0).when(text == "1", 1.0).otherwise(parsed)
 
 
 def parse_integer(text: Column, data_type: DataType | str = "bigint") -> Column:
@@ -51,8 +53,7 @@ def parse_as(text: Column, data_type: DataType) -> Column:
 def coerce_numeric(value: Column, data_type: DataType) -> Column:
     """A value of the given type as a double; null for NaN and for text that is no numeral."""
     if isinstance(data_type, StringType):
-        # Such columns are mostly flags, whose two usual values need no parsing.
-        return F.when(value == "0", 0.0).when(value == "1", 1.0).otherwise(parse_number(value))
+        return parse_number(value)
     number = value.cast("double")
     return nan_to_null(number) if is_floating(data_type) else number
 
@@ -75,3 +76,8 @@ def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
 def total(value: Column | str) -> Column:
     """An aggregate sum that is 0, not null, over no rows."""
     return F.zeroifnull(F.sum(value))
+
+
+def weighted_mean(number: Column, weight: Column) -> Column:
+    """An aggregate mean of the non-null numbers, each counted as often as its weight says."""
+    return F.try_divide(F.sum(number * weight), F.sum(F.when(number.isNotNull(), weight)))

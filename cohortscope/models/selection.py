@@ -1,19 +1,20 @@
 """Comparing models on patients that they were not trained on."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscope.models.features import LABEL, all_cases
+from cohortscope.functions.expressions import named
+from cohortscope.models.features import LABEL, all_cases, condense
 from cohortscope.models.logistic import Logistic, LogisticModel
 from cohortscope.models.trees import Boosting, Ensemble, Forest, TreeModel
 from cohortscope.operators.columns import drop_missing, stack_values
 from cohortscope.operators.roc import probability_metrics
-from cohortscope.runtime import cached, run_together, small_table
+from cohortscope.runtime import run_together, short_generated_methods, small_table
 from cohortscope.sources.output import OutputFolder
 
 N_FOLDS = 5
@@ -42,21 +43,28 @@ def cross_validate(prepared: DataFrame, output_dir: str | None = None) -> Output
 
     Commits the `predictions` for every diagnosed record and the `metrics` per model and fold.
     """
-    spark, fold = prepared.sparkSession, F.col("fold")
+    spark, rows, fold = prepared.sparkSession, _folded(prepared), F.col("fold")
+    cells = condense(rows, ["fold"])
+    merges = [partial(condense, cells.where(fold != number)) for number in range(N_FOLDS)]
+    fits = {
+        f"{name}{number}": partial(family.fit, training)
+        for number, training in enumerate(run_together(spark, merges))
+        for name, family in COMPARED.items()
+    }
+    # Spark moves each model into the branch that picks it, so a row meets only its own fold's.
+    risks = {
+        f"risk_{name}": F.coalesce(
+            *(F.when(fold == number, F.col(f"{name}{number}")) for number in range(N_FOLDS))
+        )
+        for name in COMPARED
+    }
+    scored = _score_with(rows, dict(zip(fits, run_together(spark, fits.values()))))
+    predictions = scored.select("row_pos", LABEL, "fold", *named(risks))
     output = OutputFolder(spark, output_dir)
-    with cached(_folded(prepared)) as rows, output.commit() as commit:
-        fits = {
-            (number, name): partial(family.fit, rows.where(fold != number))
-            for name, family in COMPARED.items()
-            for number in range(N_FOLDS)
-        }
-        parts = [rows.where(fold == number) for number in range(N_FOLDS)]
-        for (number, name), model in zip(fits, run_together(spark, fits.values())):
-            parts[number] = model.score(parts[number], f"risk_{name}")
-        risks = {name: F.col(f"risk_{name}") for name in COMPARED}
-        scored = reduce(DataFrame.union, parts).select("row_pos", LABEL, "fold", *risks.values())
-        predictions = commit.write("predictions", scored)
-        stacked = stack_values(predictions, ["fold", LABEL], risks, "model", "risk")
+    with output.commit() as commit, short_generated_methods(spark):
+        written = commit.write("predictions", predictions)
+        by_model = dict(zip(COMPARED, map(F.col, risks)))
+        stacked = stack_values(written, ["fold", LABEL], by_model, "model", "risk")
         commit.write("metrics", probability_metrics(stacked, ["model", "fold"], "risk", LABEL))
     return output
 
@@ -70,22 +78,20 @@ def tune(
 
     Commits the `leaderboard`, which is returned, and the winning `model` just as it was measured.
     """
-    spark, is_held_out = prepared.sparkSession, F.col("fold") == 0
-    with cached(_folded(prepared)) as rows:
-        training, scored = rows.where(~is_held_out), rows.where(is_held_out)
-        models = run_together(spark, [partial(each.fit, training) for each in candidates])
-        names = [f"candidate{index}" for index in range(len(candidates))]
-        for name, model in zip(names, models):
-            scored = model.score(scored, name)
-        stacked = scored.unpivot(LABEL, names, "candidate", "risk")
-        metrics = probability_metrics(stacked, ["candidate"], "risk", LABEL).collect()
-    results = dict.fromkeys(range(len(candidates)), (0, None, None, None))
-    for row in metrics:
-        results[names.index(row.candidate)] = (row.n, row.log_loss, row.auc, row.brier)
-    ranking = sorted(results, key=lambda index: results[index][1] or 0)
+    spark, rows, is_held_out = prepared.sparkSession, _folded(prepared), F.col("fold") == 0
+    training = condense(rows.where(~is_held_out))
+    by_name = {f"candidate{index}": candidate for index, candidate in enumerate(candidates)}
+    fits = [partial(candidate.fit, training) for candidate in candidates]
+    models = dict(zip(by_name, run_together(spark, fits)))
+    scored = _score_with(rows.where(is_held_out), models)
+    risks = scored.unpivot(LABEL, list(models), "name", "risk")
+    results = dict.fromkeys(models, (0, None, None, None))
+    for row in probability_metrics(risks, ["name"], "risk", LABEL).collect():
+        results[row.name] = (row.n, row.log_loss, row.auc, row.brier)
+    ranking = sorted(results, key=lambda name: results[name][1] or 0)
     board = [
-        (position, *_describe(candidates[index]), *results[index], position == 1)
-        for position, index in enumerate(ranking, 1)
+        (position, *_describe(by_name[name]), *results[name], position == 1)
+        for position, name in enumerate(ranking, 1)
     ]
     with OutputFolder(spark, output_dir).commit() as commit:
         winner = models[ranking[0]]
@@ -107,5 +113,11 @@ def _folded(prepared: DataFrame) -> DataFrame:
     return labelled.withColumn("fold", patient_fold()).drop("id")
 
 
+def _score_with(rows: DataFrame, models: Mapping[str, LogisticModel | TreeModel]) -> DataFrame:
+    for name, model in models.items():
+        rows = model.score(rows, name)
+    return rows
+
+
 def _describe(candidate: Logistic | Ensemble) -> tuple[str, str]:
     return type(candidate).__name__.lower(), json.dumps(asdict(candidate))

@@ -1,8 +1,4 @@
-"""Tree ensembles, trained on the counts of binned records.
-
-Trees bin their features anyway. Binning first lets equal rows merge into one weighted row, so
-every record takes part while the training set stops growing with the table.
-"""
+"""Tree ensembles over the binned features, trained on condensed records."""
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
@@ -12,19 +8,12 @@ from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscope.functions.expressions import named
-from cohortscope.functions.numbers import clip
-from cohortscope.models.features import FEATURES, LABEL
+from cohortscope.models.features import LABEL, WEIGHT, feature_bins
 from cohortscope.models.logistic import Logistic, LogisticModel
-from cohortscope.operators.counts import tally
-from cohortscope.runtime import materialize
 
-# Bin widths in years, mmHg and kg/m²; the other features are codes already.
-BIN_WIDTHS = {"age_years": 5, "ap_hi": 10, "ap_lo": 10, "bmi": 5}
-MISSING_BIN = -1
 MIN_CELLS_PER_LEAF = 30
 # A leaf without cases, or with nothing else, still doesn't prove that a risk is 0 or 1.
 LEAST_RISK = 0.001
@@ -39,12 +28,11 @@ class TreeModel:
 
     def score(self, features: DataFrame, name: str = "risk") -> DataFrame:
         """Add the predicted probability."""
-        vectors = features.withColumn("features", _as_vector(*_bins().values()))
-        scored = self.pipeline.transform(vectors)
+        scored = self.pipeline.transform(_with_vector(features))
         if "probability" in scored.columns:
             risk = vector_to_array(F.col("probability"))[1]
         else:
-            risk = clip(F.col("prediction"), LEAST_RISK, 1 - LEAST_RISK)
+            risk = F.least(F.greatest("prediction", F.lit(LEAST_RISK)), F.lit(1 - LEAST_RISK))
         return scored.select(*features.columns, risk.alias(name))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -66,15 +54,13 @@ class Ensemble(ABC):
 
     @abstractmethod
     def estimator(self) -> Estimator:
-        """The MLlib learner, weighted by the column `count`."""
+        """The MLlib learner."""
 
     def fit(self, training: DataFrame) -> TreeModel | LogisticModel:
-        """Fit on labelled rows. Unless both labels occur, the result predicts a constant."""
-        cells = materialize(tally(training, [*named(_bins()), LABEL]))
-        if not cells.agg(F.min(LABEL) < F.max(LABEL)).first()[0]:
+        """Fit on condensed records. Unless both labels occur, the result predicts a constant."""
+        if not training.agg(F.min(LABEL) < F.max(LABEL)).first()[0]:
             return Logistic().fit(training)
-        fitted = self.estimator().fit(cells.withColumn("features", _as_vector(*FEATURES)))
-        return TreeModel(PipelineModel([fitted]))
+        return TreeModel(PipelineModel([self.estimator().fit(_with_vector(training))]))
 
 
 @dataclass(frozen=True)
@@ -92,7 +78,7 @@ class Forest(Ensemble):
             featureSubsetStrategy="0.5",
             bootstrap=False,
             minInstancesPerNode=MIN_CELLS_PER_LEAF,
-            weightCol="count",
+            weightCol=WEIGHT,
             seed=SEED,
         )
 
@@ -108,17 +94,11 @@ class Boosting(Ensemble):
             maxDepth=self.depth,
             stepSize=0.3,
             minInstancesPerNode=MIN_CELLS_PER_LEAF,
-            weightCol="count",
+            weightCol=WEIGHT,
             seed=SEED,
         )
 
 
-def _bins() -> dict[str, Column]:
-    return {
-        name: F.ifnull((F.col(name) / BIN_WIDTHS.get(name, 1)).cast("int"), F.lit(MISSING_BIN))
-        for name in FEATURES
-    }
-
-
-def _as_vector(*bins: Column | str) -> Column:
-    return array_to_vector(F.array(*bins).cast("array<double>"))
+def _with_vector(features: DataFrame) -> DataFrame:
+    bins = F.array(*feature_bins()).cast("array<double>")
+    return features.withColumn("features", array_to_vector(bins))

@@ -14,11 +14,11 @@ from cohortscope.functions.labels import names_where
 from cohortscope.functions.numbers import total
 from cohortscope.operators.columns import nan_as_null, present, project_columns
 
-COPIES = "n_copies"
+COPIES = "_copies"
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
-    """Each distinct row once, with its number of copies in `n_copies`."""
+    """Each distinct row once, with its number of copies in the column `COPIES`."""
     return nan_as_null(df).groupBy(*map(quoted, df.columns)).agg(F.count("*").alias(COPIES))
 
 
@@ -55,7 +55,7 @@ def key_audit(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def first_copies(df: DataFrame, compared: Sequence[str], order_by: str) -> DataFrame:
-    """The first of the rows that agree in the `compared` columns, and their `n_copies`."""
+    """The first of the rows that agree in the `compared` columns, and their `COPIES`."""
     carried = [quoted(name) for name in df.columns if name not in compared]
     groups = df.groupBy(*(present(df, name).alias(name) for name in compared)).agg(
         F.min_by(F.struct(*carried), column(order_by)).alias("_first"), F.count("*").alias(COPIES)

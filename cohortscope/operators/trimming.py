@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.functions.expressions import array_of
+from cohortscope.functions.numbers import weighted_mean
 from cohortscope.operators.counts import group_counts
 from cohortscope.operators.grids import Domains, cell_index
 from cohortscope.runtime import materialize
@@ -45,7 +46,7 @@ def trimmed_ranges(df: DataFrame, groups: Domains, value: str, sigmas: float) ->
         F.sum(kept_count).alias("n_kept"),
         F.min(kept).alias("low"),
         F.max(kept).alias("high"),
-        _weighted_mean(kept, kept_count).alias("mean"),
+        weighted_mean(kept, kept_count).alias("mean"),
         F.max(_of_group(trims)).alias("rounds"),
     )
 
@@ -57,18 +58,14 @@ def _moments(counts: DataFrame, number: Column, size: int) -> list[tuple]:
     that a wild value costs the others no precision and doesn't overflow when squared.
     """
     count, grouped = F.col("count"), counts.groupBy("_group")
-    found = grouped.agg(_weighted_mean(number, count), F.min(number), F.max(number)).collect()
+    found = grouped.agg(weighted_mean(number, count), F.min(number), F.max(number)).collect()
     means, units = [0.0] * size, [1.0] * size
     for group, mean, low, high in found:
         means[group], units[group] = mean, max(-low, high) or 1.0
     squares = F.pow((number - _of_group(means)) / _of_group(units), 2)
-    scaled = dict(grouped.agg(F.sqrt(_weighted_mean(squares, count))).collect())
+    scaled = dict(grouped.agg(F.sqrt(weighted_mean(squares, count))).collect())
     return [(group, mean, scaled[group] * units[group], *ends) for group, mean, *ends in found]
 
 
-def _weighted_mean(number: Column, count: Column) -> Column:
-    return F.sum(number * count) / F.sum(count)
-
-
 def _of_group(values: Sequence) -> Column:
     return array_of(values)[F.col("_group")]

@@ -22,12 +22,14 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 
 def first_records(records: DataFrame) -> DataFrame:
-    """The first copy of each record in file order, as stored, with its number of copies."""
+    """The first copy of each record in file order, as stored, with its `n_copies`."""
+    records = records.drop("n_copies")
     altered = [f.name for f in records.schema if f.name in FLAGS or is_floating(f.dataType)]
     compared = [name for name in records.columns if name not in LOADER_COLUMNS]
     cleaned = clean_values(records.withColumn("_stored", F.struct(*altered)))
     firsts = first_copies(cleaned, compared, "row_pos")
-    return firsts.drop(*altered).select("*", "_stored.*").select(*records.columns, COPIES)
+    restored = firsts.drop(*altered).select("*", "_stored.*")
+    return restored.select(*records.columns, F.col(COPIES).alias("n_copies"))
 
 
 def route_records(records: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
+MAX_COMPILED_BYTES = 8000
 MAX_CONCURRENT_JOBS = 10
 # Narrow rows that one task sorts in a second or holds in some tens of megabytes.
 ROWS_PER_TASK = 500_000
@@ -68,6 +70,20 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def short_generated_methods(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark splits up generated methods that the JVM would refuse to compile.
+
+    A projection of very many expressions otherwise runs in the bytecode interpreter.
+    """
+    before = spark.conf.get(METHOD_LIMIT_SETTING)
+    spark.conf.set(METHOD_LIMIT_SETTING, MAX_COMPILED_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(METHOD_LIMIT_SETTING, before)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -1,6 +1,8 @@
 """Live counts of current patients under a stream of corrections and deletions."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope.operators.cohorts import declared_distribution
@@ -18,9 +20,16 @@ class CurrentStatus(StreamJob):
 
     A change records the cell that its patient enters and the one that they leave, so a batch
     moves the counts by its own changes and rewrites nothing. Deletions stay among the changes,
-    which keeps an older upsert from reviving anybody.
+    which keeps an older upsert from reviving anybody. Every `snapshot_every` batches the changes
+    are folded into a `snapshot` of one row per patient, and older ones are no longer read.
     """
 
+    def __init__(
+        self, spark: SparkSession, output_dir: str | None = None, snapshot_every: int = 50
+    ) -> None:
+        super().__init__(spark, output_dir)
+        self.snapshot_every = snapshot_every
+
     def publish(self, batch: DataFrame, commit: Commit) -> None:
         """Apply each patient's newest update in the batch, if it beats their stored one."""
         cell = F.struct(
@@ -28,20 +37,17 @@ class CurrentStatus(StreamJob):
             (F.col("cardio") >= 1).cast("int").alias("status_code"),
         )
         newest = latest_per_key(valid_changes(batch), "id", VERSION)
-        is_first_batch = not self.output.commits()
+        history, n_unfolded = self._history()
         with cached(newest.withColumn("enters", F.when(~F.col("deleted"), cell))) as candidates:
-            if is_first_batch:
-                effective = candidates.withColumn("leaves", F.when(F.lit(False), cell))
-            else:
-                effective = self._newer_than_stored(candidates)
-            changes = commit.write("changes", effective)
+            changes = commit.write("changes", _effective(candidates, history))
         moves = F.stack(F.lit(2), "enters", F.lit(1), "leaves", F.lit(-1)).alias("cell", "count")
         counts = changes.select(moves).select("cell.*", "count")
-        if not is_first_batch:
+        if history is not None:
             counts = counts.union(self.result().select(*counts.columns))
-        cells = declared_distribution(
-            counts, {"status_code": STATUS_CODES}, "gender_label", GENDERS, "count"
-        )
+            if n_unfolded + 1 >= self.snapshot_every:
+                commit.write("snapshot", latest_per_key(history.union(changes), "id", VERSION))
+        statuses = {"status_code": STATUS_CODES}
+        cells = declared_distribution(counts, statuses, "gender_label", GENDERS, "count")
         whole = F.col("total_cat").alias("total_status")
         commit.write("counts", cells.select("gender_label", "status_code", "count", whole, "perc"))
 
@@ -54,13 +60,28 @@ class CurrentStatus(StreamJob):
         states = latest_per_key(self.output.accumulated("changes"), "id", VERSION)
         return states.where(~F.col("deleted")).select(*PATIENT_COLUMNS)
 
-    def _newer_than_stored(self, candidates: DataFrame) -> DataFrame:
-        """Only four narrow columns of the stored changes are read, for the batch's patients."""
-        version = F.struct(*VERSION)
-        stored = self.output.accumulated("changes").select(
-            "id", version.alias("stored_version"), F.col("enters").alias("leaves")
-        )
-        touched = stored.join(candidates, "id", "left_semi")
-        previous = latest_per_key(touched, "id", ["stored_version"])
-        is_newer = F.col("stored_version").isNull() | (version > F.col("stored_version"))
-        return candidates.join(previous, "id", "left").where(is_newer).drop("stored_version")
+    def _history(self) -> tuple[DataFrame | None, int]:
+        """The newest snapshot with the changes after it, and how many batches made those."""
+        parts, unfolded = [], []
+        for commit in reversed(self.output.commits()):
+            if self.output.list_names(commit.path("snapshot")):
+                parts.append(self.output.read("snapshot", [commit]))
+                break
+            unfolded.append(commit)
+        if unfolded:
+            parts.append(self.output.read("changes", unfolded))
+        return reduce(DataFrame.union, parts) if parts else None, len(unfolded)
+
+
+def _effective(candidates: DataFrame, history: DataFrame | None) -> DataFrame:
+    """The candidates that beat their patient's stored version, with the cell that they leave.
+
+    Only the ids, versions and cells of the history are read.
+    """
+    if history is None:
+        return candidates.withColumn("leaves", F.when(F.lit(False), F.col("enters")))
+    version = F.struct(*VERSION)
+    stored = history.select("id", version.alias("stored"), F.col("enters").alias("leaves"))
+    previous = latest_per_key(stored.join(candidates, "id", "left_semi"), "id", ["stored"])
+    is_newer = F.col("stored").isNull() | (version > F.col("stored"))
+    return candidates.join(previous, "id", "left").where(is_newer).drop("stored")

@@ -14,7 +14,9 @@ from cohortscope.sources.output import Commit
 
 def connect(data_dir):
     """A DuckDB connection with a view of each table in the folder."""
-    connection = duckdb.connect(config={"threads": 2})
+    # Parquet statistics leave out NaN, so DuckDB must not fold expressions by them.
+    settings = {"threads": 2, "disabled_optimizers": "statistics_propagation"}
+    connection = duckdb.connect(config=settings)
     for path in Path(data_dir).glob("*.parquet"):
         connection.read_parquet(str(path)).create_view(path.stem)
     return connection

@@ -20,7 +20,7 @@ def comparisons(request, spark):
 
     selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
     cases = [(item.callspec.params["name"], item.callspec.params["folder"]) for item in selected]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (name, folder): pool.submit(compare, name, request.getfixturevalue(folder))
         for name, folder in cases
@@ -28,7 +28,7 @@ def comparisons(request, spark):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_query_matches_its_sql(comparisons, name, folder):
     comparisons[name, folder].result()

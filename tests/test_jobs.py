@@ -105,8 +105,9 @@ def test_every_record_lands_unchanged_in_one_of_two_tables(spark, records, tmp_p
 
 
 def test_first_copies_keep_their_stored_values(records, tmp_path):
-    kept = write_distinct(records, tmp_path).drop("n_copies")
-    assert_same_rows(kept.collect(), records.join(kept, "row_pos", "left_semi").collect())
+    kept = write_distinct(records, tmp_path)
+    stored = records.join(kept, "row_pos", "left_semi")
+    assert_same_rows(kept.drop("n_copies").collect(), stored.collect())
     assert set(column_values(write_distinct(kept), "n_copies")) == {1}
 
 

@@ -75,10 +75,12 @@ def test_rows_that_are_sent_again_are_not_passed_on(spark, awkward_dir, tmp_path
     assert_matches_sql(job.result(), SQL["stream_distinct_records"], awkward_dir)
 
 
-def test_each_current_patient_has_their_winning_record(spark, awkward_dir, tmp_path):
-    list(deliveries(awkward_dir, "patient_updates", tmp_path, 3))
-    job = CurrentStatus(spark)
-    job.catch_up(stream_table(spark, tmp_path, "patient_updates", max_bytes_per_batch=1))
+def test_current_patients_and_their_counts_survive_snapshots(spark, awkward_dir, tmp_path):
+    list(deliveries(awkward_dir, "patient_updates", tmp_path, 4))
+    job = CurrentStatus(spark, snapshot_every=2)
+    counts = job.catch_up(stream_table(spark, tmp_path, "patient_updates", max_bytes_per_batch=1))
+    assert_matches_sql(counts, SQL["stream_current_status"], awkward_dir)
+    assert job.output.latest("snapshot").count() < job.output.accumulated("changes").count()
     winners = """
         SELECT * EXCLUDE (update_id, op, changed_ts) FROM patient_updates
         WHERE id IS NOT NULL AND op IN ('upsert', 'delete')
