@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +34,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if save is not None:
         result.write.parquet(save)
         result = spark.read.parquet(save)
+    if "position" in result.columns:
+        result = result.orderBy(*result.columns[: result.columns.index("position") + 1])
     result.show(rows, truncate=60)
 
 
@@ -53,7 +55,7 @@ def counts_by_gender(spark: SparkSession, csv_path: str, variable: str) -> DataF
     """Count a flag (such as cardio) or a category (bp, chol, gluc) by gender in CSV files."""
     charts = Charts(prepare_patients(csv_scan(spark, csv_path)))
     if variable in CATEGORY_COLUMNS:
-        return charts.category_by_gender(variable).orderBy("position", "gender_label")
+        return charts.category_by_gender(variable)
     return charts.status_by_gender(variable)
 
 
@@ -61,10 +63,8 @@ def rates_by_age(spark: SparkSession, csv_path: str, variable: str, value: str |
     """Give the rate of a flag's status or a category's value by age and gender in CSV files."""
     charts = Charts(prepare_patients(csv_scan(spark, csv_path)))
     if variable in CATEGORY_COLUMNS:
-        rates = charts.category_rate_by_age(variable, Choice.FIRST if value is None else value)
-    else:
-        rates = charts.status_rate_by_age(variable, 1 if value is None else int(value))
-    return rates.orderBy("position", "gender_label")
+        return charts.category_rate_by_age(variable, Choice.FIRST if value is None else value)
+    return charts.status_rate_by_age(variable, 1 if value is None else int(value))
 
 
 def ingest_files(
@@ -92,7 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the named queries.").set_defaults(run=None)
 
-    def add(name, run, *positionals) -> argparse.ArgumentParser:
+    def add(name: str, run: Callable, *positionals: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=_summary(run), description=_summary(run))
         for positional in positionals:
             command.add_argument(positional)
@@ -119,5 +119,5 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _summary(function) -> str:
+def _summary(function: Callable) -> str:
     return inspect.getdoc(function).partition("\n")[0]

@@ -33,7 +33,7 @@ MAX_CODE = 10**15 - 1
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
-    """Each upload's `upload_id`, `header`, `records` and `malformed` lines."""
+    """Each upload's `upload_id` with the columns of `parse_documents`."""
     return parse_documents(uploads.select("upload_id", "csv_text"), "csv_text")
 
 
@@ -70,7 +70,7 @@ def validate_uploads(uploads: DataFrame) -> DataFrame:
         "upload_id",
         F.array_size("header").alias("n_columns"),
         n_records.alias("n_records"),
-        F.array_size("malformed").cast("bigint").alias("n_malformed"),
+        (F.array_size("body") - n_records).alias("n_malformed"),
         repeats(F.transform("records", row_text)).alias("duplicate_rows"),
         F.when(has_column("id"), repeats(ids)).alias("duplicate_ids"),
         missing_required().alias("missing_required"),
@@ -100,21 +100,19 @@ def upload_schema_drift(uploads: DataFrame) -> DataFrame:
     expected = array_of(PATIENT_COLUMNS)
 
     def describe(name: Column) -> Column:
-        fields = column_fields(name)
         return F.struct(
             name.alias("column_name"),
-            F.array_contains(expected, name).alias("is_expected"),
             (F.array_size("header") - F.array_size(F.array_remove("header", name))).alias("times"),
-            F.exists(fields, lambda field: null_if_token(field).isNotNull()).alias("has_value"),
-            F.exists(fields, _is_word).alias("has_word"),
+            F.array_distinct(column_fields(name)).alias("texts"),
         )
 
-    columns = parse_uploads(uploads).select(
-        "upload_id",
-        (F.array_size("records") > 0).alias("has_records"),
-        F.inline(F.transform(F.array_union(expected, "header"), describe)),
+    columns = (
+        parse_uploads(uploads)
+        .select("upload_id", F.inline(F.transform(F.array_union(expected, "header"), describe)))
+        .withColumn("has_value", F.exists("texts", lambda text: null_if_token(text).isNotNull()))
+        .withColumn("has_word", F.exists("texts", _is_word))
     )
-    is_expected, times = F.col("is_expected"), F.col("times")
+    is_expected, times = F.array_contains(expected, F.col("column_name")), F.col("times")
     has_value, has_word = F.col("has_value"), F.col("has_word")
     is_class = F.col("column_name") == BP_CLASS
     findings = {
@@ -123,7 +121,7 @@ def upload_schema_drift(uploads: DataFrame) -> DataFrame:
         "repeated": times > 1,
         "text": is_expected & ~is_class & has_word,
         "numeric": is_class & has_value & ~has_word,
-        "empty": is_expected & (times > 0) & F.col("has_records") & ~has_value,
+        "empty": is_expected & (times > 0) & (F.array_size("texts") > 0) & ~has_value,
     }
     found = F.array_compact(F.array(*(F.when(met, name) for name, met in findings.items())))
     return columns.select("upload_id", "column_name", F.explode(found).alias("finding"))

@@ -17,10 +17,11 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def parse_documents(df: DataFrame, text: str) -> DataFrame:
-    """Replace the `text` column by the file's `header`, `records` and `malformed` lines.
+    """Replace the `text` column by four arrays: `header`, `body`, `records` and `malformed`.
 
-    The first non-blank line is the header. All three arrays are empty if there is none or if it
-    is malformed. A record is an array of fields, which may be shorter than the header.
+    The first non-blank line gives the names in the header, and the other ones are the body. Each
+    of those is malformed or a record: an array of fields, perhaps shorter than the header. All
+    four arrays are empty if the header is absent or malformed.
     """
     kept = [name for name in df.columns if name != text]
     content = F.col(text)
@@ -34,15 +35,14 @@ def parse_documents(df: DataFrame, text: str) -> DataFrame:
 
     return (
         df.select(*kept, computed_once(lines).alias("lines"))
-        .withColumn("header", split_fields(F.get("lines", 0)))
-        .withColumns({"header": F.ifnull(header, nothing), "body": F.ifnull(body, nothing)})
-        .withColumn("rows", F.transform("body", split_fields))
-        .select(*kept, F.inline(F.array(F.struct("header", "body", "rows"))))
+        .withColumn("header", computed_once(split_fields(F.get("lines", 0))))
+        .withColumn("body", F.ifnull(body, nothing))
         .select(
             *kept,
-            "header",
-            F.filter("rows", is_record).alias("records"),
-            F.filter("body", lambda _, index: ~is_record(F.col("rows")[index])).alias("malformed"),
+            F.ifnull(header, nothing).alias("header"),
+            "body",
+            F.filter(F.transform("body", split_fields), is_record).alias("records"),
+            F.filter("body", lambda line: ~is_record(split_fields(line))).alias("malformed"),
         )
     )
 

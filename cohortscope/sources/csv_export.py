@@ -63,15 +63,18 @@ class CsvExport:
     def from_files(cls, spark: SparkSession, path: str, header: str | None = None) -> Self:
         """The export in a file, folder or pattern. Files whose headers differ are refused.
 
-        Passing the `header` vouches for all files and spares the scan that compares them.
+        Comparing the headers of several files takes a scan, which passing the `header` spares.
         """
         lines = file_lines(spark, path)
         if header is not None:
             return cls(lines, header)
-        in_first_split = F.col(f"{ORIGIN}.split_start") == 0
-        firsts = lines.where(in_first_split & ~is_blank(F.col("line"))).groupBy(FILE_NAME)
-        headers = firsts.agg(F.min_by("line", ORIGIN).alias("line")).select("line").distinct()
-        found = [row.line for row in headers.take(2)]
+        openings = lines.where((F.col(f"{ORIGIN}.split_start") == 0) & ~is_blank(F.col("line")))
+        if len(lines.inputFiles()) == 1:
+            firsts = openings.take(1)
+        else:
+            per_file = openings.groupBy(FILE_NAME).agg(F.min_by("line", ORIGIN).alias("line"))
+            firsts = per_file.select("line").distinct().take(2)
+        found = [row.line for row in firsts]
         if len(found) != 1:
             raise ValueError(f"expected one header in the CSV files at {path}, found {found}")
         return cls(lines, found[0])

@@ -30,6 +30,7 @@ class Commit:
     def __init__(self, output: "OutputFolder", name: str, key: str) -> None:
         self._output = output
         self.name = name
+        self.number = int(name.partition("-")[0])
         self.key = key
 
     def path(self, table: str) -> str:
@@ -69,7 +70,7 @@ class OutputFolder:
         """The finished commits, oldest first."""
         parts = (marker.partition("@") for marker in self.list_names(f"{self.folder}/{MARKERS}"))
         commits = (Commit(self, name, unquote(key)) for name, _, key in parts)
-        return sorted(commits, key=lambda commit: int(commit.name.partition("-")[0]))
+        return sorted(commits, key=lambda commit: commit.number)
 
     def has(self, key: str) -> bool:
         """Whether a commit with this key has finished."""
@@ -82,7 +83,8 @@ class OutputFolder:
     @contextmanager
     def commit(self, key: str = "") -> Iterator[Commit]:
         """Start a commit, which readers see only once the block has ended without an error."""
-        commit = Commit(self, f"{len(self.commits()) + 1:06d}-{uuid.uuid4().hex[:8]}", key)
+        number = max((commit.number for commit in self.commits()), default=0) + 1
+        commit = Commit(self, f"{number:06d}-{uuid.uuid4().hex[:8]}", key)
         yield commit
         marker = f"{self.folder}/{MARKERS}/{commit.name}@{quote(key, safe='')}"
         self._files.create(self._hadoop_path(marker), False).close()

@@ -20,8 +20,8 @@ LEDGER_COUNTS = ("n_lines", "n_skipped", "n_quarantined", "n_loaded", "n_invalid
 class CsvIngest(StreamJob):
     """Appends prepared `records`, a `quarantine` of malformed lines, and a `ledger` per file.
 
-    The stream comes from `file_lines` or `numbered_lines`. The ledger counts the other two tables
-    as they were written, and is committed with them.
+    The stream comes from `file_lines` or `numbered_lines`, and all its files must have the given
+    header. The ledger counts the other two tables as they were written and is committed with them.
     """
 
     def __init__(

@@ -128,6 +128,16 @@ def test_a_failed_commit_stays_invisible(spark, tmp_path):
     assert rows(reopened.accumulated("numbers")) == [(0,), (1,), (2,)]
 
 
+def test_new_commits_come_last_after_old_ones_have_expired(spark, tmp_path):
+    output = OutputFolder(spark, tmp_path)
+    for key in "abc":
+        output.publish(key)
+    for marker in (tmp_path / "_commits").glob("*@[ab]"):
+        marker.unlink()
+    output.publish("d")
+    assert [commit.key for commit in output.commits()] == ["c", "d"]
+
+
 def test_an_output_folder_leaves_other_files_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     output = OutputFolder(spark, tmp_path)
