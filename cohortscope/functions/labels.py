@@ -13,9 +13,14 @@ WHITE_SPACE = (
 )
 
 
+def map_of(mapping: Mapping) -> Column:
+    """A Python mapping as a map expression."""
+    return F.create_map(*(F.lit(part) for entry in mapping.items() for part in entry))
+
+
 def decode(code: Column, mapping: Mapping) -> Column:
     """The mapping's value for the code; null for a code that it doesn't list."""
-    return F.try_element_at(_lookup(mapping), code)
+    return F.try_element_at(map_of(mapping), code)
 
 
 def strip_label(label: Column) -> Column:
@@ -26,7 +31,7 @@ def strip_label(label: Column) -> Column:
 def label_rank(label: Column, ranks: Mapping[str, int], default: int) -> Column:
     """The rank of a label, whatever its case and padding; `default` if it has none."""
     # Stripping costs more than the lookup, and few labels need it.
-    spellings, lookup = (label, strip_label(label)), _lookup(ranks)
+    spellings, lookup = (label, strip_label(label)), map_of(ranks)
     found = (F.try_element_at(lookup, F.lower(spelling)) for spelling in spellings)
     return F.coalesce(*found, F.lit(default))
 
@@ -55,7 +60,3 @@ def percent_label(part: Column, whole: Column) -> Column:
 def names_where(conditions: Mapping[str, Column], separator: str = ",") -> Column:
     """The names whose condition holds, joined in the mapping's order; "" if none does."""
     return F.concat_ws(separator, *(F.when(met, name) for name, met in conditions.items()))
-
-
-def _lookup(mapping: Mapping) -> Column:
-    return F.create_map(*(F.lit(part) for entry in mapping.items() for part in entry))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortscope.functions.expressions import named
 from cohortscope.functions.numbers import total, weighted_mean
-from cohortscope.operators.columns import drop_missing
+from cohortscope.operators.columns import drop_missing, evaluated
 from cohortscope.operators.counts import row_weight
 from cohortscope.patients.variables import body_mass_index, pressures_swapped, status, usable
 from cohortscope.runtime import materialize
@@ -48,9 +48,7 @@ def complete_cases(
 ) -> DataFrame:
     """The records in which all the named variables are usable and the pressures are in order."""
     features = feature_table(prepared.where(F.col("ap_hi") >= F.col("ap_lo")), keep)
-    # Behind a generator, the variables aren't computed again inside each test for null.
-    row = F.inline(F.array(F.struct(*keep, *names)))
-    return drop_missing(features.select(row), names)
+    return drop_missing(evaluated(features.select(*keep, *names)), names)
 
 
 def all_cases(prepared: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from cohortscope.functions.expressions import all_of, column, named, quoted
@@ -39,6 +40,14 @@ def nan_as_null(df: DataFrame) -> DataFrame:
     return df.withColumns({name: present(df, name) for name in floating}) if floating else df
 
 
+def evaluated(df: DataFrame) -> DataFrame:
+    """The same rows behind a one-row generator, so that Spark computes each column once, here.
+
+    Otherwise it copies the expressions into later filters and aggregates.
+    """
+    return df.select(F.inline(F.array(F.struct("*"))))
+
+
 def project_columns(
     df: DataFrame, names: Sequence[str], rename: Mapping[str, str] | None = None
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Pairwise-complete Pearson correlations of many variables in one pass."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,30 +9,40 @@ from cohortscope.functions.expressions import array_of
 from cohortscope.functions.numbers import clip
 from cohortscope.operators.grids import domain_grid, with_domains
 
+# A pattern of missing variables is the bits of one integer.
+MAX_VARIABLES = 63
 
-def correlation_matrix(df: DataFrame, variables: Mapping[str, Column]) -> DataFrame:
+
+def correlation_matrix(
+    df: DataFrame, variables: Mapping[str, Column], whole_numbers: Collection[str] = ()
+) -> DataFrame:
     """`n` and `correlation` for each pair of variables, over the rows where both are non-null.
 
     The correlation is null if either variable is constant on those rows. Sums of products lose
     precision on values far from zero, so shift each variable by a typical value first.
 
     Rows are summed once per pattern of missing variables; a pair then adds up the patterns that
-    have both. That takes a third of the accumulators of one `corr` per pair.
+    have both. That takes a quarter of the accumulators of one `corr` per pair. Variables listed
+    as `whole_numbers` need still fewer, because their exact sums tell whether they are constant.
+    Under 100 accumulators, Spark generates code for the whole pass, which is three times as fast.
     """
+    if len(variables) > MAX_VARIABLES:
+        raise ValueError(f"at most {MAX_VARIABLES} variables can be correlated in one pass")
     names = sorted(variables)
     pairs = dict.fromkeys(("a", "b"), range(len(names)))
     a, b, n = F.col("a"), F.col("b"), F.sum("rows")
     sums, lows, highs, products = map(F.col, ("sums", "lows", "highs", "products"))
 
     def comoment(first: Column, second: Column) -> Column:
-        return F.sum(products[second][first]) - F.sum(sums[first]) * F.sum(sums[second]) / n
+        return F.sum(products[second][first]) - F.sum(sums[first]) / n * F.sum(sums[second])
 
     def varies(index: Column) -> Column:
-        return F.min(lows[index]) < F.max(highs[index])
+        return F.ifnull(F.min(lows[index]) < F.max(highs[index]), comoment(index, index) > 0)
 
     coefficient = F.try_divide(comoment(a, b), F.sqrt(comoment(a, a) * comoment(b, b)))
+    patterns = _pattern_sums(df, {name: variables[name] for name in names}, whole_numbers)
     measured = (
-        with_domains(_pattern_sums(df, [variables[name] for name in names]), pairs)
+        with_domains(patterns, pairs)
         .where((a < b) & sums[a].isNotNull() & sums[b].isNotNull())
         .groupBy("a", "b")
         .agg(n.alias("n"), F.when(varies(a) & varies(b), coefficient).alias("correlation"))
@@ -51,22 +61,26 @@ def correlation_matrix(df: DataFrame, variables: Mapping[str, Column]) -> DataFr
     )
 
 
-def _pattern_sums(df: DataFrame, values: list[Column]) -> DataFrame:
+def _pattern_sums(
+    df: DataFrame, variables: Mapping[str, Column], whole_numbers: Collection[str]
+) -> DataFrame:
     """Per pattern of nulls: the row count, sums, extremes and the lower triangle of products."""
-    slots = [f"x{index}" for index in range(len(values))]
+    slots = [f"x{index}" for index in range(len(variables))]
+    fractional = {slot for slot, name in zip(slots, variables) if name not in whole_numbers}
+    pattern = sum(F.isnull(slot).cast("bigint") * 2**index for index, slot in enumerate(slots))
     triangle = [
         F.array(*(F.expr(f"sum({slot} * {other})") for other in slots[: index + 1]))
         for index, slot in enumerate(slots)
     ]
     return (
-        df.select(*(value.cast("double") for value in values))
+        df.select(*(value.cast("double") for value in variables.values()))
         .toDF(*slots)
-        .groupBy(*map(F.isnull, slots))
+        .groupBy(pattern.alias("pattern"))
         .agg(
             F.count("*").alias("rows"),
             F.array(*map(F.sum, slots)).alias("sums"),
-            F.array(*map(F.min, slots)).alias("lows"),
-            F.array(*map(F.max, slots)).alias("highs"),
+            array_of(F.min(slot) if slot in fractional else None for slot in slots).alias("lows"),
+            array_of(F.max(slot) if slot in fractional else None for slot in slots).alias("highs"),
             F.array(*triangle).alias("products"),
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortscope.functions.expressions import array_of, column, zip_rows
 from cohortscope.functions.numbers import finite
-from cohortscope.operators.columns import present
+from cohortscope.operators.columns import evaluated, present
 
 # 2**14 HyperLogLog registers take 16 KB and give a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -19,18 +19,21 @@ FREQUENT_ITEMS_ERROR = 3.5
 
 
 def distinct_sketch(value: Column) -> Column:
-    """Aggregate: a HyperLogLog sketch of the non-null values of any type."""
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), HLL_PRECISION)
+    """Aggregate: a HyperLogLog sketch of the non-null integers."""
+    return F.hll_sketch_agg(value, HLL_PRECISION)
 
 
 def approx_distinct_profile(df: DataFrame) -> DataFrame:
     """Each column's exact count of present values and an estimate of the distinct ones."""
-    values = [present(df, name) for name in df.columns]
-    sketches = df.agg(
+    values = (present(df, name) for name in df.columns)
+    # Hashing lets every type into the sketch, and runs in generated code, which the sketch doesn't.
+    hashes = df.select(*(F.when(value.isNotNull(), F.xxhash64(value)) for value in values))
+    hashed = [column(name) for name in df.columns]
+    sketches = evaluated(hashes.toDF(*df.columns)).agg(
         zip_rows(
             column_name=df.columns,
-            non_null=map(F.count, values),
-            sketch=map(distinct_sketch, values),
+            non_null=map(F.count, hashed),
+            sketch=map(distinct_sketch, hashed),
         )
     )
     estimate = F.least(F.hll_sketch_estimate("sketch"), "non_null")

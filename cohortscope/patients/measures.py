@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from cohortscope.functions.bands import Bands
 from cohortscope.functions.labels import decode
@@ -67,8 +68,9 @@ def correlation_matrix(prepared: DataFrame) -> DataFrame:
     """The correlation of every pair of the twelve variables, wherever both are usable."""
     variables = {name: usable(name) for name in (*VALID_CODES, *FLAGS)}
     for name, limits in PLAUSIBLE.items():
-        variables[name] = usable(name) - (limits.low + limits.high) / 2
-    return correlation.correlation_matrix(prepared, variables)
+        variables[name] = usable(name) - (limits.low + limits.high) // 2
+    integers = [field.name for field in prepared.schema if isinstance(field.dataType, IntegralType)]
+    return correlation.correlation_matrix(prepared, variables, [*integers, *FLAGS])
 
 
 def bmi_class_rates(prepared: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortscope.functions.labels import decode, label_rank
+from cohortscope.functions.labels import decode, label_rank, map_of
 from cohortscope.operators.columns import clip_flags, nan_as_null, numeric, require_columns
 from cohortscope.operators.ordering import rank_order
 from cohortscope.patients.vocabulary import (
@@ -44,8 +44,8 @@ def status_label(status: Column) -> Column:
 
 def cohort_label(metric: Column, status: Column) -> Column:
     """What the people with that status of that flag are called."""
-    by_metric = {name: decode(status, labels) for name, labels in COHORT_LABELS.items()}
-    return F.ifnull(decode(metric, by_metric), decode(status, OTHER_COHORT_LABELS))
+    labels = decode(metric, {name: map_of(pair) for name, pair in COHORT_LABELS.items()})
+    return F.try_element_at(F.ifnull(labels, map_of(OTHER_COHORT_LABELS)), status)
 
 
 def severity_rank(label: Column) -> Column:

@@ -156,10 +156,11 @@ def test_trimming_survives_values_whose_squares_overflow(spark):
     assert rows(trimmed_ranges(table, {"grp": ["a", "b", "c"]}, "value", sigmas=4)) == expected
 
 
-def test_a_variable_that_is_constant_on_the_shared_rows_has_no_correlation(spark):
-    values = [(0.1, 1.0, 2.0), (0.1, 2.0, 4.0), (0.1, 4.0, 8.0), (0.3, None, None)]
+@pytest.mark.parametrize(("constant", "whole"), [(0.1, ""), (0.1, "bc"), (7.0, "abc")])
+def test_a_variable_that_is_constant_on_the_shared_rows_has_no_correlation(spark, constant, whole):
+    values = [(constant, b, 2 * b) for b in (1.0, 2.0, 4.0)] + [(3.0, None, None)]
     table = small_table(spark, values, "a double, b double, c double")
-    matrix = correlation_matrix(table, {name: F.col(name) for name in "cab"})
+    matrix = correlation_matrix(table, {name: F.col(name) for name in "cab"}, list(whole))
     expected = [("a", "b", 3, None), ("a", "c", 3, None), ("b", "c", 3, 1.0)]
     assert_same_rows(matrix.collect(), expected)
 
