@@ -21,11 +21,13 @@ from cohortscope.sources.csv_dialect import (
     split_fields,
 )
 
-# Where a line came from: a unique struct that sorts in file order and has a `file_name`.
+# Where a line came from: a struct with a `file_name`. Outside streams, it sorts in file order.
 ORIGIN = "_origin"
 FILE_NAME = f"{ORIGIN}.file_name"
 
+# The types that a column can be given, narrowest first, and their ranks in that order.
 INFERRED_TYPES = {"bigint": LongType(), "double": DoubleType(), "string": StringType()}
+_BIGINT, _DOUBLE, _STRING = 1, 2, 3
 
 
 def numbered_lines(table: DataFrame) -> DataFrame:
@@ -137,9 +139,9 @@ class CsvExport:
         text = F.col("text")
         # In this order the usual field, an integer, is settled by the first test.
         fits = (
-            F.when(parse_integer(text).isNotNull(), 1)
-            .when(parse_number(text).isNotNull(), 2)
-            .when(null_if_token(text).isNotNull(), 3)
+            F.when(parse_integer(text).isNotNull(), _BIGINT)
+            .when(parse_number(text).isNotNull(), _DOUBLE)
+            .when(null_if_token(text).isNotNull(), _STRING)
         )
         counts = (
             cells.select((F.col("index") + 1).alias("position"), fits.alias("fits"))
@@ -147,7 +149,7 @@ class CsvExport:
             .agg(
                 F.max("fits").alias("widest"),
                 F.count("fits").alias("non_null"),
-                F.count_if(F.col("fits") == 3).alias("non_numeric"),
+                F.count_if(F.col("fits") == _STRING).alias("non_numeric"),
             )
         )
         return fill_declared_groups(counts, {"position": range(1, len(self.names) + 1)}).select(
