@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # Bounds the work of a micro-batch, and so what is redone after a stop.
 MAX_BYTES_PER_BATCH = 64 * 1024**3
+MAX_TASKS_PER_SPLIT = 16
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,12 +26,14 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a freshly read table out to all cores if it is too small to have a split for each.
+    """Deal a freshly read table out to more tasks if its splits would leave most cores idle.
 
     Use it before costly work per row. A table that already fills the cluster is not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if not 0 < splits <= cores // 2:
+        return scan
+    return scan.repartition(min(cores, splits * MAX_TASKS_PER_SPLIT))
 
 
 def stream_table(

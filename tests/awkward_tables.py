@@ -6,6 +6,7 @@ Everything here is made up for the tests, including the deliberately corrupted C
 import math
 import random
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -47,10 +48,14 @@ CLOCK_CHANGES = [datetime(2024, 3, 10, 1, 30), datetime(2024, 11, 3, 0, 30)]
 
 
 def write(folder, template_dir, n_rows, seed=0):
-    """Write every table with about `n_rows` rows, taking the schemas from `template_dir`."""
+    """Write every table as three files, with about `n_rows` rows and its usual schema."""
     for name, table_rows in Maker(seed).tables(n_rows, template_dir).items():
         schema = pq.read_schema(f"{template_dir}/{name}.parquet")
-        pq.write_table(pa.Table.from_pylist(table_rows, schema), f"{folder}/{name}.parquet")
+        parts = Path(folder, f"{name}.parquet")
+        parts.mkdir()
+        for part in range(3):
+            table = pa.Table.from_pylist(table_rows[part::3], schema)
+            pq.write_table(table, parts / f"{part}.parquet")
     return str(folder)
 
 

@@ -18,7 +18,8 @@ def connect(data_dir):
     settings = {"threads": 2, "disabled_optimizers": "statistics_propagation"}
     connection = duckdb.connect(config=settings)
     for path in Path(data_dir).glob("*.parquet"):
-        connection.read_parquet(str(path)).create_view(path.stem)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
