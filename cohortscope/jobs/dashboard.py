@@ -19,8 +19,8 @@ from cohortscope.patients.quality import quality_report
 from cohortscope.patients.vocabulary import FLAGS, REQUIRED_COLUMNS, STATUS_CODES
 from cohortscope.runtime import fresh_folder, run_together
 from cohortscope.sources.csv_export import ORIGIN, CsvExport
+from cohortscope.sources.files import fingerprint
 from cohortscope.sources.output import Commit, OutputFolder
-from cohortscope.sources.tables import fingerprint
 
 PANEL_COLUMNS = ("panel", "category", "gender_label", "n", "total", "share")
 

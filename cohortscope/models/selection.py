@@ -15,6 +15,7 @@ from cohortscope.models.trees import Boosting, Ensemble, Forest, TreeModel
 from cohortscope.operators.columns import drop_missing, stack_values
 from cohortscope.operators.roc import probability_metrics
 from cohortscope.runtime import run_together, short_generated_methods, small_table
+from cohortscope.sources.files import list_names
 from cohortscope.sources.output import OutputFolder
 
 N_FOLDS = 5
@@ -101,9 +102,8 @@ def tune(
 
 def load_winner(spark: SparkSession, output_dir: str) -> LogisticModel | TreeModel:
     """The model that the latest search saved; give its `score` the result of `all_cases`."""
-    output = OutputFolder(spark, output_dir)
-    path = output.latest_path("model")
-    (kind,) = output.list_names(path)
+    path = OutputFolder(spark, output_dir).latest_path("model")
+    (kind,) = list_names(spark, path)
     model_class = {"LogisticModel": LogisticModel, "TreeModel": TreeModel}[kind]
     return model_class.load(spark, f"{path}/{kind}")
 

@@ -47,10 +47,12 @@ def merge_updates(states: DataFrame, updates: DataFrame) -> DataFrame:
     finds the feed's ids small enough to broadcast.
     """
     changes = valid_changes(updates).withColumn("in_base", F.lit(False))
-    named = changes.select("id").distinct()
-    contested = states.join(named, "id", "left_semi").unionByName(changes)
+    ids = changes.select("id").distinct()
+    # Spark adds this filter to the semi join anyway; on both joins, it lets them share a shuffle.
+    states = drop_missing(states, ["id"])
+    contested = states.join(ids, "id", "left_semi").unionByName(changes)
     merged = latest_per_key(contested, "id", VERSION, in_base=F.bool_or("in_base"))
-    return states.join(named, "id", "left_anti").unionByName(merged)
+    return states.join(ids, "id", "left_anti").unionByName(merged)
 
 
 def current_patients(states: DataFrame) -> DataFrame:

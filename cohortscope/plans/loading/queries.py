@@ -6,7 +6,8 @@ from cohortscope.jobs import dashboard, exports, records
 from cohortscope.operators import preview
 from cohortscope.patients.vocabulary import BP_CLASS
 from cohortscope.plans.inputs import patient_export, prepared_records, raw_records
-from cohortscope.sources.tables import fingerprint, spread, table_path
+from cohortscope.sources.files import fingerprint
+from cohortscope.sources.tables import spread, table_path
 
 
 def load_patient_csv(

@@ -20,6 +20,7 @@ from cohortscope.sources.csv_dialect import (
     null_if_token,
     split_fields,
 )
+from cohortscope.sources.files import is_file
 
 # Where a line came from: a struct with a `file_name`. Outside streams, it sorts in file order.
 ORIGIN = "_origin"
@@ -71,7 +72,7 @@ class CsvExport:
         if header is not None:
             return cls(lines, header)
         openings = lines.where((F.col(f"{ORIGIN}.split_start") == 0) & ~is_blank(F.col("line")))
-        if len(lines.inputFiles()) == 1:
+        if is_file(spark, path):
             firsts = openings.take(1)
         else:
             per_file = openings.groupBy(FILE_NAME).agg(F.min_by("line", ORIGIN).alias("line"))

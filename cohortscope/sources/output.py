@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortscope.runtime import fresh_folder, run_together
+from cohortscope.sources.files import create_empty, list_names
 
 MARKERS = "_commits"
 
@@ -56,19 +57,11 @@ class OutputFolder:
         self.spark = spark
         self.folder = fresh_folder(spark) if folder is None else str(folder)
         self.schemas: dict[str, StructType] = {}
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.folder).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def list_names(self, path: str) -> list[str]:
-        """The names in a folder on the same storage; none if it doesn't exist."""
-        folder = self._hadoop_path(path)
-        if not self._files.exists(folder):
-            return []
-        return [status.getPath().getName() for status in self._files.listStatus(folder)]
 
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""
-        parts = (marker.partition("@") for marker in self.list_names(f"{self.folder}/{MARKERS}"))
+        markers = list_names(self.spark, f"{self.folder}/{MARKERS}")
+        parts = (marker.partition("@") for marker in markers)
         commits = (Commit(self, name, unquote(key)) for name, _, key in parts)
         return sorted(commits, key=lambda commit: commit.number)
 
@@ -86,8 +79,7 @@ class OutputFolder:
         number = max((commit.number for commit in self.commits()), default=0) + 1
         commit = Commit(self, f"{number:06d}-{uuid.uuid4().hex[:8]}", key)
         yield commit
-        marker = f"{self.folder}/{MARKERS}/{commit.name}@{quote(key, safe='')}"
-        self._files.create(self._hadoop_path(marker), False).close()
+        create_empty(self.spark, f"{self.folder}/{MARKERS}/{commit.name}@{quote(key, safe='')}")
 
     def publish(self, key: str = "", /, **tables: DataFrame) -> None:
         """Commit tables that don't depend on each other."""

@@ -1,7 +1,8 @@
 """Parquet tables that lie side by side in a data folder, each a file or a folder `NAME.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from cohortscope.sources.files import is_file
 
 # Bounds the work of a micro-batch, and so what is redone after a stop.
 MAX_BYTES_PER_BATCH = 64 * 1024**3
@@ -18,13 +19,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A key that changes when a file at the path comes, goes or is rewritten. Reads no content."""
-    files = spark.read.format("binaryFile").load(path)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return files.agg(F.concat_ws("-", F.count("*"), F.hex(digest))).first()[0]
-
-
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a freshly read table out to more tasks if its splits would leave most cores idle.
 
@@ -40,7 +34,9 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
     """The table as a stream of its present and future files."""
-    # The file source takes a folder or a pattern; as a pattern, the name matches a file too.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
-    return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if is_file(spark, path):
+        # The file source takes only a folder or a pattern.
+        path = f"{data_dir}/{{{name}.parquet}}"
+    return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(path)

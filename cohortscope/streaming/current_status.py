@@ -11,6 +11,7 @@ from cohortscope.patients.prepare import decode_gender
 from cohortscope.patients.updates import VERSION, valid_changes
 from cohortscope.patients.vocabulary import GENDERS, PATIENT_COLUMNS, STATUS_CODES
 from cohortscope.runtime import cached
+from cohortscope.sources.files import list_names
 from cohortscope.sources.output import Commit
 from cohortscope.streaming.base import StreamJob
 
@@ -64,7 +65,7 @@ class CurrentStatus(StreamJob):
         """The newest snapshot with the changes after it, and how many batches made those."""
         parts, unfolded = [], []
         for commit in reversed(self.output.commits()):
-            if self.output.list_names(commit.path("snapshot")):
+            if list_names(self.output.spark, commit.path("snapshot")):
                 parts.append(self.output.read("snapshot", [commit]))
                 break
             unfolded.append(commit)

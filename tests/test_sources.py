@@ -14,8 +14,8 @@ from cohortscope.patients.vocabulary import PATIENT_HEADER
 from cohortscope.plans.loading import queries as loading
 from cohortscope.plans.steps import queries as steps
 from cohortscope.sources.csv_export import ORIGIN, CsvExport, csv_scan
+from cohortscope.sources.files import fingerprint
 from cohortscope.sources.output import OutputFolder
-from cohortscope.sources.tables import fingerprint
 from tests.helpers import assert_same_rows, column_values, rows, table_rows
 
 

@@ -65,6 +65,13 @@ def test_rates_are_published_after_every_batch(spark, awkward_dir, tmp_path):
     assert 0 < first < second < third
 
 
+def test_a_partitioned_table_streams_with_its_partition_column(spark, awkward_dir, tmp_path):
+    records = read_table(spark, awkward_dir, "patient_records")
+    records.write.parquet(f"{tmp_path}/patient_records.parquet", partitionBy="gender")
+    rates = QUERIES["stream_rate_by_age"](spark, tmp_path)
+    assert_matches_sql(rates, SQL["stream_rate_by_age"], awkward_dir)
+
+
 def test_rows_that_are_sent_again_are_not_passed_on(spark, awkward_dir, tmp_path):
     records = read_table(spark, awkward_dir, "coded_records")
     job = DistinctRecords(spark)
