@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortscope.jobs import dashboard, exports
+from cohortscope.jobs import dashboard, exports, uploads
 from cohortscope.patients.charts import CATEGORY_COLUMNS, Charts, Choice
 from cohortscope.patients.prepare import prepare_patients
 from cohortscope.plans.catalog import named_queries
@@ -110,6 +110,8 @@ def _parser() -> argparse.ArgumentParser:
     add("load", exports.load_patient_files, "csv_path", "output_dir")
     add("quality", exports.report_file_quality, "csv_path", "output_dir")
     add("dashboard", dashboard.publish_dashboard_from_files, "csv_path", "output_dir")
+    add("check", uploads.check_files, "csv_path")
+    add("merge", uploads.merge_files, "csv_path", "output_dir")
     add("ingest", ingest_files, "csv_path", "output_dir").add_argument(
         "--every", metavar="INTERVAL", help="keep running, and look this often, as in '1 minute'"
     )

@@ -1,6 +1,6 @@
 """Jobs on the files that sites upload."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope.patients import uploads as checks
@@ -8,6 +8,25 @@ from cohortscope.runtime import materialize
 from cohortscope.sources.output import OutputFolder
 
 
+def read_uploads(spark: SparkSession, csv_path: str) -> DataFrame:
+    """The small CSV files at a path as uploads of an unknown site, each with its path as its id."""
+    return spark.read.text(csv_path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("upload_id"),
+        F.lit(None).cast("bigint").alias("site_id"),
+        F.col("value").alias("csv_text"),
+    )
+
+
+def check_files(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Say of each small CSV file whether it can be prepared, whatever its layout."""
+    return checks.validate_uploads(read_uploads(spark, csv_path))
+
+
+def merge_files(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
+    """Append small CSV files of differing layouts to one typed table, each content once."""
+    return merge_uploads(read_uploads(spark, csv_path), output_dir).accumulated("records")
+
+
 def merge_uploads(uploads: DataFrame, output_dir: str | None = None) -> OutputFolder:
     """Append the records of files that the output folder hasn't seen from their site yet.
 

@@ -47,6 +47,17 @@ def test_files_are_ingested_once(run, edge_csv, tmp_path):
     assert run("show", tmp_path, "records", "--accumulated").count() == 12
 
 
+def test_files_of_differing_layouts_are_checked_and_merged(run, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    usual, turned = "age,gender,cholesterol,gluc\n100,1,1,1", "gluc,cholesterol,gender,age\n1,1,2,9"
+    for name, text in zip("abcd", [usual, usual, turned, "age;gender\n5;1"]):
+        (inbox / f"{name}.csv").write_text(text)
+    verdicts = rows(run("check", inbox), "upload_id", "accepted")
+    assert [accepted for _, accepted in verdicts] == [True, True, True, False]
+    assert rows(run("merge", inbox, tmp_path / "out"), "age", "gender") == [(9, 2), (100, 1)]
+
+
 def test_a_refusal_is_one_line(run, edge_csv, capsys):
     with pytest.raises(SystemExit):
         run("by-gender", edge_csv, "pulse")
