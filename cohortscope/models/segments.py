@@ -14,9 +14,10 @@ from cohortscope.runtime import cached, materialize
 from cohortscope.sources.output import OutputFolder
 
 SEGMENT_FEATURES = ("age_years", "bmi", "ap_hi", "ap_lo")
-# Both in standard deviations: the width of a grid cell, and the move below which a centre rests.
-CELL_WIDTH = 0.25
+# Both in standard deviations: the cell widths to try, and the move below which a centre rests.
+CELL_WIDTHS = (0.25, 1e-3, 1e-9)
 TOLERANCE = 0.01
+ENOUGH_CELLS = 200
 
 
 def find_segments(
@@ -44,8 +45,7 @@ def _with_clusters(points: DataFrame, n_clusters: int, seed: int) -> DataFrame:
     scaling = Scaling.fit(points, SEGMENT_FEATURES)
     if not any(scaling.deviations.values()):
         return points.withColumn("cluster", F.lit(0))
-    grid = (F.floor(scaling.standardized(name) / CELL_WIDTH) for name in SEGMENT_FEATURES)
-    cells, vector = materialize(_means(points, *grid)), scaling.vector(SEGMENT_FEATURES)
+    cells, vector = _grid_cells(points, scaling), scaling.vector(SEGMENT_FEATURES)
     # MLlib's block solver fails when there are fewer cells than clusters.
     k_means = KMeans(k=n_clusters, tol=TOLERANCE, maxIter=100, seed=seed, solver="row")
     k_means.setWeightCol("n").setPredictionCol("cluster")
@@ -53,6 +53,16 @@ def _with_clusters(points: DataFrame, n_clusters: int, seed: int) -> DataFrame:
     return model.transform(points.withColumn("features", vector))
 
 
+def _grid_cells(points: DataFrame, scaling: Scaling) -> DataFrame:
+    """The cells of the coarsest grid that tells enough of the points apart."""
+    for width in CELL_WIDTHS:
+        grid = (F.floor(scaling.standardized(name) / width) for name in SEGMENT_FEATURES)
+        cells = materialize(_means(points, *grid))
+        if cells.count() >= ENOUGH_CELLS:
+            break
+    return cells
+
+
 def _means(points: DataFrame, *keys: Column | str) -> DataFrame:
     means = (F.avg(name).alias(name) for name in SEGMENT_FEATURES)
     return points.groupBy(*keys).agg(F.count("*").alias("n"), *means)

@@ -45,7 +45,7 @@ def cross_validate(prepared: DataFrame, output_dir: str | None = None) -> Output
     Commits the `predictions` for every diagnosed record and the `metrics` per model and fold.
     """
     spark, rows, fold = prepared.sparkSession, _folded(prepared), F.col("fold")
-    cells = condense(rows, ["fold"])
+    cells = condense(_without_repeats(rows), ["fold"])
     merges = [partial(condense, cells.where(fold != number)) for number in range(N_FOLDS)]
     fits = {
         f"{name}{number}": partial(family.fit, training)
@@ -80,7 +80,7 @@ def tune(
     Commits the `leaderboard`, which is returned, and the winning `model` just as it was measured.
     """
     spark, rows, is_held_out = prepared.sparkSession, _folded(prepared), F.col("fold") == 0
-    training = condense(rows.where(~is_held_out))
+    training = condense(_without_repeats(rows.where(~is_held_out)))
     by_name = {f"candidate{index}": candidate for index, candidate in enumerate(candidates)}
     fits = [partial(candidate.fit, training) for candidate in candidates]
     models = dict(zip(by_name, run_together(spark, fits)))
@@ -110,7 +110,12 @@ def load_winner(spark: SparkSession, output_dir: str) -> LogisticModel | TreeMod
 
 def _folded(prepared: DataFrame) -> DataFrame:
     labelled = drop_missing(all_cases(prepared, ["row_pos", "id"]), [LABEL])
-    return labelled.withColumn("fold", patient_fold()).drop("id")
+    return labelled.withColumn("fold", patient_fold())
+
+
+def _without_repeats(rows: DataFrame) -> DataFrame:
+    """A record that was sent many times says no more about other patients than one sent once."""
+    return rows.drop("row_pos").distinct()
 
 
 def _score_with(rows: DataFrame, models: Mapping[str, LogisticModel | TreeModel]) -> DataFrame:

@@ -9,8 +9,6 @@ DEFAULT_SETTINGS = {
     # Drop a checkpoint's files once no DataFrame refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
-    # Keep a sketch per site or month in memory; by default a task sorts its rows beyond 128 groups.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Streaming state that grows with the data must not live on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -18,7 +16,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One application has one user; a class loader per session would only slow code generation.
     "spark.sql.artifact.isolation.enabled": "false",
-    # Recording the Python call site of every expression triples the time to build a plan.
+    # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

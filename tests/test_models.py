@@ -167,6 +167,15 @@ def test_the_search_saves_the_model_that_leads_its_board(spark, small_dir, tmp_p
     assert held_out_area(spark, small_dir, tmp_path) == pytest.approx(board.auc[0])
 
 
+def test_a_flood_of_copies_does_not_sway_the_search(spark, small_dir):
+    table = prepared_records(spark, small_dir)
+    trained_on = table.where((selection.patient_fold() != 0) & (F.col("cardio") == 1))
+    one = table.where(F.col("row_pos") == trained_on.first().row_pos)
+    copies = one.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(1500)))).drop("copy")
+    plain, flooded = (selection.tune(t, None, [Logistic()]) for t in (table, table.union(copies)))
+    assert flooded.first().log_loss == pytest.approx(plain.first().log_loss, rel=1e-5)
+
+
 def test_a_winning_ensemble_can_be_loaded_too(spark, small_dir, tmp_path):
     candidates = [Logistic(penalty=1000), Forest(trees=4, depth=3)]
     board = selection.tune(prepared_records(spark, small_dir), tmp_path, candidates)
@@ -206,6 +215,13 @@ def test_fewer_points_than_segments_are_each_their_own(spark, small_dir):
     assert rows(profiles, "segment", "ap_hi") == [(0, 120), (1, 160)]
 
 
+def test_points_in_two_tight_clumps_still_fill_all_segments(spark, small_dir):
+    same = {"age_years": 50.0, "height": 170, "ap_hi": 120, "ap_lo": 80}
+    table = prepared_records(spark, small_dir).withColumns({k: F.lit(v) for k, v in same.items()})
+    table = table.withColumn("weight", 50 + F.col("row_pos") % 2 * 100 + F.col("row_pos") / 1000)
+    assert segments.find_segments(table).latest("profiles").count() == 5
+
+
 @pytest.mark.parametrize("condition", ["false", "cardio = 0"])
 def test_without_both_labels_nothing_is_reported_but_all_are_scored(spark, awkward_dir, condition):
     table = prepared_records(spark, awkward_dir).where(condition)
