@@ -128,6 +128,7 @@ def observed_levels(
 ) -> DataFrame:
     """The declared values that occur, each with its `position` among them."""
     seen = df.where(F.col(value).isin(list(declared))).select(*within, value).distinct()
+    # A window holds the declared values at most.
     order = Window.partitionBy(*within).orderBy(*declared_order(F.col(value), declared))
     return seen.withColumn("position", F.row_number().over(order))
 

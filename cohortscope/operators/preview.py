@@ -23,6 +23,7 @@ def preview_pages(
     """The preview with each row's `page`, counted from 0, and `position` on it, from 1."""
     if size < 1:
         raise ValueError(f"a page holds at least one row, not {size}")
+    # The window comes after the limit, so it sees `n` rows at most.
     index = F.row_number().over(Window.orderBy(order_by)) - 1
     return preview_head(df, order_by, n).select(
         (index / size).cast("int").alias("page"), (index % size + 1).alias("position"), "*"

@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One application has one user; a class loader per session would only slow code generation.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Let repeated queries reuse their compiled code; the default cache holds only 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
