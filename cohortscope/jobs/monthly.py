@@ -40,7 +40,8 @@ class MonthlyRates:
     def catch_up(self, records: DataFrame, cutoffs: Iterable[datetime]) -> None:
         """Treat the records received up to each cutoff as a delivery, and add those still due.
 
-        A table is counted in one scan, however many deliveries it is cut into.
+        A table is counted in one scan, however many deliveries it is cut into. It must already hold
+        everything received up to the last cutoff, because later calls look only beyond that time.
         """
         keys = [commit.key for commit in self.output.commits() if commit.key.startswith(_THROUGH)]
         due, received = sorted(set(cutoffs)), F.col("received_ts")

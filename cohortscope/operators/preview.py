@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortscope.functions.expressions import column, named
+
 PREVIEW_ROWS = 200
 PAGE_SIZE = 10
 
@@ -20,14 +22,17 @@ def preview_head(df: DataFrame, order_by: str, n: int = PREVIEW_ROWS) -> DataFra
 def preview_pages(
     df: DataFrame, order_by: str, n: int = PREVIEW_ROWS, size: int = PAGE_SIZE
 ) -> DataFrame:
-    """The preview with each row's `page`, counted from 0, and `position` on it, from 1."""
+    """The preview with each row's `page`, counted from 0, and `position` on it, from 1.
+
+    Input columns that bear these two names get the prefix `source_`.
+    """
     if size < 1:
         raise ValueError(f"a page holds at least one row, not {size}")
     # The window comes after the limit, so it sees `n` rows at most.
     index = F.row_number().over(Window.orderBy(order_by)) - 1
-    return preview_head(df, order_by, n).select(
-        (index / size).cast("int").alias("page"), (index % size + 1).alias("position"), "*"
-    )
+    place = {"page": (index / size).cast("int"), "position": index % size + 1}
+    shown = (column(name).alias(f"source_{name}" if name in place else name) for name in df.columns)
+    return preview_head(df, order_by, n).select(*named(place), *shown)
 
 
 def preview_page(

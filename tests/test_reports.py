@@ -221,3 +221,9 @@ def test_pages_can_be_asked_for_by_number(spark):
     assert preview.preview_page(table, "id", 3).isEmpty()
     with pytest.raises(ValueError):
         preview.preview_page(table, "id", -1)
+
+
+def test_a_previewed_table_keeps_its_own_page_and_position(spark):
+    table = spark.range(7, 8).select(F.col("id").alias("position"), F.lit("iv").alias("page"))
+    shown = preview.preview_pages(table, "position").first().asDict()
+    assert shown == {"page": 0, "position": 1, "source_position": 7, "source_page": "iv"}
