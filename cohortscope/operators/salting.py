@@ -1,4 +1,4 @@
-"""Giving rows an aggregate of their group when one group may be too large for a task."""
+"""Aggregates and joins on keys of which one may have too many rows for a task."""
 
 import math
 from collections.abc import Callable, Mapping, Sequence
@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortscope.functions.expressions import named
-from cohortscope.runtime import ROWS_PER_TASK
+from cohortscope.runtime import ROWS_PER_TASK, materialize
 
 
 def salts_for(n_rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
@@ -37,3 +37,27 @@ def with_group_aggregates(
     )
     wholes = parts.withColumns({name: combine(name).over(group) for name in values})
     return salted.join(wholes, [*keys, "_salt"]).drop("_salt")
+
+
+def lookup_join(
+    df: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    salt_by: str,
+    salts: int,
+    how: str = "inner",
+    max_broadcast: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """Join rows, of which very many may share a key, to a narrow table with one row per key.
+
+    The lookup is stored and counted, and broadcast if it has at most `max_broadcast` rows.
+    Otherwise each key is split into `salts` parts by the hash of `salt_by`, and the lookup's row is
+    copied to just the parts that occur. That reads `df` twice, so it should be stored or a scan.
+    """
+    stored = materialize(lookup)
+    if stored.count() <= max_broadcast:
+        return df.join(F.broadcast(stored), list(keys), how)
+    salt = "_" * max(map(len, df.columns)) + "salt"
+    salted = df.withColumn(salt, F.pmod(F.xxhash64(salt_by), F.lit(salts)))
+    copies = salted.select(*keys, salt).distinct().join(stored, list(keys))
+    return salted.join(copies, [*keys, salt], how).drop(salt)
