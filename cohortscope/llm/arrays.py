@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -59,6 +60,19 @@ def from_lists(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return whole.flatten().to_numpy(), whole.value_lengths().to_numpy()
 
 
+def as_blobs(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Ragged data as an Arrow column of packed bytes, which Spark moves without looking inside."""
+    offsets = (bounds_of(lengths) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
+def from_blobs(blobs: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The flat values and the row lengths of a column that `as_blobs` made."""
+    values = np.frombuffer(b"".join(blobs.to_pylist()), dtype)
+    return values, pc.binary_length(blobs).to_numpy() // values.itemsize
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """Probabilities from log-odds, without overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * logits)

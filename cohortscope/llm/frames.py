@@ -1,6 +1,6 @@
 """Attaching per-text results to a table, whatever other columns it has."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,10 +16,15 @@ from cohortscope.llm.arrays import slices
 BYTES_PER_STEP = 512 * 1024
 
 
-def per_text(compute: Callable[[pa.Array], Mapping], ddl: str, text: str = "text") -> Column:
-    """A struct of the fields `ddl`, which `compute` returns by name for a batch of texts.
+def text_steps(texts: pa.Array) -> Iterator[pa.Array]:
+    """Whole texts in batches cut by bytes, so that memory doesn't follow their number."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
+    return (texts[rows] for rows in slices(sizes, BYTES_PER_STEP))
+
+
+def per_text(compute: Callable[[pa.Array], Mapping], ddl: str) -> Column:
+    """A struct of the fields `ddl`, which `compute` returns by name for a batch of `text`.
 
-    Batches are cut by their bytes, so memory follows the longest text and not the row count.
     Only the text crosses into Python; the other columns stay in the JVM and can be pruned.
     """
     schema = StructType.fromDDL(ddl)
@@ -32,11 +37,10 @@ def per_text(compute: Callable[[pa.Array], Mapping], ddl: str, text: str = "text
 
     @F.arrow_udf(schema)
     def in_steps(texts: pa.Array) -> pa.Array:
-        sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
-        steps = [step(texts[rows]) for rows in slices(sizes, BYTES_PER_STEP)]
+        steps = [step(some) for some in text_steps(texts)]
         return pa.chunked_array(steps, pa.struct(fields)).combine_chunks()
 
-    return in_steps(F.col(text).cast("string"))
+    return in_steps(F.col("text").cast("string"))
 
 
 def with_fields(df: DataFrame, record: Column) -> DataFrame:

@@ -5,10 +5,22 @@ from pyspark.sql import functions as F
 
 from cohortscope.functions.expressions import named
 from cohortscope.llm.decontamination import find_contamination
+from cohortscope.llm.jaccard_join import jaccard_join
+from cohortscope.llm.labelled import is_held_out
 from cohortscope.llm.licenses import labels_of, scan_licenses
+from cohortscope.llm.packing import pack_documents
+from cohortscope.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model
+from cohortscope.llm.quality_classifier import score_quality, train_quality_model
 from cohortscope.llm.quality_rules import apply_quality_rules
 from cohortscope.llm.sharding import shard_of, write_shards
-from cohortscope.runtime import fresh_folder
+from cohortscope.llm.tokenizer import Tokenizer
+from cohortscope.llm.toxicity import (
+    calibrate_thresholds,
+    flag_by_language,
+    score_toxicity,
+    train_toxicity_model,
+)
+from cohortscope.runtime import fresh_folder, materialize
 from cohortscope.sources.tables import read_table
 
 N_SHARDS = 8
@@ -33,6 +45,45 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", *named(manifest))
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that may be learnt from: all but the held-out fifth."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id")))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of good quality, and whether its label was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_quality(docs, train_quality_model(docs, training_labels(spark, data_dir)))
+    held_out = is_held_out(F.col("doc_id")).alias("held_out")
+    return scored.select("doc_id", held_out, "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether its language's threshold flags it."""
+    docs, labels = read_table(spark, data_dir, "documents"), training_labels(spark, data_dir)
+    scored = score_toxicity(docs, train_toxicity_model(docs, labels))
+    scores = materialize(scored.select("doc_id", "lang", "score", "predicted"))
+    flagged = flag_by_language(scores, calibrate_thresholds(scores, labels))
+    held_out = is_held_out(F.col("doc_id")).alias("held_out")
+    return flagged.select("doc_id", held_out, "score", "predicted", "threshold", "flagged")
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens."""
+    return pack_documents(read_table(spark, data_dir, "documents"), Tokenizer())
+
+
+def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a masked language model of the whole corpus predicts each document."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_pseudo_likelihood(docs, train_masked_model(docs))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.9 or more on three-word shingles."""
+    return jaccard_join(read_table(spark, data_dir, "documents"), shingle_words=3, min_percent=90)
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 13-word benchmark passages, and from which items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -40,8 +91,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_items": F.size("item_ids").cast("bigint"),
         "items_sha256": F.sha2(F.array_join("item_ids", ","), 256),
     }
-    found = find_contamination(docs, benchmark)
-    return found.select("doc_id", "n_words", "n_hit", *named(items), "contaminated", "longest_match")
+    return find_contamination(docs, benchmark).select(
+        "doc_id", "n_words", "n_hit", *named(items), "contaminated", "longest_match"
+    )
 
 
 def line_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
