@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortscope.functions.expressions import column, quoted
 from cohortscope.functions.numbers import safe_ratio, total
 from cohortscope.operators.columns import drop_missing
 from cohortscope.operators.grids import Domains, in_domains
@@ -16,12 +17,13 @@ from cohortscope.operators.grids import Domains, in_domains
 
 def row_weight(weight: str | None) -> Column:
     """The number of records that a row stands for."""
-    return F.lit(1) if weight is None else F.col(weight)
+    return F.lit(1) if weight is None else column(weight)
 
 
 def tally(df: DataFrame, keys: Sequence[Column | str], weight: str | None = None) -> DataFrame:
     """The `count` of records per combination of keys, null being a key like any other."""
-    return df.groupBy(*keys).agg(total(row_weight(weight)).alias("count"))
+    columns = (column(key) if isinstance(key, str) else key for key in keys)
+    return df.groupBy(*columns).agg(total(row_weight(weight)).alias("count"))
 
 
 def group_counts(df: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
@@ -42,17 +44,18 @@ def group_count_and_sum(
     df: DataFrame, keys: Sequence[str], indicator: Column, weight: str | None = None
 ) -> DataFrame:
     """`n_total` and `n_sel` per combination of keys, leaving out records with a missing key."""
-    return drop_missing(df, keys).groupBy(*keys).agg(*count_and_sum(indicator, weight))
+    return drop_missing(df, keys).groupBy(*map(quoted, keys)).agg(*count_and_sum(indicator, weight))
 
 
 def distinct_values(df: DataFrame, name: str) -> DataFrame:
     """The distinct values of a column, without missing ones."""
-    return drop_missing(df, [name]).select(name).distinct()
+    return drop_missing(df, [name]).select(quoted(name)).distinct()
 
 
 def group_totals(cells: DataFrame, keys: Sequence[str], **totals: str) -> DataFrame:
     """Sums per key. Each keyword names a result column and gives the column to sum."""
-    return cells.groupBy(*keys).agg(*(F.sum(part).alias(name) for name, part in totals.items()))
+    sums = (F.sum(quoted(part)).alias(name) for name, part in totals.items())
+    return cells.groupBy(*map(quoted, keys)).agg(*sums)
 
 
 def attach_totals(cells: DataFrame, totals: DataFrame, keys: Domains) -> DataFrame:
@@ -70,5 +73,6 @@ def share_of_group(
 
     The cells of one key meet in one task, so use this on counted cells and not on records.
     """
-    totalled = cells.withColumn(total_name, F.sum("count").over(Window.partitionBy(*keys)))
+    group = Window.partitionBy(*map(quoted, keys))
+    totalled = cells.withColumn(total_name, F.sum("count").over(group))
     return totalled.withColumn(share_name, safe_ratio("count", total_name))

@@ -1,6 +1,6 @@
 """The first rows of a table, for a quick look. `order_by` names a unique, non-null column."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortscope.functions.expressions import column, named
@@ -15,8 +15,16 @@ def preview_head(df: DataFrame, order_by: str, n: int = PREVIEW_ROWS) -> DataFra
     The last key is looked up first, which reads that column alone. The scan of the other columns
     can then skip every row group that starts after it.
     """
-    last_key = df.select(order_by).orderBy(order_by).limit(n).agg(F.max(order_by)).scalar()
-    return df.where(F.col(order_by) <= last_key).orderBy(order_by).limit(n)
+    key = column(order_by)
+    last_key = df.select(key).orderBy(key).limit(n).agg(F.max(key)).scalar()
+    return df.where(key <= last_key).orderBy(key).limit(n)
+
+
+def page_place(index: Column, size: int) -> dict[str, Column]:
+    """The `page`, counted from 0, and the `position` on it, from 1, of a row numbered from 0."""
+    if size < 1:
+        raise ValueError(f"a page holds at least one row, not {size}")
+    return {"page": (index / size).cast("int"), "position": index % size + 1}
 
 
 def preview_pages(
@@ -26,11 +34,8 @@ def preview_pages(
 
     Input columns that bear these two names get the prefix `source_`.
     """
-    if size < 1:
-        raise ValueError(f"a page holds at least one row, not {size}")
     # The window comes after the limit, so it sees `n` rows at most.
-    index = F.row_number().over(Window.orderBy(order_by)) - 1
-    place = {"page": (index / size).cast("int"), "position": index % size + 1}
+    place = page_place(F.row_number().over(Window.orderBy(column(order_by))) - 1, size)
     shown = (column(name).alias(f"source_{name}" if name in place else name) for name in df.columns)
     return preview_head(df, order_by, n).select(*named(place), *shown)
 

@@ -33,10 +33,18 @@ def decode_gender(code: Column, labels: Mapping[int, str] = GENDER_LABELS) -> Co
 
 
 def decode_level(code: Column, labels: Mapping[int, str] = LEVEL_LABELS) -> Column:
-    """The label of a cholesterol or glucose level; null for an unknown one."""
+    """The label of a numeric cholesterol or glucose level; null for an unknown one."""
     return decode(code, labels)
 
 
+def decode_levels(records: DataFrame) -> dict[str, Column]:
+    """`chol_label` and `gluc_label`, whether the levels are stored as numbers or as text."""
+    return {
+        "chol_label": decode_level(numeric(records, "cholesterol")),
+        "gluc_label": decode_level(numeric(records, "gluc")),
+    }
+
+
 def status_label(status: Column) -> Column:
     """The label of status 1 or 0."""
     return decode(status, STATUS_LABELS)
@@ -73,8 +81,7 @@ def add_derived_columns(records: DataFrame) -> DataFrame:
         {
             "age_years": age_in_years(numeric(records, "age")),
             "gender_label": decode_gender(numeric(records, "gender")),
-            "chol_label": decode_level(numeric(records, "cholesterol")),
-            "gluc_label": decode_level(numeric(records, "gluc")),
+            **decode_levels(records),
         }
     )
 

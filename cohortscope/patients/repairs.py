@@ -3,13 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortscope.functions.expressions import named
+from cohortscope.functions.expressions import named, quoted
 from cohortscope.functions.labels import names_where
 from cohortscope.operators.columns import drop_missing, stack_values
 from cohortscope.operators.counts import attach_totals
+from cohortscope.operators.cube import ALL
 from cohortscope.operators.quantiles import exact_summary
-from cohortscope.patients.variables import COHORTS, age_bin, pressures_swapped, usable
+from cohortscope.patients.variables import (
+    COHORTS,
+    age_bin,
+    pressures_in_order,
+    pressures_swapped,
+    usable,
+)
 from cohortscope.patients.vocabulary import MEASUREMENTS, PLAUSIBLE
+from cohortscope.runtime import materialize
 
 # The usual typing faults of each measurement and how to undo them, likeliest first.
 _PRESSURE_FAULTS = {
@@ -28,44 +36,73 @@ TYPING_FAULTS = {
     "ap_lo": _PRESSURE_FAULTS,
 }
 OTHER_PRESSURE = {"ap_hi": "ap_lo", "ap_lo": "ap_hi"}
+UNEXPLAINED = "unexplained"
 
 
 def suggest_repairs(prepared: DataFrame) -> DataFrame:
     """Each swapped or out-of-range measurement, with its likely `fault` and a `suggested` value.
 
-    The first fault whose undoing gives a plausible value is named. If none does, the value is
-    "unexplained" and gets no suggestion. Nothing is changed: the list is for a person to check.
+    The first fault whose undoing gives a plausible value is named. If none does, or if the repairs
+    would put the systolic pressure below the diastolic one, the value is "unexplained" and gets no
+    suggestion. Nothing is changed: the list is for a person to check.
     """
-    findings = {name: _finding(name) for name in MEASUREMENTS}
-    stacked = stack_values(prepared, ["row_pos"], findings, "measure", "finding")
+    findings = {name: F.col(f"{name}_finding") for name in MEASUREMENTS}
+    examined = prepared.withColumns({f"{name}_finding": _finding(name) for name in findings})
+    high, low = (F.ifnull(findings[name]["suggested"], usable(name)) for name in OTHER_PRESSURE)
+    for name in OTHER_PRESSURE:
+        withdrawn = findings[name].withField("fault", F.lit(UNEXPLAINED))
+        withdrawn = withdrawn.withField("suggested", F.lit(None).cast("double"))
+        findings[name] = F.when(high < low, withdrawn).otherwise(findings[name])
+    stacked = stack_values(examined, ["row_pos"], findings, "measure", "finding")
     return drop_missing(stacked, ["finding"]).select("row_pos", "measure", "finding.*")
 
 
 def impute_measurements(prepared: DataFrame) -> DataFrame:
-    """Replace missing and out-of-range measurements by the median of the age band and gender.
+    """Replace missing and implausible measurements, so that no record breaks a plausibility check.
 
-    `imputed` names the replaced columns. Without a cohort or a median, the value becomes null.
+    Swapped pressures are put back in order. Other values become the median of the age band and
+    gender, or else of all records, or else null. If that would put the pressures out of order, the
+    filled one keeps the medians' distance from the other. `imputed` names every changed column.
     """
-    measured = {name: usable(name) for name in MEASUREMENTS}
     banded = prepared.withColumn("age_bin", age_bin())
-    values = stack_values(banded, list(COHORTS), measured, "measure", "value")
-    medians = {name: f"{name}_median" for name in MEASUREMENTS}
-    per_cohort = (
+    # Each value also counts in a cohort of everybody.
+    everybody = F.struct(*(F.lit(ALL).alias(name) for name in COHORTS))
+    measured = {name: usable(name) for name in MEASUREMENTS}
+    values = stack_values(banded, list(COHORTS), measured, "measure", "value").select(
+        "measure", "value", F.inline(F.array(F.struct(*COHORTS), everybody))
+    )
+    medians = materialize(
         exact_summary(values, [*COHORTS, "measure"], "value")
         .groupBy(*COHORTS)
         .pivot("measure", list(MEASUREMENTS))
         .max("median")
-        .withColumnsRenamed(medians)
     )
-    filled = {name: F.coalesce(value, medians[name]) for name, value in measured.items()}
-    replaced = {name: measured[name].isNull() & F.isnotnull(medians[name]) for name in medians}
+    overall = medians.where(F.col("age_bin") == ALL).first() or dict.fromkeys(MEASUREMENTS)
+    per_cohort = medians.select(*COHORTS, F.struct(*MEASUREMENTS).alias("_median"))
+    typical = {name: F.ifnull(F.col("_median")[name], F.lit(overall[name])) for name in measured}
+
+    filled = {name: F.ifnull(value, typical[name]) for name, value in measured.items()}
+    changed = {name: ~F.col(name).eqNullSafe(F.col("_recorded")[name]) for name in measured}
     return (
         attach_totals(banded, per_cohort, COHORTS)
-        .withColumns({**filled, "imputed": names_where(replaced)})
-        .select(*prepared.columns, "imputed")
+        .withColumns({"_recorded": F.struct(*MEASUREMENTS), **pressures_in_order()})
+        .withColumns(filled | _paired(filled, typical["ap_hi"] - typical["ap_lo"]))
+        .select(*map(quoted, prepared.columns), names_where(changed).alias("imputed"))
     )
 
 
+def _paired(filled: dict[str, Column], distance: Column) -> dict[str, Column]:
+    """The filled pressures, with the one that wasn't measured moved if they are out of order."""
+    high, low, distance = filled["ap_hi"], filled["ap_lo"], F.greatest(distance, F.lit(0))
+    raised = F.least(low + distance, F.lit(PLAUSIBLE["ap_hi"].high))
+    lowered = F.greatest(high - distance, F.lit(PLAUSIBLE["ap_lo"].low))
+    has_high = usable("ap_hi").isNotNull()
+    return {
+        "ap_hi": F.when((high < low) & ~has_high, raised).otherwise(high),
+        "ap_lo": F.when((high < low) & has_high, lowered).otherwise(low),
+    }
+
+
 def _finding(name: str) -> Column:
     value, limits = F.col(name).cast("double"), PLAUSIBLE[name]
 
@@ -79,4 +116,4 @@ def _finding(name: str) -> Column:
     finding = finding.when(limits.contains(value), None)
     for fault, undo in TYPING_FAULTS[name].items():
         finding = finding.when(limits.contains(undo(value)), found(fault, undo(value)))
-    return finding.otherwise(found("unexplained", F.lit(None)))
+    return finding.otherwise(found(UNEXPLAINED, F.lit(None)))

@@ -62,6 +62,15 @@ def pressures_swapped() -> Column:
     return (high < low) & PLAUSIBLE["ap_hi"].contains(low) & PLAUSIBLE["ap_lo"].contains(high)
 
 
+def pressures_in_order() -> dict[str, Column]:
+    """Both pressures, exchanged where they were swapped."""
+    high, low, swapped = F.col("ap_hi"), F.col("ap_lo"), pressures_swapped()
+    return {
+        "ap_hi": F.when(swapped, low).otherwise(high),
+        "ap_lo": F.when(swapped, high).otherwise(low),
+    }
+
+
 def body_mass_index() -> Column:
     """Kilograms per square metre, from a plausible weight and height."""
     return usable("weight") * 10000 / F.pow(usable("height"), 2)

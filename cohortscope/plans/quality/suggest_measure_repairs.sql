@@ -18,7 +18,13 @@ WITH cells AS (
                   ('digit too many', value / 10), ('two digits too many', value / 100)] END
         IF attempt[2] BETWEEN low AND high
     ][1] AS repair
-    FROM cells WHERE other IS NOT NULL OR value NOT BETWEEN low AND high
+    FROM (SELECT *, other IS NOT NULL OR value NOT BETWEEN low AND high AS faulty FROM cells)
+), checked AS (
+    SELECT *, measure IN ('ap_hi', 'ap_lo')
+        AND max(if(faulty, repair[2], value)) FILTER (measure = 'ap_hi') OVER record
+            < max(if(faulty, repair[2], value)) FILTER (measure = 'ap_lo') OVER record AS crossed
+    FROM tried WINDOW record AS (PARTITION BY row_pos)
 )
-SELECT row_pos, measure, value, coalesce(repair[1], 'unexplained') AS fault, repair[2] AS suggested
-FROM tried
+SELECT row_pos, measure, value, coalesce(if(crossed, NULL, repair[1]), 'unexplained') AS fault,
+    if(crossed, NULL, repair[2]) AS suggested
+FROM checked WHERE faulty

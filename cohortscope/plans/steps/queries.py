@@ -64,14 +64,14 @@ def age_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each record's gender code."""
-    label = prepare.decode_gender(F.col("gender"))
+    label = prepare.decode_gender(columns.numeric(raw_records(spark, data_dir), "gender"))
     return _per_record(spark, data_dir, "gender", gender_label=label)
 
 
 def decode_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each record's cholesterol and glucose levels."""
-    chol, gluc = (prepare.decode_level(F.col(name)) for name in ("cholesterol", "gluc"))
-    return _per_record(spark, data_dir, "cholesterol", "gluc", chol_label=chol, gluc_label=gluc)
+    levels = prepare.decode_levels(raw_records(spark, data_dir))
+    return _per_record(spark, data_dir, "cholesterol", "gluc", **levels)
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
