@@ -9,15 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.functions.expressions import named
-from cohortscope.functions.numbers import total, weighted_mean
 from cohortscope.operators.columns import drop_missing, evaluated
-from cohortscope.operators.counts import row_weight
-from cohortscope.patients.variables import body_mass_index, pressures_swapped, status, usable
-from cohortscope.runtime import materialize
+from cohortscope.patients.variables import body_mass_index, pressures_in_order, status, usable
 
 LABEL = "label"
-# In a training table: how many records a row stands for.
-WEIGHT = "n_records"
 FEATURES = (
     "age_years",
     "gender",
@@ -30,9 +25,6 @@ FEATURES = (
     "active",
     "bmi",
 )
-# Bin widths in years, mmHg and kg/m²; the other features are codes already.
-BIN_WIDTHS = {"age_years": 5, "ap_hi": 10, "ap_lo": 10, "bmi": 5}
-MISSING_BIN = -1
 # Values this close together differ by floating-point error only.
 LEAST_SPREAD = 1e-9
 
@@ -53,41 +45,7 @@ def complete_cases(
 
 def all_cases(prepared: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The features of every record, with swapped pressures put back in order."""
-    high, low, swapped = F.col("ap_hi"), F.col("ap_lo"), pressures_swapped()
-    pressures = {
-        "ap_hi": F.when(swapped, low).otherwise(high),
-        "ap_lo": F.when(swapped, high).otherwise(low),
-    }
-    return feature_table(prepared.withColumns(pressures), keep)
-
-
-def feature_bins() -> list[Column]:
-    """The number of each feature's bin."""
-    return [
-        F.ifnull((F.col(name) / BIN_WIDTHS.get(name, 1)).cast("int"), F.lit(MISSING_BIN))
-        for name in FEATURES
-    ]
-
-
-def condense(features: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """A training table in which all labelled records take part, but whose size the bins bound.
-
-    Records that share all bins become two rows at their mean, weighted by their cases and their
-    controls. After this one scan, no fit has to read or cache the records. The input may itself
-    be condensed.
-    """
-    weight = row_weight(WEIGHT if WEIGHT in features.columns else None)
-    cells = (
-        drop_missing(features, [LABEL])
-        .groupBy(*keys, *feature_bins())
-        .agg(
-            *(weighted_mean(F.col(name), weight).alias(name) for name in FEATURES),
-            F.sum(weight * F.col(LABEL)).alias("cases"),
-            F.sum(weight * (1 - F.col(LABEL))).alias("controls"),
-        )
-    )
-    by_label = F.stack(F.lit(2), F.lit(1), "cases", F.lit(0), "controls").alias(LABEL, WEIGHT)
-    return materialize(cells.select(*keys, *FEATURES, by_label).where(F.col(WEIGHT) > 0))
+    return feature_table(prepared.withColumns(pressures_in_order()), keep)
 
 
 @dataclass(frozen=True)
@@ -100,13 +58,8 @@ class Scaling:
 
     @classmethod
     def fit(cls, df: DataFrame, names: Sequence[str]) -> Self:
-        """Measure the columns in one pass, by the rows' weights if they have any.
-
-        A constant or empty column has a deviation of exactly 0.
-        """
-        weight = WEIGHT if WEIGHT in df.columns else None
-        moments = (_moments(F.col(name), weight) for name in names)
-        n_rows, *found = df.agg(total(row_weight(weight)), *moments).first()
+        """Measure the columns in one pass. A constant or empty one has a deviation of exactly 0."""
+        n_rows, *found = df.agg(F.count("*"), *(_moments(F.col(name)) for name in names)).first()
         means = {name: mean or 0.0 for name, (mean, _) in zip(names, found)}
         deviations = {name: deviation or 0.0 for name, (_, deviation) in zip(names, found)}
         return cls(means, deviations, n_rows)
@@ -122,13 +75,7 @@ class Scaling:
         return array_to_vector(F.array(*map(self.standardized, names)))
 
 
-def _moments(value: Column, weight: str | None) -> Column:
+def _moments(value: Column) -> Column:
     """Aggregate: the mean and, unless the values are constant, the sample standard deviation."""
-    if weight is None:
-        mean, variance = F.avg(value), F.var_samp(value)
-    else:
-        records = F.col(weight)
-        n, mean = F.sum(F.when(value.isNotNull(), records)), weighted_mean(value, records)
-        variance = F.try_divide((weighted_mean(value * value, records) - mean * mean) * n, n - 1)
     varies = F.max(value) - F.min(value) > LEAST_SPREAD
-    return F.array(mean, F.when(varies, F.sqrt(F.abs(variance))))
+    return F.array(F.avg(value), F.when(varies, F.stddev_samp(value)))

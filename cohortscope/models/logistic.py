@@ -9,7 +9,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscope.models.features import FEATURES, LABEL, WEIGHT, Scaling
+from cohortscope.models.features import FEATURES, LABEL, Scaling
 from cohortscope.runtime import small_table
 
 INTERCEPT = "intercept"
@@ -77,7 +77,7 @@ class Logistic:
     tolerance: float = 1e-6
 
     def fit(self, training: DataFrame) -> LogisticModel:
-        """Fit scaling and coefficients on labelled records or on their condensed form."""
+        """Fit scaling and coefficients on labelled records, which are read twice."""
         scaling = Scaling.fit(training, [*FEATURES, LABEL])
         if not scaling.deviations[LABEL]:
             cases = scaling.means[LABEL] * scaling.n_rows
@@ -85,8 +85,6 @@ class Logistic:
             return LogisticModel(scaling, math.log(smoothed_odds), dict.fromkeys(FEATURES, 0.0))
         # MLlib halves its regularisation parameter.
         solver = LogisticRegression(regParam=2 * self.penalty, tol=self.tolerance, maxIter=500)
-        if WEIGHT in training.columns:
-            solver.setWeightCol(WEIGHT)
         fitted = solver.fit(training.withColumn("features", scaling.vector(FEATURES)))
         coefficients = dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))
         return LogisticModel(scaling, fitted.intercept, coefficients)

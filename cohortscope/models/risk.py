@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.functions.expressions import named
-from cohortscope.models.features import FEATURES, LABEL, all_cases, complete_cases, condense
+from cohortscope.models.features import FEATURES, LABEL, all_cases, complete_cases
 from cohortscope.models.logistic import Logistic, LogisticModel
+from cohortscope.operators.columns import drop_missing
 from cohortscope.operators.roc import probability_metrics
 from cohortscope.patients.variables import age_bin
 from cohortscope.runtime import cached
@@ -22,7 +23,7 @@ def odds_ratios(prepared: DataFrame, output_dir: str | None = None) -> DataFrame
     A feature's ratio is per standard deviation. There are no rows unless both labels occur.
     """
     spark = prepared.sparkSession
-    model = _fit_exactly(prepared)
+    model = fit_closely(complete_cases(prepared))
     with OutputFolder(spark, output_dir).commit() as commit:
         model.save(spark, commit.path("model"))
     ratios = model.terms(spark).select("term", F.exp("coefficient").alias("odds_ratio"), "n_rows")
@@ -32,7 +33,7 @@ def odds_ratios(prepared: DataFrame, output_dir: str | None = None) -> DataFrame
 def later_exam_risks(prepared: DataFrame, first_test_day: date = FIRST_TEST_DAY) -> DataFrame:
     """The complete records from that day on, scored by a model that saw only earlier ones."""
     day, keep = F.col("exam_ts").cast("date"), ["gender_label"]
-    model = _fit_exactly(prepared.where(day < first_test_day))
+    model = fit_closely(complete_cases(prepared.where(day < first_test_day)))
     test = complete_cases(prepared.where(day >= first_test_day), keep)
     return model.score(test.where(F.lit(model.saw_both_labels)))
 
@@ -70,7 +71,7 @@ def score_records(prepared: DataFrame, output_dir: str | None = None) -> DataFra
     """
     spark, features = prepared.sparkSession, all_cases(prepared, ["row_pos"])
     with OutputFolder(spark, output_dir).commit() as commit:
-        Logistic().fit(condense(features)).save(spark, commit.path("model"))
+        fit_closely(features).save(spark, commit.path("model"))
         scored = LogisticModel.load(spark, commit.path("model")).score(features)
         predicted = (F.col("risk") >= 0.5).cast("int").alias("predicted")
         return commit.write("scores", scored.select("row_pos", LABEL, "risk", predicted))
@@ -85,7 +86,7 @@ def explain_risk(prepared: DataFrame, model: LogisticModel | None = None) -> Dat
     """
     features = all_cases(prepared, ["row_pos"])
     if model is None:
-        model = Logistic().fit(condense(features))
+        model = fit_closely(features)
     parts = {f"from_{name}": model.contribution(name) for name in FEATURES}
     ranked = (
         F.struct(F.col(part).alias("size"), F.lit(name).alias("feature"))
@@ -97,7 +98,7 @@ def explain_risk(prepared: DataFrame, model: LogisticModel | None = None) -> Dat
     return explained.withColumn("main_factor", F.when(largest["size"] > 0, largest["feature"]))
 
 
-def _fit_exactly(prepared: DataFrame) -> LogisticModel:
-    """A model whose figures get reported is fitted on the records themselves, and closely."""
-    with cached(complete_cases(prepared)) as training:
+def fit_closely(features: DataFrame) -> LogisticModel:
+    """The linear model of all labelled rows, converged far enough to report its figures."""
+    with cached(drop_missing(features, [LABEL]).select(*FEATURES, LABEL)) as training:
         return Logistic(tolerance=1e-10).fit(training)

@@ -1,23 +1,21 @@
 """Segments of patients with similar age, body-mass index and blood pressure, found by k-means.
 
-The iterations run on a fine grid of the points, each cell standing in with its mean and its count.
-Every record thus has its say, but the cost of an iteration stops growing with the table.
+The iterations run on the distinct points, each weighted by its number of records.
 """
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.functions.labels import decode
 from cohortscope.models.features import Scaling, complete_cases
+from cohortscope.operators.counts import tally
 from cohortscope.runtime import cached, materialize
 from cohortscope.sources.output import OutputFolder
 
 SEGMENT_FEATURES = ("age_years", "bmi", "ap_hi", "ap_lo")
-# Both in standard deviations: the cell widths to try, and the move below which a centre rests.
-CELL_WIDTHS = (0.25, 1e-3, 1e-9)
+# The move, in standard deviations, below which a centre rests.
 TOLERANCE = 0.01
-ENOUGH_CELLS = 200
 
 
 def find_segments(
@@ -30,7 +28,7 @@ def find_segments(
     output = OutputFolder(prepared.sparkSession, output_dir)
     with cached(complete_cases(prepared, ["row_pos"], SEGMENT_FEATURES)) as points:
         clustered = _with_clusters(points, n_segments, seed)
-        profiles = materialize(_means(clustered, "cluster"))
+        profiles = materialize(_profiles(clustered))
         largest_first = sorted(profiles.collect(), key=lambda row: (-row.n, row.cluster))
         numbers = {row.cluster: number for number, row in enumerate(largest_first)} or {0: 0}
         segment = decode(F.col("cluster"), numbers).alias("segment")
@@ -45,24 +43,14 @@ def _with_clusters(points: DataFrame, n_clusters: int, seed: int) -> DataFrame:
     scaling = Scaling.fit(points, SEGMENT_FEATURES)
     if not any(scaling.deviations.values()):
         return points.withColumn("cluster", F.lit(0))
-    cells, vector = _grid_cells(points, scaling), scaling.vector(SEGMENT_FEATURES)
-    # MLlib's block solver fails when there are fewer cells than clusters.
+    vector = scaling.vector(SEGMENT_FEATURES)
+    # MLlib's block solver fails when there are fewer points than clusters.
     k_means = KMeans(k=n_clusters, tol=TOLERANCE, maxIter=100, seed=seed, solver="row")
-    k_means.setWeightCol("n").setPredictionCol("cluster")
-    model = k_means.fit(cells.withColumn("features", vector))
+    k_means.setWeightCol("count").setPredictionCol("cluster")
+    model = k_means.fit(tally(points, SEGMENT_FEATURES).withColumn("features", vector))
     return model.transform(points.withColumn("features", vector))
 
 
-def _grid_cells(points: DataFrame, scaling: Scaling) -> DataFrame:
-    """The cells of the coarsest grid that tells enough of the points apart."""
-    for width in CELL_WIDTHS:
-        grid = (F.floor(scaling.standardized(name) / width) for name in SEGMENT_FEATURES)
-        cells = materialize(_means(points, *grid))
-        if cells.count() >= ENOUGH_CELLS:
-            break
-    return cells
-
-
-def _means(points: DataFrame, *keys: Column | str) -> DataFrame:
+def _profiles(clustered: DataFrame) -> DataFrame:
     means = (F.avg(name).alias(name) for name in SEGMENT_FEATURES)
-    return points.groupBy(*keys).agg(F.count("*").alias("n"), *means)
+    return clustered.groupBy("cluster").agg(F.count("*").alias("n"), *means)

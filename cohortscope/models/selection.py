@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope.functions.expressions import named
-from cohortscope.models.features import LABEL, all_cases, condense
+from cohortscope.models.features import LABEL, all_cases
 from cohortscope.models.logistic import Logistic, LogisticModel
 from cohortscope.models.trees import Boosting, Ensemble, Forest, TreeModel
 from cohortscope.operators.columns import drop_missing, stack_values
 from cohortscope.operators.roc import probability_metrics
-from cohortscope.runtime import run_together, short_generated_methods, small_table
+from cohortscope.runtime import materialize, run_together, short_generated_methods, small_table
 from cohortscope.sources.files import list_names
 from cohortscope.sources.output import OutputFolder
 
@@ -25,8 +25,8 @@ SEARCHED = (
     Logistic(penalty=0.05),
     Forest(trees=16, depth=5),
     Forest(trees=16, depth=8),
-    Boosting(trees=8, depth=3),
-    Boosting(trees=6, depth=4),
+    Boosting(depth=3),
+    Boosting(depth=4),
 )
 LEADERBOARD_SCHEMA = (
     "position int, family string, settings string, n_held_out bigint, "
@@ -45,11 +45,10 @@ def cross_validate(prepared: DataFrame, output_dir: str | None = None) -> Output
     Commits the `predictions` for every diagnosed record and the `metrics` per model and fold.
     """
     spark, rows, fold = prepared.sparkSession, _folded(prepared), F.col("fold")
-    cells = condense(_without_repeats(rows), ["fold"])
-    merges = [partial(condense, cells.where(fold != number)) for number in range(N_FOLDS)]
+    training = _without_repeats(rows)
     fits = {
-        f"{name}{number}": partial(family.fit, training)
-        for number, training in enumerate(run_together(spark, merges))
+        f"{name}{number}": partial(family.fit, training.where(fold != number))
+        for number in range(N_FOLDS)
         for name, family in COMPARED.items()
     }
     # Spark moves each model into the branch that picks it, so a row meets only its own fold's.
@@ -80,7 +79,7 @@ def tune(
     Commits the `leaderboard`, which is returned, and the winning `model` just as it was measured.
     """
     spark, rows, is_held_out = prepared.sparkSession, _folded(prepared), F.col("fold") == 0
-    training = condense(_without_repeats(rows.where(~is_held_out)))
+    training = _without_repeats(rows.where(~is_held_out))
     by_name = {f"candidate{index}": candidate for index, candidate in enumerate(candidates)}
     fits = [partial(candidate.fit, training) for candidate in candidates]
     models = dict(zip(by_name, run_together(spark, fits)))
@@ -115,7 +114,9 @@ def _folded(prepared: DataFrame) -> DataFrame:
 
 def _without_repeats(rows: DataFrame) -> DataFrame:
     """A record that was sent many times says no more about other patients than one sent once."""
-    return rows.drop("row_pos").distinct()
+    distinct = rows.drop("row_pos").distinct()
+    # In a fixed order, the records get the same bootstrap draws in every run.
+    return materialize(distinct.sortWithinPartitions(*distinct.columns))
 
 
 def _score_with(rows: DataFrame, models: Mapping[str, LogisticModel | TreeModel]) -> DataFrame:

@@ -1,20 +1,29 @@
-"""Tree ensembles over the binned features, trained on condensed records."""
+"""Tree ensembles, fitted by MLlib on all the records that they are given."""
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from itertools import compress
 from typing import Self
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscope.models.features import LABEL, WEIGHT, feature_bins
+from cohortscope.models.features import FEATURES, LABEL
 from cohortscope.models.logistic import Logistic, LogisticModel
-
-MIN_CELLS_PER_LEAF = 30
+from cohortscope.runtime import shared_folder
+
+MIN_RECORDS_PER_LEAF = 30
+# Boosting stops once a tree lowers the validation loss by less than this share.
+LEAST_GAIN = 1e-6
+# The trees' inputs: the features, with a value below all real ones where they are missing.
+FILLED = tuple(f"{name}_filled" for name in FEATURES)
+MISSING = -1.0
+VALIDATION = "is_validation"
 # A leaf without cases, or with nothing else, still doesn't prove that a risk is 0 or 1.
 LEAST_RISK = 0.001
 SEED = 1
@@ -28,7 +37,7 @@ class TreeModel:
 
     def score(self, features: DataFrame, name: str = "risk") -> DataFrame:
         """Add the predicted probability."""
-        scored = self.pipeline.transform(_with_vector(features))
+        scored = self.pipeline.transform(_filled(features))
         if "probability" in scored.columns:
             risk = vector_to_array(F.col("probability"))[1]
         else:
@@ -45,22 +54,29 @@ class TreeModel:
         return cls(PipelineModel.read().session(spark).load(path))
 
 
-@dataclass(frozen=True)
 class Ensemble(ABC):
-    """A number of `trees` of at most some `depth`."""
-
-    trees: int
-    depth: int
+    """A way to grow trees on the records' own values."""
 
     @abstractmethod
     def estimator(self) -> Estimator:
         """The MLlib learner."""
 
+    def is_validation(self) -> Column:
+        """Whether a record only tells when to stop growing trees."""
+        return F.lit(False)
+
     def fit(self, training: DataFrame) -> TreeModel | LogisticModel:
-        """Fit on condensed records. Unless both labels occur, the result predicts a constant."""
-        if not training.agg(F.min(LABEL) < F.max(LABEL)).first()[0]:
+        """Fit on labelled records. If they leave nothing to split, the linear model stands in."""
+        marked = _filled(training.withColumn(VALIDATION, self.is_validation()))
+        differs = (F.min(name) < F.max(name) for name in (LABEL, *FILLED))
+        has_both_labels, *varies = marked.where(~F.col(VALIDATION)).agg(*differs).first()
+        if not (has_both_labels and any(varies)):
             return Logistic().fit(training)
-        return TreeModel(PipelineModel([self.estimator().fit(_with_vector(training))]))
+        # A node that drew only constant features could not split, so those are left out.
+        assembler = VectorAssembler(inputCols=list(compress(FILLED, varies)), outputCol="features")
+        # MLlib cuts the lineage of long fits only if it has a checkpoint folder.
+        shared_folder(training.sparkSession)
+        return TreeModel(Pipeline(stages=[assembler, self.estimator()]).fit(marked))
 
 
 @dataclass(frozen=True)
@@ -70,35 +86,53 @@ class Forest(Ensemble):
     MLlib's classification trees merge leaves that predict the same class, which blurs the risks.
     """
 
+    trees: int
+    depth: int
+    min_records_per_leaf: int = MIN_RECORDS_PER_LEAF
+
     def estimator(self) -> Estimator:
-        """The trees differ by their random features; a bootstrap would draw whole bins at once."""
+        """The trees differ by their bootstrap samples and by each node's random features."""
         return RandomForestRegressor(
             numTrees=self.trees,
             maxDepth=self.depth,
             featureSubsetStrategy="0.5",
-            bootstrap=False,
-            minInstancesPerNode=MIN_CELLS_PER_LEAF,
-            weightCol=WEIGHT,
+            minInstancesPerNode=self.min_records_per_leaf,
             seed=SEED,
         )
 
 
 @dataclass(frozen=True)
 class Boosting(Ensemble):
-    """Gradient-boosted trees."""
+    """Gradient-boosted trees, added until the loss on a fifth of the records stops falling."""
+
+    depth: int
+    step: float = 0.3
+    max_trees: int = 500
+    min_records_per_leaf: int = MIN_RECORDS_PER_LEAF
 
     def estimator(self) -> Estimator:
-        """Long steps suit the few trees that are grown."""
+        """It keeps the trees up to the lowest validation loss."""
         return GBTClassifier(
-            maxIter=self.trees,
+            maxIter=self.max_trees,
             maxDepth=self.depth,
-            stepSize=0.3,
-            minInstancesPerNode=MIN_CELLS_PER_LEAF,
-            weightCol=WEIGHT,
+            stepSize=self.step,
+            minInstancesPerNode=self.min_records_per_leaf,
+            validationIndicatorCol=VALIDATION,
+            validationTol=LEAST_GAIN,
             seed=SEED,
         )
 
+    def is_validation(self) -> Column:
+        """A fifth of the records by their hash, so that copies stay on one side."""
+        return F.pmod(F.xxhash64(F.lit(VALIDATION), "*"), F.lit(5)) == 0
+
+    def fit(self, training: DataFrame) -> TreeModel | LogisticModel:
+        """As for any ensemble; the linear model also stands in if no record is left to validate."""
+        if training.withColumn(VALIDATION, self.is_validation()).where(VALIDATION).isEmpty():
+            return Logistic().fit(training)
+        return super().fit(training)
+
 
-def _with_vector(features: DataFrame) -> DataFrame:
-    bins = F.array(*feature_bins()).cast("array<double>")
-    return features.withColumn("features", array_to_vector(bins))
+def _filled(features: DataFrame) -> DataFrame:
+    values = (F.ifnull(F.col(name), F.lit(MISSING)) for name in FEATURES)
+    return features.withColumns(dict(zip(FILLED, values)))
