@@ -8,13 +8,24 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortscope.jobs import dashboard, exports, uploads
+from cohortscope.operators.preview import preview_pages
+from cohortscope.operators.profile import column_profile
+from cohortscope.patients.chart_report import chart_cells
 from cohortscope.patients.charts import CATEGORY_COLUMNS, Charts, Choice
 from cohortscope.patients.prepare import prepare_patients
 from cohortscope.plans.catalog import named_queries
 from cohortscope.session import build_session
-from cohortscope.sources.csv_export import csv_scan, file_lines
+from cohortscope.sources.csv_export import ORIGIN, CsvExport, csv_scan
+from cohortscope.sources.files import arriving_paths
 from cohortscope.sources.output import OutputFolder
-from cohortscope.streaming.ingest import CsvIngest
+from cohortscope.streaming.base import StreamJob
+from cohortscope.streaming.ingest import FileIngest, UploadIngest
+
+# Options of every command whose function has a parameter of that name.
+SHARED_OPTIONS = {
+    "standard": {"action": "store_true", "help": "allow quoted line breaks and stray quotes"},
+    "every": {"metavar": "INTERVAL", "help": "keep running, and look this often, as in '1 minute'"},
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -51,31 +62,62 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output_dir: str | N
     return query(spark, data_dir, output_dir)
 
 
-def counts_by_gender(spark: SparkSession, csv_path: str, variable: str) -> DataFrame:
+def counts_by_gender(
+    spark: SparkSession, csv_path: str, variable: str, standard: bool
+) -> DataFrame:
     """Count a flag (such as cardio) or a category (bp, chol, gluc) by gender in CSV files."""
-    charts = Charts(prepare_patients(csv_scan(spark, csv_path)))
+    charts = Charts(_prepared(spark, csv_path, standard))
     if variable in CATEGORY_COLUMNS:
         return charts.category_by_gender(variable)
     return charts.status_by_gender(variable)
 
 
-def rates_by_age(spark: SparkSession, csv_path: str, variable: str, value: str | None) -> DataFrame:
+def rates_by_age(
+    spark: SparkSession, csv_path: str, variable: str, value: str | None, standard: bool
+) -> DataFrame:
     """Give the rate of a flag's status or a category's value by age and gender in CSV files."""
-    charts = Charts(prepare_patients(csv_scan(spark, csv_path)))
+    charts = Charts(_prepared(spark, csv_path, standard))
     if variable in CATEGORY_COLUMNS:
         return charts.category_rate_by_age(variable, Choice.FIRST if value is None else value)
     return charts.status_rate_by_age(variable, 1 if value is None else int(value))
 
 
+def labelled_chart(
+    spark: SparkSession, csv_path: str, chart: str, variable: str, labels: bool, standard: bool
+) -> DataFrame:
+    """Give a chart (by_gender, by_age) for all values of a variable, with its labels."""
+    return chart_cells(Charts(_prepared(spark, csv_path, standard)), chart, variable, labels)
+
+
+def list_options(spark: SparkSession, csv_path: str, variable: str, standard: bool) -> DataFrame:
+    """List the values of a category (bp, chol, gluc) in CSV files, with the default."""
+    return Charts(_prepared(spark, csv_path, standard)).options(variable)
+
+
+def profile_columns(spark: SparkSession, csv_path: str, standard: bool) -> DataFrame:
+    """Describe each prepared column of CSV files: type, present and missing values."""
+    return column_profile(_prepared(spark, csv_path, standard))
+
+
+def preview_records(spark: SparkSession, csv_path: str, standard: bool) -> DataFrame:
+    """Show the first 200 prepared records of CSV files in file order, ten to a page."""
+    records = CsvExport.from_files(spark, csv_path, standard=standard).records(keep_origin=True)
+    return preview_pages(prepare_patients(records), ORIGIN).drop(ORIGIN)
+
+
 def ingest_files(
     spark: SparkSession, csv_path: str, output_dir: str, every: str | None
 ) -> DataFrame:
     """Load the CSV files that have arrived in a folder since the last run, each exactly once."""
-    job, lines = CsvIngest(spark, output_dir), file_lines(spark, csv_path, streaming=True)
-    if every is None:
-        return job.catch_up(lines)
-    job.start(lines, processingTime=every).awaitTermination()
-    return job.result()
+    return _follow(FileIngest(spark, output_dir), arriving_paths(spark, csv_path), every)
+
+
+def ingest_uploads(
+    spark: SparkSession, csv_path: str, output_dir: str, every: str | None = None
+) -> DataFrame:
+    """Load arriving small CSV files with their extra columns, and list the refused ones."""
+    files = uploads.read_uploads(spark, csv_path, streaming=True)
+    return _follow(UploadIngest(spark, output_dir), files, every)
 
 
 def show_table(spark: SparkSession, output_dir: str, table: str, accumulated: bool) -> DataFrame:
@@ -84,6 +126,17 @@ def show_table(spark: SparkSession, output_dir: str, table: str, accumulated: bo
     return output.accumulated(table) if accumulated else output.latest(table)
 
 
+def _prepared(spark: SparkSession, csv_path: str, standard: bool) -> DataFrame:
+    return prepare_patients(csv_scan(spark, csv_path, standard=standard))
+
+
+def _follow(job: StreamJob, stream: DataFrame, every: str | None) -> DataFrame:
+    if every is None:
+        return job.catch_up(stream)
+    job.start(stream, processingTime=every).awaitTermination()
+    return job.result()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cohortscope", description=__doc__)
     parser.add_argument("--master", help="where to run, unless spark-submit has said so")
@@ -96,6 +149,8 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=_summary(run), description=_summary(run))
         for positional in positionals:
             command.add_argument(positional)
+        for option in inspect.signature(run).parameters.keys() & SHARED_OPTIONS.keys():
+            command.add_argument(f"--{option}", **SHARED_OPTIONS[option])
         command.set_defaults(run=run)
         return command
 
@@ -107,14 +162,23 @@ def _parser() -> argparse.ArgumentParser:
     add("by-age", rates_by_age, "csv_path", "variable").add_argument(
         "--value", help="the status or category value; by default 1 or the first option"
     )
+    add("chart", labelled_chart, "csv_path", "chart", "variable").add_argument(
+        "--no-labels", dest="labels", action="store_false", help="give the numbers only"
+    )
+    add("options", list_options, "csv_path", "variable")
+    add("profile", profile_columns, "csv_path")
+    add("preview", preview_records, "csv_path")
     add("load", exports.load_patient_files, "csv_path", "output_dir")
     add("quality", exports.report_file_quality, "csv_path", "output_dir")
     add("dashboard", dashboard.publish_dashboard_from_files, "csv_path", "output_dir")
     add("check", uploads.check_files, "csv_path")
     add("merge", uploads.merge_files, "csv_path", "output_dir")
-    add("ingest", ingest_files, "csv_path", "output_dir").add_argument(
-        "--every", metavar="INTERVAL", help="keep running, and look this often, as in '1 minute'"
+    add("inspect", uploads.inspect_files, "csv_path", "section").add_argument(
+        "--output-dir", help="where to keep the section and the list of refused files"
     )
+    add("load-standard", uploads.load_standard_files, "csv_path", "output_dir")
+    add("ingest", ingest_files, "csv_path", "output_dir")
+    add("ingest-uploads", ingest_uploads, "csv_path", "output_dir")
     add("show", show_table, "output_dir", "table").add_argument(
         "--accumulated", action="store_true", help="the rows of all commits, not just the newest"
     )

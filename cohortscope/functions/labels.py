@@ -11,6 +11,8 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+# A double holds every integer of up to 15 digits exactly.
+MAX_CODE = 10**15 - 1
 
 
 def map_of(mapping: Mapping) -> Column:
@@ -43,6 +45,11 @@ def code_to_text(code: Column) -> Column:
     return F.when(whole.eqNullSafe(code), whole.cast("string")).otherwise(F.raise_error(refusal))
 
 
+def is_bad_code(code: Column) -> Column:
+    """Whether a number can't be a code: it has a fraction, or is too long to be held exactly."""
+    return (code % 1 != 0) | ~code.between(-MAX_CODE, MAX_CODE)
+
+
 def prefixed(prefix: str, value: Column) -> Column:
     """The value as text after a fixed prefix; null for null."""
     return F.concat(F.lit(prefix), value.cast("string"))

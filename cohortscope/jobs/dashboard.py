@@ -4,7 +4,7 @@ The job commits twice: the prepared table under `prepared`, then all sections un
 Both commits carry a key of the input, so a restart redoes only what hadn't finished.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,23 +26,22 @@ PANEL_COLUMNS = ("panel", "category", "gender_label", "n", "total", "share")
 
 
 def publish_dashboard(
-    export: CsvExport,
-    output_dir: str | None = None,
-    input_key: str = "",
-    text_columns: Collection[str] = (),
+    export: CsvExport, output_dir: str | None = None, input_key: str = ""
 ) -> DataFrame:
     """Store the data for every selection, and return the four default charts as stored.
 
-    Column types are inferred, except for `text_columns`. Work that is already committed under a
-    non-empty `input_key` is not done again.
+    Column types are inferred, and decide whether blood-pressure classes are codes or labels. If a
+    code is no whole number, their charts stay empty. Lines that are left out are counted in
+    `malformed`. Work that is already committed under a non-empty `input_key` is not done again.
     """
     require_columns(export.names, REQUIRED_COLUMNS)
     spark = export.lines.sparkSession
     folder = fresh_folder(spark) if output_dir is None else output_dir
     table = OutputFolder(spark, f"{folder}/prepared")
     if not table.is_current(input_key):
-        records = export.records(export.infer_schema(text_columns), keep_origin=True)
-        table.publish(input_key, prepared=prepare_patients(records))
+        survey = export.survey()
+        prepared = prepare_patients(export.records(survey.schema, keep_origin=True))
+        table.publish(input_key, prepared=prepared, malformed=survey.malformed(spark))
     sections = OutputFolder(spark, f"{folder}/sections")
     if not sections.is_current(input_key):
         builders = _sections(table.latest("prepared"))
@@ -51,9 +50,11 @@ def publish_dashboard(
     return default_panels(sections)
 
 
-def publish_dashboard_from_files(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
+def publish_dashboard_from_files(
+    spark: SparkSession, csv_path: str, output_dir: str, standard: bool = False
+) -> DataFrame:
     """Store all dashboard data for CSV files, resuming an earlier run on the same files."""
-    export = CsvExport.from_files(spark, csv_path)
+    export = CsvExport.from_files(spark, csv_path, standard=standard)
     return publish_dashboard(export, output_dir, fingerprint(spark, csv_path))
 
 
@@ -81,7 +82,7 @@ def _sections(prepared: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     """How to build each stored table. All charts come from one small summary of the records."""
     record = prepared.drop(ORIGIN)
     absent = {name: F.lit(None).cast("double") for name in FLAGS if name not in record.columns}
-    charts = Charts(record.withColumns(absent)).condensed()
+    charts = Charts(record.withColumns(absent)).condensed().without_bad_codes()
     builders = {
         "quality_report": partial(quality_report, record),
         "column_profile": partial(column_profile, record),

@@ -1,6 +1,6 @@
 """Jobs on a registry's CSV export, each with an entry point that takes the path of the files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -9,8 +9,9 @@ from cohortscope.patients.charts import Charts
 from cohortscope.patients.prepare import age_in_years, clean_values, decode_gender, prepare_patients
 from cohortscope.patients.quality import quality_report
 from cohortscope.patients.vocabulary import PATIENT_SCHEMA, REQUIRED_COLUMNS
-from cohortscope.sources.csv_export import CsvExport
-from cohortscope.sources.output import OutputFolder
+from cohortscope.runtime import materialize
+from cohortscope.sources.csv_export import CsvExport, warn_of_malformed
+from cohortscope.sources.output import TABLE, OutputFolder
 
 _RATE_SCHEMA = StructType([StructField(name, DoubleType()) for name in ("age", "gender", "cardio")])
 
@@ -18,39 +19,59 @@ _RATE_SCHEMA = StructType([StructField(name, DoubleType()) for name in ("age", "
 def load_patients(export: CsvExport, output_dir: str | None = None) -> DataFrame:
     """Commit the typed `patients` and a `quarantine` of malformed lines; return the former.
 
-    Both tables are replaced as a whole, so a rerun adds no rows.
+    Optional columns that the export lacks are null, and its extra ones follow as text. One pass
+    writes both tables, and replaces them as a whole, so a rerun adds no rows.
     """
-    output = OutputFolder(export.lines.sparkSession, output_dir)
-    output.publish(patients=export.records(PATIENT_SCHEMA), quarantine=export.malformed_lines())
-    return output.latest("patients")
+    require_columns(export.names, REQUIRED_COLUMNS)
+    routed, quarantine = export.routed(PATIENT_SCHEMA, "patients"), export.quarantine_columns
+    patients = [name for name in routed.columns if name not in (TABLE, *quarantine)]
+    with OutputFolder(routed.sparkSession, output_dir).commit() as commit:
+        kept = routed.where(F.col(TABLE) != "skipped")
+        return commit.write_routed(kept, patients=patients, quarantine=quarantine)[0]
 
 
-def load_patient_files(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
+def load_patient_files(
+    spark: SparkSession, csv_path: str, output_dir: str, standard: bool = False
+) -> DataFrame:
     """Load CSV files into a typed patient table, setting malformed lines aside."""
-    return load_patients(CsvExport.from_files(spark, csv_path), output_dir)
+    return load_patients(CsvExport.from_files(spark, csv_path, standard=standard), output_dir)
 
 
 def report_quality(export: CsvExport, output_dir: str | None = None) -> DataFrame:
-    """Infer the column types, prepare the records, and commit and return their `quality` report."""
+    """Infer the column types, prepare the records, and commit and return their `quality` report.
+
+    The lines that the report leaves out are counted in `malformed`.
+    """
     require_columns(export.names, REQUIRED_COLUMNS)
-    report = quality_report(prepare_patients(export.records()))
-    with OutputFolder(report.sparkSession, output_dir).commit() as commit:
-        return commit.write("quality", report)
+    spark, survey = export.lines.sparkSession, export.survey()
+    report = quality_report(prepare_patients(export.records(survey.schema)))
+    with OutputFolder(spark, output_dir).commit() as commit:
+        return commit.write_all(quality=report, malformed=survey.malformed(spark))[0]
 
 
-def report_file_quality(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
+def report_file_quality(
+    spark: SparkSession, csv_path: str, output_dir: str, standard: bool = False
+) -> DataFrame:
     """Report the quality of CSV files that come without a schema."""
-    return report_quality(CsvExport.from_files(spark, csv_path), output_dir)
+    return report_quality(CsvExport.from_files(spark, csv_path, standard=standard), output_dir)
 
 
-def cardio_rate(export: CsvExport) -> DataFrame:
+def cardio_rate(export: CsvExport, observation: Observation | None = None) -> DataFrame:
     """The heart-disease proportion per age band and gender, from one pass over three columns."""
-    records = clean_values(export.records(_RATE_SCHEMA)).withColumns(
+    records = clean_values(export.records(_RATE_SCHEMA, observation=observation)).withColumns(
         {"age_years": age_in_years(F.col("age")), "gender_label": decode_gender(F.col("gender"))}
     )
     return Charts(records).status_rate_by_age("cardio", 1).drop("metric", "status_code")
 
 
-def cardio_rate_from_files(spark: SparkSession, csv_path: str) -> DataFrame:
-    """Give the heart-disease proportion per age band and gender in CSV files."""
-    return cardio_rate(CsvExport.from_files(spark, csv_path))
+def cardio_rate_from_files(spark: SparkSession, csv_path: str, standard: bool = False) -> DataFrame:
+    """Give the heart-disease proportion per age band and gender in CSV files.
+
+    The same pass counts the malformed lines, and a warning tells of them.
+    """
+    export, seen = CsvExport.from_files(spark, csv_path, standard=standard), Observation()
+    rates = materialize(cardio_rate(export, seen))
+    # Spark drops an empty result's plan, and the observed count with it.
+    n_malformed = export.malformed_lines().count() if rates.isEmpty() else seen.get["n_malformed"]
+    warn_of_malformed(n_malformed)
+    return rates

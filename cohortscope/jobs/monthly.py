@@ -1,7 +1,6 @@
 """Stored monthly summaries that answer without the records they were made from."""
 
-from collections.abc import Iterable
-from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,12 +13,12 @@ from cohortscope.operators.cube import ALL
 from cohortscope.operators.sketches import distinct_sketch
 from cohortscope.patients.prepare import prepare_patients
 from cohortscope.patients.variables import age_bin, status
-from cohortscope.runtime import materialize
+from cohortscope.runtime import small_table
+from cohortscope.sources.files import is_file, literal_pattern
 from cohortscope.sources.output import OutputFolder
 
 _CELL = ("exam_month", "age_bin", "gender_label")
 _COUNTS = ("n_total", "n_status", "n_late")
-_THROUGH = "received through "
 
 
 class MonthlyRates:
@@ -37,46 +36,47 @@ class MonthlyRates:
         if not self.output.has(name):
             self._add(_count_cases(delivery), name)
 
-    def catch_up(self, records: DataFrame, cutoffs: Iterable[datetime]) -> None:
-        """Treat the records received up to each cutoff as a delivery, and add those still due.
+    def catch_up(self, path: str, n_deliveries: int = 1) -> None:
+        """Add the records of those files of a Parquet table that haven't been counted yet.
 
-        A table is counted in one scan, however many deliveries it is cut into. It must already hold
-        everything received up to the last cutoff, because later calls look only beyond that time.
+        New files count whenever their records were received, and counted ones are never read again.
+        One scan cuts the new records into `n_deliveries` by time of arrival and notes their counts
+        and their files under `arrivals`; from there the deliveries are added one by one. Files may
+        only be added to the table: if a counted one is gone, its records might come again under
+        another name, so the table is refused.
         """
-        keys = [commit.key for commit in self.output.commits() if commit.key.startswith(_THROUGH)]
-        due, received = sorted(set(cutoffs)), F.col("received_ts")
-        if keys:
-            done = datetime.fromisoformat(keys[-1].removeprefix(_THROUGH))
-            due = [cutoff for cutoff in due if cutoff > done]
-            records = records.where(received > _clock_time(done))
-        if not due:
-            return
-        names = {cutoff: _THROUGH + cutoff.isoformat() for cutoff in due}
-        delivery = F.coalesce(*(F.when(received <= _clock_time(end), names[end]) for end in due))
-        counts = materialize(_count_cases(records, delivery.alias("delivery")))
-        for name in names.values():
-            self._add(counts.where(F.col("delivery") == name).drop("delivery"), name)
+        arrivals = OutputFolder(self.output.spark, f"{self.output.folder}/arrivals")
+        is_first = arrivals.newest() is None
+        if not is_first:
+            self._add_deliveries(arrivals)
+        files, records = _uncounted(arrivals, path)
+        if files or is_first:
+            arrivals.publish(
+                files=small_table(self.output.spark, [(file,) for file in files], "path string"),
+                counts=_count_cases(records, _delivery(records, n_deliveries)),
+            )
+            self._add_deliveries(arrivals)
 
     def rates(self) -> DataFrame:
         """The stored counts with their proportions."""
         counts = self.output.latest("counts")
         return counts.withColumn("proportion", safe_ratio("n_status", "n_total"))
 
+    def _add_deliveries(self, arrivals: OutputFolder) -> None:
+        counts, done = arrivals.latest("counts"), {commit.key for commit in self.output.commits()}
+        numbers = sorted(number for (number,) in counts.select("delivery").distinct().collect())
+        for number in numbers or [1]:
+            name = f"arrival {arrivals.last().number}, delivery {number}"
+            if name not in done:
+                self._add(counts.where(F.col("delivery") == number).drop("delivery"), name)
+
     def _add(self, counts: DataFrame, name: str) -> None:
-        if self.output.commits():
+        if self.output.newest() is not None:
             both = counts.unionByName(self.output.latest("counts"))
             counts = group_totals(both, _CELL, **dict(zip(_COUNTS, _COUNTS)))
         self.output.publish(name, counts=counts)
 
 
-def even_cutoffs(records: DataFrame, n_deliveries: int) -> list[datetime]:
-    """Times that cut the records' period of arrival into equal parts, the last at its end."""
-    first, last = records.agg(F.min("received_ts"), F.max("received_ts")).first()
-    if first is None:
-        return [datetime.min]
-    return [first + (last - first) * part // n_deliveries for part in range(1, n_deliveries + 1)]
-
-
 def write_patient_sketches(records: DataFrame, output_dir: str | None = None) -> DataFrame:
     """Commit and return `sketches`: a record count and a sketch of the ids per month and band."""
     sketches = (
@@ -120,6 +120,23 @@ def _count_cases(records: DataFrame, *keys: Column) -> DataFrame:
     return counted.groupBy(*keys, *_CELL).agg(*named(counts))
 
 
-def _clock_time(moment: datetime) -> Column:
-    # A datetime literal would be read in the local time zone; stored times have none.
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+def _uncounted(arrivals: OutputFolder, path: str) -> tuple[list[str], DataFrame]:
+    """The table's files that no arrival lists, and their records."""
+    spark = arrivals.spark
+    table = spark.read.parquet(path)
+    present = set(map(unquote, table.inputFiles()))
+    listed = arrivals.accumulated("files").collect() if arrivals.newest() else []
+    counted = {row.path for row in listed}
+    if gone := counted - present:
+        raise ValueError(f"{len(gone)} counted file(s) have left the table, such as {min(gone)}")
+    files, reader = sorted(present - counted), spark.read.schema(table.schema)
+    if not is_file(spark, path):
+        reader = reader.option("basePath", path)
+    return files, reader.parquet(*map(literal_pattern, files))
+
+
+def _delivery(records: DataFrame, n_deliveries: int) -> Column:
+    """Into which of some equal parts of the records' period of arrival a record falls, from 1."""
+    day = F.unix_date(F.col("received_ts").cast("date"))
+    first, last = records.agg(F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day))).first()
+    return F.width_bucket(day, F.lit(first), F.lit(last + 1), n_deliveries).alias("delivery")

@@ -1,37 +1,45 @@
 """The stored table of one current record per patient."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortscope.functions.predicates import holds
 from cohortscope.patients import updates as feed
+from cohortscope.runtime import cached
+from cohortscope.sources.keyed_table import KeyedTable
 from cohortscope.sources.output import OutputFolder
 
 BASE_KEY = "base"
 
 
 class PatientRegistry:
-    """Patient states in an output folder.
+    """Patient states in a `KeyedTable`, which takes the keywords.
 
-    Every merge commits a whole new version of `states`, so a stop in mid-merge leaves the old one.
+    A merge commits only the states that it changes, and a stop in mid-merge leaves the old table.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str | None = None, **layout: int) -> None:
         self.output = OutputFolder(spark, output_dir)
+        self.states = KeyedTable(self.output, "states", "id", feed.VERSION, **layout)
 
     def initialize(self, records: DataFrame) -> None:
         """Store each patient's latest exam, unless the registry has been started already."""
-        if not self.output.has(BASE_KEY):
-            self.output.publish(BASE_KEY, states=feed.base_states(records))
+        if self.output.newest() is None:
+            with self.output.commit(BASE_KEY) as commit:
+                self.states.store(commit, feed.base_states(records))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply a feed, and set its invalid messages aside in `invalid_updates`."""
-        self.output.publish(
-            states=feed.merge_updates(self.output.latest("states"), updates),
-            invalid_updates=updates.where(~feed.is_valid_update()),
-        )
+        newest = feed.newest_changes(updates).withColumn("in_base", F.lit(False))
+        with self.output.commit() as commit, cached(newest):
+            in_base = holds(F.col("previous.in_base"))
+            changes = self.states.newer(newest).withColumn("in_base", in_base)
+            self.states.store(commit, changes.drop("previous"))
+            commit.write("invalid_updates", updates.where(~feed.is_valid_update()))
 
     def patients(self) -> DataFrame:
         """The current patients, and whether each was kept, updated or inserted."""
-        return feed.current_patients(self.output.latest("states"))
+        return feed.current_patients(self.states.current())
 
     def invalid_updates(self) -> DataFrame:
         """The messages that any merge has set aside, each once."""

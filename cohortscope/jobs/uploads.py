@@ -1,16 +1,25 @@
 """Jobs on the files that sites upload."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortscope.patients import inspection
 from cohortscope.patients import uploads as checks
-from cohortscope.runtime import materialize
-from cohortscope.sources.output import OutputFolder
+from cohortscope.patients.vocabulary import PATIENT_COLUMNS, PATIENT_SCHEMA
+from cohortscope.runtime import ROWS_PER_TASK, materialize
+from cohortscope.sources.csv_documents import standard_records
+from cohortscope.sources.files import MAX_BYTES_PER_BATCH, file_stream
+from cohortscope.sources.output import TABLE, OutputFolder
+from cohortscope.sources.tables import spread
 
 
-def read_uploads(spark: SparkSession, csv_path: str) -> DataFrame:
+def read_uploads(spark: SparkSession, csv_path: str, streaming: bool = False) -> DataFrame:
     """The small CSV files at a path as uploads of an unknown site, each with its path as its id."""
-    return spark.read.text(csv_path, wholetext=True).select(
+    arriving = file_stream(spark).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    reader = arriving if streaming else spark.read
+    return reader.text(csv_path, wholetext=True).select(
         F.col("_metadata.file_path").alias("upload_id"),
         F.lit(None).cast("bigint").alias("site_id"),
         F.col("value").alias("csv_text"),
@@ -34,27 +43,74 @@ def merge_uploads(uploads: DataFrame, output_dir: str | None = None) -> OutputFo
     lack, a `quarantine` of malformed lines, and the digests of the files `seen`.
     """
     output = OutputFolder(uploads.sparkSession, output_dir)
-    digest = F.sha2(F.to_json(F.struct("site_id", "csv_text")), 256)
-    firsts = uploads.groupBy("site_id", "csv_text").agg(F.min("upload_id").alias("upload_id"))
-    fresh = firsts.select("upload_id", "csv_text", digest.alias("digest"))
-    if output.commits():
+    digest = F.sha2(F.to_json(F.struct("site_id", "csv_text")), 256).alias("digest")
+    fresh = uploads.groupBy(digest).agg(F.min("upload_id").alias("upload_id"))
+    if output.newest() is not None:
         fresh = fresh.join(output.accumulated("seen"), "digest", "left_anti")
-    fresh = materialize(fresh)
-    files = checks.parse_uploads(fresh).withColumn("missing_required", checks.missing_required())
-    is_accepted = F.col("missing_required") == ""
-    accepted = files.where(is_accepted)
-    output.publish(
-        records=checks.typed_records(accepted),
-        rejected=files.where(~is_accepted).select("upload_id", "missing_required"),
-        quarantine=accepted.select("upload_id", F.explode("malformed").alias("line")),
-        seen=fresh.select("upload_id", "digest"),
-    )
+    with output.commit() as commit:
+        ids = commit.write("seen", fresh).select("upload_id")
+        ids = F.broadcast(ids) if ids.count() <= ROWS_PER_TASK else ids
+        files = checks.parse_uploads(spread(uploads).join(ids, "upload_id", "left_semi"))
+        routed = checks.route_uploads(files, F.nullif(checks.missing_required(), F.lit("")))
+        commit.write_routed(
+            routed.withColumnRenamed("reason", "missing_required").drop("extras"),
+            records=["upload_id", "record_no", *PATIENT_COLUMNS],
+            rejected=["upload_id", "missing_required"],
+            quarantine=["upload_id", "line"],
+        )
+    return output
+
+
+def load_standard(uploads: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Load files as ordinary CSV, and return every record, with the `malformed` ones left empty.
+
+    Commits the typed `patients`, a `quarantine` with the whole text of malformed records, and a
+    `report` of both counts for each file. No column is required.
+    """
+    key, records = ["upload_id", "record_no"], uploads.select("upload_id", "csv_text")
+    table = F.when(F.col("malformed"), "quarantine").otherwise("patients")
+    routed = standard_records(records, "csv_text", PATIENT_SCHEMA).withColumn(TABLE, table)
+    with OutputFolder(uploads.sparkSession, output_dir).commit() as commit:
+        patients, quarantine = commit.write_routed(
+            routed, patients=[*key, *PATIENT_COLUMNS], quarantine=[*key, "record"]
+        )
+        marked = quarantine.select(*key, F.lit(True).alias("malformed"))
+        both = marked.unionByName(patients.withColumn("malformed", F.lit(False)), True)
+        per_file = both.unionByName(uploads.select("upload_id"), True).groupBy("upload_id")
+        counts = F.count_if(~F.col("malformed")), F.count_if("malformed")
+        commit.write("report", per_file.agg(*counts).toDF("upload_id", "n_loaded", "n_malformed"))
+    return both
+
+
+def load_standard_files(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
+    """Load small files of ordinary CSV, each by its own header, accounting for every record."""
+    return load_standard(read_uploads(spark, csv_path), output_dir)
+
+
+def inspect_uploads(
+    uploads: DataFrame,
+    output_dir: str | None = None,
+    sections: Iterable[str] = tuple(inspection.SECTIONS),
+) -> OutputFolder:
+    """Commit any of each file's `profile`, `preview` and `options`, and the `refused` files."""
+    output = OutputFolder(uploads.sparkSession, output_dir)
+    output.publish(**{name: inspection.SECTIONS[name](uploads) for name in sections})
     return output
 
 
+def inspect_files(
+    spark: SparkSession, csv_path: str, section: str = "profile", output_dir: str | None = None
+) -> DataFrame:
+    """Give each small CSV file's profile, preview or options, or list the refused files."""
+    if section not in inspection.SECTIONS:
+        raise ValueError(f"unknown section {section!r}; choose from {list(inspection.SECTIONS)}")
+    uploads = read_uploads(spark, csv_path)
+    return inspect_uploads(uploads, output_dir, {section, "refused"}).latest(section)
+
+
 def publish_bp_options(uploads: DataFrame, output_dir: str | None = None) -> OutputFolder:
     """Commit each file's blood-pressure class `options`, and the files `refused` for bad codes."""
     output = OutputFolder(uploads.sparkSession, output_dir)
-    classes = materialize(checks.upload_bp_classes(uploads))
+    classes = materialize(checks.bp_classes(checks.parse_uploads(uploads)))
     output.publish(options=checks.bp_options(classes), refused=checks.refused_files(classes))
     return output

@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortscope.operators.salting import salts_for, with_group_aggregates
-from cohortscope.runtime import ROWS_PER_TASK, broadcast_if_small, materialize
+from cohortscope.operators.salting import lookup_join, salts_for, with_group_aggregates
+from cohortscope.runtime import ROWS_PER_TASK, materialize
 
 
 def connected_components(
@@ -31,9 +31,10 @@ def connected_components(
     salts = salts_for(graph.count(), rows_per_task)
     while not _unsettled_nodes(graph).isEmpty():
         if salts > 1:
-            busy = _unfinished_centres(graph, rows_per_task)
-            finished.append(graph.join(busy, "other", "left_anti"))
-            graph = materialize(graph.join(busy, "other", "left_semi"))
+            busy = _unfinished_centres(graph, salts, rows_per_task).withColumn("busy", F.lit(True))
+            marked = lookup_join(graph, busy, ["other"], "node", salts, "left", rows_per_task)
+            finished.append(marked.where(F.isnull("busy")).drop("busy"))
+            graph = materialize(marked.where("busy").drop("busy"))
             salts = salts_for(graph.count(), rows_per_task)
         graph = materialize(_small_star(_large_star(graph, salts), salts))
     stars = reduce(DataFrame.unionByName, finished, graph)
@@ -63,12 +64,11 @@ def _unsettled_nodes(graph: DataFrame) -> DataFrame:
     return nodes.where("unsettled").select("node")
 
 
-def _unfinished_centres(graph: DataFrame, max_broadcast: int) -> DataFrame:
+def _unfinished_centres(graph: DataFrame, salts: int, max_broadcast: int) -> DataFrame:
     """Each `other` that is unsettled or that an unsettled node points at."""
-    unsettled = broadcast_if_small(_unsettled_nodes(graph), max_broadcast)
-    ends = F.explode(F.array("node", "other")).alias("other")
-    centres = graph.join(unsettled, "node", "left_semi").select(ends).distinct()
-    return broadcast_if_small(centres, max_broadcast)
+    unsettled = _unsettled_nodes(graph)
+    edges = lookup_join(graph, unsettled, ["node"], "other", salts, "left_semi", max_broadcast)
+    return edges.select(F.explode(F.array("node", "other")).alias("other")).distinct()
 
 
 def _both_ways(graph: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.functions.expressions import array_of, named
-from cohortscope.functions.labels import percent_label, prefixed
+from cohortscope.functions.labels import is_bad_code, percent_label, prefixed
 from cohortscope.functions.predicates import match_indicator
 from cohortscope.operators import cohorts
 from cohortscope.operators.columns import (
@@ -66,6 +66,12 @@ class Charts:
         summary = self._count(_band_start(), *named(statuses), *categories)
         return type(self)(materialize(summary), "count")
 
+    def without_bad_codes(self) -> Self:
+        """The same charts, but with no blood-pressure classes if any code is no whole number."""
+        if self._has_bp_codes and not self.prepared.where(is_bad_code(F.col(BP_CLASS))).isEmpty():
+            return type(self)(self.prepared.drop(BP_CLASS), self.weight)
+        return self
+
     def status_by_gender(self, metric: str | Sequence[str] = "cardio") -> DataFrame:
         """Positives and negatives of one or more flags, with each gender's share of the status."""
         metrics = _as_list(metric)

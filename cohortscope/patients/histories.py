@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from cohortscope.functions.expressions import month_start
 from cohortscope.operators.columns import drop_missing
 from cohortscope.operators.components import connected_components
-from cohortscope.operators.counts import group_counts
+from cohortscope.operators.counts import tally
 from cohortscope.operators.drift import category_drift
-from cohortscope.operators.salting import salts_for, with_group_aggregates
+from cohortscope.operators.salting import lookup_join, salts_for, with_group_aggregates
 from cohortscope.operators.sequences import with_previous
+from cohortscope.operators.survival import survival_curves
 from cohortscope.patients.prepare import severity_rank
+from cohortscope.patients.variables import COHORTS, age_bin, status
 from cohortscope.patients.vocabulary import BP_CLASS
-from cohortscope.runtime import ROWS_PER_TASK, broadcast_if_small
+from cohortscope.runtime import ROWS_PER_TASK, materialize, shuffle_partitions
 
 # Records that agree in all of these describe the same exam.
 EXAM_COLUMNS = ("site_id", "exam_ts", "age", "gender")
@@ -38,18 +40,47 @@ def bp_transitions(records: DataFrame) -> DataFrame:
     return pairs.select("from_rank", "to_rank", "n", share.alias("share"), "mean_days")
 
 
+def onset_curves(prepared: DataFrame) -> DataFrame:
+    """The share of patients first seen without heart disease who are still free of it `days` later.
+
+    The first diagnosed exam fixes a patient's cohort. Follow-up ends at the first exam with the
+    disease, or else is censored at the last one. Of several records for one patient and time, the
+    last one in file order counts. Only aggregates are used, so a long history costs no task more.
+    """
+    found = F.struct(status("cardio").alias("case"), age_bin().alias("age_bin"), "gender_label")
+    exams = (
+        drop_missing(prepared, ["id", "exam_ts", "cardio"])
+        .groupBy("id", "exam_ts")
+        .agg(F.max_by(found, "row_pos").alias("found"))
+    )
+    day = F.col("exam_ts").cast("date")
+    onset = F.min(F.when(F.col("found.case") == 1, day))
+    patients = exams.groupBy("id").agg(
+        F.min_by("found", "exam_ts").alias("first"),
+        F.datediff(F.ifnull(onset, F.max(day)), F.min(day)).alias("days"),
+        onset.isNotNull().alias("fell_ill"),
+    )
+    healthy = patients.select("first.*", "days", "fell_ill").where(F.col("case") == 0)
+    curves = survival_curves(drop_missing(healthy, COHORTS), list(COHORTS), "days", "fell_ill")
+    return curves.withColumnsRenamed({"n_events": "n_onsets", "survival": "disease_free"})
+
+
 def link_duplicate_ids(records: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Group ids into persons: ids that share an exam belong together, through chains too.
 
     Each id of an exam is tied to the exam's smallest id only, so links grow with the rows and not
-    with their pairs. Unlinked ids, the vast majority, stay out of the iterations.
+    with their pairs. Unlinked ids, the vast majority, stay out of the iterations. The records are
+    read once, and an exam with very many ids is split over tasks.
     """
-    filings = drop_missing(records, ["id", *EXAM_COLUMNS]).select("id", *EXAM_COLUMNS)
-    first_of_several = F.when(F.min("id") < F.max("id"), F.min("id")).alias("first_id")
-    shared = drop_missing(filings.groupBy(*EXAM_COLUMNS).agg(first_of_several), ["first_id"])
-    links = filings.join(broadcast_if_small(shared, rows_per_task), list(EXAM_COLUMNS))
-    linked = connected_components(links, "id", "first_id", rows_per_task).toDF("id", "person_id")
-    ids, salts = group_counts(records, ["id"]), salts_for(linked.count(), rows_per_task)
+    filings = materialize(tally(drop_missing(records, ["id"]), ["id", *EXAM_COLUMNS]))
+    first_of_several = F.when(F.count("*") > 1, F.min("id")).alias("first_id")
+    exams = drop_missing(filings, EXAM_COLUMNS)
+    shared = drop_missing(exams.groupBy(*EXAM_COLUMNS).agg(first_of_several), ["first_id"])
+    n_tasks = shuffle_partitions(records.sparkSession)
+    links = lookup_join(exams, shared, EXAM_COLUMNS, "id", n_tasks, max_broadcast=rows_per_task)
+    components = connected_components(links, "id", "first_id", rows_per_task)
+    linked = materialize(components.toDF("id", "person_id"))
+    ids, salts = tally(filings, ["id"], "count"), salts_for(linked.count(), rows_per_task)
     members, sizes = linked.join(ids, "id"), {"n_ids": F.lit(1), "n_records": F.col("count")}
     persons = with_group_aggregates(members, ["person_id"], F.sum, sizes, "id", salts)
     return ids.join(persons.drop("count"), "id", "left").select(

@@ -22,10 +22,11 @@ def is_valid_update() -> Column:
     return F.col("id").isNotNull() & holds(F.col("op").isin(UPSERT, DELETE))
 
 
-def valid_changes(updates: DataFrame) -> DataFrame:
-    """The valid updates as patient states: the record, its version and whether it is `deleted`."""
+def newest_changes(updates: DataFrame) -> DataFrame:
+    """Each patient's newest valid update as a state: the record, its version, and if `deleted`."""
     deleted = (F.col("op") == DELETE).alias("deleted")
-    return updates.where(is_valid_update()).select(*PATIENT_COLUMNS, *VERSION, deleted)
+    changes = updates.where(is_valid_update()).select(*PATIENT_COLUMNS, *VERSION, deleted)
+    return latest_per_key(changes, "id", VERSION)
 
 
 def base_states(records: DataFrame) -> DataFrame:
@@ -40,21 +41,6 @@ def base_states(records: DataFrame) -> DataFrame:
     )
 
 
-def merge_updates(states: DataFrame, updates: DataFrame) -> DataFrame:
-    """The states after the feed; its order and its repeats make no difference.
-
-    Patients whom the feed doesn't name are only copied, which takes no shuffle as long as Spark
-    finds the feed's ids small enough to broadcast.
-    """
-    changes = valid_changes(updates).withColumn("in_base", F.lit(False))
-    ids = changes.select("id").distinct()
-    # Spark adds this filter to the semi join anyway; on both joins, it lets them share a shuffle.
-    states = drop_missing(states, ["id"])
-    contested = states.join(ids, "id", "left_semi").unionByName(changes)
-    merged = latest_per_key(contested, "id", VERSION, in_base=F.bool_or("in_base"))
-    return states.join(ids, "id", "left_anti").unionByName(merged)
-
-
 def current_patients(states: DataFrame) -> DataFrame:
     """The patients who aren't deleted, and the `origin` of each one's record."""
     origin = (

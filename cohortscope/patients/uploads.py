@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortscope.functions.expressions import all_of, array_of, named, zip_rows
-from cohortscope.functions.labels import names_where, prefixed, strip_label
+from cohortscope.functions.labels import is_bad_code, names_where, prefixed, strip_label
 from cohortscope.functions.numbers import parse_number
 from cohortscope.operators.rules import numbered_rules
 from cohortscope.patients.charts import option_columns
@@ -18,18 +18,20 @@ from cohortscope.patients.vocabulary import (
     CODE_PREFIX,
     PATIENT_COLUMNS,
     PATIENT_SCHEMA,
+    PREPARED_COLUMNS,
     REQUIRED_COLUMNS,
 )
-from cohortscope.sources.csv_dialect import field_value, null_if_token
+from cohortscope.sources.csv_dialect import null_if_token, typed_fields
 from cohortscope.sources.csv_documents import (
     column_fields,
-    document_records,
+    field_index,
+    field_indexes,
     has_column,
     parse_documents,
 )
+from cohortscope.sources.output import TABLE
 
-# A double holds every integer of up to 15 digits exactly.
-MAX_CODE = 10**15 - 1
+_ROUTED = f"struct<{TABLE} string, record_no bigint, fields array<string>, line string>"
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
@@ -42,11 +44,42 @@ def missing_required() -> Column:
     return names_where({name: ~has_column(name) for name in REQUIRED_COLUMNS})
 
 
-def typed_records(files: DataFrame) -> DataFrame:
-    """The records of parsed uploads as typed patient columns, null where a file lacks one."""
-    texts = document_records(files, ["upload_id"], PATIENT_COLUMNS)
-    values = {f.name: field_value(F.col(f.name), f.dataType) for f in PATIENT_SCHEMA}
-    return texts.withColumns(values)
+def refusal() -> Column:
+    """Why a parsed upload can't be prepared; null if it can."""
+    lacking = F.when(missing_required() != "", prefixed("lacks ", missing_required()))
+    return lacking.when(F.exists(column_fields("age"), _is_word), "has an age that is no number")
+
+
+def route_uploads(files: DataFrame, reason: Column) -> DataFrame:
+    """Take parsed uploads apart into rows that name their `TABLE`, for writing all in one pass.
+
+    A file with a `reason` is one row of "rejected". Another gives a row of "quarantine" for each
+    malformed `line`, and one of "records" for each `record_no`: the typed patient columns, null if
+    absent, and the non-null fields of all other columns as lines of name=text in `extras`.
+    """
+
+    def row(table: str, number=None, fields=None, line=None) -> Column:
+        return F.struct(*map(F.lit, (table, number, fields, line))).cast(_ROUTED)
+
+    def extra(name: Column, index: Column) -> Column:
+        return F.concat(name, F.lit("="), null_if_token(F.get("fields", index)))
+
+    content = F.concat(
+        F.transform("records", lambda fields, index: row("records", index + 1, fields)),
+        F.transform("malformed", lambda line: row("quarantine", line=line)),
+    )
+    others = F.array_except("header", array_of(PREPARED_COLUMNS))
+    layout = {
+        "reason": reason,
+        "indexes": field_indexes(PATIENT_COLUMNS),
+        "others": others,
+        "other_indexes": F.transform(others, field_index),
+    }
+    rows = F.inline(F.when(F.col("reason").isNull(), content).otherwise(F.array(row("rejected"))))
+    apart = files.withColumns(layout).select("upload_id", *layout, rows)
+    extras = F.array_join(F.zip_with("others", "other_indexes", extra), "\n").alias("extras")
+    keep = [TABLE, "upload_id", "reason", "line", "record_no", extras]
+    return typed_fields(apart, keep, F.col("fields"), F.col("indexes"), PATIENT_SCHEMA)
 
 
 def validate_uploads(uploads: DataFrame) -> DataFrame:
@@ -65,7 +98,6 @@ def validate_uploads(uploads: DataFrame) -> DataFrame:
         return n_records - F.array_size(F.array_distinct(texts))
 
     ids = F.transform(column_fields("id"), comparable)
-    accepted = (missing_required() == "") & ~F.exists(column_fields("age"), _is_word)
     return parse_uploads(uploads).select(
         "upload_id",
         F.array_size("header").alias("n_columns"),
@@ -74,7 +106,7 @@ def validate_uploads(uploads: DataFrame) -> DataFrame:
         repeats(F.transform("records", row_text)).alias("duplicate_rows"),
         F.when(has_column("id"), repeats(ids)).alias("duplicate_ids"),
         missing_required().alias("missing_required"),
-        accepted.alias("accepted"),
+        refusal().isNull().alias("accepted"),
     )
 
 
@@ -127,8 +159,8 @@ def upload_schema_drift(uploads: DataFrame) -> DataFrame:
     return columns.select("upload_id", "column_name", F.explode(found).alias("finding"))
 
 
-def upload_bp_classes(uploads: DataFrame) -> DataFrame:
-    """Each file's distinct blood-pressure class texts, with the verdict on the whole file.
+def bp_classes(files: DataFrame) -> DataFrame:
+    """Each parsed upload's distinct blood-pressure class texts, with the verdict on the whole file.
 
     A file `has_codes` if all its texts are numerals. It is then `refused` if any is a `bad_code`:
     a fraction, or too long to be held exactly.
@@ -138,16 +170,15 @@ def upload_bp_classes(uploads: DataFrame) -> DataFrame:
     has_codes = F.bool_and(code.isNotNull()).over(file)
     refused = has_codes & F.bool_or("bad_code").over(file)
     return (
-        parse_uploads(uploads)
-        .select("upload_id", F.explode(texts).alias("text"))
+        files.select("upload_id", F.explode(texts).alias("text"))
         .withColumn("code", parse_number(F.col("text")))
-        .withColumn("bad_code", (code % 1 != 0) | (F.abs(code) > MAX_CODE))
+        .withColumn("bad_code", is_bad_code(code))
         .withColumns({"has_codes": has_codes, "refused": refused})
     )
 
 
 def bp_options(classes: DataFrame) -> DataFrame:
-    """From `upload_bp_classes`: each accepted file's ordered choices and its default."""
+    """From `bp_classes`: each accepted file's ordered choices and its default."""
     has_codes, value = F.col("has_codes"), F.col("value")
     code = F.when(has_codes, F.col("code").try_cast("bigint"))
     values = (
@@ -166,7 +197,7 @@ def bp_options(classes: DataFrame) -> DataFrame:
 
 
 def refused_files(classes: DataFrame) -> DataFrame:
-    """From `upload_bp_classes`: the refused files, how many bad codes each has, and the lowest."""
+    """From `bp_classes`: the refused files, how many bad codes each has, and the lowest."""
     return (
         classes.where(F.col("refused") & F.col("bad_code"))
         .groupBy("upload_id")

@@ -32,6 +32,7 @@ REQUIRED_COLUMNS = ("age", "gender", "cholesterol", "gluc")
 FLAGS = ("smoke", "alco", "active", "cardio")
 MEASUREMENTS = ("height", "weight", "ap_hi", "ap_lo")
 DERIVED_COLUMNS = ("age_years", "gender_label", "chol_label", "gluc_label")
+PREPARED_COLUMNS = (*PATIENT_COLUMNS, *DERIVED_COLUMNS)
 # Added on arrival; they are no part of the record, so two copies of it differ in them.
 LOADER_COLUMNS = ("row_pos", "received_ts")
 
@@ -64,6 +65,7 @@ OTHER_COHORT_LABELS = {1: "Positivos", 0: "Negativos"}
 # What stands before a numeric class code and before a total in report labels.
 CODE_PREFIX = "Código "
 TOTAL_PREFIX = "Total: "
+COHORT_TOTAL_PREFIX = "Total na faixa/gênero: "
 
 # The severity of each blood-pressure class, under its lower-cased spellings.
 SEVERITY_RANKS = {

@@ -22,6 +22,11 @@ def bp_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.bp_transitions(raw_records(spark, data_dir))
 
 
+def cardio_onset_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate for each cohort the share of patients who stay free of heart disease over time."""
+    return histories.onset_curves(prepared_records(spark, data_dir))
+
+
 def measure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each measure by gender and diagnosis, with exact quartiles."""
     return measures.measure_summary(prepared_records(spark, data_dir))

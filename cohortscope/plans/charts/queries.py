@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortscope.patients.chart_report import chart_report
 from cohortscope.patients.charts import Charts, Choice
 from cohortscope.patients.vocabulary import FLAGS, STATUS_CODES
 from cohortscope.plans.inputs import prepared_coded_records, prepared_records
@@ -72,6 +73,11 @@ def bp_code_rate_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return _coded(spark, data_dir).category_rate_by_age("bp", Choice.EVERY)
 
 
+def labelled_chart_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report all category and rate charts in one table, with their totals and shares as text."""
+    return chart_report(prepared_records(spark, data_dir))
+
+
 def _labelled(spark: SparkSession, data_dir: str) -> Charts:
     return Charts(prepared_records(spark, data_dir))
 

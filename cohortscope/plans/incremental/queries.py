@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortscope.jobs.monthly import MonthlyRates, even_cutoffs
+from cohortscope.jobs.monthly import MonthlyRates
 from cohortscope.jobs.registry import PatientRegistry
-from cohortscope.plans.inputs import raw_records
+from cohortscope.plans.inputs import prepared_records, raw_records
 from cohortscope.sources.csv_export import numbered_lines
-from cohortscope.sources.tables import read_table, stream_table
+from cohortscope.sources.tables import read_table, stream_table, table_path
 from cohortscope.streaming.current_status import CurrentStatus
 from cohortscope.streaming.distinct import DistinctRecords
-from cohortscope.streaming.ingest import CsvIngest
+from cohortscope.streaming.ingest import CsvIngest, UploadIngest
 from cohortscope.streaming.monitors import DailyQuality, RateByAge
+from cohortscope.streaming.risk import CardioRisk
 
 
 def upsert_patient_updates(
@@ -27,8 +28,8 @@ def refresh_monthly_rates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_deliveries: int = 3
 ) -> DataFrame:
     """Bring the stored monthly heart-disease rates up to date, one delivery at a time."""
-    records, monthly = raw_records(spark, data_dir), MonthlyRates(spark, output_dir)
-    monthly.catch_up(records, even_cutoffs(records, n_deliveries))
+    monthly = MonthlyRates(spark, output_dir)
+    monthly.catch_up(table_path(data_dir, "patient_records"), n_deliveries)
     return monthly.rates()
 
 
@@ -69,3 +70,18 @@ def stream_current_status(
     """Count current patients by diagnosis and gender while updates stream in out of order."""
     updates = stream_table(spark, data_dir, "patient_updates")
     return CurrentStatus(spark, output_dir).catch_up(updates)
+
+
+def stream_upload_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load and prepare arriving files by their own headers, keeping their extra columns."""
+    return UploadIngest(spark, output_dir).catch_up(stream_table(spark, data_dir, "site_uploads"))
+
+
+def stream_cardio_risk(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep every current patient's predicted risk up to date while updates stream in."""
+    job = CardioRisk(spark, prepared_records(spark, data_dir), output_dir)
+    return job.catch_up(stream_table(spark, data_dir, "patient_updates"))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortscope.jobs import dashboard, exports, records
 from cohortscope.operators import preview
-from cohortscope.patients.vocabulary import BP_CLASS
 from cohortscope.plans.inputs import patient_export, prepared_records, raw_records
 from cohortscope.sources.files import fingerprint
 from cohortscope.sources.tables import spread, table_path
@@ -42,12 +41,9 @@ def cardio_rate_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_dashboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the data of every dashboard section and return the four default charts.
-
-    This registry enters blood-pressure classes as text, even where one looks like a number.
-    """
+    """Store the data of every dashboard section and return the four default charts."""
     key = fingerprint(spark, table_path(data_dir, "patient_lines"))
-    return dashboard.publish_dashboard(patient_export(spark, data_dir), output_dir, key, [BP_CLASS])
+    return dashboard.publish_dashboard(patient_export(spark, data_dir), output_dir, key)
 
 
 def prepare_patients(

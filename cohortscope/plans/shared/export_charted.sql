@@ -4,5 +4,13 @@ SELECT max(number) FILTER (name = 'age') / 365 AS age_years, $age_bin AS age_bin
         AS gender_label,
     max(number) FILTER (name = 'cholesterol' AND number IN (1, 2, 3)) AS cholesterol,
     (max(number) FILTER (name = 'cardio') >= 1)::INT AS status_code,
-    regexp_replace(max(text) FILTER (name = 'bp_category_encoded'), $padding, '', 'g') AS bp_label
-FROM $export_cells GROUP BY record_no
+    max(category) FILTER (name = 'bp_category_encoded') AS bp_label
+FROM (
+    SELECT *, CASE
+        WHEN count(text) OVER own > count(number) OVER own
+            THEN regexp_replace(text, $padding, '', 'g')
+        WHEN bool_and(number = floor(number) AND abs(number) < 1e15) OVER own
+            THEN TRY_CAST(number AS BIGINT)::VARCHAR END AS category
+    FROM $export_cells WINDOW own AS (PARTITION BY name)
+)
+GROUP BY record_no

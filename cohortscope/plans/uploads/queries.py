@@ -32,10 +32,25 @@ def upload_bp_options(
 
 def refused_bp_code_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the files whose blood-pressure codes aren't whole numbers and so offer no choices."""
-    return uploads.refused_files(uploads.upload_bp_classes(site_uploads(spark, data_dir)))
+    files = uploads.parse_uploads(site_uploads(spark, data_dir))
+    return uploads.refused_files(uploads.bp_classes(files))
 
 
 def merge_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the files' records to one typed table, whatever their layouts, each file once."""
     files = read_table(spark, data_dir, "site_uploads")
     return jobs.merge_uploads(files, output_dir).accumulated("records")
+
+
+def load_standard_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the files as ordinary CSV, which allows quoted line breaks and stray quotes."""
+    return jobs.load_standard(site_uploads(spark, data_dir), output_dir)
+
+
+def inspect_csv_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Profile each file's columns, whatever they are, and store its preview and its choices."""
+    return jobs.inspect_uploads(site_uploads(spark, data_dir), output_dir).latest("profile")

@@ -1,10 +1,11 @@
 """Helpers that decide where and when Spark computes an intermediate result."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -22,6 +23,9 @@ ROWS_PER_TASK = 500_000
 
 T = TypeVar("T")
 
+# Blocks that overlapped in time would restore each other's settings instead of the original ones.
+_SETTINGS_LOCK = threading.RLock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder on storage that every executor can reach.
@@ -70,18 +74,34 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
-def short_generated_methods(spark: SparkSession) -> Iterator[None]:
+def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change some of the session's settings for the length of a block."""
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
+def short_generated_methods(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, Spark splits up generated methods that the JVM would refuse to compile.
 
     A projection of very many expressions otherwise runs in the bytecode interpreter.
     """
-    before = spark.conf.get(METHOD_LIMIT_SETTING)
-    spark.conf.set(METHOD_LIMIT_SETTING, MAX_COMPILED_BYTES)
-    try:
-        yield
-    finally:
-        spark.conf.set(METHOD_LIMIT_SETTING, before)
+    return session_settings(spark, {METHOD_LIMIT_SETTING: MAX_COMPILED_BYTES})
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

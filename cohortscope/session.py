@@ -9,11 +9,6 @@ DEFAULT_SETTINGS = {
     # Drop a checkpoint's files once no DataFrame refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
-    # Streaming state that grows with the data must not live on the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One application has one user; a class loader per session would only slow code generation.
     "spark.sql.artifact.isolation.enabled": "false",
     # Let repeated queries reuse their compiled code; the default cache holds only 100 classes.

@@ -7,11 +7,13 @@ this: it repairs bad quoting silently and knows only one null token.
 
 import csv
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType
+from pyspark.sql.types import DataType, NumericType, StructType
 
+from cohortscope.functions.expressions import column, named
 from cohortscope.functions.numbers import parse_as
 
 # The texts that stand for a missing value, besides the empty field.
@@ -36,11 +38,18 @@ NULL_TOKENS = (
     "-1.#QNAN",
 )
 
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
 _FIELD = r'(?:"([^"\r\n]*+(?:""[^"\r\n]*+)*+)"|([^",\r\n]*+))'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+(?![\s\S])"
 
 
+def without_byte_order_mark(text: Column) -> Column:
+    """The text of a file without the mark that some programs put before it."""
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+
+
 def is_blank(line: Column) -> Column:
     """Whether the line is null, empty or only spaces."""
     return line.isNull() | (F.ltrim(line) == "")
@@ -68,6 +77,18 @@ def field_value(field: Column, data_type: DataType) -> Column:
     return parse_as(text, data_type)
 
 
+def typed_fields(
+    df: DataFrame, keep: Sequence[Column | str], fields: Column, indexes: Column, schema: StructType
+) -> DataFrame:
+    """The `keep` columns, and the schema's columns from the `fields` at their `indexes`.
+
+    A value is null where its index is -1 or the fields end before it.
+    """
+    texts = {name: F.get(fields, indexes[slot]) for slot, name in enumerate(schema.names)}
+    values = {field.name: field_value(column(field.name), field.dataType) for field in schema}
+    return df.select(*keep, *named(texts)).withColumns(values)
+
+
 def header_names(header: str) -> list[str]:
     """The names in a header line."""
     if not re.match(_LINE, header):

@@ -8,12 +8,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cohortscope.functions.expressions import computed_once, named
+from cohortscope.functions.expressions import computed_once
 from cohortscope.functions.predicates import holds
-from cohortscope.sources.csv_dialect import is_blank, split_fields
-
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+from cohortscope.sources import standard_csv
+from cohortscope.sources.csv_dialect import (
+    is_blank,
+    split_fields,
+    typed_fields,
+    without_byte_order_mark,
+)
 
 
 def parse_documents(df: DataFrame, text: str) -> DataFrame:
@@ -24,9 +29,8 @@ def parse_documents(df: DataFrame, text: str) -> DataFrame:
     four arrays are empty if the header is absent or malformed.
     """
     kept = [name for name in df.columns if name != text]
-    content = F.col(text)
-    unmarked = F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2)))
-    lines = F.filter(F.split(unmarked.otherwise(content), r"\r?\n"), lambda line: ~is_blank(line))
+    content = without_byte_order_mark(F.col(text))
+    lines = F.filter(F.split(content, r"\r?\n"), lambda line: ~is_blank(line))
     header, nothing = F.col("header"), F.array().cast("array<string>")
     body = F.when(header.isNotNull(), F.slice("lines", 2, F.array_size("lines")))
 
@@ -37,12 +41,13 @@ def parse_documents(df: DataFrame, text: str) -> DataFrame:
         df.select(*kept, computed_once(lines).alias("lines"))
         .withColumn("header", computed_once(split_fields(F.get("lines", 0))))
         .withColumn("body", F.ifnull(body, nothing))
+        .withColumn("split", computed_once(F.transform("body", split_fields)))
         .select(
             *kept,
             F.ifnull(header, nothing).alias("header"),
             "body",
-            F.filter(F.transform("body", split_fields), is_record).alias("records"),
-            F.filter("body", lambda line: ~is_record(split_fields(line))).alias("malformed"),
+            F.filter("split", is_record).alias("records"),
+            F.filter("body", lambda _, index: ~is_record(F.get("split", index))).alias("malformed"),
         )
     )
 
@@ -66,14 +71,28 @@ def column_fields(name: Column | str) -> Column:
     )[0]
 
 
-def document_records(documents: DataFrame, keep: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """One row per record: the `keep` columns, `record_no` from 1, and the named fields as text.
+def field_indexes(names: Sequence[str]) -> Column:
+    """The `field_index` of each name, to be found once per file and handed to `typed_fields`."""
+    return F.array(*map(field_index, names))
+
+
+def standard_records(df: DataFrame, text: str, schema: StructType) -> DataFrame:
+    """Read the `text` column as ordinary CSV, with one row for each record below the header.
 
-    A field is null where the file lacks the column or the record ends before it.
+    The other columns are kept, beside `record_no` from 1, the record's own text as `record`, and
+    the schema's columns, found by name. A record with too many fields or unclosed quoting is
+    `malformed` and has no values. A file without a complete header gives no rows.
     """
-    located = documents.select(*keep, "records", F.array(*map(field_index, names)).alias("indexes"))
-    rows = located.select(*keep, "indexes", F.posexplode("records").alias("offset", "fields"))
-    indexes = F.col("indexes")
-    fields = {name: F.get("fields", indexes[slot]) for slot, name in enumerate(names)}
-    record_no = (F.col("offset") + 1).cast("bigint").alias("record_no")
-    return rows.select(*keep, record_no, *named(fields))
+    kept = [name for name in df.columns if name != text]
+    body = F.posexplode(F.slice("records", 2, F.array_size("records"))).alias("offset", "record")
+    fits = holds(F.array_size("fields") <= F.col("width"))
+    rows = (
+        df.select(*kept, computed_once(standard_csv.split_records(F.col(text))).alias("records"))
+        .withColumn("header", computed_once(standard_csv.split_fields(F.get("records", 0))))
+        .withColumns({"width": F.array_size("header"), "indexes": field_indexes(schema.names)})
+        .select(*kept, "width", "indexes", body)
+        .withColumn("fields", computed_once(standard_csv.split_fields(F.col("record"))))
+        .withColumns({"record_no": F.col("offset").cast("bigint") + 1, "malformed": ~fits})
+    )
+    keep = [*kept, "record_no", "malformed", "record"]
+    return typed_fields(rows, keep, F.when(fits, F.col("fields")), F.col("indexes"), schema)

@@ -1,28 +1,33 @@
 """A CSV export: any number of files that share one header, read line by line."""
 
-from collections.abc import Collection
+import csv
+import io
+import warnings
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from cohortscope.functions.expressions import array_of, column, computed_once, named
+from cohortscope.functions.expressions import all_of, array_of, computed_once, named
 from cohortscope.functions.numbers import parse_integer, parse_number
 from cohortscope.functions.predicates import holds
 from cohortscope.operators.columns import require_columns
 from cohortscope.operators.grids import fill_declared_groups
+from cohortscope.runtime import session_settings, small_table
+from cohortscope.sources import standard_csv
 from cohortscope.sources.csv_dialect import (
-    field_value,
     header_names,
     is_blank,
     null_if_token,
     split_fields,
+    typed_fields,
 )
-from cohortscope.sources.files import is_file
+from cohortscope.sources.output import TABLE
 
-# Where a line came from: a struct with a `file_name`. Outside streams, it sorts in file order.
+# Where a line came from: a struct with a `file_name`. It sorts in file order.
 ORIGIN = "_origin"
 FILE_NAME = f"{ORIGIN}.file_name"
 
@@ -30,26 +35,104 @@ FILE_NAME = f"{ORIGIN}.file_name"
 INFERRED_TYPES = {"bigint": LongType(), "double": DoubleType(), "string": StringType()}
 _BIGINT, _DOUBLE, _STRING = 1, 2, 3
 
+_ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": 2**50,
+    "spark.sql.files.openCostInBytes": 2**50,
+    # Adaptive execution would drop an empty result's plan, and its observation with it.
+    "spark.sql.adaptive.enabled": "false",
+}
+
+
+class MalformedCsvWarning(UserWarning):
+    """Some lines were no records and have been left out."""
+
+
+class Survey(NamedTuple):
+    """What one pass over an export finds."""
+
+    schema: StructType
+    n_malformed: int
+
+    def malformed(self, spark: SparkSession) -> DataFrame:
+        """The number of malformed lines as a table, to be stored beside results that lack them."""
+        return small_table(spark, [(self.n_malformed,)], "n_lines bigint")
+
 
 def numbered_lines(table: DataFrame) -> DataFrame:
     """The lines of a table or stream with the columns `line_no`, `file_name` and `line`."""
     return table.select(F.struct("line_no", "file_name").alias(ORIGIN), "line")
 
 
-def file_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+def file_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The lines of the UTF-8 text files at a path, which end in LF or CRLF."""
-    text = (spark.readStream if streaming else spark.read).text(path, lineSep="\n")
     origin = {
         "file_name": F.col("_metadata.file_path"),
         "split_start": F.col("_metadata.file_block_start"),
+        "sequence": F.monotonically_increasing_id(),
     }
-    if not streaming:
-        origin["sequence"] = F.monotonically_increasing_id()
     value = F.col("value")
     line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    text = spark.read.text(path, lineSep="\n")
     return text.select(F.struct(*named(origin)).alias(ORIGIN), line.alias("line"))
 
 
+def file_records(spark: SparkSession, path: str) -> DataFrame:
+    """Like `file_lines`, but with each record of ordinary CSV as one `line`, breaks and all."""
+    records = F.posexplode(standard_csv.split_records(F.col("value"))).alias("sequence", "line")
+    files = spark.read.text(path, wholetext=True)
+    split = files.select(F.col("_metadata.file_path").alias("file_name"), records)
+    return split.select(F.struct("file_name", "sequence").alias(ORIGIN), "line")
+
+
+def file_openings(spark: SparkSession, path: str | list[str], *columns: str) -> list[Row]:
+    """The distinct values of some `file_lines` columns in each file's first non-blank line.
+
+    Only the openings are read, by the executors: each file gets a task of its own, the limit stops
+    that task after one line, and the observation sees the line pass. Unlike `first`, a write makes
+    all the tasks run.
+    """
+    seen = Observation()
+    filled = file_lines(spark, path).where(~is_blank(F.col("line")))
+    watched = filled.observe(seen, F.collect_set(F.struct(*columns)).alias("openings"))
+    with session_settings(spark, _ONE_TASK_PER_FILE):
+        watched.limit(1).write.format("noop").mode("append").save()
+    return seen.get["openings"]
+
+
+def header_layout(header: Column, names: Sequence[str], required: Sequence[str]) -> Column:
+    """The `layout` for `route_lines` of the lines below a header, to read these names from them.
+
+    No line fits a header that is malformed or lacks a `required` name.
+    """
+    found = split_fields(header)
+    is_usable = all_of(F.array_contains(found, name) for name in required)
+    indexes = (F.array_position(found, name).cast("int") - 1 for name in names)
+    return _layout(header, F.when(is_usable, F.array_size(found)), F.array(*indexes))
+
+
+def route_lines(
+    lines: DataFrame,
+    schema: StructType,
+    records: str = "records",
+    split: Callable[[Column], Column] = split_fields,
+) -> DataFrame:
+    """Split lines that have a `layout` once, and name the `TABLE` that each belongs in.
+
+    That is `records`, "quarantine" or "skipped". All rows have their origin's columns; a record has
+    those of the schema, and a quarantined line its text as `line`.
+    """
+    line, layout = F.col("line"), F.col("layout")
+    table = (
+        F.when(is_blank(line) | (line == layout["header"]), "skipped")
+        .when(F.array_size("fields") <= layout["width"], records)
+        .otherwise("quarantine")
+    )
+    routed = lines.withColumn("fields", computed_once(split(line))).withColumn(TABLE, table)
+    routed = routed.withColumn("fields", F.when(F.col(TABLE) == records, F.col("fields")))
+    keep = [TABLE, f"{ORIGIN}.*", F.when(F.col(TABLE) == "quarantine", line).alias("line")]
+    return typed_fields(routed, keep, F.col("fields"), layout["indexes"], schema)
+
+
 @dataclass(frozen=True)
 class CsvExport:
     """Lines of CSV with their origin, and the header that they follow.
@@ -57,55 +140,68 @@ class CsvExport:
     A line that equals the header is skipped wherever it stands, as is a blank one. A line with bad
     quoting or more fields than the header is malformed. Every other line is a record, whose last
     columns are null if it is short. Each line is parsed alone, so one huge file splits freely.
+    With `standard`, the lines are records of the more lenient `standard_csv` instead.
     """
 
     lines: DataFrame
     header: str
+    standard: bool = False
 
     @classmethod
-    def from_files(cls, spark: SparkSession, path: str, header: str | None = None) -> Self:
-        """The export in a file, folder or pattern. Files whose headers differ are refused.
+    def from_files(
+        cls, spark: SparkSession, path: str, header: str | None = None, standard: bool = False
+    ) -> Self:
+        """The export in a file, folder or pattern.
 
-        Comparing the headers of several files takes a scan, which passing the `header` spares.
+        Unless the `header` is given, it is read from the files, which are refused if theirs differ.
         """
-        lines = file_lines(spark, path)
+        lines = file_records(spark, path) if standard else file_lines(spark, path)
         if header is not None:
-            return cls(lines, header)
-        openings = lines.where((F.col(f"{ORIGIN}.split_start") == 0) & ~is_blank(F.col("line")))
-        if is_file(spark, path):
-            firsts = openings.take(1)
+            return cls(lines, header, standard)
+        if standard:
+            firsts = lines.where(F.col(f"{ORIGIN}.sequence") == 0).select("line").distinct().take(2)
         else:
-            per_file = openings.groupBy(FILE_NAME).agg(F.min_by("line", ORIGIN).alias("line"))
-            firsts = per_file.select("line").distinct().take(2)
+            firsts = file_openings(spark, path, "line")[:2]
         found = [row.line for row in firsts]
         if len(found) != 1:
             raise ValueError(f"expected one header in the CSV files at {path}, found {found}")
-        return cls(lines, found[0])
+        return cls(lines, found[0], standard)
 
     @classmethod
     def from_table(cls, table: DataFrame, expected_header: str) -> Self:
         """The export in a table of numbered lines, whose headers may be moved or lost.
 
-        If no line equals the expected header, the first line that names any of its columns is
-        the header. Without such a line either, the records follow the expected one.
+        If no line equals the expected header, the header is the first line that opens a file and
+        consists mostly of different expected names. Without one, the expected header holds.
         """
         lines, line = numbered_lines(table), F.col("line")
         if not lines.where(line == expected_header).isEmpty():
             return cls(lines, expected_header)
-        known = F.arrays_overlap(split_fields(line), array_of(header_names(expected_header)))
-        first = lines.where(known).orderBy(ORIGIN).first()
+        opening = F.min(F.struct(ORIGIN, "line")).alias("opening")
+        openings = lines.where(~is_blank(line)).groupBy(FILE_NAME).agg(opening).select("opening.*")
+        fields = split_fields(line)
+        known = F.array_intersect(fields, array_of(header_names(expected_header)))
+        headers = openings.where(2 * F.array_size(known) > F.array_size(fields))
+        first = headers.orderBy(ORIGIN).first()
         return cls(lines, expected_header if first is None else first.line)
 
     @property
     def names(self) -> list[str]:
         """The column names. One that is empty or repeats, in any case, gets its position added."""
+        lenient = csv.reader(io.StringIO(self.header, newline=""))
+        written = next(lenient) if self.standard else header_names(self.header)
         names: list[str] = []
-        for position, name in enumerate(header_names(self.header), 1):
+        for position, name in enumerate(written, 1):
             while not name or name.lower() in map(str.lower, names):
                 name = f"{name}_{position}"
             names.append(name)
         return names
 
+    @property
+    def quarantine_columns(self) -> list[str]:
+        """The columns that a malformed line is reported with."""
+        return [*self.lines.schema[ORIGIN].dataType.names, "line"]
+
     def is_skipped(self) -> Column:
         """Whether a line is blank or the header."""
         line = F.col("line")
@@ -113,21 +209,42 @@ class CsvExport:
 
     def malformed_lines(self) -> DataFrame:
         """The lines that are neither skipped nor records, with their origin and text."""
-        return self._split_lines(are_records=False).select(f"{ORIGIN}.*", "line")
+        return self._split_lines().where(~self._fits()).select(f"{ORIGIN}.*", "line")
 
-    def records(self, schema: StructType | None = None, keep_origin: bool = False) -> DataFrame:
+    def records(
+        self,
+        schema: StructType | None = None,
+        keep_origin: bool = False,
+        observation: Observation | None = None,
+    ) -> DataFrame:
         """The records with the schema's columns, found by name; text that doesn't fit is null.
 
-        Without a schema, one more pass over the lines infers it.
+        Without a schema, a `survey` infers it. An `observation` counts `n_malformed` on the way.
         """
         if schema is None:
-            schema = self.infer_schema()
-        names, origin = self.names, [ORIGIN] if keep_origin else []
-        require_columns(names, schema.names)
-        texts = {name: F.get("fields", names.index(name)) for name in schema.names}
-        values = {field.name: field_value(column(field.name), field.dataType) for field in schema}
-        fields = self._split_lines(are_records=True).select(*origin, *named(texts))
-        return fields.select(*origin, *named(values))
+            schema = self.survey().schema
+        require_columns(self.names, schema.names)
+        split, indexes = self._split_lines(), array_of(map(self.names.index, schema.names))
+        if observation is not None:
+            split = split.observe(observation, F.count_if(~self._fits()).alias("n_malformed"))
+        origin = [ORIGIN] if keep_origin else []
+        return typed_fields(split.where(self._fits()), origin, F.col("fields"), indexes, schema)
+
+    def routed(self, schema: StructType, records: str) -> DataFrame:
+        """`route_lines` for the schema's columns, null if absent, and then all others as text.
+
+        One of those whose name the result needs for itself gets the prefix `source_`.
+        """
+        taken = {TABLE, *self.quarantine_columns, *map(str.lower, schema.names)}
+        names = [
+            f"source_{name}" if name.lower() in taken and name not in schema.names else name
+            for name in self.names
+        ]
+        extras = (StructField(name, StringType()) for name in names if name not in schema.names)
+        whole = StructType([*schema, *extras])
+        indexes = array_of(names.index(name) if name in names else -1 for name in whole.names)
+        layout = _layout(F.lit(self.header), F.lit(len(names)), indexes)
+        return route_lines(self.lines.withColumn("layout", layout), whole, records, self._split)
 
     def column_types(self) -> DataFrame:
         """Each column's `data_type`, with the counts of fields that decide it.
@@ -135,8 +252,22 @@ class CsvExport:
         One field that is no numeral makes a column `string`. Otherwise it is `bigint` if it has
         values and all are 64-bit integers, and else `double`. Null tokens don't count.
         """
-        rows = self._split_lines(are_records=True)
-        cells = rows.select(F.posexplode("fields").alias("index", "text"))
+        name = F.element_at(array_of(self.names), F.col("position")).alias("column_name")
+        columns = self._field_counts().where(F.col("position") > 0)
+        return columns.select("position", name, "data_type", "non_null", "non_numeric")
+
+    def survey(self) -> Survey:
+        """Find the `column_types` and count the malformed lines, warning if there are any."""
+        malformed, *columns = sorted(self._field_counts().collect())
+        warn_of_malformed(malformed.non_null)
+        types = (INFERRED_TYPES[row.data_type] for row in columns)
+        return Survey(StructType(list(map(StructField, self.names, types))), malformed.non_null)
+
+    def _field_counts(self) -> DataFrame:
+        """The type and counts at each `position`. A malformed line is one field at position 0."""
+        fields = F.when(self._fits(), F.col("fields")).otherwise(array_of(["malformed"]))
+        rows = self._split_lines().withColumn("first", self._fits().cast("int"))
+        cells = rows.select("first", F.posexplode(fields).alias("index", "text"))
         text = F.col("text")
         # In this order the usual field, an integer, is settled by the first test.
         fits = (
@@ -145,7 +276,7 @@ class CsvExport:
             .when(null_if_token(text).isNotNull(), _STRING)
         )
         counts = (
-            cells.select((F.col("index") + 1).alias("position"), fits.alias("fits"))
+            cells.select((F.col("first") + F.col("index")).alias("position"), fits.alias("fits"))
             .groupBy("position")
             .agg(
                 F.max("fits").alias("widest"),
@@ -153,27 +284,41 @@ class CsvExport:
                 F.count_if(F.col("fits") == _STRING).alias("non_numeric"),
             )
         )
-        return fill_declared_groups(counts, {"position": range(1, len(self.names) + 1)}).select(
-            "position",
-            F.element_at(array_of(self.names), F.col("position")).alias("column_name"),
-            array_of(["double", *INFERRED_TYPES])[F.col("widest")].alias("data_type"),
-            "non_null",
-            "non_numeric",
-        )
+        data_type = array_of(["double", *INFERRED_TYPES])[F.col("widest")]
+        positions = {"position": range(len(self.names) + 1)}
+        return fill_declared_groups(counts, positions).withColumn("data_type", data_type)
+
+    def _split(self, line: Column) -> Column:
+        return standard_csv.split_fields(line) if self.standard else split_fields(line)
+
+    def _split_lines(self) -> DataFrame:
+        fields = computed_once(self._split(F.col("line")))
+        return self.lines.where(~self.is_skipped()).withColumn("fields", fields)
+
+    def _fits(self) -> Column:
+        return holds(F.array_size("fields") <= len(self.names))
+
+
+def csv_scan(
+    spark: SparkSession, path: str, schema: StructType | None = None, standard: bool = False
+) -> DataFrame:
+    """The records of the CSV files at a path, with declared or inferred types.
+
+    A first pass infers the types and warns of malformed lines, which `CsvExport` can list. Choose
+    `standard` for files with line breaks inside quotes or stray quotes in their text.
+    """
+    export = CsvExport.from_files(spark, path, standard=standard)
+    if schema is not None:
+        warn_of_malformed(export.malformed_lines().count())
+    return export.records(schema)
 
-    def infer_schema(self, text_columns: Collection[str] = ()) -> StructType:
-        """The schema that `column_types` finds, except that `text_columns` stay text."""
-        found = self.column_types().select("column_name", "data_type").collect()
-        types = {**dict(found), **dict.fromkeys(text_columns, "string")}
-        return StructType([StructField(name, INFERRED_TYPES[types[name]]) for name in self.names])
 
-    def _split_lines(self, are_records: bool) -> DataFrame:
-        fields = computed_once(split_fields(F.col("line")))
-        fits = holds(F.array_size("fields") <= len(self.names))
-        split = self.lines.where(~self.is_skipped()).withColumn("fields", fields)
-        return split.where(fits if are_records else ~fits)
+def warn_of_malformed(n_lines: int) -> None:
+    """Say how many malformed lines are left out, if any."""
+    if n_lines:
+        message = f"{n_lines} malformed CSV line(s) left out"
+        warnings.warn(message, MalformedCsvWarning, stacklevel=2)
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """The records of the CSV files at a path, with declared or inferred types."""
-    return CsvExport.from_files(spark, path).records(schema)
+def _layout(header: Column, width: Column, indexes: Column) -> Column:
+    return F.struct(header.alias("header"), width.alias("width"), indexes.alias("indexes"))

@@ -1,7 +1,37 @@
-"""The few file operations that Spark has no API for, on any storage that Spark can read."""
+"""Arriving files, and the few file operations that Spark has no API for, on any storage."""
 
-from pyspark.sql import SparkSession
+import re
+from contextlib import closing
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+# These bound the work of a micro-batch, and so what is redone after a stop.
+MAX_BYTES_PER_BATCH = 64 * 1024**3
+MAX_FILES_PER_BATCH = 10_000
+ANY_FILE_AGE = "365000d"
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files that takes them however old they are.
+
+    By default Spark silently skips files dated a week before the newest, as moved and restored ones
+    often are. The price of taking them is that it remembers the name of every file.
+    """
+    return spark.readStream.option("maxFileAge", ANY_FILE_AGE)
+
+
+def arriving_paths(spark: SparkSession, path: str) -> DataFrame:
+    """A stream with the `path` of each present and future file at a path. Reads no content."""
+    columns = "path string, modificationTime timestamp, length bigint, content binary"
+    files = file_stream(spark).option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+    return files.load(path, "binaryFile", columns).select("path")
+
+
+def literal_pattern(path: str) -> str:
+    """The path with its wildcard characters escaped, since readers take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -18,10 +48,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in storage.listStatus(location)]
 
 
-def create_empty(spark: SparkSession, path: str) -> None:
-    """Create an empty file, which must not exist yet."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which must not exist yet."""
+    storage, location = _locate(spark, path)
+    with closing(storage.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     storage, location = _locate(spark, path)
-    storage.create(location, False).close()
+    with closing(storage.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

@@ -2,7 +2,7 @@
 
 Each commit writes plain Parquet into a new subfolder and then creates one empty marker file:
 
-    <folder>/000002-9f2c41d7/<table>/part-*.parquet
+    <folder>/000002-9f2c41d7/table=<table>/part-*.parquet
     <folder>/_commits/000002-9f2c41d7@<key>
 
 Readers follow the markers, so a stop in mid-write leaves the earlier commits as they were. Nothing
@@ -10,8 +10,9 @@ is overwritten or deleted, and nothing relies on renaming a folder, which object
 atomically. One job at a time may write to a folder.
 """
 
+import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from urllib.parse import quote, unquote
@@ -20,15 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortscope.runtime import fresh_folder, run_together
-from cohortscope.sources.files import create_empty, list_names
+from cohortscope.sources.files import is_file, list_names, read_text, write_text
 
 MARKERS = "_commits"
+SCHEMA_FILE = "_schema.json"
+TABLE = "table"
 
 
 class Commit:
     """One subfolder of tables. Its `key` names the input that they were made from, if any."""
 
-    def __init__(self, output: "OutputFolder", name: str, key: str) -> None:
+    def __init__(self, output: "OutputFolder", name: str, key: str = "") -> None:
         self._output = output
         self.name = name
         self.number = int(name.partition("-")[0])
@@ -36,7 +39,7 @@ class Commit:
 
     def path(self, table: str) -> str:
         """Where the table lies; write there directly for a format other than Parquet."""
-        return f"{self._output.folder}/{self.name}/{table}"
+        return f"{self._output.folder}/{self.name}/{TABLE}={table}"
 
     def write(self, table: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a table and return it as read from its files."""
@@ -49,6 +52,18 @@ class Commit:
         writes = [partial(self.write, table, df) for table, df in tables.items()]
         return run_together(self._output.spark, writes)
 
+    def write_routed(self, rows: DataFrame, **tables: Sequence[str]) -> list[DataFrame]:
+        """In one pass, write each row to the table that its column `TABLE` names.
+
+        Each keyword lists the columns of one table. They are returned as read from their files.
+        """
+        output = self._output
+        rows.write.parquet(f"{output.folder}/{self.name}", "append", partitionBy=TABLE)
+        for table, names in tables.items():
+            output.schemas[table] = schema = StructType([rows.schema[name] for name in names])
+            write_text(output.spark, f"{self.path(table)}/{SCHEMA_FILE}", schema.json())
+        return [output.read(table, [self]) for table in tables]
+
 
 class OutputFolder:
     """The commits in a folder. Without a path, a new folder under the shared one is used."""
@@ -57,6 +72,16 @@ class OutputFolder:
         self.spark = spark
         self.folder = fresh_folder(spark) if folder is None else str(folder)
         self.schemas: dict[str, StructType] = {}
+        self._is_claimed = False
+        self._newest: Commit | None = None
+
+    def claim(self) -> None:
+        """Act as the only writer from now on, and so remember the newest commit instead of listing.
+
+        A long-running job's commits then take the same time however many came before.
+        """
+        self._is_claimed = False
+        self._newest, self._is_claimed = self.newest(), True
 
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""
@@ -65,21 +90,32 @@ class OutputFolder:
         commits = (Commit(self, name, unquote(key)) for name, _, key in parts)
         return sorted(commits, key=lambda commit: commit.number)
 
+    def newest(self) -> Commit | None:
+        """The last finished commit, if there is one."""
+        return self._newest if self._is_claimed else next(reversed(self.commits()), None)
+
+    def last(self) -> Commit:
+        """The last finished commit, which has to exist."""
+        if (commit := self.newest()) is None:
+            raise FileNotFoundError(f"nothing has been committed to {self.folder}")
+        return commit
+
     def has(self, key: str) -> bool:
         """Whether a commit with this key has finished."""
         return any(commit.key == key for commit in self.commits())
 
     def is_current(self, key: str) -> bool:
         """Whether the newest commit has this key, which must not be empty."""
-        return bool(key) and [commit.key for commit in self.commits()[-1:]] == [key]
+        return bool(key) and (commit := self.newest()) is not None and commit.key == key
 
     @contextmanager
     def commit(self, key: str = "") -> Iterator[Commit]:
         """Start a commit, which readers see only once the block has ended without an error."""
-        number = max((commit.number for commit in self.commits()), default=0) + 1
+        number = before.number + 1 if (before := self.newest()) else 1
         commit = Commit(self, f"{number:06d}-{uuid.uuid4().hex[:8]}", key)
         yield commit
-        create_empty(self.spark, f"{self.folder}/{MARKERS}/{commit.name}@{quote(key, safe='')}")
+        write_text(self.spark, f"{self.folder}/{MARKERS}/{commit.name}@{quote(key, safe='')}", "")
+        self._newest = commit
 
     def publish(self, key: str = "", /, **tables: DataFrame) -> None:
         """Commit tables that don't depend on each other."""
@@ -88,25 +124,19 @@ class OutputFolder:
 
     def latest_path(self, table: str) -> str:
         """Where the newest commit holds the table."""
-        return self._finished()[-1].path(table)
+        return self.last().path(table)
 
     def latest(self, table: str) -> DataFrame:
         """A table that each commit replaces, as of the newest one."""
-        return self.read(table, self._finished()[-1:])
+        return self.read(table, [self.last()])
 
     def accumulated(self, table: str) -> DataFrame:
         """A table that each commit adds rows to, with the rows of all of them."""
-        return self.read(table, self._finished())
+        return self.read(table, self.commits() or [self.last()])
 
     def read(self, table: str, commits: list[Commit]) -> DataFrame:
         """The table's rows in the given commits."""
-        reader = self.spark.read
-        if table in self.schemas:
-            reader = reader.schema(self.schemas[table])
-        return reader.parquet(*(commit.path(table) for commit in commits))
-
-    def _finished(self) -> list[Commit]:
-        commits = self.commits()
-        if not commits:
-            raise FileNotFoundError(f"nothing has been committed to {self.folder}")
-        return commits
+        paths, schema = [commit.path(table) for commit in commits], self.schemas.get(table)
+        if schema is None and paths and is_file(self.spark, stored := f"{paths[-1]}/{SCHEMA_FILE}"):
+            schema = StructType.fromJson(json.loads(read_text(self.spark, stored)))
+        return self.spark.read.load(paths, "parquet", schema)

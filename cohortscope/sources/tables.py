@@ -2,10 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortscope.sources.files import is_file
+from cohortscope.sources.files import MAX_BYTES_PER_BATCH, file_stream, is_file
 
-# Bounds the work of a micro-batch, and so what is redone after a stop.
-MAX_BYTES_PER_BATCH = 64 * 1024**3
 MAX_TASKS_PER_SPLIT = 16
 
 
@@ -35,7 +33,7 @@ def stream_table(
 ) -> DataFrame:
     """The table as a stream of its present and future files."""
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    reader = file_stream(spark).schema(spark.read.parquet(path).schema)
     if is_file(spark, path):
         # The file source takes only a folder or a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"

@@ -1,10 +1,12 @@
 """What all streaming jobs share: a checkpoint, and exactly one commit per batch."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortscope.runtime import session_settings
 from cohortscope.sources.output import Commit, OutputFolder
 
 
@@ -16,6 +18,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # Session settings that the stream needs, whatever session it is started from.
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         self.output = OutputFolder(spark, output_dir)
@@ -40,12 +44,14 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.output.folder}/_checkpoint")
             .foreachBatch(self._commit_batch)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        self.output.claim()
+        with session_settings(stream.sparkSession, self.settings):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
         self.start(stream, availableNow=True).awaitTermination()
-        if not self.output.commits():
+        if self.output.newest() is None:
             nothing = self.output.spark.createDataFrame([], stream.schema)
             with self.output.commit() as commit:
                 self.publish(self.transform(nothing), commit)

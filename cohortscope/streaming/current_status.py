@@ -1,56 +1,36 @@
 """Live counts of current patients under a stream of corrections and deletions."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope.operators.cohorts import declared_distribution
-from cohortscope.operators.duplicates import latest_per_key
 from cohortscope.patients.prepare import decode_gender
-from cohortscope.patients.updates import VERSION, valid_changes
+from cohortscope.patients.updates import VERSION, newest_changes
 from cohortscope.patients.vocabulary import GENDERS, PATIENT_COLUMNS, STATUS_CODES
 from cohortscope.runtime import cached
-from cohortscope.sources.files import list_names
+from cohortscope.sources.keyed_table import KeyedTable
 from cohortscope.sources.output import Commit
 from cohortscope.streaming.base import StreamJob
 
 
 class CurrentStatus(StreamJob):
-    """Appends the updates that take effect to `changes`, and publishes corrected `counts`.
+    """Keeps each patient's newest update in `states`, and publishes corrected `counts`.
 
-    A change records the cell that its patient enters and the one that they leave, so a batch
-    moves the counts by its own changes and rewrites nothing. Deletions stay among the changes,
-    which keeps an older upsert from reviving anybody. Every `snapshot_every` batches the changes
-    are folded into a `snapshot` of one row per patient, and older ones are no longer read.
+    A batch moves the counts by the cells that its patients enter and leave. Deletions stay among
+    the states, which keeps an older upsert from reviving anybody. Keywords go to `KeyedTable`.
     """
 
-    def __init__(
-        self, spark: SparkSession, output_dir: str | None = None, snapshot_every: int = 50
-    ) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str | None = None, **layout: int) -> None:
         super().__init__(spark, output_dir)
-        self.snapshot_every = snapshot_every
+        self.states = KeyedTable(self.output, "states", "id", VERSION, **layout)
 
     def publish(self, batch: DataFrame, commit: Commit) -> None:
         """Apply each patient's newest update in the batch, if it beats their stored one."""
-        cell = F.struct(
-            decode_gender(F.col("gender")).alias("gender_label"),
-            (F.col("cardio") >= 1).cast("int").alias("status_code"),
-        )
-        newest = latest_per_key(valid_changes(batch), "id", VERSION)
-        history, n_unfolded = self._history()
-        with cached(newest.withColumn("enters", F.when(~F.col("deleted"), cell))) as candidates:
-            changes = commit.write("changes", _effective(candidates, history))
-        moves = F.stack(F.lit(2), "enters", F.lit(1), "leaves", F.lit(-1)).alias("cell", "count")
-        counts = changes.select(moves).select("cell.*", "count")
-        if history is not None:
-            counts = counts.union(self.result().select(*counts.columns))
-            if n_unfolded + 1 >= self.snapshot_every:
-                commit.write("snapshot", latest_per_key(history.union(changes), "id", VERSION))
-        statuses = {"status_code": STATUS_CODES}
-        cells = declared_distribution(counts, statuses, "gender_label", GENDERS, "count")
-        whole = F.col("total_cat").alias("total_status")
-        commit.write("counts", cells.select("gender_label", "status_code", "count", whole, "perc"))
+        with cached(newest_changes(batch)) as newest, cached(self.states.newer(newest)) as changes:
+            self.states.store(commit, changes.drop("previous"))
+            enters, leaves = _cell(F.struct(*newest.columns)), _cell(F.col("previous"))
+            moves = F.stack(F.lit(2), enters, F.lit(1), leaves, F.lit(-1)).alias("cell", "count")
+            commit.write("counts", self._moved(changes.select(moves).select("cell.*", "count")))
 
     def result(self) -> DataFrame:
         """The current patients per heart-disease status and gender."""
@@ -58,31 +38,18 @@ class CurrentStatus(StreamJob):
 
     def patients(self) -> DataFrame:
         """Each current patient's record."""
-        states = latest_per_key(self.output.accumulated("changes"), "id", VERSION)
-        return states.where(~F.col("deleted")).select(*PATIENT_COLUMNS)
-
-    def _history(self) -> tuple[DataFrame | None, int]:
-        """The newest snapshot with the changes after it, and how many batches made those."""
-        parts, unfolded = [], []
-        for commit in reversed(self.output.commits()):
-            if list_names(self.output.spark, commit.path("snapshot")):
-                parts.append(self.output.read("snapshot", [commit]))
-                break
-            unfolded.append(commit)
-        if unfolded:
-            parts.append(self.output.read("changes", unfolded))
-        return reduce(DataFrame.union, parts) if parts else None, len(unfolded)
+        return self.states.current().where(~F.col("deleted")).select(*PATIENT_COLUMNS)
 
+    def _moved(self, counts: DataFrame) -> DataFrame:
+        if self.output.newest() is not None:
+            counts = counts.union(self.result().select(*counts.columns))
+        statuses = {"status_code": STATUS_CODES}
+        cells = declared_distribution(counts, statuses, "gender_label", GENDERS, "count")
+        whole = F.col("total_cat").alias("total_status")
+        return cells.select("gender_label", "status_code", "count", whole, "perc")
 
-def _effective(candidates: DataFrame, history: DataFrame | None) -> DataFrame:
-    """The candidates that beat their patient's stored version, with the cell that they leave.
 
-    Only the ids, versions and cells of the history are read.
-    """
-    if history is None:
-        return candidates.withColumn("leaves", F.when(F.lit(False), F.col("enters")))
-    version = F.struct(*VERSION)
-    stored = history.select("id", version.alias("stored"), F.col("enters").alias("leaves"))
-    previous = latest_per_key(stored.join(candidates, "id", "left_semi"), "id", ["stored"])
-    is_newer = F.col("stored").isNull() | (version > F.col("stored"))
-    return candidates.join(previous, "id", "left").where(is_newer).drop("stored")
+def _cell(state: Column) -> Column:
+    gender = decode_gender(state["gender"]).alias("gender_label")
+    status = (state["cardio"] >= 1).cast("int").alias("status_code")
+    return F.when(~state["deleted"], F.struct(gender, status))

@@ -3,29 +3,32 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortscope.functions.expressions import quoted
 from cohortscope.operators.columns import nan_as_null
 from cohortscope.sources.output import Commit
 from cohortscope.streaming.base import StreamJob
 
+SALTS = 256
+
 
 class DistinctRecords(StreamJob):
     """Appends each distinct row to `records` in the batch that first brings it. NaN counts as null.
 
-    A streaming `dropDuplicates` sends every copy of a row to one task. An aggregation merges the
-    copies before the shuffle, and tells a new row by having seen it in one batch only. The state
-    holds every distinct row, so run large streams on the RocksDB state store.
+    A plain `dropDuplicates` would send every copy of a row to one task. So copies are first dropped
+    within salted groups, and at most one per salt goes on. The state grows with the distinct rows,
+    and is therefore kept in RocksDB, off the executors' heaps.
     """
 
-    output_mode = "update"
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The rows that no earlier batch had."""
-        # In a stream the current timestamp is that of the batch, also when the batch is replayed.
-        stamped = nan_as_null(stream).withColumn("_batch", F.current_timestamp())
-        is_new = F.min("_batch") == F.max("_batch")
-        seen = stamped.groupBy(*map(quoted, stream.columns)).agg(is_new.alias("_is_new"))
-        return seen.where("_is_new").drop("_is_new")
+        salted = nan_as_null(stream).withColumn("_salt", F.spark_partition_id() % SALTS)
+        return salted.dropDuplicates().drop("_salt").dropDuplicates()
 
     def publish(self, batch: DataFrame, commit: Commit) -> None:
         """Append the new rows."""

@@ -1,17 +1,33 @@
-"""Loading the CSV export while it arrives."""
+"""Loading CSV while it arrives."""
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope.functions.numbers import total
+from cohortscope.patients import uploads
 from cohortscope.patients.prepare import prepare_patients
 from cohortscope.patients.quality import is_implausible
 from cohortscope.patients.variables import status
-from cohortscope.patients.vocabulary import PATIENT_HEADER, PATIENT_SCHEMA
-from cohortscope.sources.csv_export import FILE_NAME, CsvExport
+from cohortscope.patients.vocabulary import (
+    PATIENT_HEADER,
+    PATIENT_SCHEMA,
+    PREPARED_COLUMNS,
+    REQUIRED_COLUMNS,
+)
+from cohortscope.runtime import small_table
+from cohortscope.sources.csv_export import (
+    FILE_NAME,
+    ORIGIN,
+    file_lines,
+    file_openings,
+    header_layout,
+    route_lines,
+)
+from cohortscope.sources.files import literal_pattern
 from cohortscope.sources.output import Commit
+from cohortscope.sources.tables import spread
 from cohortscope.streaming.base import StreamJob
 
 LEDGER_COUNTS = ("n_lines", "n_skipped", "n_quarantined", "n_loaded", "n_invalid", "n_cases")
@@ -20,8 +36,8 @@ LEDGER_COUNTS = ("n_lines", "n_skipped", "n_quarantined", "n_loaded", "n_invalid
 class CsvIngest(StreamJob):
     """Appends prepared `records`, a `quarantine` of malformed lines, and a `ledger` per file.
 
-    The stream comes from `file_lines` or `numbered_lines`, and all its files must have the given
-    header. The ledger counts the other two tables as they were written and is committed with them.
+    The stream comes from `numbered_lines`. Its lines may arrive in any order, so all have to follow
+    the given header. The ledger counts the other tables as written and is committed with them.
     """
 
     def __init__(
@@ -30,32 +46,80 @@ class CsvIngest(StreamJob):
         super().__init__(spark, output_dir)
         self.header = header
 
+    def laid_out(self, batch: DataFrame) -> DataFrame:
+        """The batch's lines, each with the `layout` of its header."""
+        return spread(batch).withColumn("layout", _patient_layout(F.lit(self.header)))
+
     def publish(self, batch: DataFrame, commit: Commit) -> None:
-        """Append the batch's records and malformed lines, and account for all its lines."""
-        export = CsvExport(batch, self.header)
-        prepared = prepare_patients(export.records(PATIENT_SCHEMA, keep_origin=True))
-        malformed = export.malformed_lines()
-        records, quarantine = commit.write_all(records=prepared, quarantine=malformed)
+        """Split each line once, append it to the table that it belongs in, and account for it."""
+        lines = self.laid_out(batch)
+        origin = lines.schema[ORIGIN].dataType.names
+        records, quarantine, skipped = commit.write_routed(
+            prepare_patients(route_lines(lines, PATIENT_SCHEMA)),
+            records=[*origin, *PREPARED_COLUMNS],
+            quarantine=[*origin, "line"],
+            skipped=origin,
+        )
         one = F.lit(1)
         entries = [
-            batch.select(
-                FILE_NAME, one.alias("n_lines"), export.is_skipped().cast("int").alias("n_skipped")
-            ),
+            skipped.select("file_name", one.alias("n_skipped")),
             quarantine.select("file_name", one.alias("n_quarantined")),
             records.select(
-                FILE_NAME,
+                "file_name",
                 one.alias("n_loaded"),
                 is_implausible(records).cast("int").alias("n_invalid"),
                 status("cardio").alias("n_cases"),
             ),
         ]
         ledger = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), entries)
-        commit.write("ledger", _per_file(ledger))
+        commit.write("ledger", _per_file(ledger.withColumn("n_lines", one)))
 
     def result(self) -> DataFrame:
         """What became of every file's lines."""
         return _per_file(self.output.accumulated("ledger"))
 
 
+class FileIngest(CsvIngest):
+    """The same for a stream of `arriving_paths`: files of any size, each under its own header.
+
+    Columns are found by name; absent ones are null and extra ones dropped. If a header is malformed
+    or lacks a required column, all lines below it go to the quarantine.
+    """
+
+    def laid_out(self, batch: DataFrame) -> DataFrame:
+        """Read the batch's files. Their bounded number also bounds the broadcast."""
+        spark, paths = self.output.spark, [literal_pattern(row.path) for row in batch.collect()]
+        openings = file_openings(spark, paths, FILE_NAME, "line")
+        headers = small_table(spark, openings, "file string, header string")
+        layouts = F.broadcast(headers.withColumn("layout", _patient_layout(F.col("header"))))
+        return file_lines(spark, paths).join(layouts, F.col(FILE_NAME) == F.col("file"), "left")
+
+
+class UploadIngest(StreamJob):
+    """Loads a stream of small whole files, as `upload_id` and `csv_text`, by their own headers.
+
+    It appends prepared `records` with their `extras`, the `rejected` files with the reason, and a
+    `quarantine` of the other files' malformed lines. A file that is sent twice is loaded twice.
+    """
+
+    def publish(self, batch: DataFrame, commit: Commit) -> None:
+        """Parse each file once, and append what it holds to the three tables."""
+        routed = uploads.route_uploads(uploads.parse_uploads(spread(batch)), uploads.refusal())
+        commit.write_routed(
+            prepare_patients(routed),
+            records=["upload_id", "record_no", *PREPARED_COLUMNS, "extras"],
+            rejected=["upload_id", "reason"],
+            quarantine=["upload_id", "line"],
+        )
+
+    def result(self) -> DataFrame:
+        """Every record so far."""
+        return self.output.accumulated("records")
+
+
+def _patient_layout(header: Column) -> Column:
+    return header_layout(header, PATIENT_SCHEMA.names, REQUIRED_COLUMNS)
+
+
 def _per_file(entries: DataFrame) -> DataFrame:
     return entries.groupBy("file_name").agg(*(total(name).alias(name) for name in LEDGER_COUNTS))

@@ -1,6 +1,9 @@
 """Reading the tables without Spark, and comparing results."""
 
 import math
+import os
+import random
+import time
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -28,6 +31,18 @@ def table_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def deliveries(data_dir, table, inbox, n_parts):
+    """Shuffle the table, and add a part of it at each step, dated a year before the last one."""
+    whole = pq.read_table(f"{data_dir}/{table}.parquet")
+    order = random.Random(4).sample(range(len(whole)), len(whole))
+    folder = inbox / f"{table}.parquet"
+    folder.mkdir(parents=True)
+    for part in range(n_parts):
+        pq.write_table(whole.take(order[part::n_parts]), folder / f"{part}.parquet")
+        os.utime(folder / f"{part}.parquet", (0, time.time() - part * 365 * 86_400))
+        yield part
+
+
 def age_band(years):
     """The label of an age in years, or None."""
     if not 0 <= years < 120:
@@ -65,19 +80,28 @@ def assert_matches_sql(df, sql, data_dir):
 @contextmanager
 def stop_after_writing(table):
     """Make the job in the block fail once it has written the table, but before it commits."""
-    write = Commit.write
 
-    def write_then_stop(commit, name, *arguments):
-        written = write(commit, name, *arguments)
-        if name == table:
-            raise ConnectionError("stopped by the test")
-        return written
+    def then_stop(write):
+        def write_then_stop(commit, first, *arguments, **routed):
+            written = write(commit, first, *arguments, **routed)
+            if table in (routed or [first]):
+                raise ConnectionError("stopped by the test")
+            return written
+
+        return write_then_stop
 
-    with mock.patch.object(Commit, "write", write_then_stop):
+    writes = {name: then_stop(getattr(Commit, name)) for name in ("write", "write_routed")}
+    with mock.patch.multiple(Commit, **writes):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
 
 
+def bytes_read(spark):
+    """How many bytes Spark has read from local files so far."""
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+    return sum(entry.getBytesRead() for entry in statistics)
+
+
 def _same(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)

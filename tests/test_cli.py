@@ -1,5 +1,7 @@
 """The command line reaches the jobs and explains its refusals."""
 
+import os
+import time
 from pathlib import Path
 
 import pytest
@@ -47,6 +49,34 @@ def test_files_are_ingested_once(run, edge_csv, tmp_path):
     assert run("show", tmp_path, "records", "--accumulated").count() == 12
 
 
+def test_arriving_files_are_read_by_their_own_headers_however_old(run, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    texts = {
+        "turned [1].csv": "ap_lo,ap_hi,gluc,cholesterol,gender,age,pulse\n80,120,1,1,2,9,70",
+        "100% lacking.csv": "age,gender\n5,1",
+    }
+    for years, (name, text) in enumerate(texts.items()):
+        (inbox / name).write_text(text)
+        os.utime(inbox / name, (0, time.time() - years * 365 * 86_400))
+        ledger = run("ingest", inbox, tmp_path / "lines")
+        uploaded = run("ingest-uploads", inbox, tmp_path / "files")
+    assert rows(ledger.drop("file_name")) == [(2, 1, 0, 1, 0, 0), (2, 1, 1, 0, 0, 0)]
+    records = run("show", tmp_path / "lines", "records", "--accumulated")
+    assert rows(records, "ap_hi", "ap_lo", "age", "cardio") == [(120, 80, 9, None)]
+    assert rows(uploaded, "ap_hi", "extras") == [(120, "pulse=70")]
+    assert run("show", tmp_path / "files", "rejected").first().reason == "lacks cholesterol,gluc"
+
+
+def test_a_first_look_at_a_file(run, edge_csv):
+    columns = ("position", "column_name", "data_type", "non_null", "missing")
+    per_file = run("inspect", edge_csv, "profile")
+    assert rows(run("profile", edge_csv), *columns) == rows(per_file, *columns)
+    assert run("preview", edge_csv, "--standard").count() == 12
+    assert run("options", edge_csv, "bp").where("is_default").first().value == "Normal"
+    assert run("chart", edge_csv, "by_gender", "chol").first().share_label.endswith("%")
+
+
 def test_files_of_differing_layouts_are_checked_and_merged(run, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

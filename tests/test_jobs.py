@@ -1,10 +1,12 @@
 """Batch jobs store what they return, and survive reruns and stops."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from cohortscope.jobs import dashboard, exports
-from cohortscope.jobs.monthly import MonthlyRates, even_cutoffs
+from cohortscope.jobs.monthly import MonthlyRates
 from cohortscope.jobs.records import quarantine_implausible, write_distinct
 from cohortscope.jobs.registry import PatientRegistry
 from cohortscope.jobs.uploads import merge_uploads, publish_bp_options
@@ -13,13 +15,14 @@ from cohortscope.patients.prepare import prepare_patients
 from cohortscope.plans.catalog import equivalent_sql
 from cohortscope.plans.inputs import patient_export, raw_records
 from cohortscope.runtime import small_table
-from cohortscope.sources.csv_export import csv_scan
+from cohortscope.sources.csv_export import MalformedCsvWarning, csv_scan
 from cohortscope.sources.output import OutputFolder
 from cohortscope.sources.tables import read_table
 from tests.edge_cases import CARDIO_RATES, rates_by_gender
 from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
+    bytes_read,
     column_values,
     rows,
     stop_after_writing,
@@ -91,6 +94,9 @@ def test_a_dashboard_follows_changed_files_and_copes_with_few_columns(spark, tmp
     dashboard.publish_dashboard_from_files(spark, str(path), output)
     options = OutputFolder(spark, output / "sections").latest("bp_options")
     assert rows(options, "position", "label") == [(1, "Código 2"), (2, "Código 10")]
+    path.write_text("age,gender,cholesterol,gluc,bp_category_encoded\n1,1,2,1,1\n1,2,2,1,2.5\n")
+    panels = dashboard.publish_dashboard_from_files(spark, str(path), output)
+    assert set(column_values(panels, "panel")) == {"status", "status_by_age", "chol_by_age"}
 
 
 def test_every_record_lands_unchanged_in_one_of_two_tables(spark, records, tmp_path):
@@ -166,9 +172,63 @@ def test_a_delivery_counts_once_even_after_a_stop(spark, awkward_dir, records, t
     assert_matches_sql(monthly.rates(), SQL["refresh_monthly_rates"], awkward_dir)
 
 
-def test_catching_up_with_other_cutoffs_repeats_nothing(spark, awkward_dir, records, tmp_path):
-    MonthlyRates(spark, tmp_path).catch_up(records, even_cutoffs(records, 5)[:2])
-    monthly = MonthlyRates(spark, tmp_path)
-    monthly.catch_up(records, even_cutoffs(records, 3))
-    assert len(monthly.output.commits()) == 4
-    assert_matches_sql(monthly.rates(), SQL["refresh_monthly_rates"], awkward_dir)
+def test_a_backfill_counts_without_rereading_earlier_files(spark, awkward_dir, records, tmp_path):
+    table, output = tmp_path / "the table", tmp_path / "out"
+    first, second = (records.where(F.pmod("row_pos", F.lit(2)) == part) for part in (0, 1))
+    first.coalesce(1).write.parquet(str(table))
+    MonthlyRates(spark, output).catch_up(str(table), n_deliveries=2)
+    (counted,) = table.glob("part-*")
+    # Corrupted on purpose for the test: only the footer, with the schema, stays readable.
+    counted.write_bytes(counted.read_bytes()[:4] + bytes(2000) + counted.read_bytes()[2004:])
+    (table / f".{counted.name}.crc").unlink()
+    second.write.parquet(str(table), mode="append")
+    stop = mock.patch.object(MonthlyRates, "_add", side_effect=ConnectionError)
+    with stop, pytest.raises(ConnectionError):
+        MonthlyRates(spark, output).catch_up(str(table), n_deliveries=3)
+    monthly = MonthlyRates(spark, output)
+    for _ in range(2):
+        monthly.catch_up(str(table), n_deliveries=5)
+        assert_matches_sql(monthly.rates(), SQL["refresh_monthly_rates"], awkward_dir)
+    counted.unlink()
+    with pytest.raises(ValueError, match="left the table"):
+        monthly.catch_up(str(table))
+
+
+def test_one_update_touches_one_bucket(spark, awkward_dir, records, tmp_path):
+    registry = PatientRegistry(spark, tmp_path, n_buckets=4, max_parts=2)
+    registry.initialize(records)
+    known = registry.patients().agg(F.min("id")).first()[0]
+    upsert = read_table(spark, awkward_dir, "patient_updates").where("op = 'upsert'").limit(1)
+    sizes = []
+    for number in (1, 2):
+        update = upsert.withColumns({"id": F.lit(known), "update_id": F.lit(number)})
+        registry.merge(update.to(upsert.schema))
+        written = column_values(registry.output.latest("states"), "bucket")
+        assert len(set(written)) == 1
+        sizes.append(len(written))
+    assert 1 == sizes[0] < sizes[1] < registry.patients().count()
+    assert rows(registry.patients().where("origin <> 'kept'"), "id") == [(known,)]
+
+
+def test_a_folder_is_loaded_in_one_scan_with_its_own_columns(spark, tmp_path):
+    inbox, line = tmp_path / "inbox", f"1,{'x' * 100},20000,2,1,here\n"
+    inbox.mkdir()
+    for name in "ab":
+        (inbox / name).write_text("gluc,note,age,gender,cholesterol,line\n" + line * 30_000)
+    before = bytes_read(spark)
+    patients = exports.load_patient_files(spark, str(inbox), tmp_path / "out")
+    assert 1 <= (bytes_read(spark) - before) / (60_000 * len(line)) < 1.2
+    first = patients.first()
+    assert (first.age, first.height, first.source_line) == (20000, None, "here")
+    assert patients.count() == 60_000
+
+
+def test_jobs_tell_of_the_lines_that_they_leave_out(spark, tmp_path):
+    path, output = tmp_path / "a.csv", tmp_path / "out"
+    # Corrupted on purpose for the test.
+    path.write_text('age,gender,cholesterol,gluc,cardio\n1,1,1,1,1\n1,1,1,1,1,1\n"\n')
+    with pytest.warns(MalformedCsvWarning, match="2 malformed"):
+        exports.cardio_rate_from_files(spark, str(path))
+    with pytest.warns(MalformedCsvWarning, match="2 malformed"):
+        exports.report_file_quality(spark, str(path), output)
+    assert rows(OutputFolder(spark, output).latest("malformed")) == [(2,)]

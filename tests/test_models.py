@@ -13,7 +13,17 @@ from cohortscope.plans.catalog import equivalent_sql
 from cohortscope.plans.inputs import prepared_records
 from cohortscope.plans.modelling import queries
 from cohortscope.sources.output import OutputFolder
-from tests.helpers import age_band, column_values, connect, rows
+from cohortscope.sources.tables import read_table, stream_table
+from cohortscope.streaming.risk import CardioRisk
+from tests.helpers import (
+    age_band,
+    column_values,
+    connect,
+    deliveries,
+    rows,
+    stop_after_writing,
+    table_rows,
+)
 
 PLAUSIBLE = (
     "0 <= age_years < 120 and 120 <= height <= 220 and 30 <= weight <= 200"
@@ -159,6 +169,51 @@ def test_cross_validation_keeps_patients_together_and_reports_each_fold(spark, s
     assert np.allclose(risks, table.loc[risks.index, risks.columns], atol=1e-5)
 
 
+@pytest.mark.parametrize("case", ["only the pressure varies", "a third are copies"])
+def test_both_models_rank_about_as_well_as_the_pressure_or_better(spark, small_dir, case):
+    table = prepared_records(spark, small_dir)
+    if case == "only the pressure varies":
+        same = dict.fromkeys(["gender", "cholesterol", "gluc", "smoke", "alco", "active"], 1)
+        same |= {"age_years": 50.0, "height": 170, "weight": 70.0, "ap_lo": 80}
+        table = table.withColumns({name: F.lit(value) for name, value in same.items()})
+    else:
+        one = table.where("cardio = 1 AND ap_hi = 140").orderBy("row_pos").limit(1)
+        places = F.explode(F.sequence(F.lit(-1500).cast("bigint"), F.lit(-1)))
+        table = table.union(one.withColumn("row_pos", places))
+    predictions = selection.cross_validate(table).latest("predictions")
+    known = predictions.join(table.where("ap_hi IS NOT NULL"), "row_pos").toPandas()
+    for name in ("risk_linear", "risk_trees"):
+        assert area(known[name], known.label) >= area(known.ap_hi, known.label) - 0.01
+
+
+def test_streamed_risks_keep_their_model_through_stops(spark, small_dir, tmp_path):
+    prepared, output = prepared_records(spark, small_dir), tmp_path / "out"
+    for part in deliveries(small_dir, "patient_updates", tmp_path, 3):
+        # Only the first run may fit a model, so the later ones are given nothing to fit on.
+        job = CardioRisk(spark, prepared.limit(0) if part else prepared, output)
+        stream = stream_table(spark, tmp_path, "patient_updates")
+        if part == 1:
+            with stop_after_writing("changes"):
+                job.catch_up(stream)
+        found = job.catch_up(stream).toPandas().set_index("id").sort_index()
+
+    updates = pd.DataFrame(table_rows(small_dir, "patient_updates")).dropna(subset="id")
+    valid = updates[updates.op.isin(["upsert", "delete"])]
+    in_order = valid.sort_values(["changed_ts", "update_id"], na_position="first")
+    current = in_order.groupby("id").tail(1).query("op == 'upsert'").set_index("id").sort_index()
+    assert list(found.update_id) == list(current.update_id)
+    as_records = read_table(spark, small_dir, "patient_updates").distinct()
+    as_records = as_records.withColumns({"row_pos": F.col("update_id"), "cardio": F.lit(0)})
+    as_records.write.parquet(f"{tmp_path}/patient_records.parquet")
+    scorable = complete(patients(tmp_path))
+    risks = pd.Series(fit(complete(patients(small_dir)))[2](scorable), scorable.index)
+    assert np.allclose(found.risk, risks.reindex(found.update_id), rtol=1e-5, equal_nan=True)
+    assert found.scorable.equals(found.risk.notna())
+    changes = job.output.accumulated("changes").toPandas()
+    replayed = changes.sort_values(["changed_ts", "update_id"], na_position="first")
+    assert set(replayed.groupby("id").tail(1).query("not deleted").id) == set(found.index)
+
+
 def test_the_search_saves_the_model_that_leads_its_board(spark, small_dir, tmp_path):
     board = queries.tune_cardio_model(spark, small_dir, tmp_path).orderBy("position").toPandas()
     assert set(board.family) == {"logistic", "forest", "boosting"}

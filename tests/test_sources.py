@@ -81,7 +81,9 @@ def test_file_order_survives_splitting(spark, tmp_path):
     ("lines", "header"),
     [
         (["1,2", "age,id", PATIENT_HEADER], PATIENT_HEADER),
-        (["1,2", "pulse,age", "3,4"], "pulse,age"),
+        ([" ", "pulse,age,gluc", "3,4"], "pulse,age,gluc"),
+        (["1,2", "pulse,age,gluc"], PATIENT_HEADER),
+        (["2,20000,active", "3,4"], PATIENT_HEADER),
         ([None, "1,2"], PATIENT_HEADER),
     ],
 )

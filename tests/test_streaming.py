@@ -1,32 +1,21 @@
 """Streams end with the batch answer, whatever the batches, their order and the stops between."""
 
-import random
+from unittest import mock
 
-import pyarrow.parquet as pq
 import pytest
 
 from cohortscope.plans.catalog import equivalent_sql, named_queries
+from cohortscope.sources.files import read_text
 from cohortscope.sources.output import OutputFolder
 from cohortscope.sources.tables import read_table, stream_table
 from cohortscope.streaming.current_status import CurrentStatus
 from cohortscope.streaming.distinct import DistinctRecords
 from cohortscope.streaming.monitors import RateByAge
-from tests.helpers import assert_matches_sql, column_values, stop_after_writing
+from tests.helpers import assert_matches_sql, column_values, deliveries, stop_after_writing
 
 QUERIES, SQL = named_queries(), equivalent_sql()
 
 
-def deliveries(data_dir, table, inbox, n_parts):
-    """Shuffle the table, and add one more part of it to the inbox at each step."""
-    whole = pq.read_table(f"{data_dir}/{table}.parquet")
-    order = random.Random(4).sample(range(len(whole)), len(whole))
-    folder = inbox / f"{table}.parquet"
-    folder.mkdir(parents=True)
-    for part in range(n_parts):
-        pq.write_table(whole.take(order[part::n_parts]), folder / f"{part}.parquet")
-        yield part
-
-
 @pytest.mark.parametrize(
     ("name", "source", "last_written"),
     [
@@ -35,6 +24,7 @@ def deliveries(data_dir, table, inbox, n_parts):
         ("stream_daily_quality", "patient_records", "days"),
         ("stream_distinct_records", "coded_records", "records"),
         ("stream_current_status", "patient_updates", "counts"),
+        ("stream_upload_ingest", "site_uploads", "records"),
     ],
 )
 def test_a_stream_resumes_after_stops(spark, awkward_dir, tmp_path, name, source, last_written):
@@ -57,9 +47,11 @@ def test_rates_are_published_after_every_batch(spark, awkward_dir, tmp_path):
     list(deliveries(awkward_dir, "patient_records", tmp_path, 3))
     job = RateByAge(spark)
     stream = stream_table(spark, tmp_path, "patient_records", max_bytes_per_batch=1)
-    query = job.start(stream, processingTime="100 milliseconds")
-    query.processAllAvailable()
-    query.stop()
+    with mock.patch.object(job.output, "commits", wraps=job.output.commits) as listing:
+        query = job.start(stream, processingTime="100 milliseconds")
+        query.processAllAvailable()
+        query.stop()
+    assert listing.call_count == 1
     published = (job.output.read("rates", [commit]) for commit in job.output.commits())
     first, second, third = (sum(column_values(rates, "n_total")) for rates in published)
     assert 0 < first < second < third
@@ -79,15 +71,17 @@ def test_rows_that_are_sent_again_are_not_passed_on(spark, awkward_dir, tmp_path
         records.write.mode("append").parquet(f"{tmp_path}/coded_records.parquet")
         job.catch_up(stream_table(spark, tmp_path, "coded_records"))
     assert job.output.latest("records").isEmpty()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert "RocksDB" in read_text(spark, f"{job.output.folder}/_checkpoint/offsets/0")
     assert_matches_sql(job.result(), SQL["stream_distinct_records"], awkward_dir)
 
 
-def test_current_patients_and_their_counts_survive_snapshots(spark, awkward_dir, tmp_path):
+def test_current_patients_and_their_counts_survive_compaction(spark, awkward_dir, tmp_path):
     list(deliveries(awkward_dir, "patient_updates", tmp_path, 4))
-    job = CurrentStatus(spark, snapshot_every=2)
+    job = CurrentStatus(spark, n_buckets=2, max_parts=2)
     counts = job.catch_up(stream_table(spark, tmp_path, "patient_updates", max_bytes_per_batch=1))
     assert_matches_sql(counts, SQL["stream_current_status"], awkward_dir)
-    assert job.output.latest("snapshot").count() < job.output.accumulated("changes").count()
+    assert len(job.patients().inputFiles()) <= 4
     winners = """
         SELECT * EXCLUDE (update_id, op, changed_ts) FROM patient_updates
         WHERE id IS NOT NULL AND op IN ('upsert', 'delete')
