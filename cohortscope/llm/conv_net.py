@@ -8,7 +8,7 @@ import math
 import numpy as np
 import pyarrow as pa
 
-from cohortscope.llm.arrays import GOLDEN, bounds_of, mix, ranges, sigmoid
+from cohortscope.llm.arrays import GOLDEN, bounds_of, mix, ranges, rows_of, sigmoid
 from cohortscope.llm.words import NON_ALPHANUMERIC, Words
 
 ROW_BITS = 19
@@ -24,7 +24,7 @@ REACH = max(FILTER_WIDTHS)
 BATCH_DOCS = 32
 MIN_STEPS = 400
 DENSE_RATE = 0.01
-EMBEDDING_RATE = 1.0
+EMBEDDING_RATE = 0.5
 WORD_DROPOUT = 0.1
 PRIOR_DOCS = 10
 
@@ -64,21 +64,23 @@ class ConvNet:
         prior = math.log((weights @ labels + 1) / (weights @ (1 - labels) + 1))
         if len(np.unique(labels)) == 2:
             shares = _shares_among_copies(docs)
-            self.embeddings[:, 0] += _log_count_ratios(docs, labels, shares) / ROWS_PER_WORD
+            ratios, own_parts = _log_count_ratios(docs, labels, shares)
+            self.embeddings[:, 0] += ratios
             # Both classes are drawn equally often; the prior is added back afterwards.
             chances = shares / np.bincount(labels, shares)[labels] / 2
             n_steps = max(MIN_STEPS, epochs * len(docs) // BATCH_DOCS)
             batches = self._random.choice(len(docs), (n_steps, BATCH_DOCS), p=chances)
-            self._descend(docs, labels, batches)
+            self._descend(docs, own_parts, labels, batches)
         self.output_bias += prior
 
-    def _descend(self, docs: list[np.ndarray], labels: np.ndarray, batches: np.ndarray) -> None:
+    def _descend(self, docs: list, parts: list, labels: np.ndarray, batches: np.ndarray) -> None:
         layers = (self.filters, self.filter_bias, self.output, self.output_bias)
         moments = [np.zeros((2, *layer.shape)) for layer in layers]
         for step, batch in enumerate(batches, 1):
-            thinned = [docs[i][self._random.random(len(docs[i])) >= WORD_DROPOUT] for i in batch]
-            counts = np.array([len(doc) for doc in thinned])
-            slopes, rows, row_slopes = self.gradients(np.vstack(thinned), counts, labels[batch])
+            words, own = (np.concatenate([per_doc[i] for i in batch]) for per_doc in (docs, parts))
+            kept = self._random.random(len(words)) >= WORD_DROPOUT
+            counts = np.bincount(rows_of([len(docs[i]) for i in batch])[kept], minlength=len(batch))
+            slopes, rows, row_slopes = self.gradients(words[kept], counts, labels[batch], own[kept])
             np.subtract.at(self.embeddings, rows, EMBEDDING_RATE * row_slopes[:, None])
             rate = DENSE_RATE * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
             for layer, slope, (mean, square) in zip(layers, slopes, moments):
@@ -86,9 +88,11 @@ class ConvNet:
                 square += 0.001 * (slope**2 - square)
                 layer -= rate * mean / (np.sqrt(square) + 1e-8)
 
-    def gradients(self, rows: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> tuple:
+    def gradients(
+        self, rows: np.ndarray, counts: np.ndarray, labels: np.ndarray, own: np.ndarray | float = 0
+    ) -> tuple:
         """The mean log loss's slopes: for the four layers, and for the words in pooled windows."""
-        pooled, peaks, windows, word_at = self._pool(rows, counts)
+        pooled, peaks, windows, word_at = self._pool(rows, counts, own)
         errors = (sigmoid(pooled @ self.output + self.output_bias) - labels) / len(labels)
         at_peaks = errors[:, None] * self.output * (pooled > 0)
         filters = np.einsum("tf,tfw->fw", at_peaks, windows[peaks]) * self._in_width
@@ -97,14 +101,18 @@ class ConvNet:
         layers = (filters, at_peaks.sum(0), errors @ pooled, errors.sum(keepdims=True))
         return layers, rows[words[words >= 0]], at_words[words >= 0].astype(np.float32)
 
-    def _pool(self, rows: np.ndarray, counts: np.ndarray) -> tuple:
-        """Each filter's rectified maximum per text and where it lies, in zero-padded texts."""
+    def _pool(self, rows: np.ndarray, counts: np.ndarray, own: np.ndarray | float = 0) -> tuple:
+        """Each filter's rectified maximum per text and where it lies, in zero-padded texts.
+
+        `own` is what each word's log-count ratio owes to the label of the text itself.
+        """
         bounds = bounds_of(counts + REACH)
         places = ranges(bounds[:-1], counts)
         word_at = np.full(bounds[-1] + REACH, -1)
         word_at[places] = np.arange(len(rows))
         embedded = np.zeros((len(word_at), DIMENSIONS), np.float32)
         embedded[places] = sum(self.embeddings.take(column, axis=0) for column in rows.T)
+        embedded[places, 0] -= own
         windows = np.hstack([embedded[shift : shift - REACH] for shift in range(REACH)])
         responses = self.filters @ windows.T
         spans = zip(bounds[:-1].tolist(), np.maximum(counts, 1).tolist())
@@ -127,13 +135,19 @@ def _shares_among_copies(docs: list[np.ndarray]) -> np.ndarray:
     return 1 / sizes[group]
 
 
-def _log_count_ratios(docs: list[np.ndarray], labels: np.ndarray, shares: np.ndarray) -> np.ndarray:
+def _log_count_ratios(docs: list[np.ndarray], labels: np.ndarray, shares: np.ndarray) -> tuple:
     """How much each table row's presence raises the odds of label 1, shrunk for rare rows.
 
-    Max pooling teaches only the words that already win it, so training starts from these.
+    Max pooling teaches only the words that already win it, so training starts from these. The
+    second result is each document's own part in the ratios of its words. It is left out when the
+    network trains on that document, which then looks no more telling than a new one will.
     """
     totals = np.bincount(labels, shares)
     counts = np.repeat(PRIOR_DOCS * totals[:, None] / totals.sum(), 2**ROW_BITS, axis=1)
     for doc, label, share in zip(docs, labels, shares):
         counts[label, doc.ravel()] += share
-    return np.log(counts[1] / counts[0] * totals[0] / totals[1])
+    own_parts = [
+        (1 - 2 * label) * np.log1p(-share / counts[label, doc]).mean(1).astype(np.float32)
+        for doc, label, share in zip(docs, labels.tolist(), shares)
+    ]
+    return np.log(counts[1] / counts[0] * totals[0] / totals[1]) / ROWS_PER_WORD, own_parts
