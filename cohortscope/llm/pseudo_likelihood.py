@@ -144,7 +144,7 @@ def _split_vocabulary(counts: DataFrame, max_words: int) -> tuple[pa.Table, int]
 def _train_epoch(
     texts: DataFrame, start: WindowNet, vocabulary: pd.Index, mask_share: float, epoch: int
 ) -> WindowNet:
-    """Each row of weights moves by the mean of the tasks' changes, weighted by their steps on it."""
+    """Move each row of weights by the tasks' mean change, weighted by their steps on it."""
     changes = [f"change_{index}" for index in range(start.weights.shape[1])]
 
     def train_copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,8 @@
 """The operators applied to the tables of a data folder, each reporting on every document."""
 
+from collections.abc import Callable
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,15 +31,21 @@ N_SHARDS = 8
 BASE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
 
 
+def equivalent_sql(query: Callable) -> str:
+    """The DuckDB statement that gives a query's result, over views named like the tables."""
+    return (files(__package__) / f"{query.__name__}.sql").read_text(encoding="utf-8")
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as eight shards, and list each stored one with its size and checksum.
 
-    `grown_shard` is where it would lie if a ninth shard were appended.
+    A null text has no bytes. `grown_shard` is where it would lie if a ninth shard were appended.
     """
     stored = write_shards(read_table(spark, data_dir, "documents"), fresh_folder(spark), N_SHARDS)
+    content = F.ifnull("text", F.lit("")).cast("binary")
     manifest = {
-        "size": F.zeroifnull(F.octet_length("text")).cast("bigint") + 1,
-        "text_crc32": F.crc32(F.col("text").cast("binary")),
+        "size": F.length(content).cast("bigint") + 1,
+        "text_crc32": F.crc32(content),
         "law": F.lit("key"),
         "shard": F.col("shard"),
         "slot": F.col("slot"),
@@ -91,9 +100,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_items": F.size("item_ids").cast("bigint"),
         "items_sha256": F.sha2(F.array_join("item_ids", ","), 256),
     }
-    return find_contamination(docs, benchmark).select(
-        "doc_id", "n_words", "n_hit", *named(items), "contaminated", "longest_match"
-    )
+    found = find_contamination(docs, benchmark)
+    return found.select("doc_id", "n_words", "n_hit", *named(items), "contaminated")
 
 
 def line_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,5 +75,5 @@ def test_the_manifest_describes_the_stored_texts(spark, tmp_path):
     documents(spark, ODD_TEXTS).write.parquet(f"{tmp_path}/documents.parquet")
     for row, text in zip(by_id(shard_manifest(spark, str(tmp_path))), ODD_TEXTS, strict=True):
         assert row.size == len((text or "").encode()) + 1
-        assert row.text_crc32 == (None if text is None else zlib.crc32(text.encode()))
+        assert row.text_crc32 == zlib.crc32((text or "").encode())
         assert row.grown_shard in (row.shard, 8)
