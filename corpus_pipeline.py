@@ -2,8 +2,12 @@
 
 Each stage takes the documents that the one before it kept. All but the last return rows with the
 columns of their input; where a stage changes a text, it keeps `n_chars` right.
+
+As a job: spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from cohortscope.llm.quality_rules import apply_quality_rules
 from cohortscope.llm.queries import training_labels
 from cohortscope.llm.tokenizer import Tokenizer
 from cohortscope.runtime import fresh_folder
+from cohortscope.session import build_session
 from cohortscope.sources.tables import read_table
 
 
@@ -98,3 +103,9 @@ def _with_clean_text(judged: DataFrame, docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    run(build_session(), *sys.argv[1:])
