@@ -1,5 +1,7 @@
 """Helpers that decide where and when Spark computes an intermediate result."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -30,7 +32,8 @@ _SETTINGS_LOCK = threading.RLock()
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder on storage that every executor can reach.
 
-    It lies under `spark.checkpoint.dir`. Only a single-machine session may leave that unset.
+    It lies under `spark.checkpoint.dir`. Only a single-machine session may leave that unset; it
+    gets a new temporary folder, which is removed when the program ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
@@ -39,6 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
             if context.master.partition("[")[0] != "local":
                 raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="cohortscope-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
