@@ -17,14 +17,17 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cohortscope.llm.arrays import as_blobs, bounds_of, from_blobs, rows_of, runs
 from cohortscope.llm.frames import text_steps
 from cohortscope.llm.words import WHITESPACE, Words
 
-CELL = "row_block bigint, column_block bigint, keys binary, counts binary"
+MAX_BYTE = 255
+LEVELS_PER_DOUBLING = 8
+CELL = "row_block int, column_block int, keys binary, counts binary"
+ANSWER = "row_block int, column_block int, levels binary"
 ROW = "doc_id bigint, size bigint, digest binary, prefix array<bigint>, columns binary"
 
 
@@ -45,19 +48,19 @@ def incidence_rows(
     def count_columns(block: pa.Table) -> pa.Table:
         return _cells(block, _shingle_sets(block, shingle_words)[0], n_blocks)
 
-    def reduce_rows(block: pa.Table, cells: pa.Table) -> pa.Table:
+    def reduce_rows(block: pa.Table, answers: pa.Table) -> pa.Table:
         columns, sizes = _shingle_sets(block, shingle_words)
-        frequencies = _frequencies(columns, cells, n_blocks)
-        return _rows(block["doc_id"], columns, sizes, frequencies, min_percent)
+        return _rows(block["doc_id"], columns, sizes, _levels(columns, answers), min_percent)
 
-    row_block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
+    def one_task_per(block: str, rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(n_blocks, block).groupBy(block)
+
+    row_block = F.pmod(F.hash("doc_id", "text"), F.lit(n_blocks))
     # Both uses below read this one shuffle of the texts.
-    blocks = texts.withColumn("row_block", row_block).repartition(n_blocks, "row_block")
-    cells = blocks.groupBy("row_block").applyInArrow(count_columns, CELL)
-    by_column = cells.repartition(n_blocks, "column_block").groupBy("column_block")
-    totals = by_column.applyInArrow(_shared_totals, CELL).repartition(n_blocks, "row_block")
-    paired = blocks.groupBy("row_block").cogroup(totals.groupBy("row_block"))
-    return paired.applyInArrow(reduce_rows, ROW)
+    blocks = one_task_per("row_block", texts.withColumn("row_block", row_block))
+    cells = blocks.applyInArrow(count_columns, CELL)
+    answers = one_task_per("column_block", cells).applyInArrow(_rate_columns, ANSWER)
+    return blocks.cogroup(one_task_per("row_block", answers)).applyInArrow(reduce_rows, ROW)
 
 
 def _shingle_sets(block: pa.Table, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,64 +77,55 @@ def _shingle_sets(block: pa.Table, shingle_words: int) -> tuple[np.ndarray, np.n
     return np.concatenate(sets), np.concatenate(sizes)
 
 
-def _address(columns: np.ndarray, n_blocks: int) -> tuple[np.ndarray, np.ndarray]:
-    """A column's block, from its high half, and its key there, the low half.
+def _cells(block: pa.Table, columns: np.ndarray, n_blocks: int) -> pa.Table:
+    """A row block's distinct columns and their counts, in ascending order, by column block.
 
-    Columns with one address are counted together. That can only raise frequencies, and does so
-    alike for all rows, so it costs a few needless candidates but never a link.
+    The high half of a column gives its block, and the low half is its key there. Columns with one
+    block and key are counted together. That can only raise frequencies, and does so alike for all
+    rows, so it costs a few needless candidates but never a link.
     """
-    return ((columns >> 32) * n_blocks >> 32).view(np.int64), columns.astype(np.uint32)
-
-
-def _cells(block: pa.Table, columns: np.ndarray, n_blocks: int) -> pa.Table:
     distinct, counts = np.unique(columns, return_counts=True)
-    column_blocks, keys = _address(distinct, n_blocks)
+    column_blocks = ((distinct >> 32) * n_blocks >> 32).astype(np.int32)
     starts, lengths = runs(column_blocks)
     cells = {
         "row_block": pa.repeat(block["row_block"][0], len(starts)),
         "column_block": column_blocks[starts],
-        "keys": as_blobs(keys, lengths),
-        "counts": as_blobs(counts.astype(np.float32), lengths),
+        "keys": as_blobs(distinct.astype(np.uint32), lengths),
+        "counts": as_blobs(counts.clip(max=MAX_BYTE).astype(np.uint8), lengths),
     }
     return pa.table(cells)
 
 
-def _shared_totals(cells: pa.Table) -> pa.Table:
-    """A column block's cells with counts over the whole corpus, without those that are 1."""
+def _rate_columns(cells: pa.Table) -> pa.Table:
+    """Answer each key of a column block's cells with one byte: the logarithm of its total count.
+
+    Level 0 marks exactly the columns of a single row; the other levels only have to give an order.
+    """
     keys, lengths = from_blobs(cells["keys"], np.uint32)
     groups = pd.factorize(keys)[0]
-    totals = np.bincount(groups, from_blobs(cells["counts"], np.float32)[0])[groups]
-    is_shared = totals > 1
-    kept = np.bincount(rows_of(lengths)[is_shared], minlength=len(cells))
-    answered = {
-        "row_block": cells["row_block"],
-        "column_block": cells["column_block"],
-        "keys": as_blobs(keys[is_shared], kept),
-        "counts": as_blobs(totals[is_shared].astype(np.float32), kept),
-    }
-    return pa.table(answered).filter(kept > 0)
+    totals = np.bincount(groups, from_blobs(cells["counts"], np.uint8)[0])
+    levels = (LEVELS_PER_DOUBLING * np.log2(totals)).clip(max=MAX_BYTE).astype(np.uint8)
+    addresses = cells.select(["row_block", "column_block"])
+    return addresses.append_column("levels", as_blobs(levels[groups], lengths))
 
 
-def _frequencies(columns: np.ndarray, cells: pa.Table, n_blocks: int) -> np.ndarray:
-    keys, lengths = from_blobs(cells["keys"], np.uint32)
-    addresses = np.repeat(cells["column_block"].to_numpy(), lengths) << 32 | keys
-    totals = pd.Series(from_blobs(cells["counts"], np.float32)[0], addresses)
-    column_blocks, keys = _address(columns, n_blocks)
-    distinct = totals[~totals.index.duplicated()]
-    return distinct.reindex(column_blocks << 32 | keys, fill_value=1).to_numpy()
+def _levels(columns: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """The level of each entry of a row block, from the answers to its `_cells`."""
+    levels = from_blobs(answers.sort_by("column_block")["levels"], np.uint8)[0]
+    return levels[np.unique(columns, return_inverse=True)[1]]
 
 
 def _rows(
-    ids: pa.ChunkedArray, columns: np.ndarray, sizes: np.ndarray, counts: np.ndarray, percent: int
+    ids: pa.ChunkedArray, columns: np.ndarray, sizes: np.ndarray, levels: np.ndarray, percent: int
 ) -> pa.Table:
-    n_own = np.bincount(rows_of(sizes)[counts == 1], minlength=len(sizes))
+    n_own = np.bincount(rows_of(sizes)[levels == 0], minlength=len(sizes))
     n_prefix = sizes * (100 - percent) // 100 + 1
     may_link = (sizes > 0) & (n_own < n_prefix) & ids.is_valid().to_numpy()
     bounds = bounds_of(sizes)
     digests, prefixes, shared = ([None] * len(sizes) for _ in range(3))
     for row in np.flatnonzero(may_link):
         own = slice(bounds[row], bounds[row + 1])
-        rarest_first = columns[own][np.argsort(counts[own], kind="stable")]
+        rarest_first = columns[own][np.argsort(levels[own], kind="stable")]
         digests[row] = hashlib.blake2b(columns[own], digest_size=16).digest()
         prefixes[row] = rarest_first[n_own[row] : n_prefix[row]].view(np.int64)
         shared[row] = rarest_first[n_own[row] :].tobytes()
