@@ -39,9 +39,9 @@ def publish_dashboard(
     folder = fresh_folder(spark) if output_dir is None else output_dir
     table = OutputFolder(spark, f"{folder}/prepared")
     if not table.is_current(input_key):
-        survey = export.survey()
-        prepared = prepare_patients(export.records(survey.schema, keep_origin=True))
-        table.publish(input_key, prepared=prepared, malformed=survey.malformed(spark))
+        inferred = export.infer()
+        prepared = prepare_patients(export.records(inferred.schema, keep_origin=True))
+        table.publish(input_key, prepared=prepared, malformed=inferred.malformed(spark))
     sections = OutputFolder(spark, f"{folder}/sections")
     if not sections.is_current(input_key):
         builders = _sections(table.latest("prepared"))

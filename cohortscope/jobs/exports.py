@@ -43,10 +43,10 @@ def report_quality(export: CsvExport, output_dir: str | None = None) -> DataFram
     The lines that the report leaves out are counted in `malformed`.
     """
     require_columns(export.names, REQUIRED_COLUMNS)
-    spark, survey = export.lines.sparkSession, export.survey()
-    report = quality_report(prepare_patients(export.records(survey.schema)))
+    spark, inferred = export.lines.sparkSession, export.infer()
+    report = quality_report(prepare_patients(export.records(inferred.schema)))
     with OutputFolder(spark, output_dir).commit() as commit:
-        return commit.write_all(quality=report, malformed=survey.malformed(spark))[0]
+        return commit.write_all(quality=report, malformed=inferred.malformed(spark))[0]
 
 
 def report_file_quality(

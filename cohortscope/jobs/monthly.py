@@ -1,8 +1,6 @@
 """Stored monthly summaries that answer without the records they were made from."""
 
-from urllib.parse import unquote
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortscope.functions.expressions import month_start, named
@@ -42,8 +40,8 @@ class MonthlyRates:
         New files count whenever their records were received, and counted ones are never read again.
         One scan cuts the new records into `n_deliveries` by time of arrival and notes their counts
         and their files under `arrivals`; from there the deliveries are added one by one. Files may
-        only be added to the table: if a counted one is gone, its records might come again under
-        another name, so the table is refused.
+        only be added to the table: if a counted one is gone or has another length, its records
+        might come again, so the table is refused.
         """
         arrivals = OutputFolder(self.output.spark, f"{self.output.folder}/arrivals")
         is_first = arrivals.newest() is None
@@ -52,7 +50,7 @@ class MonthlyRates:
         files, records = _uncounted(arrivals, path)
         if files or is_first:
             arrivals.publish(
-                files=small_table(self.output.spark, [(file,) for file in files], "path string"),
+                files=small_table(self.output.spark, files, "path string, length bigint"),
                 counts=_count_cases(records, _delivery(records, n_deliveries)),
             )
             self._add_deliveries(arrivals)
@@ -120,19 +118,17 @@ def _count_cases(records: DataFrame, *keys: Column) -> DataFrame:
     return counted.groupBy(*keys, *_CELL).agg(*named(counts))
 
 
-def _uncounted(arrivals: OutputFolder, path: str) -> tuple[list[str], DataFrame]:
-    """The table's files that no arrival lists, and their records."""
+def _uncounted(arrivals: OutputFolder, path: str) -> tuple[list[Row], DataFrame]:
+    """The path and length of the table's files that no arrival lists, and their records."""
     spark = arrivals.spark
-    table = spark.read.parquet(path)
-    present = set(map(unquote, table.inputFiles()))
-    listed = arrivals.accumulated("files").collect() if arrivals.newest() else []
-    counted = {row.path for row in listed}
+    present = set(spark.read.format("binaryFile").load(path).select("path", "length").collect())
+    counted = set(arrivals.accumulated("files").collect() if arrivals.newest() else [])
     if gone := counted - present:
-        raise ValueError(f"{len(gone)} counted file(s) have left the table, such as {min(gone)}")
-    files, reader = sorted(present - counted), spark.read.schema(table.schema)
+        raise ValueError(f"counted files have changed or left the table, such as {min(gone).path}")
+    files, reader = sorted(present - counted), spark.read.schema(spark.read.parquet(path).schema)
     if not is_file(spark, path):
         reader = reader.option("basePath", path)
-    return files, reader.parquet(*map(literal_pattern, files))
+    return files, reader.parquet(*(literal_pattern(file.path) for file in files))
 
 
 def _delivery(records: DataFrame, n_deliveries: int) -> Column:

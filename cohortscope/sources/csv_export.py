@@ -47,7 +47,7 @@ class MalformedCsvWarning(UserWarning):
     """Some lines were no records and have been left out."""
 
 
-class Survey(NamedTuple):
+class Inference(NamedTuple):
     """What one pass over an export finds."""
 
     schema: StructType
@@ -219,10 +219,10 @@ class CsvExport:
     ) -> DataFrame:
         """The records with the schema's columns, found by name; text that doesn't fit is null.
 
-        Without a schema, a `survey` infers it. An `observation` counts `n_malformed` on the way.
+        Without a schema, one more pass infers it. An `observation` counts `n_malformed` on the way.
         """
         if schema is None:
-            schema = self.survey().schema
+            schema = self.infer().schema
         require_columns(self.names, schema.names)
         split, indexes = self._split_lines(), array_of(map(self.names.index, schema.names))
         if observation is not None:
@@ -256,12 +256,12 @@ class CsvExport:
         columns = self._field_counts().where(F.col("position") > 0)
         return columns.select("position", name, "data_type", "non_null", "non_numeric")
 
-    def survey(self) -> Survey:
+    def infer(self) -> Inference:
         """Find the `column_types` and count the malformed lines, warning if there are any."""
         malformed, *columns = sorted(self._field_counts().collect())
         warn_of_malformed(malformed.non_null)
         types = (INFERRED_TYPES[row.data_type] for row in columns)
-        return Survey(StructType(list(map(StructField, self.names, types))), malformed.non_null)
+        return Inference(StructType(list(map(StructField, self.names, types))), malformed.non_null)
 
     def _field_counts(self) -> DataFrame:
         """The type and counts at each `position`. A malformed line is one field at position 0."""

@@ -61,8 +61,8 @@ class KeyedTable:
         if full := full and full & self._touched(rows, len(parts)):
             older = self._read((bucket, parts[bucket]) for bucket in full)
             rows = latest_per_key(rows.unionByName(older), self.key, self.version)
-        bucketed = rows.repartition(len(parts), self.key)
-        commit.write(self.name, bucketed.withColumn("bucket", self._bucket(len(parts))), "bucket")
+        bucketed = rows.withColumn("bucket", self._bucket(len(parts)))
+        commit.write(self.name, bucketed.repartitionById(len(parts), "bucket"), "bucket")
         written = set(list_names(self.output.spark, commit.path(self.name)))
         for bucket, own in enumerate(parts):
             if f"bucket={bucket}" in written:
@@ -79,8 +79,8 @@ class KeyedTable:
         return first.join(later, self.key, "left_anti").unionByName(changed)
 
     def _bucket(self, n_buckets: int) -> Column:
-        # The hash that `repartition` uses, so that each task writes one bucket.
-        return F.pmod(F.hash(self.key), F.lit(n_buckets))
+        # As text, a key finds its bucket whichever integer type a feed gives it.
+        return F.pmod(F.hash(F.col(self.key).cast("string")), F.lit(n_buckets))
 
     def _touched(self, rows: DataFrame, n_buckets: int) -> set[int]:
         return {bucket for (bucket,) in rows.select(self._bucket(n_buckets)).distinct().collect()}

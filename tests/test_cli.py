@@ -56,6 +56,7 @@ def test_arriving_files_are_read_by_their_own_headers_however_old(run, tmp_path)
         "turned [1].csv": "ap_lo,ap_hi,gluc,cholesterol,gender,age,pulse\n80,120,1,1,2,9,70",
         "100% lacking.csv": "age,gender\n5,1",
     }
+    assert run("ingest", inbox, tmp_path / "lines").isEmpty()
     for years, (name, text) in enumerate(texts.items()):
         (inbox / name).write_text(text)
         os.utime(inbox / name, (0, time.time() - years * 365 * 86_400))

@@ -14,13 +14,14 @@ from cohortscope.operators.components import connected_components
 from cohortscope.operators.correlation import correlation_matrix
 from cohortscope.operators.ordering import with_position, with_running_totals
 from cohortscope.operators.roc import roc_summary
+from cohortscope.operators.salting import lookup_join
 from cohortscope.operators.sequences import with_previous
 from cohortscope.operators.trimming import trimmed_ranges
 from cohortscope.patients import histories
 from cohortscope.patients.vocabulary import GENDER_LABELS, MEASUREMENTS
 from cohortscope.plans.catalog import equivalent_sql, named_queries
 from cohortscope.plans.inputs import raw_records
-from cohortscope.runtime import small_table
+from cohortscope.runtime import session_settings, small_table
 from tests.helpers import age_band, assert_matches_sql, assert_same_rows, rows, table_rows
 
 QUERIES = named_queries()
@@ -84,6 +85,18 @@ def test_components_of_long_chains_and_large_hubs(spark, rows_per_task):
     assert rows(found) == sorted(smallest_connected(edges).items())
 
 
+def test_a_lookup_that_is_not_broadcast_spreads_a_hot_key(spark, many_partitions):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    lookup = spark.range(3000).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        table = spark.range(6000).select("id", key)
+        joined = lookup_join(table, lookup, ["key"], "id", 64, "left", max_broadcast=0)
+        found = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.id for row in found) == list(range(6000))
+    assert all(row.found == (-row.key if row.key < 3000 else None) for row in found)
+    assert max(Counter(row.task for row in found if row.key == 0).values()) < 600
+
+
 @pytest.mark.parametrize(
     ("folder", "rows_per_task"),
     [("medium_dir", 10**6), ("awkward_dir", 20), ("empty_dir", 10**6)],

@@ -118,10 +118,10 @@ def test_expected_cases_follow_a_site_s_mix(records):
 
 def test_sources_are_reconciled_by_meaning_and_not_by_code(records):
     registry = records({"id": 1}, {"id": 2}, {"id": 2, "gender": 2}, {"id": 3})
-    survey = records({"id": 1, "gender": 2}, {"id": 2, "gender": 9}, {"id": 4})
+    answers = records({"id": 1, "gender": 2}, {"id": 2, "gender": 9}, {"id": 4})
     crossed = encodings.reconcile_sources(
         encodings.harmonize(registry, encodings.REGISTRY),
-        encodings.harmonize(survey, encodings.QUESTIONNAIRE),
+        encodings.harmonize(answers, encodings.QUESTIONNAIRE),
     )
     assert rows(crossed.where("field = 'gender'").drop("field")) == [
         ("Feminino", "Feminino", 1),
