@@ -3,6 +3,9 @@
 Each stage takes the documents that the one before it kept. All but the last return rows with the
 columns of their input; where a stage changes a text, it keeps `n_chars` right.
 
+Every stage works on whole texts of any length and gives no rows for no rows. Other columns may be
+null and may have any name, also that of an operator's result.
+
 As a job: spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
@@ -99,10 +102,11 @@ def _unboxed(docs: DataFrame) -> list:
 
 
 def _with_clean_text(judged: DataFrame, docs: DataFrame) -> DataFrame:
-    cleaned = judged.withColumn("text", F.col("clean_text")).select(*_unboxed(docs))
-    if "n_chars" not in docs.columns:
-        return cleaned
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    box, clean = F.col("box"), F.col("clean_text")
+    if "n_chars" in docs.columns:
+        n_chars = F.length(clean).cast(docs.schema["n_chars"].dataType)
+        box = F.when(clean != F.col("text"), box.withField("n_chars", n_chars)).otherwise(box)
+    return judged.withColumns({"text": clean, "box": box}).select(*_unboxed(docs))
 
 
 if __name__ == "__main__":
