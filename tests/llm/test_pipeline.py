@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from cohortscope.runtime import small_table
-from tests.llm.corpus import by_id, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, by_id, prose, with_clashes
 
 N_CLEAN = 60
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -59,6 +59,21 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, tabl
     assert {row.doc_id for row in pieces.collect()} == final
 
 
+@pytest.mark.parametrize(
+    ("stage", "n_rows"),
+    [
+        (corpus_pipeline.clean_lines, 0),
+        (corpus_pipeline.keep_one_of_each_group, len(ODD_TEXTS)),
+        (corpus_pipeline.remove_benchmark_passages, 2 * len(ODD_TEXTS)),
+    ],
+)
+def test_later_stages_take_odd_rows_too(spark, tmp_path, tables, stage, n_rows):
+    tables[0]["benchmark"].write.parquet(f"{tmp_path}/benchmark.parquet")
+    odd = [(i, text, None, None, None) for i, text in enumerate(ODD_TEXTS)]
+    kept = stage(spark, small_table(spark, odd * 2, DOCUMENTS), str(tmp_path)).collect()
+    assert len(kept) == n_rows and set(map(tuple, kept)) <= set(odd)
+
+
 def test_empty_tables_pass_through_every_stage(spark, tmp_path, tables):
     for name, table in tables[0].items():
         table.limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
