@@ -28,7 +28,7 @@ MAX_BYTE = 255
 LEVELS_PER_DOUBLING = 8
 CELL = "row_block int, column_block int, keys binary, counts binary"
 ANSWER = "row_block int, column_block int, levels binary"
-ROW = "doc_id bigint, size bigint, digest binary, prefix array<bigint>, columns binary"
+ROW = "doc_id long, size long, digest binary, prefix array<long>, columns array<long>, rarity long"
 
 
 def incidence_rows(
@@ -36,9 +36,10 @@ def incidence_rows(
 ) -> DataFrame:
     """One row per document, with the `size` of its shingle set.
 
-    A document that may have links also has a `digest` of its set, the `columns` that it shares with
-    any other, as packed 64-bit hashes, and the shared ones among its `prefix`. Otherwise these are
-    null. A block holds about `block_bytes` of text, whatever the size of the corpus.
+    A document that may have links also has the `columns` that it shares with any other, the shared
+    ones among its `prefix`, and a `digest` of its columns and size, which is all that its links
+    depend on. Otherwise these are null. `rarity`, from 0 to 255, is lowest for the most typical of
+    many near copies. A block holds about `block_bytes` of text, whatever the size of the corpus.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     total_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
@@ -123,17 +124,19 @@ def _rows(
     may_link = (sizes > 0) & (n_own < n_prefix) & ids.is_valid().to_numpy()
     bounds = bounds_of(sizes)
     digests, prefixes, shared = ([None] * len(sizes) for _ in range(3))
+    rarities = np.full(len(sizes), MAX_BYTE)
     for row in np.flatnonzero(may_link):
-        own = slice(bounds[row], bounds[row + 1])
-        rarest_first = columns[own][np.argsort(levels[own], kind="stable")]
-        digests[row] = hashlib.blake2b(columns[own], digest_size=16).digest()
-        prefixes[row] = rarest_first[n_own[row] : n_prefix[row]].view(np.int64)
-        shared[row] = rarest_first[n_own[row] :].tobytes()
+        rarest_first = bounds[row] + np.argsort(levels[bounds[row] : bounds[row + 1]], stable=True)
+        shared[row] = columns[rarest_first[n_own[row] :]].view(np.int64)
+        prefixes[row] = shared[row][: n_prefix[row] - n_own[row]]
+        digests[row] = hashlib.blake2b(np.append(shared[row], sizes[row]), digest_size=16).digest()
+        rarities[row] -= round(levels[rarest_first[: n_prefix[row]]].mean())
     rows = {
         "doc_id": ids,
         "size": sizes,
         "digest": pa.array(digests, pa.binary()),
         "prefix": pa.array(prefixes, pa.list_(pa.int64())),
-        "columns": pa.array(shared, pa.binary()),
+        "columns": pa.array(shared, pa.list_(pa.int64())),
+        "rarity": rarities,
     }
     return pa.table(rows)

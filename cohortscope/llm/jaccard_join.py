@@ -3,79 +3,82 @@
 The matrix times its transpose holds the overlap of every two documents. Only the blocks of that
 product are computed in which the set sizes leave a link possible:
 
-1. Rows that can't reach the threshold are discarded (see `incidence`), and equal rows become one.
-2. Two linked rows share a prefix column. The first row with a column in its prefix is the column's
-   leader, and a leader's block holds every row with a prefix column that it leads.
-3. A block's product is cut into tiles of bounded size, which are dealt over the cluster. A tile
-   accumulates overlaps, discards the pairs below the bound for their sizes, and returns only each
-   row's number of links and a spanning forest. Pairs never leave the task.
-
-The arithmetic for n different texts that all resemble each other grows with n squared, since every
-link is counted. Exact copies cost nothing of the kind.
+1. Rows that can't reach the threshold are discarded (see `incidence`). Rows of one size that differ
+   only in shingles of their own, like copies of a page with different serial numbers, become one.
+2. The other rows are gathered into blocks by their rarest columns, and each block's product is cut
+   into tiles of bounded size, which are dealt over the cluster (see `product_blocks`).
+3. A tile accumulates overlaps, discards the pairs below the bound for their sizes, and returns only
+   each row's number of links and a spanning forest. Pairs never leave the task.
 """
 
-import math
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.functions.expressions import column
-from cohortscope.llm.arrays import from_blobs, from_lists, rows_of
-from cohortscope.llm.frames import shuffle_partitions
+from cohortscope.llm.arrays import from_lists, rows_of
 from cohortscope.llm.incidence import incidence_rows
+from cohortscope.llm.product_blocks import MIN_SIDE_ROWS, block_members, tiles
 from cohortscope.llm.sparse_product import Block, overlap_counts
 from cohortscope.operators.components import connected_components
-from cohortscope.operators.salting import lookup_join, with_group_aggregates
-from cohortscope.runtime import materialize
+from cohortscope.operators.salting import lookup_join
+from cohortscope.runtime import ROWS_PER_TASK, materialize, shuffle_partitions
 
-# The size of one side of a tile: what its memory allows, and the least that is worth a task.
-MAX_SIDE_ROWS = 2048
-MAX_SIDE_ENTRIES = 1_000_000
-MIN_SIDE_ROWS = 128
+# A row's number has its rarity above these bits, which Spark's ids for two million partitions fill.
+ID_BITS = 54
+
+Numbers = TypeVar("Numbers", Column, np.ndarray)
 
 
 def jaccard_join(
-    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, block_bytes: int = 8 * 1024**2
+    docs: DataFrame,
+    shingle_words: int = 5,
+    min_percent: int = 80,
+    count_links: bool = True,
+    block_bytes: int = 8 * 1024**2,
 ) -> DataFrame:
-    """One row per input row: `doc_id, n_shingles, component_id, n_links`.
+    """One row per input row: `doc_id, n_shingles, component_id` and, if counted, `n_links`.
 
     Words are separated by ASCII white space, with A to Z in lower case. A document's set holds its
     distinct runs of `shingle_words` words, known by 64-bit hashes; a shorter text is one shingle.
     Two documents are linked if their intersection is at least `min_percent` of their union.
     `component_id` is the smallest id that links lead to, the document's own included.
 
+    Near copies that are linked with their most typical one are thereby in one component, and aren't
+    compared further. To `count_links`, that is spared only to those within half the distance, which
+    the triangle inequality links with each other. Each of the rest meets its whole block.
+
     A text that is null or has no words is linked with nothing; so is a row with a null id, whose
     component is null. Texts of any length are compared whole. Repeated rows are linked copies, and
     rows with one id are in one component. Other columns are ignored.
     """
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("shingle_words must be positive and min_percent from 1 to 100")
-    n_tasks = shuffle_partitions(docs)
+    n_tasks = shuffle_partitions(docs.sparkSession)
     rows = materialize(incidence_rows(docs, shingle_words, min_percent, block_bytes))
     sets = materialize(_distinct_sets(rows))
-    links = materialize(_multiply(_tiles(sets, n_tasks), min_percent))
+    core_permille = 5 * (100 + min_percent) if count_links else 10 * min_percent
+    members = block_members(sets, core_permille, n_tasks)
+    in_tiles = _multiply(tiles(members, sets, n_tasks), min_percent)
+    links = materialize(in_tiles.union(_core_links(members)))
 
-    edges_per_task = max(MIN_SIDE_ROWS, links.count() // n_tasks)
-    partners = links.groupBy("row").agg(F.sum("n_links").alias("n_others"))
-    per_set = sets.join(partners, "row", "left").select(
-        "digest",
-        F.col("doc_id").alias("node"),
-        (F.col("copies") - 1 + F.zeroifnull("n_others")).alias("n_links"),
-    )
     narrow = rows.select("doc_id", "size", "digest")
-    members = materialize(lookup_join(narrow, per_set, ["digest"], "doc_id", n_tasks, "left"))
-
-    edges = members.select("doc_id", "node").union(links.select("doc_id", "root"))
-    components = connected_components(edges, "doc_id", "node", edges_per_task)
-    return members.join(components.toDF("doc_id", "component"), "doc_id", "left").select(
+    per_set = _linked_sets(sets, links, min_percent)
+    found = materialize(lookup_join(narrow, per_set, ["digest"], "doc_id", n_tasks, "left"))
+    edges = found.select("doc_id", "node").union(links.select("doc_id", "root"))
+    edges_per_task = max(MIN_SIDE_ROWS, links.count() // n_tasks)
+    components = connected_components(edges, "doc_id", "node", min(edges_per_task, ROWS_PER_TASK))
+    result = found.join(components.toDF("doc_id", "component"), "doc_id", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.ifnull("component", "doc_id").alias("component_id"),
         F.zeroifnull("n_links").alias("n_links"),
     )
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -85,45 +88,39 @@ def drop_near_duplicates(
 
     A row that repeats both the id and the text of another goes too. Rows with a null id stay.
     """
-    joined = jaccard_join(docs, shingle_words, min_percent)
+    joined = jaccard_join(docs, shingle_words, min_percent, count_links=False)
     surplus = joined.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     firsts = docs.join(surplus, "doc_id", "left_anti").select(*map(column, docs.columns))
     return firsts.dropDuplicates(["doc_id", "text"])
 
 
 def _distinct_sets(rows: DataFrame) -> DataFrame:
-    """Each set that may have links, with its first document, its `copies` and a `row` number."""
-    alike = [F.first(name).alias(name) for name in ("size", "prefix", "columns")]
+    """Each set that may have links, with its first document, its `copies` and a `row` number.
+
+    The most typical sets get the lowest numbers, and so become the leaders of blocks.
+    """
+    alike = [F.first(name).alias(name) for name in ("size", "prefix", "columns", "rarity")]
     copies = rows.where(F.col("digest").isNotNull()).groupBy("digest")
     sets = copies.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *alike)
-    return sets.withColumn("row", F.monotonically_increasing_id())
-
-
-def _tiles(sets: DataFrame, n_tasks: int) -> DataFrame:
-    """Each set once for each of its tiles: the `low` and `high` parts of a `leader`'s block."""
-    postings = sets.select("row", "size", F.explode("prefix").alias("column"))
-    leader = {"leader": F.col("row")}
-    led = with_group_aggregates(postings, ["column"], F.min, leader, "row", n_tasks)
-    leaders = led.groupBy("row", "size").agg(F.collect_set("leader").alias("leaders"))
-    members = materialize(leaders).withColumn("leader", F.explode("leaders"))
-
-    n_rows, first = F.count("*"), F.array_min("leaders")
-    for_memory = F.ceil(F.greatest(n_rows / MAX_SIDE_ROWS, F.sum("size") / MAX_SIDE_ENTRIES))
-    for_balance = F.least(F.ceil(n_rows / MIN_SIDE_ROWS), F.lit(math.isqrt(2 * n_tasks)))
-    # A block adds nothing if all its rows also lie in one earlier block.
-    is_covered = (F.min(first) == F.max(first)) & (F.min(first) < F.col("leader"))
-    n_parts = F.when((n_rows > 1) & ~is_covered, F.greatest(for_memory, for_balance))
-    blocks = members.groupBy("leader").agg(n_parts.alias("n_parts")).dropna()
-
-    placed = lookup_join(members.drop("size"), blocks, ["leader"], "row", n_tasks)
-    placed = placed.join(sets.drop("digest", "prefix"), "row")
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-    part = F.pmod(F.xxhash64("row"), "n_parts")
-    low, high = F.least(part, "other"), F.greatest(part, "other")
-    # A block's tiles go to consecutive tasks.
-    task = F.pmod(F.hash("leader") + F.shiftright(high * (high + 1), 1) + low, F.lit(n_tasks))
-    tiles = placed.withColumns({"part": part, "low": low, "high": high, "task": task.cast("int")})
-    return tiles.drop("n_parts", "other").repartitionById(n_tasks, "task")
+    number = F.shiftleft("rarity", ID_BITS) + F.monotonically_increasing_id()
+    return sets.withColumn("row", number).drop("rarity")
+
+
+def _core_links(members: DataFrame) -> DataFrame:
+    """What the tiles would have said of the pairs within a core."""
+    settled = F.col("settled")
+    cores = members.where(F.col("is_settled") & (settled["group"] == F.col("leader")))
+    return cores.select("row", "doc_id", settled["root"], settled["copies"] - F.col("copies"))
+
+
+def _linked_sets(sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """Each `digest` whose documents have links, with their first as `node` and their `n_links`."""
+    partners = links.groupBy("row").agg(F.sum("n_links").alias("n_others"))
+    are_alike = _reaches(F.size("columns").cast("bigint"), 2 * F.col("size"), percent)
+    n_own = F.when(are_alike, F.col("copies") - 1).otherwise(0).alias("n_own")
+    own = sets.select("row", "digest", F.col("doc_id").alias("node"), n_own)
+    n_links = (F.col("n_own") + F.zeroifnull("n_others")).alias("n_links")
+    return own.join(partners, "row", "left").select("digest", "node", n_links).where("n_links > 0")
 
 
 def _multiply(tiles: DataFrame, min_percent: int) -> DataFrame:
@@ -152,7 +149,7 @@ def _linked(left: pa.Table, right: pa.Table, percent: int) -> np.ndarray:
         return np.zeros((0, 0), bool)
 
     def shingles(side: pa.Table) -> Block:
-        columns, lengths = from_blobs(side["columns"], np.int64)
+        columns, lengths = from_lists(side["columns"])
         return Block(len(side), rows_of(lengths), columns)
 
     def earlier_blocks(side: pa.Table) -> Block:
@@ -161,11 +158,16 @@ def _linked(left: pa.Table, right: pa.Table, percent: int) -> np.ndarray:
         return block.entries(leaders < side["leader"][0].as_py())
 
     sizes = np.add.outer(left["size"].to_numpy(), right["size"].to_numpy())
-    linked = (100 + percent) * overlap_counts(shingles(left), shingles(right)) >= percent * sizes
+    linked = _reaches(overlap_counts(shingles(left), shingles(right)), sizes, percent)
     linked &= overlap_counts(earlier_blocks(left), earlier_blocks(right)) == 0
     return np.triu(linked, 1) if left["part"][0] == right["part"][0] else linked
 
 
+def _reaches(overlap: Numbers, summed_sizes: Numbers, percent: int) -> Numbers:
+    """Whether the overlap of two sets meets the bound that their sizes set."""
+    return (100 + percent) * overlap >= percent * summed_sizes
+
+
 def _roots(ends: np.ndarray, n_nodes: int) -> np.ndarray:
     """The smallest node that the edges connect each node with."""
     roots = np.arange(n_nodes, dtype=np.int32)

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from cohortscope.llm import jaccard_join as joins
+from cohortscope.llm import product_blocks
 from cohortscope.llm.sparse_product import Block, overlap_counts
 from cohortscope.runtime import small_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower, spaced_words, with_clashes, words
@@ -40,12 +41,16 @@ def edited(rng: random.Random, original: list[str], n_edits: int) -> list[str]:
 @pytest.fixture(scope="module")
 def texts():
     rng = random.Random(0)
-    hot, passage, stream = words(rng, 90), words(rng, 60), words(rng, 200)
+    hot, passage, stream = words(rng, 150), words(rng, 60), words(rng, 200)
     originals = [words(rng, rng.randint(1, 120)) for _ in range(40)]
-    corpus = [edited(rng, hot, rng.randint(0, 3)) for _ in range(200)]
+    corpus = [edited(rng, hot, rng.randint(0, 5)) for _ in range(200)]
     corpus += [edited(rng, text, rng.randint(0, 3)) for text in originals for _ in range(4)]
     corpus += [passage + words(rng, rng.randint(0, 25)) for _ in range(40)]
     corpus += [stream[start : start + 100] for start in range(0, 100, 4)]
+    # Forms with a serial number. At 0.9, the short ones can be linked only through a blank one.
+    for length, n_blank in [(12, 0), (13, 1), (60, 0)]:
+        form = words(rng, length)
+        corpus += [[*form, f"no{length}-{serial}"] for serial in range(10)] + [form] * n_blank
     corpus = [*map(" ".join, corpus), *ODD_TEXTS, *ODD_TEXTS, "ONE", "TWO\n\twords"]
     return rng.sample(corpus, len(corpus))
 
@@ -57,12 +62,29 @@ def test_the_block_product_equals_the_dense_one():
     assert np.array_equal(overlap_counts(*blocks), left.astype(int) @ right.T)
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
-def test_components_and_link_counts_equal_brute_force(spark, monkeypatch, texts, size, percent):
-    monkeypatch.setattr(joins, "MAX_SIDE_ROWS", 16)
+@pytest.mark.parametrize(("size", "percent", "counted"), [(3, 90, True), (5, 80, False)])
+def test_results_equal_brute_force(spark, monkeypatch, texts, size, percent, counted):
+    monkeypatch.setattr(product_blocks, "MAX_SIDE_ROWS", 16)
+    monkeypatch.setattr(product_blocks, "MIN_SIDE_ROWS", 3)
     docs = with_clashes(documents(spark, texts), "size", "row", "digest", "row_block", "n_links")
-    joined = joins.jaccard_join(docs, size, percent, block_bytes=40_000)
-    assert list(map(tuple, by_id(joined))) == all_pairs(texts, size, percent)
+    joined = joins.jaccard_join(docs, size, percent, counted, block_bytes=40_000)
+    expected = [row[: 3 + counted] for row in all_pairs(texts, size, percent)]
+    assert list(map(tuple, by_id(joined))) == expected
+
+
+def test_a_flood_of_near_copies_is_counted_without_multiplying_it_with_itself(spark, monkeypatch):
+    rng, n, tiled = random.Random(1), 1500, []
+    original = words(rng, 500)
+    docs = documents(spark, [" ".join(edited(rng, original, i % 4)) for i in range(n)])
+
+    def watched_tiles(*arguments):
+        tiled.append(product_blocks.tiles(*arguments))
+        return tiled[0]
+
+    monkeypatch.setattr(joins, "tiles", watched_tiles)
+    joined = joins.jaccard_join(docs).collect()
+    assert {(row.component_id, row.n_links) for row in joined} == {(0, n - 1)}
+    assert tiled[0].count() < n
 
 
 def test_the_threshold_itself_links_and_odd_ids_have_defined_results(spark):
