@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.llm.arrays import GOLDEN
-from cohortscope.llm.frames import let, per_text, unused_name, with_fields
+from cohortscope.llm.batches import per_text
+from cohortscope.llm.frames import let, unused_name, with_fields
 from cohortscope.llm.suffix_automaton import NO_STATE, SuffixAutomaton
 from cohortscope.llm.words import NON_ALPHANUMERIC, Words
 from cohortscope.operators.ordering import with_running_totals
@@ -57,7 +58,7 @@ def find_contamination(
 
     Null and empty texts have no words, and stay as they are. An item with a null id hits but isn't
     named; a repeated item counts once. Texts of any length are searched whole, and repeated rows
-    alike. Columns with these names are replaced.
+    alike. Columns with these names are replaced. No documents give no rows, and no items no hits.
 
     An automaton holds at most `max_bytes_per_pass` of item text plus one item. A larger benchmark
     takes several passes over the documents, with the same result.

@@ -1,46 +1,11 @@
-"""Attaching per-text results to a table, whatever other columns it has."""
+"""Attaching results to a table, whatever other columns it has, and computing each just once."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from cohortscope.functions.expressions import computed_once
-from cohortscope.llm.arrays import slices
-
-# Text that a task works on at once: small enough for the processor's caches.
-BYTES_PER_STEP = 512 * 1024
-
-
-def text_steps(texts: pa.Array) -> Iterator[pa.Array]:
-    """Whole texts in batches cut by bytes, so that memory doesn't follow their number."""
-    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
-    return (texts[rows] for rows in slices(sizes, BYTES_PER_STEP))
-
-
-def per_text(compute: Callable[[pa.Array], Mapping], ddl: str) -> Column:
-    """A struct of the fields `ddl`, which `compute` returns by name for a batch of `text`.
-
-    Only the text crosses into Python; the other columns stay in the JVM and can be pruned.
-    """
-    schema = StructType.fromDDL(ddl)
-    fields = list(to_arrow_type(schema))
-
-    def step(texts: pa.Array) -> pa.Array:
-        values = compute(texts)
-        columns = [pa.array(values[field.name], field.type) for field in fields]
-        return pa.StructArray.from_arrays(columns, fields=fields)
-
-    @F.arrow_udf(schema)
-    def in_steps(texts: pa.Array) -> pa.Array:
-        steps = [step(some) for some in text_steps(texts)]
-        return pa.chunked_array(steps, pa.struct(fields)).combine_chunks()
-
-    return in_steps(F.col("text").cast("string"))
 
 
 def with_fields(df: DataFrame, record: Column) -> DataFrame:
@@ -62,8 +27,3 @@ def unused_name(df: DataFrame, name: str) -> str:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` evaluated once, even if `body` uses it inside a loop."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def shuffle_partitions(df: DataFrame) -> int:
-    """Over how many tasks the session spreads a shuffle."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

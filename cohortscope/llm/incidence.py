@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cohortscope.llm.arrays import as_blobs, bounds_of, from_blobs, rows_of, runs
-from cohortscope.llm.frames import text_steps
+from cohortscope.llm.batches import text_steps
 from cohortscope.llm.words import WHITESPACE, Words
 
 MAX_BYTE = 255

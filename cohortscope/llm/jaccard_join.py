@@ -54,7 +54,7 @@ def jaccard_join(
 
     A text that is null or has no words is linked with nothing; so is a row with a null id, whose
     component is null. Texts of any length are compared whole. Repeated rows are linked copies, and
-    rows with one id are in one component. Other columns are ignored.
+    rows with one id are in one component. Other columns are ignored. An empty table gives no rows.
     """
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("shingle_words must be positive and min_percent from 1 to 100")

@@ -18,7 +18,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortscope.llm.frames import per_text, with_fields
+from cohortscope.llm.batches import per_text
+from cohortscope.llm.frames import with_fields
 from cohortscope.llm.words import NON_ALPHANUMERIC, Words
 
 SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -87,7 +88,7 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
     - `score` is the best match's share of unedited characters, or 0 without one.
 
     Null and empty texts have no words and no findings. Texts of any length are searched whole, and
-    repeated rows alike. Columns with these names are replaced.
+    repeated rows alike. Columns with these names are replaced. An empty table gives no rows.
     """
     findings = F.col("findings")
     closeness = F.transform(findings, lambda match: 1 - match.edits / F.length(match.phrase))

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from cohortscope.functions.expressions import column, named
 from cohortscope.llm.arrays import ranges, rows_of
-from cohortscope.llm.frames import per_text
+from cohortscope.llm.batches import per_text
 from cohortscope.llm.tokenizer import Tokenizer
 from cohortscope.runtime import materialize
 
@@ -47,7 +47,7 @@ def pack_documents(
 
     A null source or cluster conflicts with nothing, and a null id is packed like any other. A null
     or empty text is its end-of-text token alone. Repeated rows are all packed, and told apart by
-    `copy`. Other columns are ignored.
+    `copy`. Other columns are ignored, and an empty table gives no rows.
     """
     if capacity < 1 or docs_per_pool < 1:
         raise ValueError("capacity and docs_per_pool must be positive")
@@ -67,9 +67,9 @@ def pack_documents(
     items = sizes.groupBy(*sizes.columns).count().select(*sizes.columns, copies)
 
     n_pools = max(1, math.ceil(sizes.count() / docs_per_pool))
-    pool = F.pmod(F.xxhash64("doc_id", "text_hash", "copy"), F.lit(n_pools))
+    pool = F.pmod(F.xxhash64("doc_id", "text_hash", "copy"), F.lit(n_pools)).cast("int")
     schema = StructType([*items.schema, *StructType.fromDDL(PLACEMENT)]).toNullable()
-    pools = items.withColumn("pool", pool).repartition(n_pools, "pool").groupBy("pool")
+    pools = items.withColumn("pool", pool).repartitionById(n_pools, "pool").groupBy("pool")
     return pools.applyInArrow(lambda table: _pack_pool(table, capacity), schema)
 
 

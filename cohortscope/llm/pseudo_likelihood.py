@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.llm.arrays import as_lists
-from cohortscope.llm.frames import per_text, text_steps, with_fields
+from cohortscope.llm.batches import per_text, text_steps
+from cohortscope.llm.frames import with_fields
 from cohortscope.llm.window_net import WindowNet
 from cohortscope.llm.words import NON_ALPHANUMERIC, Words
 from cohortscope.runtime import materialize
@@ -74,7 +75,7 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     Tokens are runs of letters, digits and characters beyond ASCII, with A to Z in lower case. Every
     token of a text of any length is scored, also one that the model never saw. A null or empty text
     has none, log-likelihood 0 and a null perplexity. Null and repeated ids keep their own rows, and
-    other columns are ignored.
+    other columns are ignored. An empty table gives no rows.
     """
     net, vocabulary = model.net, model.vocabulary
 

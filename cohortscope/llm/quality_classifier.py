@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cohortscope.llm.additive_model import AdditiveModel
 from cohortscope.llm.arrays import as_lists
-from cohortscope.llm.frames import per_text, with_fields
+from cohortscope.llm.batches import per_text
+from cohortscope.llm.frames import with_fields
 from cohortscope.llm.labelled import binary_labels, draw_sample
 from cohortscope.llm.text_features import FEATURES, text_features
 
@@ -40,7 +41,8 @@ def score_quality(docs: DataFrame, model: AdditiveModel, threshold: float = 0.3)
     """Add `score`, the probability of good quality, and `predicted`: 1 from `threshold` up, else 0.
 
     The score depends on the whole text, however long, and on nothing else, so repeated texts score
-    alike. A null text scores as the empty one. Columns with these names are replaced.
+    alike. A null text scores as the empty one. Columns with these names are replaced. An empty
+    table gives no rows.
     """
 
     def scored(texts: pa.Array) -> dict:

@@ -88,7 +88,8 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
       not lose too much.
 
     A null text stays null; like an empty one, it has all counts 0 and is too short. Texts of any
-    length are judged whole, and repeated rows alike. Columns with these names are replaced.
+    length are judged whole, and repeated rows alike. Columns with these names are replaced. An
+    empty table gives no rows.
     """
     text = F.ifnull(F.col("text").cast("string"), F.lit(""))
     lines = let(F.split(text, "\n"), lambda split: _judged_lines(split, rules))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from cohortscope.functions.expressions import column, named
-from cohortscope.llm.frames import shuffle_partitions, unused_name
+from cohortscope.llm.frames import unused_name
+from cohortscope.runtime import shuffle_partitions
 
 # The multiplier of the algorithm's 64-bit linear congruential generator.
 MULTIPLIER = Decimal(2862933555777941757)
@@ -69,10 +70,11 @@ def assign_shards(
 
     Every row stays, whatever it holds. Rows with equal or null `row_id` get neighbouring slots, in
     the order of their text and number columns. Columns named `shard` or `slot` are replaced.
+    An empty table gives no rows.
     """
     shard, cell, offset = (unused_name(df, name) for name in ("_shard", "_cell", "_offset"))
     placed = df.withColumn(shard, shard_of(column(key), n_shards))
-    n_cells = min(MAX_CELLS, CELLS_PER_TASK * shuffle_partitions(df))
+    n_cells = min(MAX_CELLS, CELLS_PER_TASK * shuffle_partitions(df.sparkSession))
     cell_bits = max(1, math.floor(math.log2(n_cells / n_shards)))
     order = F.xxhash64(F.lit("slot"), column(row_id))
     placed = placed.withColumn(cell, F.shiftright(order, 64 - cell_bits))

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortscope.llm.arrays import as_lists, bounds_of
+from cohortscope.llm.batches import per_text
 from cohortscope.llm.conv_net import ROWS_PER_WORD, ConvNet, embedding_rows
-from cohortscope.llm.frames import per_text, shuffle_partitions, unused_name, with_fields
+from cohortscope.llm.frames import unused_name, with_fields
 from cohortscope.llm.labelled import binary_labels, draw_sample
 from cohortscope.operators.salting import lookup_join
+from cohortscope.runtime import shuffle_partitions
 
 DEFAULT_THRESHOLD = 0.5
 # A power of two, so that a score's step and its comparison with a threshold agree exactly.
@@ -49,7 +51,8 @@ def score_toxicity(docs: DataFrame, model: ConvNet) -> DataFrame:
     """Add `score`, the probability that a text is toxic, and `predicted`: 1 from 0.5 up, else 0.
 
     The score depends on the whole text, however long, and on nothing else, so repeated texts score
-    alike. A null text scores as the empty one. Columns with these names are replaced.
+    alike. A null text scores as the empty one. Columns with these names are replaced. An empty
+    table gives no rows.
     """
 
     def scored(texts: pa.Array) -> dict:
@@ -94,7 +97,8 @@ def flag_by_language(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
     # As a struct, a null language still equals itself in the join.
     keyed = scored.withColumn(key, F.struct("lang"))
     lookup = thresholds.select(F.struct("lang").alias(key), F.col("threshold").alias(own))
-    joined = lookup_join(keyed, lookup, [key], "doc_id", shuffle_partitions(scored), "left")
+    salts = shuffle_partitions(scored.sparkSession)
+    joined = lookup_join(keyed, lookup, [key], "doc_id", salts, "left")
     threshold = F.ifnull(F.col(own), F.lit(DEFAULT_THRESHOLD))
     verdict = {"threshold": threshold, "flagged": F.col("score") >= threshold}
     return joined.withColumns(verdict).drop(key, own)
