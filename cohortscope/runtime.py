@@ -5,6 +5,7 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 MAX_COMPILED_BYTES = 8000
 MAX_CONCURRENT_JOBS = 10
@@ -25,8 +27,9 @@ ROWS_PER_TASK = 500_000
 
 T = TypeVar("T")
 
-# Blocks that overlapped in time would restore each other's settings instead of the original ones.
-_SETTINGS_LOCK = threading.RLock()
+# One stack per setting for all threads, so that the last block to end restores the original value.
+_replaced_settings: dict[tuple[SparkSession, str], list[str | None]] = defaultdict(list)
+_SETTINGS_LOCK = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,9 +56,15 @@ def fresh_folder(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into the shared folder, where it survives the loss of any executor."""
+    """Compute `df` once into the shared folder, where it survives the loss of any executor.
+
+    Its shuffle files are of no use after that, so Spark is told to drop them at once.
+    """
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    with session_settings(df.sparkSession, {SHUFFLE_CLEANUP_SETTING: "true"}):
+        # A DataFrame takes this setting when it is made.
+        planned = df.select("*")
+    return planned.checkpoint()
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = ROWS_PER_TASK) -> DataFrame:
@@ -87,17 +96,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Change some of the session's settings for the length of a block."""
     with _SETTINGS_LOCK:
-        before = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
+        for name, value in settings.items():
+            _replaced_settings[spark, name].append(spark.conf.get(name, None))
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            for name in settings:
+                if (before := _replaced_settings[spark, name].pop()) is None:
                     spark.conf.unset(name)
                 else:
-                    spark.conf.set(name, value)
+                    spark.conf.set(name, before)
 
 
 def short_generated_methods(spark: SparkSession) -> AbstractContextManager[None]:
