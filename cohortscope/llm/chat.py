@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortscope.functions.expressions import named
+from cohortscope.functions.expressions import any_of, named
 
 ASSISTANT = "assistant"
 EXAMPLES_PER_BUNDLE = 32
@@ -41,11 +41,11 @@ class ChatTemplate:
 
     def escape(self, text: Column) -> Column:
         """`text` without any control string."""
-        return F.regexp_replace(text, self._opener(), r"$1\\")
+        return self._after_openers(text, "", r"\\")
 
     def unescape(self, text: Column) -> Column:
         """The text that `escape` was given."""
-        return F.regexp_replace(text, self._opener() + r"\\", "$1")
+        return self._after_openers(text, r"\\", "")
 
     def parse(self, formatted: Column) -> Column:
         """The `role` and `text` of each turn of a formatted text."""
@@ -57,9 +57,13 @@ class ChatTemplate:
 
         return F.transform(F.array_remove(F.split(formatted, re.escape(self.turn_end)), ""), turn)
 
-    def _opener(self) -> str:
+    def _after_openers(self, text: Column, old: str, new: str) -> Column:
+        """Replace what follows the first character of each control string, escaped or not."""
         choices = (rf"{re.escape(c[0])}(?=\\*+{re.escape(c[1:])})" for c in self.controls)
-        return f"({'|'.join(choices)})"
+        replaced = F.regexp_replace(text, f"({'|'.join(choices)}){old}", f"$1{new}")
+        # Most texts have no such character, which a plain search finds much sooner.
+        has_opener = any_of(map(text.contains, sorted({c[0] for c in self.controls})))
+        return F.when(has_opener, replaced).otherwise(text)
 
 
 def expand_conversations(
@@ -73,7 +77,8 @@ def expand_conversations(
     example has `has_target` false and an empty loss span; `keep_unanswered=False` leaves it out.
 
     A null role or text is empty, and null ids form one conversation. Turns go by `turn`, nulls
-    last, then by role and text; repeated rows are repeated turns. Other columns are ignored.
+    last, then by role and text; repeated rows are repeated turns. Texts are never cut. Other
+    columns are ignored, and an empty table gives no rows.
 
     The last example is its whole conversation, which therefore has to fit into one row. The output
     grows with the square of a conversation's length, so long ones are expanded by many tasks.
