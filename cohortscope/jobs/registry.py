@@ -1,13 +1,15 @@
 """The stored table of one current record per patient."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope.functions.predicates import holds
 from cohortscope.patients import updates as feed
-from cohortscope.runtime import cached
+from cohortscope.runtime import cached, run_together
 from cohortscope.sources.keyed_table import KeyedTable
-from cohortscope.sources.output import OutputFolder
+from cohortscope.sources.output import Commit, OutputFolder
 
 BASE_KEY = "base"
 
@@ -31,11 +33,10 @@ class PatientRegistry:
     def merge(self, updates: DataFrame) -> None:
         """Apply a feed, and set its invalid messages aside in `invalid_updates`."""
         newest = feed.newest_changes(updates).withColumn("in_base", F.lit(False))
+        invalid = updates.where(~feed.is_valid_update())
         with self.output.commit() as commit, cached(newest):
-            in_base = holds(F.col("previous.in_base"))
-            changes = self.states.newer(newest).withColumn("in_base", in_base)
-            self.states.store(commit, changes.drop("previous"))
-            commit.write("invalid_updates", updates.where(~feed.is_valid_update()))
+            set_aside = partial(commit.write, "invalid_updates", invalid)
+            run_together(self.output.spark, [partial(self._apply, commit, newest), set_aside])
 
     def patients(self) -> DataFrame:
         """The current patients, and whether each was kept, updated or inserted."""
@@ -45,3 +46,7 @@ class PatientRegistry:
         """The messages that any merge has set aside, each once."""
         merges = [commit for commit in self.output.commits() if commit.key != BASE_KEY]
         return self.output.read("invalid_updates", merges).distinct()
+
+    def _apply(self, commit: Commit, newest: DataFrame) -> None:
+        changes = self.states.newer(newest).withColumn("in_base", holds(F.col("previous.in_base")))
+        self.states.store(commit, changes.drop("previous"))
