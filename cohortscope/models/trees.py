@@ -106,12 +106,12 @@ class Boosting(Ensemble):
     """Gradient-boosted trees, added until the loss on a fifth of the records stops falling."""
 
     depth: int
-    step: float = 0.3
+    step: float = 0.15
     max_trees: int = 500
     min_records_per_leaf: int = MIN_RECORDS_PER_LEAF
 
     def estimator(self) -> Estimator:
-        """It keeps the trees up to the lowest validation loss."""
+        """It stops at the first tree that doesn't help, which long steps bring about too soon."""
         return GBTClassifier(
             maxIter=self.max_trees,
             maxDepth=self.depth,
