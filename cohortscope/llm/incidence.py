@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cohortscope.llm.arrays import as_blobs, bounds_of, from_blobs, rows_of, runs
 from cohortscope.llm.batches import text_steps
+from cohortscope.llm.tasks import deal_blocks
 from cohortscope.llm.words import WHITESPACE, Words
 
 MAX_BYTE = 255
@@ -53,15 +54,15 @@ def incidence_rows(
         columns, sizes = _shingle_sets(block, shingle_words)
         return _rows(block["doc_id"], columns, sizes, _levels(columns, answers), min_percent)
 
-    def one_task_per(block: str, rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(n_blocks, block).groupBy(block)
+    def grouped_by(block: str, rows: DataFrame) -> GroupedData:
+        return deal_blocks(rows, block, n_blocks).groupBy(block)
 
     row_block = F.pmod(F.hash("doc_id", "text"), F.lit(n_blocks))
     # Both uses below read this one shuffle of the texts.
-    blocks = one_task_per("row_block", texts.withColumn("row_block", row_block))
+    blocks = grouped_by("row_block", texts.withColumn("row_block", row_block))
     cells = blocks.applyInArrow(count_columns, CELL)
-    answers = one_task_per("column_block", cells).applyInArrow(_rate_columns, ANSWER)
-    return blocks.cogroup(one_task_per("row_block", answers)).applyInArrow(reduce_rows, ROW)
+    answers = grouped_by("column_block", cells).applyInArrow(_rate_columns, ANSWER)
+    return blocks.cogroup(grouped_by("row_block", answers)).applyInArrow(reduce_rows, ROW)
 
 
 def _shingle_sets(block: pa.Table, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
