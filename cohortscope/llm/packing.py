@@ -20,11 +20,13 @@ from pyspark.sql.types import StructType
 from cohortscope.functions.expressions import column, named
 from cohortscope.llm.arrays import ranges, rows_of
 from cohortscope.llm.batches import per_text
+from cohortscope.llm.tasks import deal_blocks
 from cohortscope.llm.tokenizer import Tokenizer
 from cohortscope.runtime import materialize
 
 PLACEMENT = "piece bigint, token_start bigint, n_tokens bigint, bin_id bigint, bin_offset bigint"
-BINS_PER_POOL = 2**32
+# A bin's id has its pool above these bits.
+BIN_BITS = 32
 
 
 def pack_documents(
@@ -42,8 +44,8 @@ def pack_documents(
     `source`, sources don't conflict; without `cluster`, a cluster is the documents with equal text.
 
     Documents are dealt by hash into pools of about `docs_per_pool`, each packed by one task. A
-    large source or cluster is thus spread evenly over all pools, and the result doesn't depend on
-    how the input is partitioned. Ties in size go by `doc_id`.
+    large source or cluster, or a much repeated row, is spread evenly over all pools, and the result
+    doesn't depend on how the input is partitioned. Ties in size go by `doc_id`.
 
     A null source or cluster conflicts with nothing, and a null id is packed like any other. A null
     or empty text is its end-of-text token alone. Repeated rows are all packed, and told apart by
@@ -63,27 +65,29 @@ def pack_documents(
         "doc_tokens": per_text(counted, "n bigint")["n"],
     }
     sizes = materialize(docs.select("doc_id", *named(described)))
-    copies = F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("copy")
-    items = sizes.groupBy(*sizes.columns).count().select(*sizes.columns, copies)
-
-    n_pools = max(1, math.ceil(sizes.count() / docs_per_pool))
-    pool = F.pmod(F.xxhash64("doc_id", "text_hash", "copy"), F.lit(n_pools)).cast("int")
-    schema = StructType([*items.schema, *StructType.fromDDL(PLACEMENT)]).toNullable()
-    pools = items.withColumn("pool", pool).repartitionById(n_pools, "pool").groupBy("pool")
-    return pools.applyInArrow(lambda table: _pack_pool(table, capacity), schema)
+    items = _in_pools(sizes, max(1, math.ceil(sizes.count() / docs_per_pool)))
+    schema = StructType([*items.drop("pool").schema, *StructType.fromDDL(PLACEMENT)]).toNullable()
+    return items.groupBy("pool").applyInArrow(lambda pool: _pack_pool(pool, capacity), schema)
 
 
 def assemble_sequences(docs: DataFrame, pieces: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """The bins of `pack_documents` as rows of `bin_id, input_ids, doc_ids, offsets`."""
+    """The bins of `pack_documents` as rows of `bin_id, input_ids, doc_ids, offsets`.
+
+    Each text is shuffled once, and so are its tokens. A repeated row's further copies are cut up
+    by different tasks, each for the places in one pool.
+    """
 
     def encoded(texts: pa.Array) -> dict:
         return {"ids": _tokenised(texts, tokenizer)}
 
     key = F.struct("doc_id", "text_hash").alias("key")
-    texts = docs.withColumn("text_hash", F.xxhash64("text")).select(key, "text").distinct()
+    texts = docs.withColumn("text_hash", F.xxhash64("text")).select(key, "text")
     places = F.collect_list(F.struct("bin_id", "bin_offset", "doc_id", "token_start", "n_tokens"))
-    placed = texts.join(pieces.groupBy(key).agg(places.alias("places")), "key")
-    tokenised = placed.select(per_text(encoded, "ids array<int>")["ids"].alias("ids"), "places")
+    by_pool = pieces.groupBy(key, F.shiftright("bin_id", BIN_BITS).alias("pool"))
+    wanted = by_pool.agg(places.alias("places"), (F.min("copy") == 0).alias("has_first"))
+    placed = texts.dropDuplicates(["key"]).join(wanted, "key")
+    dealt = placed.where("has_first").union(placed.where("NOT has_first").repartition("pool"))
+    tokenised = dealt.select(per_text(encoded, "ids array<int>")["ids"].alias("ids"), "places")
     start, length = F.col("token_start").cast("int") + 1, F.col("n_tokens").cast("int")
     piece = F.struct("bin_offset", "doc_id", F.slice("ids", start, length).alias("ids"))
     in_order = F.sort_array(F.collect_list(piece))
@@ -154,9 +158,23 @@ def _tokenised(texts: pa.Array, tokenizer: Tokenizer) -> Iterator[list[int]]:
     return map(tokenizer.encode, texts.cast(pa.large_binary()).to_pylist())
 
 
+def _in_pools(sizes: DataFrame, n_pools: int) -> DataFrame:
+    """Add each row's `copy` number and its `pool`, and move it to the task of that pool.
+
+    Equal rows go round the pools in turn. They travel as counts, and only their pool lists them.
+    """
+    turn, count = F.col("turn"), F.col("count")
+    turns = F.explode(F.sequence(F.lit(0), F.least(count, F.lit(n_pools)) - 1))
+    shares = sizes.groupBy(*sizes.columns).count().withColumn("turn", turns)
+    pool = (F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(n_pools)) + turn) % n_pools
+    dealt = deal_blocks(shares.withColumn("pool", pool.cast("int")), "pool", n_pools)
+    copies = F.explode(F.sequence(turn, count - 1, F.lit(n_pools)))
+    return dealt.select(*sizes.columns, copies.alias("copy"), "pool")
+
+
 def _pack_pool(pool: pa.Table, capacity: int) -> pa.Table:
     """Cut a pool's documents into pieces, and place those from the largest down."""
-    first_bin = pool["pool"][0].as_py() * BINS_PER_POOL
+    first_bin = pool["pool"][0].as_py() << BIN_BITS
     docs = pool.sort_by([(name, "ascending") for name in pool.column_names]).drop_columns("pool")
     n_pieces = -(-docs["doc_tokens"].to_numpy() // capacity)
     pieces, number = docs.take(rows_of(n_pieces)), ranges(0, n_pieces)

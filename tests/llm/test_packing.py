@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from cohortscope.llm.packing import OpenBins, assemble_sequences, pack_documents
+from cohortscope.llm.packing import BIN_BITS, OpenBins, assemble_sequences, pack_documents
 from cohortscope.llm.tokenizer import Tokenizer
 from cohortscope.runtime import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
@@ -58,6 +58,18 @@ def test_sequences_hold_every_token_once_and_no_conflict(spark, tokenizer):
     assert pack_documents(docs.limit(0), tokenizer).collect() == []
 
 
+def test_a_much_repeated_row_is_shared_evenly_by_all_pools(spark, tokenizer):
+    rng = random.Random(4)
+    rows = [(i, prose(rng, 1)) for i in range(200)] + [(-1, "Sent again.")] * 103
+    docs = small_table(spark, rows, "doc_id bigint, text string")
+    packed = pack_documents(docs, tokenizer, 128, source=None, docs_per_pool=31)
+    copies = packed.where("doc_id = -1").collect()
+    assert sorted(p["copy"] for p in copies) == list(range(103))
+    assert sorted(Counter(p.bin_id >> BIN_BITS for p in copies).values()) == [10] * 7 + [11] * 3
+    sequences = assemble_sequences(docs, packed, tokenizer).collect()
+    assert Counter(i for row in sequences for i in row.doc_ids) == Counter(i for i, _ in rows)
+
+
 def test_without_conflicts_little_room_is_wasted(spark, tokenizer):
     rng = random.Random(2)
     docs = documents(spark, [prose(rng, rng.randint(1, 12)) for _ in range(500)])
