@@ -16,6 +16,7 @@ from cohortscope.llm.pseudo_likelihood import score_pseudo_likelihood, train_mas
 from cohortscope.llm.quality_classifier import score_quality, train_quality_model
 from cohortscope.llm.quality_rules import apply_quality_rules
 from cohortscope.llm.sharding import shard_of, write_shards
+from cohortscope.llm.tasks import deal_row_groups
 from cohortscope.llm.tokenizer import Tokenizer
 from cohortscope.llm.toxicity import (
     calibrate_thresholds,
@@ -70,7 +71,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, and whether its language's threshold flags it."""
     docs, labels = read_table(spark, data_dir, "documents"), training_labels(spark, data_dir)
-    scored = score_toxicity(docs, train_toxicity_model(docs, labels))
+    scored = score_toxicity(deal_row_groups(docs), train_toxicity_model(docs, labels))
     scores = materialize(scored.select("doc_id", "lang", "score", "predicted"))
     flagged = flag_by_language(scores, calibrate_thresholds(scores, labels))
     held_out = is_held_out(F.col("doc_id")).alias("held_out")
@@ -79,13 +80,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return pack_documents(read_table(spark, data_dir, "documents"), Tokenizer())
+    return pack_documents(deal_row_groups(read_table(spark, data_dir, "documents")), Tokenizer())
 
 
 def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a masked language model of the whole corpus predicts each document."""
     docs = read_table(spark, data_dir, "documents")
-    return score_pseudo_likelihood(docs, train_masked_model(docs))
+    return score_pseudo_likelihood(deal_row_groups(docs), train_masked_model(docs))
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +107,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, the lines that it loses to each rule, and whether it is kept."""
-    return apply_quality_rules(read_table(spark, data_dir, "documents")).select(
+    return apply_quality_rules(deal_row_groups(read_table(spark, data_dir, "documents"))).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "lost_chars"),
         *("n_navigation_lines", "n_boilerplate_lines", "n_punctuation_lines"),
