@@ -66,7 +66,8 @@ def assign_shards(
     Slots follow the hash of `row_id`, which shuffles a shard reproducibly. No task numbers a whole
     shard or a whole `key`: the hash range is cut into cells, each numbered by itself and shifted by
     the rows of the cells before it. For those counts the two columns are read a second time, so
-    `df` must give the same rows whenever it is read.
+    `df` must give the same rows whenever it is read. Rows with one `row_id` share a cell; if very
+    many do, name a column that tells them apart.
 
     Every row stays, whatever it holds. Rows with equal or null `row_id` get neighbouring slots, in
     the order of their text and number columns. Columns named `shard` or `slot` are replaced.
