@@ -21,6 +21,7 @@ from cohortscope.llm.packing import pack_documents
 from cohortscope.llm.quality_classifier import score_quality, train_quality_model
 from cohortscope.llm.quality_rules import apply_quality_rules
 from cohortscope.llm.queries import training_labels
+from cohortscope.llm.tasks import deal_row_groups
 from cohortscope.llm.tokenizer import Tokenizer
 from cohortscope.runtime import fresh_folder
 from cohortscope.session import build_session
@@ -41,7 +42,7 @@ def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts are short. Repeated rows are treated alike.
     """
-    return _with_clean_text(apply_quality_rules(_boxed(docs)).where("kept"), docs)
+    return _with_clean_text(apply_quality_rules(_boxed(deal_row_groups(docs))).where("kept"), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
