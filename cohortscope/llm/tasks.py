@@ -1,9 +1,6 @@
-"""Dealing work out to enough tasks to fill a cluster, but no more than it can schedule."""
+"""Dealing blocks of work out evenly, to no more tasks than a cluster can schedule."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from cohortscope.sources.tables import MAX_TASKS_PER_SPLIT
 
 # Spark keeps track of every pair of a writing and a reading task of a shuffle.
 MAX_TASKS = 2**16
@@ -15,18 +12,3 @@ def deal_blocks(df: DataFrame, block: str, n_blocks: int) -> DataFrame:
     Beyond that, every task takes equally many. Grouped by `block`, it holds only one at a time.
     """
     return df.repartitionById(min(n_blocks, MAX_TASKS), block)
-
-
-def deal_row_groups(scan: DataFrame) -> DataFrame:
-    """Deal out the rows of files whose few row groups would leave most cores idle.
-
-    However finely a Parquet file is split, one task reads each row group. So the splits that hold
-    rows are counted, which reads no column. A table that fills the cluster is left as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if not 0 < len(scan.inputFiles()) <= cores // 2:
-        return scan
-    busy = scan.select(F.spark_partition_id()).distinct().count()
-    if not 0 < busy <= cores // 2:
-        return scan
-    return scan.repartition(min(cores, busy * MAX_TASKS_PER_SPLIT))

@@ -1,9 +1,8 @@
-"""How many tasks share the work, and that each row reaches one of them."""
+"""How many tasks share the blocks, and how evenly."""
 
 from pyspark.sql import functions as F
 
 from cohortscope.llm import tasks
-from tests.helpers import rows
 
 
 def rows_per_task(df) -> list[int]:
@@ -15,18 +14,3 @@ def test_blocks_share_tasks_evenly_once_there_are_too_many(spark, monkeypatch):
     assert rows_per_task(tasks.deal_blocks(blocks, "block", 12)) == [5] * 12
     monkeypatch.setattr(tasks, "MAX_TASKS", 3)
     assert rows_per_task(tasks.deal_blocks(blocks, "block", 12)) == [20] * 3
-
-
-def test_only_a_table_of_few_row_groups_is_dealt_out(spark, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
-
-    def stored(name: str, n_rows: int, n_files: int):
-        spark.range(0, n_rows, numPartitions=n_files).write.parquet(f"{tmp_path}/{name}")
-        return spark.read.parquet(f"{tmp_path}/{name}")
-
-    for table in (stored("wide", 1000, cores), stored("empty", 0, 1)):
-        assert tasks.deal_row_groups(table) is table
-    single = stored("single", 1000, 1)
-    dealt = tasks.deal_row_groups(single)
-    assert len(rows_per_task(dealt)) == min(cores, tasks.MAX_TASKS_PER_SPLIT)
-    assert rows(dealt) == rows(single)
