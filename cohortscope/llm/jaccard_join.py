@@ -26,7 +26,7 @@ from cohortscope.llm.product_blocks import MIN_SIDE_ROWS, block_members, tiles
 from cohortscope.llm.sparse_product import Block, overlap_counts
 from cohortscope.operators.components import connected_components
 from cohortscope.operators.salting import lookup_join
-from cohortscope.runtime import ROWS_PER_TASK, materialize, shuffle_partitions
+from cohortscope.runtime import ROWS_PER_TASK, broadcast_if_small, materialize, shuffle_partitions
 
 # A row's number has its rarity above these bits, which Spark's ids for two million partitions fill.
 ID_BITS = 54
@@ -86,12 +86,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep of each component of `jaccard_join` the document with the smallest id, with all columns.
 
-    A row that repeats both the id and the text of another goes too. Rows with a null id stay.
+    A row that repeats both the id and the text of another goes too; for that, only the rows of
+    repeated ids are grouped. Rows with a null id all stay.
     """
     joined = jaccard_join(docs, shingle_words, min_percent, count_links=False)
     surplus = joined.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    firsts = docs.join(surplus, "doc_id", "left_anti").select(*map(column, docs.columns))
-    return firsts.dropDuplicates(["doc_id", "text"])
+    kept = docs.join(broadcast_if_small(surplus), "doc_id", "left_anti")
+    ids = docs.groupBy("doc_id").agg(F.count("doc_id").alias("n_rows"))
+    repeated = broadcast_if_small(ids.where("n_rows > 1").select("doc_id"))
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+        kept = kept.join(repeated, "doc_id", "left_anti").union(once)
+    return kept.select(*map(column, docs.columns))
 
 
 def _distinct_sets(rows: DataFrame) -> DataFrame:

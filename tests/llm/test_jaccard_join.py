@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from cohortscope.llm import jaccard_join as joins
-from cohortscope.llm import product_blocks
+from cohortscope.llm import product_blocks, tasks
 from cohortscope.llm.sparse_product import Block, overlap_counts
 from cohortscope.runtime import small_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower, spaced_words, with_clashes, words
@@ -66,6 +66,7 @@ def test_the_block_product_equals_the_dense_one():
 def test_results_equal_brute_force(spark, monkeypatch, texts, size, percent, counted):
     monkeypatch.setattr(product_blocks, "MAX_SIDE_ROWS", 16)
     monkeypatch.setattr(product_blocks, "MIN_SIDE_ROWS", 3)
+    monkeypatch.setattr(tasks, "MAX_TASKS", 5)
     docs = with_clashes(documents(spark, texts), "size", "row", "digest", "row_block", "n_links")
     joined = joins.jaccard_join(docs, size, percent, counted, block_bytes=40_000)
     expected = [row[: 3 + counted] for row in all_pairs(texts, size, percent)]
@@ -96,6 +97,15 @@ def test_the_threshold_itself_links_and_odd_ids_have_defined_results(spark):
     assert Counter(map(tuple, joined)) == Counter(expected + [(5, 1, 4, 1)] * 3)
 
 
+def test_dropping_keeps_one_of_repeated_rows_and_every_row_without_an_id(spark):
+    kept = [("a", 1), ("b", 1), ("c", 3), ("a", None), ("a", None), (None, 4)]
+    rows = [*kept, ("a", 1), ("A", 2), ("A", 2), (None, 4)]
+    docs = with_clashes(small_table(spark, rows, "text string, doc_id bigint"), "n_rows")
+    unique = joins.drop_near_duplicates(docs)
+    assert unique.columns == docs.columns
+    assert Counter(row[:2] for row in unique.collect()) == Counter(kept)
+
+
 @pytest.mark.parametrize("wordless", [[], [None, None, " ", " "]])
 def test_nothing_to_compare(spark, wordless):
     joined = by_id(joins.jaccard_join(documents(spark, wordless)))
