@@ -53,9 +53,10 @@ def publish_dashboard(
 def publish_dashboard_from_files(
     spark: SparkSession, csv_path: str, output_dir: str, standard: bool = False
 ) -> DataFrame:
-    """Store all dashboard data for CSV files, resuming an earlier run on the same files."""
+    """Store all dashboard data for CSV files, resuming a run that read the same files alike."""
     export = CsvExport.from_files(spark, csv_path, standard=standard)
-    return publish_dashboard(export, output_dir, fingerprint(spark, csv_path))
+    key = fingerprint(spark, csv_path)
+    return publish_dashboard(export, output_dir, f"{key}-standard" if standard else key)
 
 
 def default_panels(sections: OutputFolder) -> DataFrame:

@@ -7,13 +7,14 @@ import pandas as pd
 import pytest
 from pyspark.sql.types import StructType
 
+from cohortscope.jobs.dashboard import publish_dashboard_from_files
 from cohortscope.jobs.uploads import load_standard, load_standard_files
 from cohortscope.plans.uploads import queries
 from cohortscope.runtime import small_table
 from cohortscope.sources.csv_documents import standard_records
 from cohortscope.sources.csv_export import MalformedCsvWarning, csv_scan
 from cohortscope.sources.output import OutputFolder
-from tests.helpers import assert_same_rows, rows, table_rows
+from tests.helpers import assert_same_rows, rows, stop_after_writing, table_rows
 
 UPLOADS = "upload_id bigint, csv_text string"
 
@@ -77,6 +78,16 @@ def test_loading_accounts_for_every_file_and_record(spark, tmp_path):
     assert load_standard(small_table(spark, [], UPLOADS)).isEmpty()
 
 
+def test_a_dashboard_is_not_resumed_from_the_other_dialect(spark, tmp_path):
+    path, output = tmp_path / "a.csv", str(tmp_path / "out")
+    header = "age,gender,cholesterol,gluc,cardio,note"
+    path.write_text(f'{header}\n20000,1,1,1,1,plain\n20000,2,1,1,0,5" tall\n')
+    with pytest.warns(MalformedCsvWarning), stop_after_writing("preview"):
+        publish_dashboard_from_files(spark, str(path), output)
+    panels = publish_dashboard_from_files(spark, str(path), output, standard=True)
+    assert sum(row.n for row in panels.where("panel = 'status'").collect()) == 2
+
+
 def test_both_dialects_agree_on_files_without_quotes(spark, small_dir):
     files = table_rows(small_dir, "site_uploads")
     plain = {file["upload_id"] for file in files if '"' not in (file["csv_text"] or "")}
