@@ -24,7 +24,12 @@ from cohortscope.llm.queries import training_labels
 from cohortscope.llm.tokenizer import Tokenizer
 from cohortscope.runtime import fresh_folder
 from cohortscope.session import build_session
-from cohortscope.sources.tables import read_table
+from cohortscope.sources.files import fingerprint
+from cohortscope.sources.output import OutputFolder
+from cohortscope.sources.tables import read_table, table_path
+
+INPUTS = ("documents", "labels", "benchmark")
+RESULT = "result"
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,13 +86,20 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's `documents`, and return the last one's result.
 
-    Each result is written as Parquet to `output_dir/<stage>`, which must not exist yet, and read
-    from there by the next stage. The default is a new folder under `spark.checkpoint.dir`.
+    Each stage commits the Parquet table `result` to the output folder `output_dir/<stage>`, and the
+    next one reads it from there. The default is a new folder under `spark.checkpoint.dir`.
+
+    Started again on the same folder, it goes on after the last finished stage, or from the
+    beginning if a file of the input tables has changed.
     """
     folder, docs = output_dir or fresh_folder(spark), read_table(spark, sf_dir, "documents")
+    key = "_".join(fingerprint(spark, table_path(sf_dir, table)) for table in INPUTS)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}", compression="zstd")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        output = OutputFolder(spark, f"{folder}/{name}")
+        if not output.is_current(key):
+            with output.commit(key) as commit:
+                stage(spark, docs, sf_dir).write.parquet(commit.path(RESULT), compression="zstd")
+        docs, key = output.latest(RESULT), output.last().name
     return docs
 
 

@@ -3,9 +3,12 @@
 import random
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cohortscope.runtime import small_table
+from cohortscope.sources.output import OutputFolder
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, with_clashes
 
 N_CLEAN = 60
@@ -45,7 +48,8 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, tabl
     for name, table in inputs.items():
         table.coalesce(2).write.parquet(f"{tmp_path}/{name}.parquet")
     pieces = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
-    stages = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES]
+    outputs = [OutputFolder(spark, f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES]
+    stages = [output.latest(corpus_pipeline.RESULT) for output in outputs]
     assert all(stage.dtypes == inputs["documents"].dtypes for stage in stages[:-1])
 
     classified, ruled, unique, final = ({row.doc_id for row in by_id(s)} for s in stages[:-1])
@@ -74,6 +78,31 @@ def test_later_stages_take_odd_rows_too(spark, tmp_path, tables, stage, n_rows):
     assert len(kept) == n_rows and set(map(tuple, kept)) <= set(odd)
 
 
+def test_a_restart_redoes_only_unfinished_or_outdated_stages(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def doubled(_, docs, __):
+        calls.append("doubled")
+        return docs.union(docs)
+
+    def fails_once(_, docs, __):
+        calls.append("fails_once")
+        return docs.where(F.isnull(F.assert_true(F.col("id") < len(calls), "stopped by the test")))
+
+    def run() -> int:
+        return corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").count()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", doubled), ("second", fails_once)])
+    three = spark.range(0, 3, numPartitions=1)
+    for name in corpus_pipeline.INPUTS:
+        three.write.parquet(f"{tmp_path}/{name}.parquet")
+    with pytest.raises(PySparkException, match="stopped by the test"):
+        run()
+    assert (run(), run(), calls) == (6, 6, ["doubled", "fails_once", "fails_once"])
+    three.write.parquet(f"{tmp_path}/documents.parquet", "append")
+    assert (run(), calls[3:]) == (12, ["doubled", "fails_once"])
+
+
 def test_empty_tables_pass_through_every_stage(spark, tmp_path, tables):
     for name, table in tables[0].items():
         table.limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
