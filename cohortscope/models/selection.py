@@ -1,7 +1,8 @@
 """Comparing models on patients that they were not trained on."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import asdict
 from functools import partial
 
@@ -14,8 +15,8 @@ from cohortscope.models.logistic import Logistic, LogisticModel
 from cohortscope.models.trees import Boosting, Ensemble, Forest, TreeModel
 from cohortscope.operators.columns import drop_missing, stack_values
 from cohortscope.operators.roc import probability_metrics
-from cohortscope.runtime import materialize, run_together, short_generated_methods, small_table
-from cohortscope.sources.files import list_names
+from cohortscope.runtime import bounded_tasks, run_together, short_generated_methods, small_table
+from cohortscope.sources.files import list_names, temporary_table
 from cohortscope.sources.output import OutputFolder
 
 N_FOLDS = 5
@@ -45,12 +46,13 @@ def cross_validate(prepared: DataFrame, output_dir: str | None = None) -> Output
     Commits the `predictions` for every diagnosed record and the `metrics` per model and fold.
     """
     spark, rows, fold = prepared.sparkSession, _folded(prepared), F.col("fold")
-    training = _without_repeats(rows)
-    fits = {
-        f"{name}{number}": partial(family.fit, training.where(fold != number))
-        for number in range(N_FOLDS)
-        for name, family in COMPARED.items()
-    }
+    with _without_repeats(rows) as training:
+        fits = {
+            f"{name}{number}": partial(family.fit, training.where(fold != number))
+            for number in range(N_FOLDS)
+            for name, family in COMPARED.items()
+        }
+        models = dict(zip(fits, run_together(spark, fits.values())))
     # Spark moves each model into the branch that picks it, so a row meets only its own fold's.
     risks = {
         f"risk_{name}": F.coalesce(
@@ -58,7 +60,7 @@ def cross_validate(prepared: DataFrame, output_dir: str | None = None) -> Output
         )
         for name in COMPARED
     }
-    scored = _score_with(rows, dict(zip(fits, run_together(spark, fits.values()))))
+    scored = _score_with(rows, models)
     predictions = scored.select("row_pos", LABEL, "fold", *named(risks))
     output = OutputFolder(spark, output_dir)
     with output.commit() as commit, short_generated_methods(spark):
@@ -79,15 +81,16 @@ def tune(
     Commits the `leaderboard`, which is returned, and the winning `model` just as it was measured.
     """
     spark, rows, is_held_out = prepared.sparkSession, _folded(prepared), F.col("fold") == 0
-    training = _without_repeats(rows.where(~is_held_out))
     by_name = {f"candidate{index}": candidate for index, candidate in enumerate(candidates)}
-    fits = [partial(candidate.fit, training) for candidate in candidates]
-    models = dict(zip(by_name, run_together(spark, fits)))
+    with _without_repeats(rows.where(~is_held_out)) as training:
+        fits = [partial(candidate.fit, training) for candidate in candidates]
+        models = dict(zip(by_name, run_together(spark, fits)))
     scored = _score_with(rows.where(is_held_out), models)
     risks = scored.unpivot(LABEL, list(models), "name", "risk")
     results = dict.fromkeys(models, (0, None, None, None))
-    for row in probability_metrics(risks, ["name"], "risk", LABEL).collect():
-        results[row.name] = (row.n, row.log_loss, row.auc, row.brier)
+    with bounded_tasks(rows):
+        for row in probability_metrics(risks, ["name"], "risk", LABEL).collect():
+            results[row.name] = (row.n, row.log_loss, row.auc, row.brier)
     ranking = sorted(results, key=lambda name: results[name][1] or 0)
     board = [
         (position, *_describe(by_name[name]), *results[name], position == 1)
@@ -112,11 +115,16 @@ def _folded(prepared: DataFrame) -> DataFrame:
     return labelled.withColumn("fold", patient_fold())
 
 
-def _without_repeats(rows: DataFrame) -> DataFrame:
+@contextmanager
+def _without_repeats(rows: DataFrame) -> Iterator[DataFrame]:
     """A record that was sent many times says no more about other patients than one sent once."""
     distinct = rows.drop("row_pos").distinct()
-    # In a fixed order, the records get the same bootstrap draws in every run.
-    return materialize(distinct.sortWithinPartitions(*distinct.columns))
+    # In a fixed order, the records give the trees the same thresholds in every run.
+    in_order = distinct.sortWithinPartitions(*distinct.columns)
+    with ExitStack() as stack:
+        with bounded_tasks(rows):
+            training = stack.enter_context(temporary_table(in_order))
+        yield training
 
 
 def _score_with(rows: DataFrame, models: Mapping[str, LogisticModel | TreeModel]) -> DataFrame:

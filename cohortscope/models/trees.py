@@ -1,25 +1,35 @@
-"""Tree ensembles, fitted by MLlib on all the records that they are given."""
+"""Tree ensembles, fitted on all the records that they are given.
 
+The methods are MLlib's, but MLlib keeps several objects per record and visits them for every level
+of every tree. Here Spark counts the records by cell once, and each level sums histograms of cells.
+"""
+
+import math
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import compress
+from operator import add, methodcaller
 from typing import Self
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortscope.models.cells import count_cells, find_thresholds
 from cohortscope.models.features import FEATURES, LABEL
+from cohortscope.models.histograms import Block, Tree, margin_risk
 from cohortscope.models.logistic import Logistic, LogisticModel
-from cohortscope.runtime import shared_folder
+from cohortscope.runtime import shared_folder, small_table
 
 MIN_RECORDS_PER_LEAF = 30
 # Boosting stops once a tree lowers the validation loss by less than this share.
 LEAST_GAIN = 1e-6
+# That share is taken of at least this loss, so that boosting also ends on separable records.
+LEAST_LOSS = 0.01
+# A split that lowers the variance by less than this follows rounding errors only.
+LEAST_SPLIT_GAIN = 1e-18
 # The trees' inputs: the features, with a value below all real ones where they are missing.
 FILLED = tuple(f"{name}_filled" for name in FEATURES)
 MISSING = -1.0
@@ -27,39 +37,61 @@ VALIDATION = "is_validation"
 # A leaf without cases, or with nothing else, still doesn't prove that a risk is 0 or 1.
 LEAST_RISK = 0.001
 SEED = 1
+# How often boosting caches its margins anew, and how often it cuts their lineage.
+TREES_PER_UPDATE = 10
+TREES_PER_CHECKPOINT = 50
+# The histograms of more nodes than this, 5 kB each, are added up on executors first.
+MAX_COLLECTED_NODES = 2000
+MODEL_SCHEMA = (
+    "thresholds array<array<double>>, splits array<array<array<bigint>>>, "
+    "node_values array<array<double>>, is_boosted boolean"
+)
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted ensemble."""
+    """A fitted ensemble. Its trees add up to the risk or, if boosted, to half its log odds."""
 
-    pipeline: PipelineModel
+    thresholds: Sequence[Sequence[float]]
+    trees: Sequence[Tree]
+    is_boosted: bool
 
     def score(self, features: DataFrame, name: str = "risk") -> DataFrame:
         """Add the predicted probability."""
-        scored = self.pipeline.transform(_filled(features))
-        if "probability" in scored.columns:
-            risk = vector_to_array(F.col("probability"))[1]
-        else:
-            risk = F.least(F.greatest("prediction", F.lit(LEAST_RISK)), F.lit(1 - LEAST_RISK))
-        return scored.select(*features.columns, risk.alias(name))
+        thresholds, trees, is_boosted = self.thresholds, self.trees, self.is_boosted
+
+        @F.arrow_udf("double")
+        def risk(*columns: pa.Array) -> pa.Array:
+            bins = np.array(list(map(np.searchsorted, thresholds, columns)), np.uint8)
+            total = sum(tree.predict(bins) for tree in trees)
+            if is_boosted:
+                return pa.array(margin_risk(total))
+            return pa.array(total.clip(LEAST_RISK, 1 - LEAST_RISK))
+
+        return _filled(features).select(*features.columns, risk(*FILLED).alias(name))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a new folder in MLlib's format."""
-        self.pipeline.write().session(spark).save(path)
+        """Write the model as one row of Parquet to a new folder."""
+        splits, values = zip(*((tree.splits, tree.values) for tree in self.trees))
+        row = (self.thresholds, splits, values, self.is_boosted)
+        small_table(spark, [row], MODEL_SCHEMA).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a saved model."""
-        return cls(PipelineModel.read().session(spark).load(path))
+        row = spark.read.parquet(path).first()
+        return cls(row.thresholds, list(map(Tree, row.splits, row.node_values)), row.is_boosted)
 
 
 class Ensemble(ABC):
     """A way to grow trees on the records' own values."""
 
+    depth: int
+    min_records_per_leaf: int
+
     @abstractmethod
-    def estimator(self) -> Estimator:
-        """The MLlib learner."""
+    def fit_cells(self, blocks: RDD[Block], thresholds: Sequence[Sequence[float]]) -> TreeModel:
+        """Fit on the counted records."""
 
     def is_validation(self) -> Column:
         """Whether a record only tells when to stop growing trees."""
@@ -68,37 +100,80 @@ class Ensemble(ABC):
     def fit(self, training: DataFrame) -> TreeModel | LogisticModel:
         """Fit on labelled records. If they leave nothing to split, the linear model stands in."""
         marked = _filled(training.withColumn(VALIDATION, self.is_validation()))
+        learned = marked.where(~F.col(VALIDATION))
         differs = (F.min(name) < F.max(name) for name in (LABEL, *FILLED))
-        has_both_labels, *varies = marked.where(~F.col(VALIDATION)).agg(*differs).first()
+        n_rows, has_both_labels, *varies = learned.agg(F.count("*"), *differs).first()
         if not (has_both_labels and any(varies)):
             return Logistic().fit(training)
-        # A node that drew only constant features could not split, so those are left out.
-        assembler = VectorAssembler(inputCols=list(compress(FILLED, varies)), outputCol="features")
-        # MLlib cuts the lineage of long fits only if it has a checkpoint folder.
-        shared_folder(training.sparkSession)
-        return TreeModel(Pipeline(stages=[assembler, self.estimator()]).fit(marked))
+        thresholds = find_thresholds(learned.select(*FILLED), n_rows, SEED)
+        blocks = count_cells(marked, FILLED, thresholds, F.col(VALIDATION))
+        try:
+            return self.fit_cells(blocks, thresholds)
+        finally:
+            blocks.unpersist()
+
+    def _grow(
+        self,
+        blocks: RDD[Block],
+        targets: Sequence[Callable[[Block], np.ndarray]],
+        draw_features: Callable[[], Sequence[int]] = lambda: range(len(FEATURES)),
+    ) -> list[Tree]:
+        """A tree for each of the `targets`, which give each cell's records and sum to be fitted.
+
+        One pass over the blocks adds a level to all trees.
+        """
+        trees, first_nodes = [Tree()] * len(targets), dict.fromkeys(range(len(targets)), 0)
+        for _ in range(self.depth):
+            levels = [(trees[index], node, targets[index]) for index, node in first_nodes.items()]
+            for index, sums in zip(list(first_nodes), _histograms(blocks, levels)):
+                before, first_node = trees[index], first_nodes.pop(index)
+                trees[index] = self._split(before, first_node, sums, draw_features)
+                if len(trees[index].splits) > len(before.splits):
+                    first_nodes[index] = len(before.values)
+            if not first_nodes:
+                break
+        return trees
+
+    def _split(
+        self,
+        tree: Tree,
+        first_node: int,
+        histograms: np.ndarray,
+        draw_features: Callable[[], Sequence[int]],
+    ) -> Tree:
+        """Split each node of the last level where that lowers the variance most."""
+        splits, values = list(tree.splits), list(tree.values)
+        for node, histogram in enumerate(histograms, first_node):
+            features = sorted(draw_features())
+            left = histogram[features].cumsum(axis=-1)
+            records, sums = np.moveaxis(np.array([left, left[..., -1:] - left]), 2, 0)
+            means, n_records = sums / np.maximum(records, 1), max(records[0, 0, -1], 1)
+            gains = records.prod(axis=0) * ((means[0] - means[1]) / n_records) ** 2
+            gains[records.min(axis=0) < self.min_records_per_leaf] = 0
+            best, last_left = np.unravel_index(gains.argmax(), gains.shape)
+            values[node] = float(means[0, 0, -1])
+            if gains[best, last_left] > LEAST_SPLIT_GAIN:
+                splits.append([node, int(features[best]), int(last_left)])
+                values += means[:, best, last_left].tolist()
+        return Tree(splits, values)
 
 
 @dataclass(frozen=True)
 class Forest(Ensemble):
-    """A random forest of regression trees on the 0/1 label.
-
-    MLlib's classification trees merge leaves that predict the same class, which blurs the risks.
-    """
+    """A random forest of regression trees on the 0/1 label."""
 
     trees: int
     depth: int
     min_records_per_leaf: int = MIN_RECORDS_PER_LEAF
 
-    def estimator(self) -> Estimator:
+    def fit_cells(self, blocks: RDD[Block], thresholds: Sequence[Sequence[float]]) -> TreeModel:
         """The trees differ by their bootstrap samples and by each node's random features."""
-        return RandomForestRegressor(
-            numTrees=self.trees,
-            maxDepth=self.depth,
-            featureSubsetStrategy="0.5",
-            minInstancesPerNode=self.min_records_per_leaf,
-            seed=SEED,
-        )
+        # A node that drew only constant features could not split, so those are left out.
+        varying = [feature for feature, cuts in enumerate(thresholds) if cuts] or [0]
+        random, half = np.random.default_rng(SEED), math.ceil(len(varying) / 2)
+        samples = [methodcaller("bootstrap", (SEED, number + 1)) for number in range(self.trees)]
+        trees = self._grow(blocks, samples, lambda: random.choice(varying, half, replace=False))
+        return TreeModel(thresholds, [tree.scaled(1 / self.trees) for tree in trees], False)
 
 
 @dataclass(frozen=True)
@@ -110,17 +185,23 @@ class Boosting(Ensemble):
     max_trees: int = 500
     min_records_per_leaf: int = MIN_RECORDS_PER_LEAF
 
-    def estimator(self) -> Estimator:
+    def fit_cells(self, blocks: RDD[Block], thresholds: Sequence[Sequence[float]]) -> TreeModel:
         """It stops at the first tree that doesn't help, which long steps bring about too soon."""
-        return GBTClassifier(
-            maxIter=self.max_trees,
-            maxDepth=self.depth,
-            stepSize=self.step,
-            minInstancesPerNode=self.min_records_per_leaf,
-            validationIndicatorCol=VALIDATION,
-            validationTol=LEAST_GAIN,
-            seed=SEED,
-        )
+        trees, least_loss = [], math.inf
+        try:
+            while True:
+                recent = self._next_trees(blocks, len(trees))
+                n_records, *deviances = blocks.map(methodcaller("deviances", recent)).reduce(add)
+                for tree, loss in zip(recent, np.divide(deviances, n_records)):
+                    if least_loss - loss < LEAST_GAIN * max(loss, LEAST_LOSS):
+                        return TreeModel(thresholds, trees, True)
+                    trees.append(tree)
+                    least_loss = loss
+                if len(trees) >= self.max_trees:
+                    return TreeModel(thresholds, trees, True)
+                blocks = _advance(blocks, recent, len(trees) % TREES_PER_CHECKPOINT == 0)
+        finally:
+            blocks.unpersist()
 
     def is_validation(self) -> Column:
         """A fifth of the records by their hash, so that copies stay on one side."""
@@ -130,8 +211,41 @@ class Boosting(Ensemble):
         """As for any ensemble; the linear model also stands in if no record is left to validate."""
         if training.withColumn(VALIDATION, self.is_validation()).where(VALIDATION).isEmpty():
             return Logistic().fit(training)
+        # Cutting the lineage of long fits takes a checkpoint folder.
+        shared_folder(training.sparkSession)
         return super().fit(training)
 
+    def _next_trees(self, blocks: RDD[Block], n_grown: int) -> list[Tree]:
+        recent = []
+        for number in range(n_grown, min(n_grown + TREES_PER_UPDATE, self.max_trees)):
+            (tree,) = self._grow(blocks, [methodcaller("gradients", recent)])
+            # The first tree fits the labels -1 and 1 in full, which are half the first gradients.
+            recent.append(tree.scaled(self.step if number else 0.5))
+        return recent
+
+
+def _histograms(blocks: RDD[Block], levels: Sequence[tuple]) -> list[np.ndarray]:
+    """For each tree, first node and target, `Block.histograms` summed over all blocks."""
+
+    def of_block(block: Block) -> np.ndarray:
+        parts = [block.histograms(tree, node, target(block)) for tree, node, target in levels]
+        return np.concatenate(parts)
+
+    ends = np.cumsum([len(tree.values) - node for tree, node, _ in levels])
+    parts = blocks.map(of_block)
+    is_small = ends[-1] * blocks.getNumPartitions() <= MAX_COLLECTED_NODES
+    return np.split(parts.reduce(add) if is_small else parts.treeReduce(add), ends[:-1])
+
+
+def _advance(blocks: RDD[Block], trees: Sequence[Tree], cut_lineage: bool) -> RDD[Block]:
+    """Replace the cached blocks by ones whose margins include the trees."""
+    advanced = blocks.map(methodcaller("boosted", trees)).persist(StorageLevel.MEMORY_AND_DISK)
+    if cut_lineage:
+        advanced.checkpoint()
+    advanced.count()
+    blocks.unpersist()
+    return advanced
+
 
 def _filled(features: DataFrame) -> DataFrame:
     values = (F.ifnull(F.col(name), F.lit(MISSING)) for name in FEATURES)

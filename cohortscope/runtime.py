@@ -1,6 +1,7 @@
 """Helpers that decide where and when Spark computes an intermediate result."""
 
 import atexit
+import math
 import shutil
 import tempfile
 import threading
@@ -118,6 +119,23 @@ def short_generated_methods(spark: SparkSession) -> AbstractContextManager[None]
     return session_settings(spark, {METHOD_LIMIT_SETTING: MAX_COMPILED_BYTES})
 
 
+def bounded_tasks(df: DataFrame) -> AbstractContextManager[None]:
+    """Within the block, a larger `df` is scanned and shuffled by more tasks, not by larger ones.
+
+    Spark sizes tasks by compressed bytes, so one may get millions of rows to sort or to cache. This
+    counts the rows and allows about `ROWS_PER_TASK`. Where the session does so too, it is left be.
+    """
+    spark, tasks = df.sparkSession, math.ceil(df.count() / ROWS_PER_TASK)
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.files.minPartitionNum": max(tasks, cores),
+        "spark.sql.shuffle.partitions": max(tasks, cores),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    needs_more = tasks > min(cores, shuffle_partitions(spark))
+    return session_settings(spark, settings if needs_more else {})
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -1,12 +1,15 @@
 """Arriving files, and the few file operations that Spark has no API for, on any storage."""
 
 import re
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from cohortscope.runtime import fresh_folder
+
 # These bound the work of a micro-batch, and so what is redone after a stop.
 MAX_BYTES_PER_BATCH = 64 * 1024**3
 MAX_FILES_PER_BATCH = 10_000
@@ -69,6 +72,21 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return files.agg(F.concat_ws("-", F.count("*"), F.hex(digest))).first()[0]
 
 
+@contextmanager
+def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep `df` as Parquet for the length of a block, in a new folder that is removed afterwards.
+
+    For a table that is scanned many times, this is smaller and faster than a checkpoint of rows.
+    """
+    spark, path = df.sparkSession, fresh_folder(df.sparkSession)
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(literal_pattern(path))
+    finally:
+        storage, location = _locate(spark, path)
+        storage.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     """Hadoop's FileSystem and Path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
