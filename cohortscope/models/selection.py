@@ -2,9 +2,9 @@
 
 import json
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import asdict
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,27 +47,21 @@ def cross_validate(prepared: DataFrame, output_dir: str | None = None) -> Output
     """
     spark, rows, fold = prepared.sparkSession, _folded(prepared), F.col("fold")
     with _without_repeats(rows) as training:
-        fits = {
-            f"{name}{number}": partial(family.fit, training.where(fold != number))
-            for number in range(N_FOLDS)
-            for name, family in COMPARED.items()
-        }
-        models = dict(zip(fits, run_together(spark, fits.values())))
-    # Spark moves each model into the branch that picks it, so a row meets only its own fold's.
-    risks = {
-        f"risk_{name}": F.coalesce(
-            *(F.when(fold == number, F.col(f"{name}{number}")) for number in range(N_FOLDS))
-        )
-        for name in COMPARED
-    }
-    scored = _score_with(rows, models)
-    predictions = scored.select("row_pos", LABEL, "fold", *named(risks))
+        fits = [partial(_fit_folds, family, training) for family in COMPARED.values()]
+        models_by_fold = zip(*run_together(spark, fits))
+    risks = [f"risk_{name}" for name in COMPARED]
+    scored = (
+        _score_with(rows.where(fold == number), dict(zip(risks, models)))
+        for number, models in enumerate(models_by_fold)
+    )
+    predictions = reduce(DataFrame.union, scored).select("row_pos", LABEL, "fold", *risks)
     output = OutputFolder(spark, output_dir)
     with output.commit() as commit, short_generated_methods(spark):
         written = commit.write("predictions", predictions)
         by_model = dict(zip(COMPARED, map(F.col, risks)))
         stacked = stack_values(written, ["fold", LABEL], by_model, "model", "risk")
-        commit.write("metrics", probability_metrics(stacked, ["model", "fold"], "risk", LABEL))
+        with bounded_tasks(written):
+            commit.write("metrics", probability_metrics(stacked, ["model", "fold"], "risk", LABEL))
     return output
 
 
@@ -121,12 +115,15 @@ def _without_repeats(rows: DataFrame) -> Iterator[DataFrame]:
     distinct = rows.drop("row_pos").distinct()
     # In a fixed order, the records give the trees the same thresholds in every run.
     in_order = distinct.sortWithinPartitions(*distinct.columns)
-    with ExitStack() as stack:
-        with bounded_tasks(rows):
-            training = stack.enter_context(temporary_table(in_order))
+    with bounded_tasks(rows), temporary_table(in_order) as training:
         yield training
 
 
+def _fit_folds(family: Logistic | Ensemble, training: DataFrame) -> list[LogisticModel | TreeModel]:
+    """One after another: a fit may cache its records, and all at once would hold four copies."""
+    return [family.fit(training.where(F.col("fold") != number)) for number in range(N_FOLDS)]
+
+
 def _score_with(rows: DataFrame, models: Mapping[str, LogisticModel | TreeModel]) -> DataFrame:
     for name, model in models.items():
         rows = model.score(rows, name)

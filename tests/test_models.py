@@ -1,5 +1,7 @@
 """The models against a plain NumPy fit, and their accuracy on patients they haven't seen."""
 
+import time
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -169,6 +171,23 @@ def test_cross_validation_keeps_patients_together_and_reports_each_fold(spark, s
     assert np.allclose(risks, table.loc[risks.index, risks.columns], atol=1e-5)
 
 
+def test_cross_validation_fits_a_model_to_one_fold_at_a_time(spark, awkward_dir, monkeypatch):
+    running, seen = [], []
+
+    class Watched(Logistic):
+        def fit(self, training):
+            running.append(training)
+            time.sleep(0.2)
+            seen.append(len(running))
+            model = super().fit(training)
+            running.pop()
+            return model
+
+    monkeypatch.setattr(selection, "COMPARED", {"linear": Watched()})
+    selection.cross_validate(prepared_records(spark, awkward_dir))
+    assert seen == [1] * selection.N_FOLDS
+
+
 @pytest.mark.parametrize("case", ["only the pressure varies", "a third are copies"])
 def test_both_models_rank_about_as_well_as_the_pressure_or_better(spark, small_dir, case):
     table = prepared_records(spark, small_dir)
