@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortscope.functions.labels import decode
 from cohortscope.models.features import Scaling, complete_cases
 from cohortscope.operators.counts import tally
-from cohortscope.runtime import cached, materialize
+from cohortscope.runtime import bounded_tasks, cached, materialize
 from cohortscope.sources.output import OutputFolder
 
 SEGMENT_FEATURES = ("age_years", "bmi", "ap_hi", "ap_lo")
@@ -26,7 +26,9 @@ def find_segments(
     Commits the `members` of the segments and their `profiles`: sizes, and means in original units.
     """
     output = OutputFolder(prepared.sparkSession, output_dir)
-    with cached(complete_cases(prepared, ["row_pos"], SEGMENT_FEATURES)) as points:
+    plausible = complete_cases(prepared, ["row_pos"], SEGMENT_FEATURES)
+    # MLlib caches over 100 bytes a point, and a task reads all of its points in each iteration.
+    with bounded_tasks(prepared), cached(plausible) as points:
         clustered = _with_clusters(points, n_segments, seed)
         profiles = materialize(_profiles(clustered))
         largest_first = sorted(profiles.collect(), key=lambda row: (-row.n, row.cluster))

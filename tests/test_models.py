@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cohortscope import runtime
 from cohortscope.models import importance, risk, segments, selection
 from cohortscope.models.features import FEATURES, all_cases
 from cohortscope.models.logistic import Logistic, LogisticModel
@@ -281,6 +282,20 @@ def test_segments_are_tight_and_numbered_by_size(spark, small_dir, tmp_path):
     assert np.allclose(profiles[names], table.groupby(segment).mean())
 
 
+def test_no_task_clusters_more_than_its_share_of_points(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 200)
+    sizes, fit_points = [], segments.KMeans.fit
+
+    def watched_fit(k_means, points):
+        sizes.extend(column_values(points.groupBy(F.spark_partition_id()).count(), "count"))
+        return fit_points(k_means, points)
+
+    monkeypatch.setattr(segments.KMeans, "fit", watched_fit)
+    members = queries.patient_segments(spark, small_dir)
+    assert members.count() == len(patients(small_dir).query(PLAUSIBLE))
+    assert max(sizes) < 300
+
+
 def test_fewer_points_than_segments_are_each_their_own(spark, small_dir):
     same = {"age_years": 50.0, "height": 170, "weight": 70.0, "ap_lo": 80}
     table = prepared_records(spark, small_dir).withColumns({k: F.lit(v) for k, v in same.items()})
