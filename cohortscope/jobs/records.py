@@ -33,11 +33,16 @@ def quarantine_implausible(records: DataFrame, output_dir: str | None = None) ->
     return _write("routed", route_records(records), output_dir, partition_by="destination")
 
 
-def export_json(records: DataFrame, output_dir: str | None = None) -> DataFrame:
-    """Commit the prepared records as JSON lines in `json`; return each line with its keys."""
+def export_json(
+    records: DataFrame, output_dir: str | None = None, compression: str = "gzip"
+) -> DataFrame:
+    """Commit the prepared records as JSON lines in `json`; return each line with its keys.
+
+    Every line repeats all member names, so the files are compressed unless `compression` is "none".
+    """
     spark, lines = records.sparkSession, json_records(prepare_patients(records))
     with OutputFolder(spark, output_dir).commit() as commit:
-        lines.write.text(commit.path("json"))
+        lines.write.text(commit.path("json"), compression)
     written = spark.read.text(commit.path("json")).toDF("record")
     keys = F.from_json("record", "row_pos bigint, id bigint")
     return written.select(F.inline(F.array(keys)), "record")

@@ -10,12 +10,14 @@ from types import SimpleNamespace
 import pytest
 
 from cohortscope import runtime
+from cohortscope.jobs.records import export_json
 from cohortscope.patients.vocabulary import PATIENT_HEADER
 from cohortscope.plans.loading import queries as loading
 from cohortscope.plans.steps import queries as steps
 from cohortscope.sources.csv_export import ORIGIN, CsvExport, csv_scan
 from cohortscope.sources.files import fingerprint
 from cohortscope.sources.output import OutputFolder
+from cohortscope.sources.tables import read_table
 from tests.helpers import assert_same_rows, column_values, rows, table_rows
 
 
@@ -104,10 +106,20 @@ def test_exported_json_parses_back_to_the_prepared_records(spark, awkward_dir, t
         assert parsed == {key: json_value(v) for key, v in prepared[row_pos].asDict().items()}
         assert patient == parsed["id"]
     files = Path(OutputFolder(spark, tmp_path).latest_path("json")).glob("part-*")
-    written = [line for file in files for line in file.read_text(encoding="utf-8").splitlines()]
+    texts = (gzip.decompress(file.read_bytes()).decode("utf-8") for file in files)
+    written = [line for text in texts for line in text.splitlines()]
     assert sorted(written) == sorted(row.record for row in exported)
 
 
+def test_exported_json_is_a_fraction_of_its_plain_size(spark, small_dir, tmp_path):
+    records = read_table(spark, small_dir, "patient_records").coalesce(1)
+    export_json(records, tmp_path / "default")
+    export_json(records, tmp_path / "plain", compression="none")
+    (packed,), (plain,) = (tmp_path.glob(f"{name}/**/part-*") for name in ("default", "plain"))
+    assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
+    assert packed.stat().st_size < plain.stat().st_size / 5
+
+
 def test_json_records_hold_every_stored_value(spark, awkward_dir):
     records = column_values(steps.json_records(spark, awkward_dir), "record")
     stored = table_rows(awkward_dir, "coded_records")
