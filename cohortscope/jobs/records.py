@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cohortscope.patients.cleaning import first_records, route_records
 from cohortscope.patients.prepare import prepare_patients
 from cohortscope.patients.risk_factors import cohort_cube
+from cohortscope.runtime import bounded_tasks
 from cohortscope.sources.json_lines import json_records
 from cohortscope.sources.output import OutputFolder
 
@@ -17,7 +18,9 @@ def write_prepared(records: DataFrame, output_dir: str | None = None) -> DataFra
 
 def write_distinct(records: DataFrame, output_dir: str | None = None) -> DataFrame:
     """Commit and return `distinct`: the first copy of each record, with all its columns."""
-    return _write("distinct", first_records(records), output_dir)
+    # Each task sorts its whole records, both before and after the shuffle.
+    with bounded_tasks(records):
+        return _write("distinct", first_records(records), output_dir)
 
 
 def write_cohort_cube(records: DataFrame, output_dir: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from cohortscope import runtime
 from cohortscope.jobs import dashboard, exports
 from cohortscope.jobs.monthly import MonthlyRates
 from cohortscope.jobs.records import quarantine_implausible, write_distinct
@@ -117,6 +118,14 @@ def test_first_copies_keep_their_stored_values(records, tmp_path):
     assert set(column_values(write_distinct(kept), "n_copies")) == {1}
 
 
+def test_first_copies_are_found_by_tasks_of_bounded_size(records, awkward_dir, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 30)
+    kept = write_distinct(records)
+    assert max(column_values(kept.groupBy(F.input_file_name()).count(), "count")) < 60
+    listed = kept.select("row_pos", "id", "n_copies")
+    assert_matches_sql(listed, SQL["drop_duplicate_records"], awkward_dir)
+
+
 def test_uploads_are_loaded_once_however_often_they_are_offered(spark, awkward_dir, tmp_path):
     uploads = read_table(spark, awkward_dir, "site_uploads")
     merge_uploads(uploads.where("upload_id < 80"), tmp_path)
