@@ -116,18 +116,19 @@ class Ensemble(ABC):
         self,
         blocks: RDD[Block],
         targets: Sequence[Callable[[Block], np.ndarray]],
-        draw_features: Callable[[], Sequence[int]] = lambda: range(len(FEATURES)),
+        choose_feature: Callable[[np.ndarray], int] = np.argmax,
     ) -> list[Tree]:
         """A tree for each of the `targets`, which give each cell's records and sum to be fitted.
 
-        One pass over the blocks adds a level to all trees.
+        One pass over the blocks adds a level to all trees. At each node, `choose_feature` is given
+        the gain of every feature's best split.
         """
         trees, first_nodes = [Tree()] * len(targets), dict.fromkeys(range(len(targets)), 0)
         for _ in range(self.depth):
             levels = [(trees[index], node, targets[index]) for index, node in first_nodes.items()]
             for index, sums in zip(list(first_nodes), _histograms(blocks, levels)):
                 before, first_node = trees[index], first_nodes.pop(index)
-                trees[index] = self._split(before, first_node, sums, draw_features)
+                trees[index] = self._split(before, first_node, sums, choose_feature)
                 if len(trees[index].splits) > len(before.splits):
                     first_nodes[index] = len(before.values)
             if not first_nodes:
@@ -139,22 +140,22 @@ class Ensemble(ABC):
         tree: Tree,
         first_node: int,
         histograms: np.ndarray,
-        draw_features: Callable[[], Sequence[int]],
+        choose_feature: Callable[[np.ndarray], int],
     ) -> Tree:
         """Split each node of the last level where that lowers the variance most."""
         splits, values = list(tree.splits), list(tree.values)
         for node, histogram in enumerate(histograms, first_node):
-            features = sorted(draw_features())
-            left = histogram[features].cumsum(axis=-1)
+            left = histogram.cumsum(axis=-1)
             records, sums = np.moveaxis(np.array([left, left[..., -1:] - left]), 2, 0)
             means, n_records = sums / np.maximum(records, 1), max(records[0, 0, -1], 1)
             gains = records.prod(axis=0) * ((means[0] - means[1]) / n_records) ** 2
             gains[records.min(axis=0) < self.min_records_per_leaf] = 0
-            best, last_left = np.unravel_index(gains.argmax(), gains.shape)
+            feature = int(choose_feature(gains.max(axis=1)))
+            last_left = int(gains[feature].argmax())
             values[node] = float(means[0, 0, -1])
-            if gains[best, last_left] > LEAST_SPLIT_GAIN:
-                splits.append([node, int(features[best]), int(last_left)])
-                values += means[:, best, last_left].tolist()
+            if gains[feature, last_left] > LEAST_SPLIT_GAIN:
+                splits.append([node, feature, last_left])
+                values += means[:, feature, last_left].tolist()
         return Tree(splits, values)
 
 
@@ -168,11 +169,17 @@ class Forest(Ensemble):
 
     def fit_cells(self, blocks: RDD[Block], thresholds: Sequence[Sequence[float]]) -> TreeModel:
         """The trees differ by their bootstrap samples and by each node's random features."""
-        # A node that drew only constant features could not split, so those are left out.
         varying = [feature for feature, cuts in enumerate(thresholds) if cuts] or [0]
         random, half = np.random.default_rng(SEED), math.ceil(len(varying) / 2)
+
+        def choose_feature(gains: np.ndarray) -> int:
+            """The best of a random half; if none of those can split the node, the next that can."""
+            order = random.permutation(varying)
+            drawn = order[: max(half, np.argmax(gains[order] > LEAST_SPLIT_GAIN) + 1)]
+            return drawn[gains[drawn].argmax()]
+
         samples = [methodcaller("bootstrap", (SEED, number + 1)) for number in range(self.trees)]
-        trees = self._grow(blocks, samples, lambda: random.choice(varying, half, replace=False))
+        trees = self._grow(blocks, samples, choose_feature)
         return TreeModel(thresholds, [tree.scaled(1 / self.trees) for tree in trees], False)
 
 

@@ -54,6 +54,14 @@ def test_a_forest_does_not_depend_on_the_partitioning(records):
     assert forest.fit(records) == forest.fit(records.repartition(5))
 
 
+def test_a_feature_that_hardly_varies_does_not_stop_a_tree(records):
+    same = {name: F.lit(1.0) for name in FEATURES if name != "ap_hi"}
+    table = records.withColumns(same | {"smoke": (F.col("age_years") < 30.05).cast("double")})
+    model = Forest(trees=12, depth=2).fit(table)
+    assert sum(map(bool, model.thresholds)) == 2
+    assert all(tree.splits for tree in model.trees)
+
+
 def test_cells_count_every_record_but_do_not_grow_with_them(spark):
     table = spark.range(200_000).selectExpr("id / 7 AS x", "id % 2 AS label")
     thresholds = cells.find_thresholds(table.select("x"), 200_000, seed=1)
