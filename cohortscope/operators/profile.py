catalog_profile: hold fewer and shorter values in each task

Symptom: Profiling large tables spilled to disk, because a task keeps every distinct value it meets, whole texts included, and the number of tasks did not follow the rows.
Evidence: On 0.51 GB of documents the count by value took in 585 MB of a 620 MB shuffle. That input is too small to spill; on a larger copy with few shuffle partitions, every task of that count spilled.
Fix: Hold a text of 64 bytes or more as its SHA-256 digest, and count the rows first so that larger tables get more tasks. The profile is now computed when it is called and kept in the checkpoint folder.
Effect: at 1 GB of input CPU 993 -> 702 s, shuffle 2.20 -> 1.71 GB, spill 0.52 -> 0.00 GB, read 2.07 -> 2.08 GB, longest task 63 -> 13 s, peak JVM execution memory of a task 885 -> 403 MB; at 6 GB of input CPU 5820 -> 3189 s, shuffle 12.72 -> 12.78 GB, spill 5.76 -> 0.00 GB, read 13.36 -> 13.56 GB, longest task 107 -> 14 s, peak JVM execution memory of a task 1376 -> 839 MB; with hot keys, at 1 GB of input CPU 684 -> 662 s, shuffle 1.59 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.27 GB, longest task 36 -> 12 s, peak JVM execution memory of a task 906 -> 403 MB.

@@ -5,13 +5,16 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, TimestampNTZType
+from pyspark.sql.types import DataType, StringType, TimestampNTZType
 
 from cohortscope.functions.expressions import named, zip_rows
 from cohortscope.functions.labels import names_where
 from cohortscope.operators.columns import present
 from cohortscope.operators.counts import tally
-from cohortscope.runtime import small_table
+from cohortscope.runtime import bounded_tasks, materialize, small_table
+
+# The bytes of a SHA-256 digest in hexadecimal.
+DIGEST_LENGTH = 64
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -41,8 +44,10 @@ def null_counts(df: DataFrame) -> DataFrame:
 def catalog_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Shape, missing values and exact distinct values for every column of several tables.
 
-    Each table is scanned once. All cells then go through one count by value, which is spread by
-    the value, so neither a long column nor a frequent value overloads a task.
+    Each table's values are read once. All cells then go through one count by value, which is spread
+    by the value, so neither a long column nor a frequent value overloads a task. A task holds every
+    distinct value that it meets, so the rows are counted first to size the tasks, and long texts
+    are told apart by their SHA-256 digests.
     """
     types = list(dict.fromkeys(field.dataType for df in tables.values() for field in df.schema))
     columns, cells = [], []
@@ -61,6 +66,9 @@ def catalog_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.count_if(~is_missing).alias("n_distinct"),
         )
     )
+    all_rows = reduce(DataFrame.union, (df.select() for df in tables.values()))
+    with bounded_tasks(all_rows):
+        found = materialize(found)
     listed = small_table(
         values.sparkSession,
         columns,
@@ -101,10 +109,17 @@ def _typed_cells(df: DataFrame, first_column_no: int, types: Sequence[DataType])
     for column_no, field in enumerate(df.schema, first_column_no):
         value = present(df, field.name)
         stacked += [F.lit(column_no), value.isNull()]
+        if field.dataType == StringType():
+            value = _digest_if_long(value)
         stacked += [value if kind == field.dataType else empty for kind in slots.values()]
     rows = F.stack(F.lit(len(df.columns)), *stacked)
     return df.select(rows.alias("column_no", "is_missing", *slots))
 
 
+def _digest_if_long(text: Column) -> Column:
+    """Only texts shorter than a digest stay as they are, so none is taken for another's digest."""
+    return F.when(F.octet_length(text) < DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
+
+
 def _type_name(data_type: DataType) -> str:
     return "timestamp" if isinstance(data_type, TimestampNTZType) else data_type.simpleString()
