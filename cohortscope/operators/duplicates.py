duplicate_id_conflicts: shuffle the records of ordinary ids only once

Symptom: Listing the conflicts of repeated ids shuffled 419 MB for 0.08 GB of records (3 million rows).
Evidence: Grouping by all columns (163 MB) scattered each id's rows, so a second shuffle (256 MB) carried a count, minimum and maximum per column for 2.5 million rows, ids seen once included.
Fix: Count ids by hash bucket first. Ordinary ids take one shuffle and one sort, after which single rows are dropped. Only crowded ids still take both steps, which keeps a placeholder id spread over the tasks. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 670 -> 475 s, shuffle 4.26 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.94 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 604 -> 235 MB; at 6 GB of input CPU 2527 -> 1625 s, shuffle 25.65 -> 8.64 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 5.63 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 705 -> 604 MB; with hot keys, at 1 GB of input CPU 606 -> 490 s, shuffle 4.27 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.94 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 604 -> 235 MB.

@@ -1,18 +1,19 @@
 """Exact duplicate detection. Nulls equal each other, and NaN counts as null.
 
-Copies are merged by partial aggregation before any shuffle, so a row or key that fills a large
-part of the table reaches the next stage once per task.
+A row or key that fills a large part of the table is merged by partial aggregation before any
+shuffle, so it reaches the next stage once per task.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortscope.functions.expressions import column, named, quoted
 from cohortscope.functions.labels import names_where
 from cohortscope.functions.numbers import total
 from cohortscope.operators.columns import nan_as_null, present, project_columns
+from cohortscope.operators.salting import is_crowded
 
 COPIES = "_copies"
 
@@ -64,28 +65,41 @@ def first_copies(df: DataFrame, compared: Sequence[str], order_by: str) -> DataF
 
 
 def key_conflicts(df: DataFrame, key: str, compared: Sequence[str], order_by: str) -> DataFrame:
-    """For each key that repeats: its rows, its distinct versions and the columns that differ."""
+    """For each key that repeats: its rows, its distinct versions and the columns that differ.
+
+    Most rows are shuffled once, by key. Those of crowded keys are first merged into versions, which
+    spread over all tasks. That reads `df` up to three times, so it should be stored or a scan.
+    """
     first, last = f"first_{order_by}", f"last_{order_by}"
-    versions = (
-        nan_as_null(df)
-        .where(column(key).isNotNull())
-        .groupBy(*map(quoted, [key, *compared]))
-        .agg(F.count("*").alias(COPIES), F.min(order_by).alias(first), F.max(order_by).alias(last))
-    )
-    n_versions = F.count("*")
+    version = [quoted(name) for name in [key, *compared]]
 
     def varies(name: str) -> Column:
-        partly_missing = F.count(name).between(1, n_versions - 1)
+        partly_missing = F.count(name).between(1, F.count("*") - 1)
         return partly_missing | (F.min(name) != F.max(name))
 
-    per_key = versions.groupBy(quoted(key)).agg(
-        F.sum(COPIES).alias("n_rows"),
-        n_versions.alias("n_versions"),
-        names_where({name: varies(quoted(name)) for name in compared}).alias("differing"),
-        F.min(first).alias(first),
-        F.max(last).alias(last),
+    differing = names_where({name: varies(quoted(name)) for name in compared})
+    rows = nan_as_null(df).where(column(key).isNotNull())
+    crowded = is_crowded(rows, key)
+
+    by_version = Window.partitionBy(quoted(key)).orderBy(*version)
+    whole_key = by_version.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ordinary_keys = (
+        rows.where(~crowded)
+        .withColumn("_version", F.dense_rank().over(by_version))
+        .withColumn("_key_rows", F.count("*").over(whole_key))
+        .where(F.col("_key_rows") > 1)
+        .groupBy(quoted(key))
+        .agg(F.count("*"), F.max("_version"), differing, F.min(order_by), F.max(order_by))
+    )
+    crowded_keys = (
+        rows.where(crowded)
+        .groupBy(*version)
+        .agg(F.count("*").alias(COPIES), F.min(order_by).alias(first), F.max(order_by).alias(last))
+        .groupBy(quoted(key))
+        .agg(F.sum(COPIES), F.count("*"), differing, F.min(first), F.max(last))
     )
-    return per_key.where(F.col("n_rows") > 1)
+    names = [key, "n_rows", "n_versions", "differing", first, last]
+    return ordinary_keys.union(crowded_keys).toDF(*names).where(F.col("n_rows") > 1)
 
 
 def latest_per_key(

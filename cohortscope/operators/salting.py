@@ -6,8 +6,28 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortscope.functions.expressions import named
-from cohortscope.runtime import ROWS_PER_TASK, materialize
+from cohortscope.functions.expressions import column, named
+from cohortscope.operators.counts import tally
+from cohortscope.runtime import ROWS_PER_TASK, materialize, shuffle_partitions
+
+BUCKETS_PER_TASK = 16
+
+
+def is_crowded(df: DataFrame, key: str) -> Column:
+    """Whether a row's key lies in a hash bucket with over twice its share of the rows of `df`.
+
+    The other rows can be shuffled by the key alone without overloading a task. This reads the key
+    column at once. It counts by bucket and not by key, so that next to nothing is shuffled.
+    """
+    if "collate" in df.schema[key].dataType.simpleString():
+        # Texts that are equal under a collation may differ in their hashes.
+        return F.lit(True)
+    n_buckets = BUCKETS_PER_TASK * shuffle_partitions(df.sparkSession)
+    bucket = F.pmod(F.hash(column(key)), F.lit(n_buckets))
+    sizes = tally(df, [bucket.alias("bucket")])
+    share = sizes.agg(F.sum("count") / n_buckets).scalar()
+    crowded = sizes.where(F.col("count") > 2 * share).collect()
+    return bucket.isin([row.bucket for row in crowded])
 
 
 def salts_for(n_rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
