@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cohortscope.runtime import shuffle_partitions
+
 
 def with_previous(df: DataFrame, key: str, time: str, names: Sequence[str]) -> DataFrame:
     """Add `previous`, a struct of the listed columns from the key's preceding row, or null.
@@ -12,14 +14,27 @@ def with_previous(df: DataFrame, key: str, time: str, names: Sequence[str]) -> D
     `time` is a non-null timestamp that is unique within a key. A window by key alone would sort a
     dominant key in one task. Here rows first look back within their key and hour; then only the
     first and last row of each hour meet, to close the gaps between hours.
+
+    Spark computes a window's inputs before its shuffle and sends them beside the columns that they
+    repeat, so the structs are built from plain lags and the hour is added after the shuffle.
     """
-    values = F.struct(*names)
+
+    def preceding(window: WindowSpec) -> Column:
+        values = F.struct(*(F.lag(name).over(window).alias(name) for name in names))
+        return F.when(F.lag(time).over(window).isNotNull(), values)
+
+    # Adaptive execution would merge these partitions by their bytes and give each sort more rows.
+    n_tasks = shuffle_partitions(df.sparkSession)
     hour = F.unix_date(F.col(time).cast("date")).cast("bigint") * 24 + F.hour(time)
     in_hour = Window.partitionBy(key, "_hour").orderBy(time)
-    marked = df.withColumn("_hour", hour).withColumns(
-        {"_earlier": F.lag(values).over(in_hour), "_later": F.lead(time).over(in_hour)}
-    )
     is_inner = F.col("_earlier").isNotNull() & F.col("_later").isNotNull()
-    across_hours = Window.partitionBy(key, F.when(is_inner, F.col("_hour"))).orderBy(time)
-    previous = F.coalesce("_earlier", F.lag(values).over(across_hours))
+    marked = (
+        df.repartition(n_tasks, key, hour)
+        .withColumn("_hour", hour)
+        .withColumns({"_earlier": preceding(in_hour), "_later": F.lead(time).over(in_hour)})
+        .withColumn("_inner_hour", F.when(is_inner, F.col("_hour")))
+        .repartition(n_tasks, key, "_inner_hour")
+    )
+    across_hours = Window.partitionBy(key, "_inner_hour").orderBy(time)
+    previous = F.coalesce("_earlier", preceding(across_hours))
     return marked.select(*df.columns, previous.alias("previous"))
