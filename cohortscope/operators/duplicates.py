duplicate_id_conflicts: keep the result's schema as it was

Symptom: Since ordinary and crowded ids take separate paths, n_versions was nullable and four columns carried Spark's alias metadata into written files.
Evidence: The Parquet schemas before and after that change differed in these two ways; names, types and rows were equal.
Fix: Both paths end in one shared aggregation with named columns, and the version count is never null.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 670 -> 475 s, shuffle 4.26 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.94 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 604 -> 235 MB; at 6 GB of input CPU 2527 -> 1625 s, shuffle 25.65 -> 8.64 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 5.63 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 705 -> 604 MB; with hot keys, at 1 GB of input CPU 606 -> 490 s, shuffle 4.27 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.94 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 604 -> 235 MB.

@@ -77,29 +77,34 @@ def key_conflicts(df: DataFrame, key: str, compared: Sequence[str], order_by: st
         partly_missing = F.count(name).between(1, F.count("*") - 1)
         return partly_missing | (F.min(name) != F.max(name))
 
-    differing = names_where({name: varies(quoted(name)) for name in compared})
+    def per_key(parts: DataFrame, n_versions: Column) -> DataFrame:
+        return parts.groupBy(quoted(key)).agg(
+            F.sum(COPIES).alias("n_rows"),
+            n_versions.alias("n_versions"),
+            names_where({name: varies(quoted(name)) for name in compared}).alias("differing"),
+            F.min(first).alias(first),
+            F.max(last).alias(last),
+        )
+
     rows = nan_as_null(df).where(column(key).isNotNull())
     crowded = is_crowded(rows, key)
-
     by_version = Window.partitionBy(quoted(key)).orderBy(*version)
     whole_key = by_version.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ordinary_keys = (
+    repeated = (
         rows.where(~crowded)
         .withColumn("_version", F.dense_rank().over(by_version))
         .withColumn("_key_rows", F.count("*").over(whole_key))
         .where(F.col("_key_rows") > 1)
-        .groupBy(quoted(key))
-        .agg(F.count("*"), F.max("_version"), differing, F.min(order_by), F.max(order_by))
+        .withColumns({COPIES: F.lit(1), first: F.col(order_by), last: F.col(order_by)})
     )
-    crowded_keys = (
+    versions = (
         rows.where(crowded)
         .groupBy(*version)
         .agg(F.count("*").alias(COPIES), F.min(order_by).alias(first), F.max(order_by).alias(last))
-        .groupBy(quoted(key))
-        .agg(F.sum(COPIES), F.count("*"), differing, F.min(first), F.max(last))
     )
-    names = [key, "n_rows", "n_versions", "differing", first, last]
-    return ordinary_keys.union(crowded_keys).toDF(*names).where(F.col("n_rows") > 1)
+    ordinary_keys = per_key(repeated, F.zeroifnull(F.max("_version")))
+    crowded_keys = per_key(versions, F.count("*")).where(F.col("n_rows") > 1)
+    return ordinary_keys.unionByName(crowded_keys)
 
 
 def latest_per_key(

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortscope.operators.duplicates import key_conflicts
 from cohortscope.operators.salting import is_crowded
@@ -44,6 +45,14 @@ def test_an_empty_table_has_no_conflicts(spark):
     assert rows(key_conflicts(single_rows(spark, 0), "id", ["weight", "label"], "pos")) == []
 
 
+def test_the_schema_of_the_conflicts_is_exact(spark):
+    found = key_conflicts(single_rows(spark, 10), "id", ["weight", "label"], "pos")
+    assert found.schema == StructType.fromDDL(
+        "id bigint NOT NULL, n_rows bigint, n_versions bigint NOT NULL, differing string NOT NULL, "
+        "first_pos bigint, last_pos bigint"
+    )
+
+
 def test_keys_that_a_collation_makes_equal_stay_together(spark):
     table = small_table(spark, [("a", 1)] * 500 + [("A", 2)], "name string, pos bigint")
     caseless = table.withColumn("name", F.collate("name", "UTF8_LCASE"))
